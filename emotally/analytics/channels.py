@@ -9,8 +9,9 @@ from emotally.functions.text import tokens
 from emotally.functions.times import HOUR, MINUTE, period_start
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.joins import shuffled
-from emotally.operators.periods import PeriodIndex, in_time_order
+from emotally.operators.periods import PeriodIndex
 from emotally.operators.ranking import most_counted, top_per_group
+from emotally.operators.sequences import Ordered
 
 
 def hourly_activity(messages: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -98,14 +99,14 @@ def category_periods(listings: DataFrame) -> DataFrame:
     Among listings of the same time the smallest collector decides. A listing without a category ends
     the period before it and starts none.
     """
-    timeline = in_time_order(["channel"], "snapshot_ts")
-    shown = listings.groupBy("channel", "snapshot_ts").agg(
-        F.nullif(F.min_by("game_id", "collector_id"), F.lit("")).alias("game_id")
+    # Of listings with the same time the deciding one comes last, so the others' periods are empty.
+    timeline = Ordered(["channel"], ["snapshot_ts", "precedence"], period_start("snapshot_ts", HOUR))
+    shown = listings.selectExpr(
+        "channel", "snapshot_ts", "~collector_id AS precedence", "nullif(game_id, '') AS game_id"
     )
-    switches = timeline.with_previous(shown, "game_id").where("NOT game_id <=> previous.game_id")
     return (
-        timeline.with_next(switches, "snapshot_ts")
-        .where("game_id IS NOT NULL")
+        timeline.with_next(timeline.changes(shown, "game_id"), "snapshot_ts")
+        .where("game_id IS NOT NULL AND NOT snapshot_ts <=> next.snapshot_ts")
         .selectExpr("channel", "game_id", "snapshot_ts AS valid_from", "next.snapshot_ts AS valid_to")
     )
 

@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emotally.functions import evaluated_once
 from emotally.functions.text import before
 from emotally.functions.times import MINUTE, period_start
 from emotally.operators.dictionary import Dictionary
@@ -20,8 +21,7 @@ from emotally.storage.scratch import checkpoint, checkpoint_with
 
 def baskets(messages: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The sorted distinct emotes, as ``basket``, of each message that has any."""
-    # Made by a generator so that the filter does not split and match every message a second time.
-    basket = F.explode(F.array(F.sort_array(F.array_distinct("emotes")))).alias("basket")
+    basket = evaluated_once(F.sort_array(F.array_distinct("emotes"))).alias("basket")
     return dictionary.with_emotes(messages.select("message")).select(basket).where("size(basket) > 0")
 
 

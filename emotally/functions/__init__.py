@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column's name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a column of its own that later steps read instead of computing it again.
+
+    The optimizer copies a plain column's expression into every filter that mentions it, as often as
+    it is mentioned. It does not look through a generator, even one that makes a single row.
+    """
+    return F.explode(F.array(value))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emotally.functions import ColumnOrName
+from emotally.functions import ColumnOrName, evaluated_once
 
 OK = "ok"
 
@@ -42,8 +42,7 @@ def decode_object(payload: ColumnOrName, fields: str) -> Column:
         return F.when(reading["irregular"].isNull(), body(reading)).otherwise(body(second_reading))
 
     first_reading = F.from_json(envelope, f"struct<{schema}, irregular: string>", _STRICT_JSON)
-    # As a generator the payload is parsed once; a plain column is copied into every later filter.
-    return F.explode(F.transform(F.array(first_reading), settle))
+    return evaluated_once(F.transform(F.array(first_reading), settle)[0])
 
 
 def all_present(values: ColumnOrName) -> Column:

@@ -59,3 +59,10 @@ def on_days(time_column: str, first_day: date, last_day: date) -> Column:
     start = datetime.combine(first_day, time(), timezone.utc)
     end = datetime.combine(last_day + timedelta(1), time(), timezone.utc)
     return (F.col(time_column) >= start) & (F.col(time_column) < end)
+
+
+def days_between(first_day: date, last_day: date) -> list[date]:
+    """The days of a range, both ends included."""
+    if last_day < first_day:
+        raise ValueError(f"The range of days ends on {last_day}, before its start on {first_day}.")
+    return [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emotally.errors import InconsistentTotalsError
-from emotally.functions.times import DAY, MINUTE, on_days, utc_day
+from emotally.functions.times import DAY, MINUTE, days_between, on_days, utc_day
 from emotally.operators.counts import (
     CHANNEL_RECORDS,
     COUNT_TABLES,
@@ -43,10 +43,8 @@ def backfill_counts(
     """
     if seconds <= 0 or DAY % seconds:
         raise ValueError(f"A day must divide into whole windows, which {seconds} s does not do.")
-    if last_day < first_day:
-        raise ValueError(f"The range of days ends on {last_day}, before its start on {first_day}.")
     spark = lines.sparkSession
-    days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+    days = days_between(first_day, last_day)
     series = f"{seconds}s"
 
     chat = keep_chat(lines.where(on_days("ts", first_day, last_day)))

@@ -26,7 +26,8 @@ class CatalogStore:
         The ledger is written last. A run that stops earlier is redone under the same version.
         """
         version = self.loaded.next_version()
-        decoded = checkpoint(decode_slices(self.loaded.unseen(responses)))
+        fresh = self.loaded.unseen(responses).dropDuplicates(["response_id"])
+        decoded = checkpoint(decode_slices(fresh))
         self.codes.merge(catalog_codes(decoded), version, combine_codes)
         self.loaded.upsert(decoded, version)
 

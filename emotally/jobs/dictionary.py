@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from emotally.errors import MissingDictionaryError
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.emote_sets import GLOBAL_SET, decode_sets, newest_carrier
-from emotally.operators.validation import is_ok
-from emotally.storage.scratch import cached
+from emotally.operators.validation import refused
 from emotally.storage.versioned import VersionedTable
 
 CODES = "code string, response_id bigint, fetched_at timestamp"
@@ -17,7 +16,7 @@ PASSED_OVER = "response_id bigint, fetched_at timestamp, reason string"
 
 
 class DictionaryStore:
-    """Keeps ``codes``, the current dictionary, and ``passed_over``, why no other answer was used."""
+    """Keeps ``codes``, the current dictionary, and ``passed_over``, why no newer answer was used."""
 
     def __init__(self, spark: SparkSession, folder: str, set_id: str = GLOBAL_SET) -> None:
         self.set_id = set_id
@@ -29,22 +28,25 @@ class DictionaryStore:
     def load(self, responses: DataFrame) -> None:
         """Replace the dictionary with the set as the newest answer that carries it lists it.
 
-        If there is no such answer, the report is still written, the stored dictionary stays as it
-        was and ``MissingDictionaryError`` is raised.
+        If there is no such answer, all are reported, the stored dictionary stays as it was and
+        ``MissingDictionaryError`` is raised.
         """
-        with cached(decode_sets(responses, [self.set_id]).drop("payload")) as decoded:
-            carrier = newest_carrier(decoded)
-            chosen = [response_id for (response_id,) in carrier.select("response_id").collect()]
-            reason = F.when(is_ok(), "superseded").otherwise(F.col("status"))
-            others = decoded.where(~F.col("response_id").isin(chosen)).withColumn("reason", reason)
-            self.passed_over.replace(others, self.passed_over.next_version())
-            if not chosen:
-                raise MissingDictionaryError(f"No saved answer carries emote set {self.set_id!r}.")
-            codes = carrier.withColumn("code", F.explode("codes"))
-            self.codes.replace(codes, self.codes.next_version())
+        try:
+            carrier = newest_carrier(responses, self.set_id)
+        except MissingDictionaryError:
+            self._report(responses)
+            raise
+        fetched_at = F.timestamp_micros(F.lit(carrier.fetched_micros))
+        wins_tie = (F.col("fetched_at") == fetched_at) & (F.col("response_id") > carrier.response_id)
+        self._report(responses.where((F.col("fetched_at") > fetched_at) | wins_tie))
+        self.codes.replace(carrier.codes, self.codes.next_version())
 
     def dictionary(self) -> Dictionary:
         """The stored codes, ready for matching."""
         if not self.codes.exists():
             raise MissingDictionaryError(f"No dictionary is stored at {self.codes.path}.")
         return Dictionary.of(self.codes.read())
+
+    def _report(self, responses: DataFrame) -> None:
+        reasons = refused(decode_sets(responses, [self.set_id]), "response_id", "fetched_at")
+        self.passed_over.replace(reasons, self.passed_over.next_version())

@@ -47,7 +47,7 @@ class SetHistory:
             self._replay(added.groupBy("set_id").agg(F.min("fetched_at").alias("since")), version)
         else:
             self.periods.upsert(_periods(_changes(added)), version)
-        self.loaded.upsert(fresh, version)
+        self.loaded.upsert(fresh.select("response_id").distinct(), version)
         return True
 
     def _replay(self, starts: DataFrame, version: int) -> None:

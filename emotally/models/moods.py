@@ -14,12 +14,14 @@ from emotally.storage.scratch import checkpoint, no_rows
 
 MOODS = "channel string, window_start timestamp, mood int, share double, top_emotes string"
 
+_MIN_BATCH_DOCUMENTS = 5000
+
 
 def channel_moods(
     hits: DataFrame,
     moods: int = 6,
     seconds: int = HOUR,
-    passes: int = 12,
+    steps: int = 12,
     describe_by: int = 5,
     seed: int = 0,
 ) -> DataFrame:
@@ -35,8 +37,9 @@ def channel_moods(
     if not space.size:
         return no_rows(hits.sparkSession, MOODS)
     documents = space.vectors(counts, document, "senders")
-    # Every pass sees all documents, so it can take far larger steps than a sampling learner.
-    learner = LDA(k=moods, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1, seed=seed)
+    # Online learning: a step is a mini-batch, and all steps together go over the documents twice.
+    share = min(1.0, max(2 / steps, _MIN_BATCH_DOCUMENTS / documents.count()))
+    learner = LDA(k=moods, maxIter=steps, subsamplingRate=share, learningOffset=0.1, seed=seed)
     model = learner.fit(documents)
 
     terms = model.describeTopics(describe_by).select(

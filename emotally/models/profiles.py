@@ -44,35 +44,34 @@ def nearest_channels(
     if block <= size:
         raise ValueError("A block must hold more channels than the neighbours wanted.")
     mix = F.collect_list(F.struct("emote", "count")).alias("mix")
-    profiles, seen = checkpoint_with(
-        active_counts(hits, min_hits).groupBy("channel").agg(mix), channels=F.count("*")
-    )
-    tasks = max(1, seen["channels"] // (4 * block))
+    mixes = active_counts(hits, min_hits).groupBy("channel").agg(mix)
+    profiles, seen = checkpoint_with(mixes.withColumn("keys", _sort_keys(orderings)), channels=F.count("*"))
+    tasks = seen["channels"] // (2 * block) + 1
 
-    def search(seed: int) -> DataFrame:
-        draws = [_draw_emote(seed * _DRAWS_PER_ORDERING + i) for i in range(_DRAWS_PER_ORDERING)]
+    def search(ordering: int) -> DataFrame:
         return (
-            profiles.withColumn("key", F.array(*draws))
+            profiles.withColumn("key", F.col("keys")[ordering])
             .repartitionByRange(tasks, "key", "channel")
             .sortWithinPartitions("key", "channel")
             .select("channel", "mix.emote", "mix.count")
             .mapInArrow(_block_search(block, size), "channel string, neighbour string, cosine double")
         )
 
-    seeds = range(1 if seen["channels"] < 2 * block else orderings)
-    found = reduce(DataFrame.union, map(search, seeds))
+    found = reduce(DataFrame.union, map(search, range(orderings if tasks > 1 else 1)))
     candidates = found.groupBy("channel", "neighbour").agg(F.max("cosine").alias("cosine"))
     return top_per_group(candidates, ["channel"], [F.desc("cosine"), "neighbour"], size)
 
 
-def _draw_emote(seed: int) -> Column:
-    """One emote of the mix, drawn by squared count with random numbers that all channels share.
+def _sort_keys(orderings: int) -> Column:
+    """Per ordering, a few emotes drawn from the mix by squared count, with shared random numbers.
 
-    The closer two mixes are, the likelier they draw the same emote (weighted min-hashing).
+    The closer two mixes are, the likelier they draw the same emotes (weighted min-hashing).
     """
-    uniform = f"(pmod(xxhash64({seed}, used.emote), 4294967296) + 0.5D) / 4294967296"
-    waits = f"transform(mix, used -> struct(-ln({uniform}) / pow(used.count, 2), used.emote AS emote))"
-    return F.expr(f"array_min({waits}).emote")
+    uniform = "(pmod(xxhash64(ordering, draw, used.emote), 4294967296) + 0.5D) / 4294967296"
+    wait = f"struct(-ln({uniform}) / used.count / used.count, used.emote AS emote)"
+    drawn = f"array_min(transform(mix, used -> {wait})).emote"
+    key = f"transform(sequence(1, {_DRAWS_PER_ORDERING}), draw -> {drawn})"
+    return F.expr(f"transform(sequence(1, {orderings}), ordering -> {key})")
 
 
 def _block_search(block: int, size: int) -> Callable[[Iterator], Iterator]:

@@ -70,5 +70,5 @@ def catalog_counts(messages: DataFrame, catalog: Lookup) -> DataFrame:
     counts = candidates.groupBy("channel", "emote").agg(
         F.count("*").alias("count"), F.min("ts").alias("first_ts")
     )
-    known = F.broadcast(catalog.rows) if catalog.fits else shuffled(catalog.rows)
-    return counts.join(known, "emote").select("channel", "emote", "set_id", "count", "first_ts")
+    confirmed = counts.join(shuffled(catalog.rows), "emote")
+    return confirmed.select("channel", "emote", "set_id", "count", "first_ts")

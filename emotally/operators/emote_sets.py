@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from emotally.operators.validation import accepted, evidence, is_ok
 GLOBAL_SET = "0"
 SET_FIELDS = "emoticon_sets: map<string, array<struct<code: string>>>"
 
-_RECENT_ANSWERS = 16
+_RECENT_REQUESTS = (16, 256)
 
 
 def decode_sets(responses: DataFrame, set_ids: Sequence[str] | None = None) -> DataFrame:
@@ -82,34 +83,60 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
-def newest_carrier(decoded: DataFrame) -> DataFrame:
-    """The newest usable answer of ``decode_sets``, if there is one, with its distinct ``codes``."""
-    codes = distinct_codes(F.flatten("lists")).alias("codes")
-    return _newest(decoded.where(is_ok()).select("response_id", "fetched_at", codes), 1)
+@dataclass(frozen=True)
+class Carrier:
+    """The newest answer that carries a set.
 
+    ``codes`` has the set's distinct, non-empty codes beside that answer's id and time.
+    ``short_list`` holds them too if they are few and short enough to be matched inline.
+    """
+
+    response_id: int
+    fetched_micros: int
+    codes: DataFrame
+    short_list: list[str] | None
 
-def load_dictionary(responses: DataFrame, set_id: str = GLOBAL_SET) -> Dictionary:
-    """The codes of a set in the newest answer that carries it.
 
-    The most recent answers are tried first, so that the whole archive is decoded only when all of
-    them are bad. Raises ``MissingDictionaryError`` if no answer carries the set.
+def newest_carrier(responses: DataFrame, set_id: str = GLOBAL_SET) -> Carrier:
+    """Find the newest answer that carries a set, or raise ``MissingDictionaryError``.
+
+    The search widens back in time only while all it has tried is bad, so it seldom decodes much.
     """
-    candidates = responses.where(_may_name(set_id))
     is_short = (
         f"size(codes) <= {INLINE_CODES} "
         f"AND forall(codes, code -> octet_length(code) <= {INLINE_CODE_BYTES})"
     )
-    for answers in (_newest(candidates, _RECENT_ANSWERS), candidates):
-        carrier = newest_carrier(decode_sets(answers, [set_id]))
-        for (codes,) in carrier.selectExpr(f"if({is_short}, codes, NULL)").collect():
-            if codes is not None:
-                return InlineDictionary(responses.sparkSession, codes)
-            return TableDictionary(carrier.select(F.explode("codes").alias("code")))
+    for answers in _newest_first(responses, set_id):
+        carriers = (
+            decode_sets(answers.where(_may_name(set_id)), [set_id])
+            .where(is_ok())
+            .withColumn("codes", distinct_codes(F.flatten("lists")))
+        )
+        newest = carriers.orderBy(F.desc("fetched_at"), F.desc("response_id")).selectExpr(
+            "response_id", "unix_micros(fetched_at)", f"if({is_short}, codes, NULL)"
+        )
+        for response_id, fetched_micros, short_list in newest.take(1):
+            chosen = carriers.where(f"response_id = {response_id}")
+            codes = chosen.selectExpr("explode(codes) AS code", "response_id", "fetched_at")
+            return Carrier(response_id, fetched_micros, codes, short_list)
     raise MissingDictionaryError(f"No saved answer carries emote set {set_id!r}.")
 
 
-def _newest(answers: DataFrame, count: int) -> DataFrame:
-    return answers.orderBy(F.desc("fetched_at"), F.desc("response_id")).limit(count)
+def load_dictionary(responses: DataFrame, set_id: str = GLOBAL_SET) -> Dictionary:
+    """The codes of a set in the newest answer that carries it, ready for matching."""
+    carrier = newest_carrier(responses, set_id)
+    if carrier.short_list is None:
+        return TableDictionary(carrier.codes)
+    return InlineDictionary(responses.sparkSession, carrier.short_list)
+
+
+def _newest_first(responses: DataFrame, set_id: str) -> Iterator[DataFrame]:
+    """All answers since the last few requests for a set, then since more of them, then all."""
+    requests = responses.where(F.array_contains("requested_sets", set_id)).select("fetched_at")
+    for count in _RECENT_REQUESTS:
+        since = requests.orderBy(F.desc("fetched_at")).limit(count).agg(F.min("fetched_at"))
+        yield responses.where(F.col("fetched_at") >= since.scalar())
+    yield responses
 
 
 def _may_name(set_id: str) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from emotally.operators.joins import shuffled
 from emotally.storage.scratch import checkpoint, checkpoint_with, scratch_table
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 8
+_ACCELERATED_PASSES = 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,41 +73,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         .union(outflow.selectExpr("node", "node", "NULL"))
     )
     state = links.where("share IS NULL").selectExpr("node", "0D AS x", "1D AS r0")
-    while True:
-        state, error, total = _improve(state, links)
+    for done in count():
+        state, products = _walk(state, links)
+        # Plain iteration, where every step has weight 1, always converges, so it is the last resort.
+        weights = _best_mix(products) if done < _ACCELERATED_PASSES else np.ones(_STEPS_PER_PASS)
+        x, residual = _outcome(weights)
+        state = state.select("node", x.alias("x"), residual.alias("r0"))
+        error, total = state.selectExpr("max(abs(r0) / greatest(x, 1))", "sum(x)").first()
         if error is None or error <= tolerance:
             return state.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
-def _improve(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float | None, float | None]:
-    """One pass: the new state, its greatest relative residual and the sum of its ``x``."""
+def _walk(state: DataFrame, links: DataFrame) -> tuple[DataFrame, list[float | None]]:
+    """Add the columns ``r1``, ``r2``, ...: the residual ``r0`` after so many steps along the links."""
     for step in range(_STEPS_PER_PASS):
         kept = [f"sum(if(share IS NULL, {name}, 0)) AS {name}" for name in state.columns[1:]]
         received = f"sum(coalesce(share * r{step}, 0)) AS r{step + 1}"
         sent = links.join(shuffled(state), "node")
         state = sent.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, received]))
-    state = scratch_table(state)
-
-    # Plain iteration, where every step has weight 1, always converges and so serves as a safeguard.
-    outcomes = [_outcome(_best_mix(state)), _outcome(np.ones(_STEPS_PER_PASS))]
-    scores = [
-        F.struct(F.sum(F.abs(residual)), F.max(F.abs(residual) / F.greatest(x, F.lit(1))), F.sum(x))
-        for x, residual in outcomes
-    ]
-    measured = state.agg(*scores).first()
-    best = min(range(len(outcomes)), key=lambda i: measured[i][0] or 0)
-    (x, residual), (_, error, total) = outcomes[best], measured[best]
-    return state.select("node", x.alias("x"), residual.alias("r0")), error, total
-
-
-def _best_mix(state: DataFrame) -> np.ndarray:
-    """Least-squares weights of the steps, from the inner products of their effects."""
     vectors = [f"(r{i} - r{i + 1})" for i in range(_STEPS_PER_PASS)] + ["r0"]
-    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    sums = state.selectExpr(*(f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in pairs))
-    products = np.zeros((len(vectors), len(vectors)))
-    for (i, j), product in zip(pairs, sums.first(), strict=True):
-        products[i, j] = products[j, i] = product
+    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(vectors, 2))
+    state, seen = checkpoint_with(state, products=F.expr(f"array({products})"))
+    return state, seen["products"]
+
+
+def _best_mix(upper_triangle: list[float | None]) -> np.ndarray:
+    """Least-squares weights of the steps, from the inner products of their effects and the residual."""
+    products = np.zeros((_STEPS_PER_PASS + 1, _STEPS_PER_PASS + 1))
+    products[np.triu_indices_from(products)] = [product or 0.0 for product in upper_triangle]
+    products += np.triu(products, 1).T
     return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=None)[0]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,7 +15,7 @@ from emotally.storage.scratch import checkpoint_with
 
 BROADCAST_SETTING = "spark.emotally.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024**2
-SALTS = 16
+MAX_SALTS = 32
 
 _FILTER_WORDS = 2**21
 _KEYS_PER_WORD = 4
@@ -58,20 +59,22 @@ class Lookup:
         keys: Sequence[str],
         how: str = "inner",
         condition: Column | None = None,
+        salted: bool = True,
     ) -> DataFrame:
         """Join ``big``, the left side, on equal ``keys`` and an optional further condition.
 
-        A lookup that fits is broadcast, and ``big`` is not shuffled at all. Otherwise the join is
-        salted, so that the rows of a busy key are shared between tasks.
+        A lookup that fits is broadcast, and ``big`` is not shuffled at all. Otherwise both sides are.
+        Unless the keys are known to be evenly spread, that join is ``salted``, enough to bring a key
+        with a third of the rows down to an ordinary task's share; adaptive execution splits the rest.
         """
         small = self.rows.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
-        if self.fits:
-            small = F.broadcast(small)
-        else:
+        if salted and not self.fits:
+            tasks = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            salts = min(math.ceil(tasks / 3), MAX_SALTS)
             keys = [*keys, "_salt"]
-            big = big.withColumn("_salt", F.spark_partition_id() % SALTS)
-            salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-            small = small.withColumn("_lookup__salt", salts).hint("merge")
+            big = big.withColumn("_salt", F.spark_partition_id() % salts)
+            small = small.withColumn("_lookup__salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+        small = F.broadcast(small) if self.fits else shuffled(small)
         tests = [F.col(key) == F.col(f"_lookup_{key}") for key in keys]
         if condition is not None:
             tests.append(condition)

@@ -22,6 +22,8 @@ PAGE_FIELDS = (
     "pagination: struct<cursor: string>"
 )
 
+GATHERED_PAGES = 64
+
 _SNAPSHOT_KEY_BYTES = 24
 
 
@@ -45,17 +47,27 @@ def page_entries(decoded: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def merge_pages(decoded: DataFrame) -> DataFrame:
+def gather_snapshots(decoded: DataFrame, pages: DataFrame) -> DataFrame:
+    """Bring each snapshot's decoded pages into one task, provided that all snapshots are small.
+
+    Moving whole pages once spares every later step per snapshot a shuffle of single entries. If some
+    snapshot has very many ``pages``, they stay spread, and those steps aggregate before they shuffle.
+    """
+    oversized = pages.groupBy(*SNAPSHOT).count().where(F.col("count") > GATHERED_PAGES)
+    return decoded.repartition(*SNAPSHOT) if oversized.isEmpty() else decoded
+
+
+def merge_pages(pages: DataFrame) -> DataFrame:
     """One row per usable snapshot and normalised channel, from its best-placed entry."""
-    pages, seen = checkpoint_with(decoded.drop("payload"), unreadable=F.count_if(~is_ok()))
+    decoded, seen = checkpoint_with(decode_pages(pages).drop("payload"), unreadable=F.count_if(~is_ok()))
     failed = Lookup(
-        pages.where(~is_ok()).select(*SNAPSHOT),
+        decoded.where(~is_ok()).select(*SNAPSHOT),
         seen["unreadable"],
         seen["unreadable"] * _SNAPSHOT_KEY_BYTES,
     )
     best = F.min(F.struct("page_no", "pos", "page_id", "game_id", "viewer_count"))
     return (
-        page_entries(failed.join(pages, SNAPSHOT, "left_anti"))
+        page_entries(gather_snapshots(failed.join(decoded, SNAPSHOT, "left_anti"), pages))
         .groupBy("snapshot_ts", "collector_id", normalize_channel("user_name").alias("channel"))
         .agg(best.alias("best"), F.count("*").alias("entries"))
         .select(*SNAPSHOT, "channel", "best.*", "entries")

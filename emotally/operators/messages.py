@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emotally.functions import evaluated_once
 from emotally.functions.lines import (
     DEFAULT_DAEMON,
     can_split,
@@ -48,7 +49,7 @@ def strip_envelope(lines: DataFrame, strict: bool = False) -> DataFrame:
     return (
         lines.where(usable)
         .withColumn("body", after("line", "#"))
-        .withColumn("body", F.concat(before("body", ":"), after("body", ":")))
+        .withColumn("body", evaluated_once(F.concat(before("body", ":"), after("body", ":"))))
     )
 
 
@@ -57,12 +58,7 @@ def split_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     Channel and message may be empty; neither is trimmed or changed in case.
     """
-    # Declaring them non-null keeps joins from parsing every line twice to test for null.
-    parts = {
-        "channel": F.coalesce(before("body", " "), F.lit("")),
-        "sender": sender("line"),
-        "message": F.coalesce(after("body", " "), F.lit("")),
-    }
+    parts = {"channel": before("body", " "), "sender": sender("line"), "message": after("body", " ")}
     return strip_envelope(lines, strict).withColumns(parts).drop("body")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.times import HOUR, period_start
-from emotally.operators.joins import Lookup, shuffled
+from emotally.operators.joins import MAX_SALTS, Lookup, shuffled
 from emotally.operators.sequences import Ordered
 from emotally.storage.scratch import checkpoint
 
@@ -92,34 +92,43 @@ class PeriodIndex:
     """Finds the periods of a key that hold a time, without trying all periods of that key.
 
     Each key's span of time is cut into as many equal cells as it has periods, and the join is on
-    key and cell. For periods that seldom overlap, that at most doubles their number and leaves
-    about two to test per row, however long or short they are.
+    key and cell. For disjoint periods that at most doubles their number and leaves about two to test
+    per row, however long or short they are. ``overlap`` is the most that a key has open at a time.
+
+    If the periods are too many to broadcast, the cells of keys that have only a few are also salted.
+    A busy key is then shared between tasks without all periods being copied.
     """
 
-    def __init__(self, periods: DataFrame, key: str) -> None:
+    def __init__(self, periods: DataFrame, key: str, overlap: int = 1) -> None:
         self.key = key
         stored = Lookup.of(periods)
         start = F.unix_micros("valid_from")
+        growth = 1 + overlap
+        spread = 1 if stored.derived(periods, growth).fits else MAX_SALTS
         grids = stored.rows.groupBy(key).agg(
             F.min(start).alias("_origin"),
             (F.floor((F.max(start) - F.min(start)) / F.count("*")) + 1).alias("_width"),
             F.count("*").alias("_cells"),
+            F.ceil(spread / F.count("*")).alias("_salts"),
         )
-        cells = F.explode(F.sequence(self._cell("valid_from"), self._cell("valid_to")))
-        placed = stored.rows.join(shuffled(grids), key).select(*periods.columns, cells.alias("_cell"))
-        self._grids = stored.derived(grids)
-        self._placed = stored.derived(placed, growth=2)
+        first, last = self._cell("valid_from"), self._cell("valid_to") + F.col("_salts") - 1
+        cells = F.explode(F.sequence(first, last)).alias("_cell")
+        placed = stored.rows.join(shuffled(grids), key).select(*periods.columns, cells)
+        self._placed = stored.derived(placed, growth * spread)
+        self._grids = stored.derived(grids, growth=2) if self._placed.fits else Lookup.of(grids)
 
     def join(self, rows: DataFrame, how: str, time_column: str = "ts") -> DataFrame:
         """Join ``rows``, a batch or a stream, as ``inner``, ``left`` or ``left_semi``."""
         ts = F.col(time_column)
         inside = (F.col("valid_from") <= ts) & (F.isnull("valid_to") | (ts < F.col("valid_to")))
+        cell = self._cell(time_column) + F.pmod(F.hash(ts), "_salts")
         located = self._grids.join(rows, [self.key], "left" if how == "left" else "inner")
-        located = located.select(*rows.columns, self._cell(time_column).alias("_cell"))
-        joined = self._placed.join(located, [self.key, "_cell"], how, inside)
+        located = located.select(*rows.columns, cell.alias("_cell"))
+        joined = self._placed.join(located, [self.key, "_cell"], how, inside, salted=False)
         return joined.drop("_cell", "valid_from", "valid_to")
 
     @staticmethod
     def _cell(time_column: str) -> Column:
-        """Times beyond the grid, and the null of an open end, fall into its last cell."""
-        return F.expr(f"least((unix_micros({time_column}) - _origin) div _width, _cells - 1)")
+        """A cell's first number. Times beyond the grid, and open ends, fall into its last cell."""
+        offset = f"unix_micros({time_column}) - _origin"
+        return F.expr(f"least(({offset}) div _width, _cells - 1) * _salts")

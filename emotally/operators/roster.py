@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.text import normalize_channel
-from emotally.operators.listings import SNAPSHOT, decode_pages
+from emotally.operators.listings import SNAPSHOT, decode_pages, gather_snapshots
 from emotally.operators.periods import (
     KEEP,
     START,
@@ -51,7 +51,7 @@ def _polls(pages: DataFrame, size: int, place: Column) -> DataFrame:
     # snapshot in view and tells whether it is usable, so the payloads are decoded only once.
     listed = F.posexplode_outer(F.when(is_ok(), F.col("entries"))).alias("pos", "entry")
     places = (
-        decode_pages(pages)
+        gather_snapshots(decode_pages(pages), pages)
         .select(*SNAPSHOT, "page_no", is_ok().alias("usable"), listed)
         .withColumn("channel", normalize_channel("entry.user_name"))
         .groupBy(*SNAPSHOT, "channel")

@@ -41,6 +41,18 @@ class Ordered:
             rows, name, value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right)
         )
 
+    def changes(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` differs from the row before, which for the first counts as null."""
+        before = F.lag(F.struct(column)).over(self._inside())
+        thinned = (
+            rows.withColumn("_block", self.block)
+            .withColumn("_same", before.eqNullSafe(F.struct(column)))
+            .where("NOT _same")
+            .select(*rows.columns)
+        )
+        compared = self.with_previous(thinned, column)
+        return compared.where(~F.col("previous")[column].eqNullSafe(F.col(column))).drop("previous")
+
     def label_runs(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``run``, which consecutive rows with equal ``column`` share and which sorts as they do.
 
@@ -73,8 +85,7 @@ class Ordered:
 
     def _edges(self) -> WindowSpec:
         """Brings the first and last rows of a key's blocks together; the others stay apart."""
-        own_block = F.when(~F.col("_first") & ~F.col("_last"), F.col("_block"))
-        return Window.partitionBy(*self.keys, own_block).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, "_inner_block").orderBy(*self.order)
 
     def _with_edges(self, rows: DataFrame, **more: Column) -> DataFrame:
         inside = self._inside()
@@ -82,7 +93,8 @@ class Ordered:
             "_first": F.lag("_block").over(inside).isNull(),
             "_last": F.lead("_block").over(inside).isNull(),
         }
-        return rows.withColumn("_block", self.block).withColumns({**edges, **more})
+        marked = rows.withColumn("_block", self.block).withColumns({**edges, **more})
+        return marked.withColumn("_inner_block", F.expr("if(_first OR _last, NULL, _block)"))
 
     def _with_neighbour(self, rows: DataFrame, name: str, neighbour: Column) -> DataFrame:
         marked = self._with_edges(rows, _near=neighbour.over(self._inside()))

@@ -41,5 +41,5 @@ def approx_catalog_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     data, sketch = Inputs(spark, data_dir), sketches.CountMin()
     sink, table = FileSink(scratch_folder(spark, "sketches")), "token_sketch"
     sink(sketch.summarise(data.messages), table, "archive")
-    codes = catalog_codes(decode_slices(data.read("catalog_responses")))
+    codes = catalog_codes(decode_slices(data.read_spread("catalog_responses")))
     return sketch.estimate(sink.read(spark, table, sketches.TOKEN_SKETCH), codes)

@@ -10,7 +10,7 @@ from emotally.operators.catalog import catalog_codes, catalog_lookup, decode_sli
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.emote_sets import load_dictionary
 from emotally.operators.joins import Lookup
-from emotally.operators.listings import decode_pages, merge_pages
+from emotally.operators.listings import merge_pages
 from emotally.operators.messages import parse_messages
 from emotally.operators.roster import ROSTER_SIZE, polls_by_position
 from emotally.sources.archive import Archive
@@ -37,13 +37,13 @@ class Inputs(Archive):
     @cached_property
     def catalog(self) -> Lookup:
         """Every code of the full catalogue, as ``emote``, with its set."""
-        return catalog_lookup(catalog_codes(decode_slices(self.read("catalog_responses"))))
+        return catalog_lookup(catalog_codes(decode_slices(self.read_spread("catalog_responses"))))
 
     @cached_property
     def listings(self) -> DataFrame:
         """Each channel of each usable snapshot of the live list."""
-        return merge_pages(decode_pages(self.read("stream_pages")))
+        return merge_pages(self.read_spread("stream_pages"))
 
     def polls(self, roster_size: int = ROSTER_SIZE) -> DataFrame:
         """Each snapshot with the roster that it asks for."""
-        return polls_by_position(self.read("stream_pages"), roster_size)
+        return polls_by_position(self.read_spread("stream_pages"), roster_size)

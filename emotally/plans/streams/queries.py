@@ -50,7 +50,7 @@ def collect_top_chat_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after forwarding only the chat of channels that were tracked at the time."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "collect")
     service = Service(spark, folder, FolderBroker(f"{folder}/records"))
-    service.collect_top_chat(data.stream("chat_lines"), data.read("stream_pages")).awaitTermination()
+    service.collect_top_chat(data.stream("chat_lines"), data.read_spread("stream_pages")).awaitTermination()
     return _published(spark, service.broker)
 
 
@@ -68,7 +68,7 @@ def tracked_emote_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "service")
     sink = FileSink(f"{folder}/tables")
     Service(spark, folder, FolderBroker(f"{folder}/records")).count_top_chat(
-        data.stream("chat_lines"), data.read("stream_pages"), data.read("emote_set_responses"), sink
+        data.stream("chat_lines"), data.read_spread("stream_pages"), data.read("emote_set_responses"), sink
     )
     return _stored_counts(spark, sink, "window_start")
 
@@ -149,7 +149,7 @@ def stream_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dictionary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts with the global set as it was when each line was read."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "refresh")
-    job = RefreshingCounts(spark, folder, lambda: data.read("emote_set_responses"))
+    job = RefreshingCounts(spark, folder, lambda: data.read_spread("emote_set_responses"))
     job.drain(data.stream("chat_lines"))
     return job.counts.read()
 

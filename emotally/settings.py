@@ -31,6 +31,8 @@ class Settings:
     broker: Broker
     sink: Sink
     archive: str | None = None
+    logs: str | None = None
+    log_format: str = "json"
     topic: str = CHAT_TOPIC
     start: Start = "earliest"
     interval: int = 1

@@ -16,6 +16,10 @@ from emotally.storage.scratch import scratch_folder
 
 BATCH_BYTES = 64 * 1024**3
 
+_TRIVIAL_BYTES = 192 * 1024
+_SPLIT_BYTES = 4 * 1024**2
+_ROW_GROUP_ROWS = 50_000
+
 Arrival = Callable[[], DataFrame]
 """Lets the next part of a replayed table arrive, and returns the stream that it arrives on."""
 
@@ -34,13 +38,14 @@ def replay(rows: DataFrame, time_column: str, seconds: int) -> list[Arrival]:
     """Play stored rows back as a stream, with one arrival per period of ``time_column``.
 
     A job that drains the stream after every arrival sees each period as exactly one micro-batch,
-    oldest first. A period is spread over as many files as its size calls for.
+    oldest first. Nothing is shuffled, and a period can be read by as many tasks as its size calls for.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
     staged = rows.withColumn("period", F.unix_seconds(period_start(time_column, seconds)))
-    staged.hint("rebalance", "period").write.partitionBy("period").parquet(waiting)
+    writer = staged.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+    writer.partitionBy("period").parquet(waiting)
     names = Location(spark, waiting).children()
     periods = sorted(int(name.removeprefix("period=")) for name in names if "=" in name)
 
@@ -71,6 +76,18 @@ class Archive:
         """A whole table under its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
+    def read_spread(self, table: str) -> DataFrame:
+        """A table whose rows are costly to process, such as payloads, in at least one task per core.
+
+        JSON compresses so well that seconds of decoding can hide in a file too small to be split.
+        A large table is never shuffled for this.
+        """
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        size = Location(self.spark, self.path(table)).size()
+        if _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES // 2:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
+
     def stream(self, table: str) -> DataFrame:
         """A table as a stream in no particular order."""
         return stream_parquet(self.spark, self.path(table), TABLES[table], self.batch_bytes)

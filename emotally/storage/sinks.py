@@ -48,9 +48,10 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class FileSink:
-    """Tables as folders under ``root``, with one partition per batch, day or hour.
+    """Tables as folders under ``root``. A table that has not been written yet reads as empty.
 
-    A table that has not been written yet reads as empty.
+    A batch of rows that have a ``timestamp`` goes to ``day=.../batch=...``, so that a later backfill
+    of that day replaces it. Other batches go to ``batch=...``.
     """
 
     root: str
@@ -58,48 +59,61 @@ class FileSink:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __call__(self, rows: DataFrame, table: str, batch: str) -> None:
-        self._writer(rows).save(f"{self.root}/{table}/batch={batch}")
+        if "timestamp" in rows.columns:
+            dated = rows.withColumns({"day": utc_day("timestamp"), "batch": F.lit(batch)})
+            self._overwrite_partitions(dated, table, ["day", "batch"])
+        else:
+            self._writer(rows).save(f"{self.root}/{table}/batch={batch}")
 
     def replace_days(
         self, rows: DataFrame, table: str, time_column: str, days: Collection[date] = ()
     ) -> None:
-        written = self._replace_partitions(rows, table, time_column, ["day"])
-        stored = Location(rows.sparkSession, f"{self.root}/{table}").children()
-        for day in sorted(set(days) - written):
-            if f"day={day}" in stored:
-                self._writer(rows.limit(0)).save(f"{self.root}/{table}/day={day}")
+        written = self._replace_periods(rows, table, time_column, ["day"])
+        for folder in self._day_folders(rows.sparkSession, table, set(days) - written):
+            self._writer(rows.limit(0)).save(folder)
 
     def replace_hours(self, rows: DataFrame, table: str, time_column: str) -> set[date]:
-        return self._replace_partitions(rows, table, time_column, ["day", "hour"])
+        return self._replace_periods(rows, table, time_column, ["day", "hour"])
 
     def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
-        if not Location(spark, f"{self.root}/{table}").exists():
-            return no_rows(spark, schema)
-        reader = spark.read.format(self.format).options(**self.options).schema(schema)
-        return reader.load(f"{self.root}/{table}").select(*StructType.fromDDL(schema).names)
+        folder = f"{self.root}/{table}"
+        return self._read(spark, [folder] if Location(spark, folder).exists() else [], schema)
 
     def read_days(
         self, spark: SparkSession, table: str, schema: str, time_column: str, days: Collection[date]
     ) -> DataFrame:
-        rows = self.read(spark, table, f"{schema}, day date")
-        return rows.where(F.col("day").isin(list(days))).drop("day")
+        return self._read(spark, self._day_folders(spark, table, days), schema)
 
     def read_batch(self, spark: SparkSession, table: str, schema: str, batch: str) -> DataFrame:
-        """The rows that one batch added."""
+        """The rows that one batch added to a table without a ``timestamp``."""
         return self.read(spark, f"{table}/batch={batch}", schema)
 
+    def _day_folders(self, spark: SparkSession, table: str, days: Collection[date]) -> list[str]:
+        wanted = {f"day={day}" for day in days}
+        stored = Location(spark, f"{self.root}/{table}").children()
+        return [f"{self.root}/{table}/{name}" for name in stored if name in wanted]
+
+    def _read(self, spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+        if not folders:
+            return no_rows(spark, schema)
+        reader = spark.read.format(self.format).options(**self.options).schema(schema)
+        return reader.load(folders, recursiveFileLookup=True)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).options(**self.options).mode("overwrite")
 
-    def _replace_partitions(
+    def _overwrite_partitions(self, rows: DataFrame, table: str, levels: list[str]) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*levels).save(f"{self.root}/{table}")
+
+    def _replace_periods(
         self, rows: DataFrame, table: str, time_column: str, levels: list[str]
     ) -> set[date]:
         periods = {"day": utc_day(time_column), "hour": utc_hour(time_column)}
         # Rebalancing splits busy hours and merges quiet ones, so files come out evenly sized.
         clustered = rows.withColumns(periods).hint("rebalance", *periods)
         clustered, seen = _observe_days(clustered.select(*rows.columns, *levels), time_column)
-        writer = self._writer(clustered).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*levels).save(f"{self.root}/{table}")
+        self._overwrite_partitions(clustered, table, levels)
         return set(seen.get["days"])
 
 

@@ -54,12 +54,13 @@ class WindowedCounts(ChatJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         Location(self.spark, self._clock).create()
         ticks = self.spark.readStream.schema("ts timestamp").parquet(self._clock)
-        hits = super().prepare(stream)
+        hits = super().prepare(stream).withColumn("hits", F.lit(1))
+        # Ticks must not make the keys nullable, or the state's schema would depend on their presence.
         return (
-            hits.unionByName(ticks, allowMissingColumns=True)
+            hits.union(ticks.selectExpr("ts", "''", "''", "0"))
             .withWatermark("ts", f"{self.wait} seconds")
             .groupBy(F.window("ts", f"{self.seconds} seconds"), "channel", "emote")
-            .agg(F.count("emote").alias("count"))
+            .agg(F.sum("hits").alias("count"))
             .where("count > 0")
             .selectExpr("window.start AS window_start", "channel", "emote", "count")
         )

@@ -17,7 +17,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -26,6 +27,10 @@ def expected(name: str, data_dir: str, select: str = "SELECT * FROM result") ->
     return run_sql(f"WITH result AS ({expected_sql(name)}) {select}", data_dir)
 
 
+def physical_plan(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def as_table(result) -> pa.Table:
     return result if isinstance(result, pa.Table) else result.toArrow()
 

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from emotally.operators.dictionary import InlineDictionary
 from emotally.session import create_session
+from tests import odd_archive
+from tests.samples import CODES
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +39,29 @@ def data_dir():
 def large_data_dir():
     """The sample archive that is large enough to judge models and estimates by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """The made-up archive of awkward rows."""
+    return odd_archive.write_archive(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """An archive with a dictionary and nothing else."""
+    return odd_archive.write_archive(tmp_path_factory.mktemp("empty"), [odd_archive.emote_set_responses])
+
+
+@pytest.fixture
+def dictionary(spark):
+    return InlineDictionary(spark, CODES)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def each_join_strategy(request, spark):
+    """Runs a test once as usual and once as if no table were small enough to broadcast."""
+    if request.param == "shuffle":
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield request.param
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
