@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emotally.operators.graphs import connected_components, page_rank
-from emotally.operators.joins import shuffled
+from emotally.operators.joins import Lookup, shuffled
 from emotally.operators.messages import with_known_sender
 from emotally.operators.overlap import overlapping_sets
 from emotally.storage.scratch import checkpoint
@@ -38,7 +38,7 @@ def communities(members: DataFrame, min_shared: int = 5, min_jaccard: float = 0.
     groups = channels.groupBy("component").agg(
         F.min("channel").alias("community"), F.count("*").alias("size")
     )
-    return channels.join(shuffled(groups), "component").drop("component")
+    return Lookup.of(groups).join(channels, ["component"]).drop("component")
 
 
 def flow_rank(moves: DataFrame, damping: float = 0.85) -> DataFrame:

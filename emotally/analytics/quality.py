@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emotally.functions import evaluated_once
 from emotally.functions.lines import DEFAULT_DAEMON, line_kind
 from emotally.functions.payloads import distinct_codes
-from emotally.functions.text import join_name, normalize_channel
+from emotally.functions.text import join_name, lower_case, normalize_channel
 from emotally.functions.times import HOUR, MINUTE, period_start, shifted
+from emotally.operators.catalog import decode_slices
 from emotally.operators.dictionary import Dictionary
+from emotally.operators.emote_sets import decode_sets
 from emotally.operators.joins import shuffled
-from emotally.operators.listings import SNAPSHOT
+from emotally.operators.listings import SNAPSHOT, decode_pages
 from emotally.operators.messages import tokenize
 from emotally.operators.periods import in_time_order
 from emotally.operators.sequences import Ordered
@@ -31,7 +34,7 @@ def traffic_by_kind(lines: DataFrame, daemon: str = DEFAULT_DAEMON) -> DataFrame
     )
 
 
-def response_health(decoded_sets: DataFrame, decoded_slices: DataFrame) -> DataFrame:
+def response_health(set_responses: DataFrame, catalog_responses: DataFrame) -> DataFrame:
     """Each saved emote answer's status and, if it is usable, its entries and distinct codes."""
 
     def report(decoded: DataFrame, source: str, codes: Column) -> DataFrame:
@@ -43,17 +46,18 @@ def response_health(decoded_sets: DataFrame, decoded_slices: DataFrame) -> DataF
             F.when(is_ok(), F.size(distinct_codes(codes))).cast("long").alias("codes"),
         )
 
-    return report(decoded_sets, "sets", F.flatten("lists")).union(
-        report(decoded_slices, "catalog", F.col("entries.code"))
-    )
+    asked_once = set_responses.withColumn("requested_sets", F.array_distinct("requested_sets"))
+    sets = report(decode_sets(asked_once), "sets", F.flatten("lists"))
+    return sets.union(report(decode_slices(catalog_responses), "catalog", F.col("entries.code")))
 
 
-def snapshot_health(decoded_pages: DataFrame) -> DataFrame:
+def snapshot_health(pages: DataFrame) -> DataFrame:
     """Each poll's pages, failures, entries and channels, and the poll whose roster it found."""
     names = F.posexplode_outer(F.when(is_ok(), F.col("entries.user_name"))).alias("pos", "name")
     opens_page = F.zeroifnull("pos") == 0
     per_channel = (
-        decoded_pages.select(*SNAPSHOT, "status", names)
+        decode_pages(pages)
+        .select(*SNAPSHOT, "status", names)
         .groupBy(*SNAPSHOT, normalize_channel("name").alias("channel"))
         .agg(
             F.count_if(opens_page).alias("pages"),
@@ -146,10 +150,10 @@ def near_misses(messages: DataFrame, dictionary: Dictionary) -> DataFrame:
         dictionary.flag(tokenize(messages).groupBy("token").count(), "token")
         .where("NOT is_emote")
         .withColumn("stem", F.rtrim("token", F.lit(TRAILING_PUNCTUATION)))
-        .withColumn("folded", F.coalesce(F.lower("stem"), F.lit("")))
+        .withColumn("folded", evaluated_once(lower_case("stem")))
     )
     codes = dictionary.lookup()
-    folded = codes.derived(codes.rows.selectExpr("code AS emote", "lower(code) AS folded"), growth=3)
+    folded = codes.derived(codes.rows.select("code", lower_case("code")).toDF("emote", "folded"), growth=3)
     kind = (
         F.when(F.col("stem") == F.col("emote"), "punctuation")
         .when(F.col("stem") == F.col("token"), "case")

@@ -111,7 +111,7 @@ def coverage(
     tracked = unite_periods(roster_intervals(rosters, ["roster_size"]), ["channel", "roster_size"])
     counted = dictionary.with_hit_count(messages.select("channel", "ts", "message"))
     captured = (
-        PeriodIndex(tracked, "channel", overlap=len(sizes))
+        PeriodIndex(tracked, "channel", disjoint=False)
         .join(counted, "inner")
         .groupBy("roster_size", "channel")
         .agg(F.count("*").alias("messages"), F.sum("hits").alias("hits"))

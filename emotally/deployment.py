@@ -22,13 +22,13 @@ from emotally.sources.archive import Archive
 from emotally.sources.logs import read_chat_logs
 from emotally.storage.sinks import FileSink
 from emotally.streaming.bursts import BurstAlerts
-from emotally.streaming.counting import CountingJobWithProgress
+from emotally.streaming.counting import CountingJobWithProgress, CountingOptions
 from emotally.streaming.dedup import DeduplicatedCounts
 from emotally.streaming.feeds import FeedMonitor
 from emotally.streaming.job import StreamJob
 from emotally.streaming.leaderboard import Leaderboard
 from emotally.streaming.refresh import RefreshingCounts
-from emotally.streaming.roster import RosterJob
+from emotally.streaming.roster import LiveGate, RosterJob
 from emotally.streaming.scores import EmoteHeat, RunningTotals
 from emotally.streaming.service import Service
 from emotally.streaming.sessions import ChatterSessions
@@ -66,8 +66,10 @@ class Deployment:
 
     def count(self) -> None:
         """Count the topic's emotes per micro-batch into the two count tables."""
-        settings = self.settings
-        job = CountingJobWithProgress(self.spark, self._folder("count"), self._dictionary(), settings.sink)
+        settings, folder = self.settings, self._folder("count")
+        gate = LiveGate(self._roster_job) if settings.tracked_only else None
+        options = CountingOptions(settings.window, gate=gate)
+        job = CountingJobWithProgress(self.spark, folder, self._dictionary(), settings.sink, options)
         job.subscribe(settings.broker, settings.topic, settings.start, self._interval).awaitTermination()
 
     def roster(self) -> None:

@@ -14,15 +14,8 @@ def stable_uuid(*parts: ColumnOrName) -> Column:
     Writing a row again gives the same id, so a store keyed by id absorbs replays. The parts must
     not be null, and at most one of them may contain spaces.
     """
-    digest = F.md5(F.concat_ws(" ", *parts))
-    return F.concat(
-        digest.substr(1, 8),
-        F.lit("-"),
-        digest.substr(9, 4),
-        F.lit("-3"),
-        digest.substr(14, 3),
-        F.lit("-8"),
-        digest.substr(18, 3),
-        F.lit("-"),
-        digest.substr(21, 12),
-    )
+    text = F.md5(F.concat_ws(" ", *parts))
+    # Editing the digest from right to left, instead of cutting pieces from it, computes it only once.
+    for position, insert in ((21, "-"), (17, "-8"), (13, "-3"), (9, "-")):
+        text = F.overlay(text, F.lit(insert), position, len(insert) - 1)
+    return text

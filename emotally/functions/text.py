@@ -37,9 +37,14 @@ def decode_utf8(value: ColumnOrName) -> Column:
     return F.make_valid_utf8(as_column(value).cast("string"))
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Unicode lower case. Plain ``lower`` follows the JVM's locale, and so differs on a Turkish host."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def normalize_channel(display_name: ColumnOrName) -> Column:
     """A channel's name as chat lines spell it: in lower case and without spaces."""
-    return F.replace(F.lower(display_name), F.lit(" "), F.lit(""))
+    return F.replace(lower_case(display_name), F.lit(" "), F.lit(""))
 
 
 def join_name(channel: ColumnOrName) -> Column:

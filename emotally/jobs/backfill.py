@@ -20,11 +20,9 @@ from emotally.operators.counts import (
     windowed_counts,
 )
 from emotally.operators.dictionary import Dictionary
-from emotally.operators.messages import keep_chat, rejected_lines, split_lines
+from emotally.operators.messages import REJECTED_TABLE, keep_chat, rejected_lines, split_lines
 from emotally.storage.sinks import Sink
 
-QUARANTINE_TABLE = "rejected_lines"
-
 
 def backfill_counts(
     lines: DataFrame,
@@ -48,7 +46,7 @@ def backfill_counts(
     series = f"{seconds}s"
 
     chat = keep_chat(lines.where(on_days("ts", first_day, last_day)))
-    (quarantine or sink).replace_days(rejected_lines(chat), QUARANTINE_TABLE, "ts", days)
+    (quarantine or sink).replace_days(rejected_lines(chat), REJECTED_TABLE, "ts", days)
 
     counts = windowed_counts(dictionary.hits(split_lines(chat)), seconds, "timestamp")
     sink.replace_days(channel_records(counts, series), tables.channel, "timestamp", days)

@@ -9,7 +9,7 @@ from emotally.functions.times import MINUTE, shifted
 from emotally.operators.counts import COUNT_TABLES, summing, windowed_counts
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.messages import parse_messages
-from emotally.storage.scratch import cached
+from emotally.storage.scratch import checkpoint
 from emotally.storage.versioned import VersionedTable
 
 TOTALS = "window_start timestamp, emote string, count bigint, late_count bigint"
@@ -56,7 +56,7 @@ class CorrectedCounts:
         counts = windowed_counts(self.dictionary.hits(parse_messages(lines)), self.seconds)
         per_channel = summing(self.channels.keys, "count", "late_count")
         per_emote = summing(self.totals.keys, "count", "late_count")
-        with cached(counts.withColumn("late_count", late_count)) as added:
-            self.channels.merge(added, version, per_channel)
-            self.totals.merge(per_emote(added), version, per_emote)
+        added = checkpoint(counts.withColumn("late_count", late_count))
+        self.channels.merge(added, version, per_channel)
+        self.totals.merge(per_emote(added), version, per_emote)
         self.applied.upsert(self.spark.sql("SELECT ? AS delivery", [delivery]), version)

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emotally.functions.times import DAY, HOUR, period_start
-from emotally.operators.counts import summing
+from emotally.operators.counts import emote_totals, summing
 from emotally.storage.sinks import Sink
 
 ROLLUP = "period_start timestamp, channel string, emote string, count bigint"
 ROLLUP_TABLES = {"hour": "hourly_emote_counts", "day": "daily_emote_counts"}
 
-_KEY = ["period_start", "channel", "emote"]
-
 
 def roll_up(counts: DataFrame, sink: Sink) -> None:
     """Replace the hours in which ``counts`` lie, which must be complete, and rebuild their days.
@@ -21,17 +19,12 @@ def roll_up(counts: DataFrame, sink: Sink) -> None:
     ``counts`` are rows of the channel table. Totals over all channels get a null channel. Days are
     summed from the stored hours, so a rerun of one hour keeps the rest of its day.
     """
-    hourly = summing(_KEY, "count")(
-        counts.withColumn("period_start", period_start("timestamp", HOUR))
-    )
-    with_totals = hourly.groupingSets([_KEY, ["period_start", "emote"]], *_KEY).agg(
-        F.sum("count").alias("count")
-    )
+    hourly = _per_period(counts, "timestamp", HOUR)
+    with_totals = hourly.unionByName(emote_totals(hourly, ["period_start"]), allowMissingColumns=True)
     days = sink.replace_hours(with_totals, ROLLUP_TABLES["hour"], "period_start")
 
     hours = sink.read_days(counts.sparkSession, ROLLUP_TABLES["hour"], ROLLUP, "period_start", days)
-    daily = summing(_KEY, "count")(hours.withColumn("period_start", period_start("period_start", DAY)))
-    sink.replace_days(daily, ROLLUP_TABLES["day"], "period_start")
+    sink.replace_days(_per_period(hours, "period_start", DAY), ROLLUP_TABLES["day"], "period_start")
 
 
 def read_rollups(spark: SparkSession, sink: Sink) -> DataFrame:
@@ -41,3 +34,8 @@ def read_rollups(spark: SparkSession, sink: Sink) -> DataFrame:
         for grain, table in ROLLUP_TABLES.items()
     )
     return hours.union(days)
+
+
+def _per_period(counts: DataFrame, time_column: str, seconds: int) -> DataFrame:
+    dated = counts.withColumn("period_start", period_start(time_column, seconds))
+    return summing(["period_start", "channel", "emote"], "count")(dated)

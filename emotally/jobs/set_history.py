@@ -72,8 +72,8 @@ class SetHistory:
 
 
 def _changes(versions: DataFrame) -> DataFrame:
-    return membership_changes(versions, ["set_id"], "fetched_at", "codes")
+    return membership_changes(versions, ["set_id"], "fetched_at", "codes", "code")
 
 
 def _periods(changes: DataFrame) -> DataFrame:
-    return membership_periods(changes, ["set_id"], "fetched_at").withColumnRenamed("member", "code")
+    return membership_periods(changes, ["set_id", "code"], "fetched_at")

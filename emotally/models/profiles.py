@@ -33,7 +33,7 @@ def active_counts(hits: DataFrame, min_hits: int) -> DataFrame:
 
 
 def nearest_channels(
-    hits: DataFrame, size: int = 5, min_hits: int = MIN_HITS, block: int = 1024, orderings: int = 6
+    hits: DataFrame, size: int = 5, min_hits: int = MIN_HITS, block: int = 512, orderings: int = 4
 ) -> DataFrame:
     """For each active channel, ``size`` others with a similar mix, and the exact ``cosine``.
 

@@ -36,9 +36,7 @@ def suggest_emotes(uses: DataFrame, size: int = 5, smoothing: float = 50.0) -> D
     emote, meant for a dictionary like the global set and refused beyond ``MAX_EMOTES``. An emote with
     few users leans on overall popularity, as if it had ``smoothing`` more ordinary companions.
     """
-    space = EmoteSpace(uses)
-    if space.size > MAX_EMOTES:
-        raise ValueError(f"Suggestions cover at most {MAX_EMOTES} emotes, not {space.size}.")
+    space = EmoteSpace(uses, MAX_EMOTES)
     if not space.size:
         return no_rows(uses.sparkSession, SUGGESTIONS)
     used = F.collect_list("index").alias("used")

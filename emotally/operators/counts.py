@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emotally.functions.ids import stable_uuid
 from emotally.functions.times import period_start
-from emotally.operators.joins import shuffled
+from emotally.operators.joins import Lookup
 
 CHANNEL_RECORDS = "id string, emote string, channel string, count bigint, timestamp timestamp"
 TOTAL_RECORDS = "id string, emote string, count bigint, timestamp timestamp"
@@ -58,8 +58,7 @@ def summing(keys: Sequence[str], *columns: str) -> Callable[[DataFrame], DataFra
 def with_totals(counts: DataFrame, totals: DataFrame, name: str = "emote_total") -> DataFrame:
     """Put the ``count`` of ``totals`` beside the counts that share its other columns."""
     keys = [column for column in totals.columns if column != "count"]
-    joined = counts.join(shuffled(totals.withColumnRenamed("count", name)), keys, "left")
-    return joined.select(*counts.columns, name)
+    return Lookup.of(totals.withColumnRenamed("count", name)).join(counts, keys, "left")
 
 
 def channel_records(counts: DataFrame, series: str | None) -> DataFrame:

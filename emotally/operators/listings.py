@@ -22,7 +22,7 @@ PAGE_FIELDS = (
     "pagination: struct<cursor: string>"
 )
 
-GATHERED_PAGES = 64
+SMALL_SNAPSHOT_PAGES = 64
 
 _SNAPSHOT_KEY_BYTES = 24
 
@@ -47,14 +47,9 @@ def page_entries(decoded: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def gather_snapshots(decoded: DataFrame, pages: DataFrame) -> DataFrame:
-    """Bring each snapshot's decoded pages into one task, provided that all snapshots are small.
-
-    Moving whole pages once spares every later step per snapshot a shuffle of single entries. If some
-    snapshot has very many ``pages``, they stay spread, and those steps aggregate before they shuffle.
-    """
-    oversized = pages.groupBy(*SNAPSHOT).count().where(F.col("count") > GATHERED_PAGES)
-    return decoded.repartition(*SNAPSHOT) if oversized.isEmpty() else decoded
+def snapshots_are_small(pages: DataFrame) -> bool:
+    """Whether every snapshot has few enough pages to be handled by one task. No payload is read."""
+    return pages.groupBy(*SNAPSHOT).count().where(F.col("count") > SMALL_SNAPSHOT_PAGES).isEmpty()
 
 
 def merge_pages(pages: DataFrame) -> DataFrame:
@@ -65,9 +60,13 @@ def merge_pages(pages: DataFrame) -> DataFrame:
         seen["unreadable"],
         seen["unreadable"] * _SNAPSHOT_KEY_BYTES,
     )
+    usable = failed.join(decoded, SNAPSHOT, "left_anti")
+    if snapshots_are_small(pages):
+        # Moving whole pages is far cheaper than the shuffle of single entries that it replaces.
+        usable = usable.repartition(*SNAPSHOT)
     best = F.min(F.struct("page_no", "pos", "page_id", "game_id", "viewer_count"))
     return (
-        page_entries(gather_snapshots(failed.join(decoded, SNAPSHOT, "left_anti"), pages))
+        page_entries(usable)
         .groupBy("snapshot_ts", "collector_id", normalize_channel("user_name").alias("channel"))
         .agg(best.alias("best"), F.count("*").alias("entries"))
         .select(*SNAPSHOT, "channel", "best.*", "entries")

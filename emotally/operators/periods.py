@@ -30,13 +30,14 @@ def membership_changes(
     keys: Sequence[str],
     time_column: str,
     members: str,
+    member: str,
     actions: Sequence[str] = (START, STOP),
 ) -> DataFrame:
     """Compare each version of a set with the one before; the first is compared with nothing.
 
     ``versions`` has one row per key and time, with the set as the array ``members``. The result has
-    the keys, the time, ``member`` and ``action``. Sets are compared whole, so the many members that
-    merely stay are never shuffled one by one.
+    the keys, the time, the column ``member`` and ``action``. Sets are compared whole, so the many
+    members that merely stay are never shuffled one by one.
     """
     now = F.col(members)
     earlier = F.coalesce(F.col("previous")[members], F.array())
@@ -50,22 +51,17 @@ def membership_changes(
         in_time_order(keys, time_column)
         .with_previous(versions, members)
         .select(*keys, time_column, F.inline(F.array(*moves)))
-        .select(*keys, time_column, F.explode("moved").alias("member"), "action")
+        .select(*keys, time_column, F.explode("moved").alias(member), "action")
     )
 
 
 def membership_periods(changes: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
-    """Pair each start of ``membership_changes`` with the member's next stop."""
+    """Pair each start of ``membership_changes`` with the next stop. The ``keys`` include the member."""
     return (
-        in_time_order([*keys, "member"], time_column)
+        in_time_order(keys, time_column)
         .with_next(changes, time_column)
         .where(F.col("action") == START)
-        .select(
-            *keys,
-            "member",
-            F.col(time_column).alias("valid_from"),
-            F.col("next")[time_column].alias("valid_to"),
-        )
+        .selectExpr(*keys, f"{time_column} AS valid_from", f"next.{time_column} AS valid_to")
     )
 
 
@@ -92,30 +88,29 @@ class PeriodIndex:
     """Finds the periods of a key that hold a time, without trying all periods of that key.
 
     Each key's span of time is cut into as many equal cells as it has periods, and the join is on
-    key and cell. For disjoint periods that at most doubles their number and leaves about two to test
-    per row, however long or short they are. ``overlap`` is the most that a key has open at a time.
+    key and cell. For ``disjoint`` periods that at most doubles their number and leaves about two to
+    test per row, however long or short they are.
 
     If the periods are too many to broadcast, the cells of keys that have only a few are also salted.
     A busy key is then shared between tasks without all periods being copied.
     """
 
-    def __init__(self, periods: DataFrame, key: str, overlap: int = 1) -> None:
+    def __init__(self, periods: DataFrame, key: str, disjoint: bool = True) -> None:
         self.key = key
         stored = Lookup.of(periods)
+        self._few = stored.derived(periods, growth=2).fits
         start = F.unix_micros("valid_from")
-        growth = 1 + overlap
-        spread = 1 if stored.derived(periods, growth).fits else MAX_SALTS
         grids = stored.rows.groupBy(key).agg(
             F.min(start).alias("_origin"),
             (F.floor((F.max(start) - F.min(start)) / F.count("*")) + 1).alias("_width"),
             F.count("*").alias("_cells"),
-            F.ceil(spread / F.count("*")).alias("_salts"),
+            F.ceil((1 if self._few else MAX_SALTS) / F.count("*")).alias("_salts"),
         )
         first, last = self._cell("valid_from"), self._cell("valid_to") + F.col("_salts") - 1
         cells = F.explode(F.sequence(first, last)).alias("_cell")
         placed = stored.rows.join(shuffled(grids), key).select(*periods.columns, cells)
-        self._placed = stored.derived(placed, growth * spread)
-        self._grids = stored.derived(grids, growth=2) if self._placed.fits else Lookup.of(grids)
+        self._grids = stored.derived(grids, growth=2) if self._few else Lookup.of(grids)
+        self._placed = stored.derived(placed, growth=2) if self._few and disjoint else Lookup.of(placed)
 
     def join(self, rows: DataFrame, how: str, time_column: str = "ts") -> DataFrame:
         """Join ``rows``, a batch or a stream, as ``inner``, ``left`` or ``left_semi``."""
@@ -124,7 +119,7 @@ class PeriodIndex:
         cell = self._cell(time_column) + F.pmod(F.hash(ts), "_salts")
         located = self._grids.join(rows, [self.key], "left" if how == "left" else "inner")
         located = located.select(*rows.columns, cell.alias("_cell"))
-        joined = self._placed.join(located, [self.key, "_cell"], how, inside, salted=False)
+        joined = self._placed.join(located, [self.key, "_cell"], how, inside, salted=self._few)
         return joined.drop("_cell", "valid_from", "valid_to")
 
     @staticmethod

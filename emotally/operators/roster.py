@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.text import normalize_channel
-from emotally.operators.listings import SNAPSHOT, decode_pages, gather_snapshots
+from emotally.operators.listings import SNAPSHOT, decode_pages, snapshots_are_small
 from emotally.operators.periods import (
     KEEP,
     START,
@@ -27,6 +27,7 @@ from emotally.operators.ranking import top_per_group
 from emotally.operators.validation import is_ok
 
 ROSTER_SIZE = 100
+POLLS = "collector_id bigint, snapshot_ts timestamp, usable boolean, channels array<string>"
 INTERVALS = "collector_id bigint, channel string, valid_from timestamp, valid_to timestamp"
 
 ChannelList = Callable[[DataFrame, int], DataFrame]
@@ -35,40 +36,46 @@ ChannelList = Callable[[DataFrame, int], DataFrame]
 
 def polls_by_position(pages: DataFrame, size: int = ROSTER_SIZE) -> DataFrame:
     """Polls whose roster is the first ``size`` distinct channels in the list's own order."""
-    place = F.shiftleft(F.col("page_no").cast("long"), 32) + F.col("pos")
-    return _polls(pages, size, place)
+    return _polls(pages, size, lambda entry, pos: F.shiftleft(F.col("page_no").cast("long"), 32) + pos)
 
 
 def polls_by_viewers(pages: DataFrame, size: int = ROSTER_SIZE) -> DataFrame:
     """Polls whose roster is the ``size`` channels with the most reported viewers."""
-    return _polls(pages, size, -F.coalesce("entry.viewer_count", F.lit(-1)))
+    return _polls(pages, size, lambda entry, pos: -F.coalesce(entry["viewer_count"], F.lit(-1)))
 
 
-def _polls(pages: DataFrame, size: int, place: Column) -> DataFrame:
+def _polls(pages: DataFrame, size: int, place: Callable[[Column, Column], Column]) -> DataFrame:
+    """Rank each snapshot's channels by the least ``place`` of their entries, then by name."""
     if size < 1:
         raise ValueError(f"A roster holds at least one channel, not {size}.")
-    # Empty and unreadable pages leave one row without a channel, which sorts first. It keeps the
-    # snapshot in view and tells whether it is usable, so the payloads are decoded only once.
-    listed = F.posexplode_outer(F.when(is_ok(), F.col("entries"))).alias("pos", "entry")
-    places = (
-        gather_snapshots(decode_pages(pages), pages)
-        .select(*SNAPSHOT, "page_no", is_ok().alias("usable"), listed)
-        .withColumn("channel", normalize_channel("entry.user_name"))
-        .groupBy(*SNAPSHOT, "channel")
-        .agg(
-            F.min(F.when(F.isnotnull("pos"), place)).alias("place"),
-            F.min("usable").alias("usable"),
-        )
+
+    def candidate(entry: Column, pos: Column) -> Column:
+        channel = normalize_channel(entry["user_name"])
+        return F.struct(place(entry, pos).alias("place"), channel.alias("channel"))
+
+    candidates = F.when(is_ok(), F.transform("entries", candidate)).alias("candidates")
+    lists = decode_pages(pages).select(*SNAPSHOT, is_ok().alias("usable"), candidates)
+    if not snapshots_are_small(pages):
+        lists = _shortlist(lists, size)
+    ranked = F.array_distinct(F.sort_array(F.flatten(F.collect_list("candidates")))["channel"])
+    return lists.groupBy(*SNAPSHOT).agg(
+        F.min("usable").alias("usable"), F.slice(ranked, 1, size).alias("channels")
     )
-    ranked = F.array_sort(F.collect_list(F.struct("rank", "channel")))["channel"]
-    return (
-        top_per_group(places, ["snapshot_ts", "collector_id"], ["place", "channel"], size + 1)
-        .groupBy(*SNAPSHOT)
-        .agg(
-            F.min("usable").alias("usable"),
-            F.slice(F.array_compact(ranked), 1, size).alias("channels"),
-        )
+
+
+def _shortlist(lists: DataFrame, size: int) -> DataFrame:
+    """Cut snapshots of any length down to their best candidates without gathering them in one task.
+
+    Empty and unreadable pages leave one row without a candidate, which sorts first and so survives.
+    """
+    best = (
+        lists.select(*SNAPSHOT, "usable", F.inline_outer("candidates"))
+        .groupBy(*SNAPSHOT, "channel")
+        .agg(F.min("place").alias("place"), F.min("usable").alias("usable"))
     )
+    candidates = F.when(F.isnotnull("channel"), F.array(F.struct("place", "channel")))
+    kept = top_per_group(best, SNAPSHOT, ["place", "channel"], size + 1)
+    return kept.select(*SNAPSHOT, "usable", candidates.alias("candidates"))
 
 
 def ranked_channels(polls: DataFrame) -> DataFrame:
@@ -96,8 +103,7 @@ def roster_changes(tracked: DataFrame, wanted: DataFrame, by: Sequence[str] = ()
 def roster_history(polls: DataFrame, actions: Sequence[str] = (START, KEEP, STOP)) -> DataFrame:
     """What each usable poll does to each channel of its collector's old or new roster."""
     usable = polls.where("usable")
-    changes = membership_changes(usable, ["collector_id"], "snapshot_ts", "channels", actions)
-    return changes.withColumnRenamed("member", "channel")
+    return membership_changes(usable, ["collector_id"], "snapshot_ts", "channels", "channel", actions)
 
 
 def roster_intervals(polls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -106,8 +112,8 @@ def roster_intervals(polls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Further columns ``by`` tell independent rosters of one collector apart.
     """
     keys = ["collector_id", *by]
-    changes = membership_changes(polls.where("usable"), keys, "snapshot_ts", "channels")
-    return membership_periods(changes, keys, "snapshot_ts").withColumnRenamed("member", "channel")
+    changes = membership_changes(polls.where("usable"), keys, "snapshot_ts", "channels", "channel")
+    return membership_periods(changes, [*keys, "channel"], "snapshot_ts")
 
 
 class RosterGate:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emotally.functions.times import period_starts, shifted
 from emotally.operators.counts import summing
+from emotally.operators.joins import shuffled
 from emotally.storage.scratch import checkpoint_with
 
 _WINDOWS_PER_STRETCH = 1440
@@ -37,6 +38,6 @@ class WindowedSeries:
             .repartition(self.key, "stretch")
             .select(F.explode(period_starts(begin, end, self.seconds)), self.key, F.lit(0))
         )
-        counted = self.counts.join(keys, self.key, "left_semi").select(*self.counts.columns)
+        counted = self.counts.join(shuffled(keys), self.key, "left_semi").select(*self.counts.columns)
         rows = counted.union(zeros).repartition(self.key)
         return summing(["window_start", self.key], "count")(rows)

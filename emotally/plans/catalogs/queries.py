@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emotally.analytics import emotes, quality
 from emotally.jobs.catalog import CatalogStore
@@ -58,11 +57,8 @@ def emote_set_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each saved emote answer can or cannot serve as a dictionary."""
     data = Inputs(spark, data_dir)
-    requests = data.read_spread("emote_set_responses").withColumn(
-        "requested_sets", F.array_distinct("requested_sets")
-    )
-    slices = data.read_spread("catalog_responses")
-    return quality.response_health(decode_sets(requests), decode_slices(slices))
+    sets, slices = data.read_spread("emote_set_responses"), data.read_spread("catalog_responses")
+    return quality.response_health(sets, slices)
 
 
 def full_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:

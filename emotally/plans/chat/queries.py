@@ -10,10 +10,9 @@ from emotally.operators import messages
 from emotally.operators.counts import summing, with_totals
 from emotally.operators.dictionary import InlineDictionary
 from emotally.plans.inputs import Inputs
-from emotally.sources.brokers import FolderBroker, to_lines, to_records
+from emotally.sources.brokers import CHAT_TOPIC, FolderBroker, to_lines, to_records
 from emotally.storage.scratch import checkpoint, scratch_folder
 from emotally.storage.sinks import FileSink
-from emotally.streaming.service import CHAT_TOPIC
 
 # A few words that are common in prose and tables.
 COMMON_WORDS = ("the", "of", "and", "de", "|")
@@ -67,8 +66,9 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of chat lines that cannot be split, each with its reason."""
     chat = messages.keep_chat(Inputs(spark, data_dir).read("chat_lines"))
     sink = FileSink(scratch_folder(spark, "quarantine"))
-    sink(messages.rejected_lines(chat), "rejected_lines", "archive")
-    return sink.read(spark, "rejected_lines", "line_id bigint, ts timestamp, line string, reason string")
+    sink(messages.rejected_lines(chat), messages.REJECTED_TABLE, "archive")
+    columns = "line_id bigint, ts timestamp, line string, reason string"
+    return sink.read(spark, messages.REJECTED_TABLE, columns)
 
 
 def misparsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

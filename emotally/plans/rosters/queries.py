@@ -34,7 +34,7 @@ def merge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of each poll: failed pages, repeated channels and the age of the roster."""
-    return quality.snapshot_health(decode_pages(Inputs(spark, data_dir).read_spread("stream_pages")))
+    return quality.snapshot_health(Inputs(spark, data_dir).read_spread("stream_pages"))
 
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ from emotally.operators.roster import latest_polls, ranked_channels
 from emotally.plans.inputs import Inputs
 from emotally.settings import Settings
 from emotally.sources.archive import replay
-from emotally.sources.brokers import Broker, FolderBroker, Start
+from emotally.sources.brokers import CHAT_TOPIC, Broker, FolderBroker, Start
 from emotally.storage.scratch import checkpoint, scratch_folder
 from emotally.storage.sinks import FileSink, Sink
 from emotally.streaming.bursts import BurstAlerts
-from emotally.streaming.counting import Counting, CountingJob, CountingJobWithProgress
+from emotally.streaming.counting import CountingJob, CountingJobWithProgress, CountingOptions
 from emotally.streaming.dedup import DeduplicatedCounts
 from emotally.streaming.feeds import FeedMonitor
 from emotally.streaming.forwarding import start_forwarding
@@ -33,7 +33,7 @@ from emotally.streaming.leaderboard import Leaderboard
 from emotally.streaming.refresh import RefreshingCounts
 from emotally.streaming.roster import RosterJob
 from emotally.streaming.scores import EmoteHeat, RunningTotals
-from emotally.streaming.service import CHAT_TOPIC, Service
+from emotally.streaming.service import Service
 from emotally.streaming.sessions import ChatterSessions
 from emotally.streaming.windows import WINDOWS, WINDOWS_TABLE, WindowedCounts
 
@@ -109,7 +109,7 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts made afresh in every micro-batch, with one batch per hour of arrival."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "batches")
     sink = FileSink(f"{folder}/tables")
-    job = CountingJob(spark, folder, data.dictionary, sink, Counting(HOUR, "landed_at"))
+    job = CountingJob(spark, folder, data.dictionary, sink, CountingOptions(HOUR, "landed_at"))
     for arrive in replay(data.read("chat_lines").drop("feed"), "landed_at", HOUR):
         job.drain(keep_chat(arrive()))
     return _stored_counts(spark, sink, "batch_hour")

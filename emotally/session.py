@@ -18,7 +18,6 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Chat and JSON compress so well that even a small file is worth splitting between cores.
     "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keeps streaming state on disk, so that the number of keys is not limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,10 +12,9 @@ from pyspark.sql import SparkSession
 
 from emotally.errors import SettingsError
 from emotally.operators.roster import ROSTER_SIZE
-from emotally.sources.brokers import Broker, FolderBroker, KafkaBroker, Start, parse_start
+from emotally.sources.brokers import CHAT_TOPIC, Broker, FolderBroker, KafkaBroker, Start, parse_start
 from emotally.storage.scratch import scratch_folder
 from emotally.storage.sinks import ConnectorSink, FileSink, Sink, cassandra_sink
-from emotally.streaming.service import CHAT_TOPIC
 
 SETTINGS_FILE = "spark.emotally.settings"
 
@@ -37,6 +36,8 @@ class Settings:
     start: Start = "earliest"
     interval: int = 1
     roster_size: int = ROSTER_SIZE
+    window: int | None = None
+    tracked_only: bool = False
 
     @classmethod
     def load(cls, path: str) -> Settings:

@@ -22,6 +22,8 @@ from emotally.sources.schemas import CHAT_RECORDS
 from emotally.storage.files import Location
 from emotally.storage.versioned import VersionedTable
 
+CHAT_TOPIC = "chat"
+
 Start = Literal["earliest", "latest"] | datetime
 
 _START_OFFSETS = "partition_no int, start_offset bigint"

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from emotally.errors import SettingsError
@@ -70,9 +69,6 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
-    if rows.storageLevel != StorageLevel.NONE:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows

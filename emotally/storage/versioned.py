@@ -25,9 +25,10 @@ class _Part(NamedTuple):
 class VersionedTable:
     """Rows with a non-null key, stored as a snapshot and the changes made since.
 
-    A write costs as much as the rows it changes, not as much as the table. Each write has a version
-    number, usually the micro-batch's, and is computed from the versions before it alone. Doing it
-    again after a failure therefore gives the same table. Readers ignore unfinished writes.
+    An upsert writes only the rows it changes; every ``compact_after`` of them are folded into a new
+    snapshot. Each write has a version number, usually the micro-batch's, and is computed from the
+    versions before it alone. Doing it again after a failure therefore gives the same table. Readers
+    ignore unfinished writes. There must be only one writer at a time.
     """
 
     def __init__(
@@ -63,20 +64,27 @@ class VersionedTable:
     ) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        ``where`` and ``matching`` (a semi join on its columns) narrow the rows ahead of the shuffle
-        that picks each key's newest one. If they pass a row, they must pass its later versions.
+        ``where`` and ``matching`` (a semi join on its columns) narrow the rows before each key's
+        newest one is picked. If they pass a row, they must pass its later versions too.
         """
         parts = self._parts(before)
         if not parts:
             return no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.union, map(self._read_part, parts))
-        if where is not None:
-            rows = rows.where(where)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            matching = matching.distinct()
+
+        def narrowed(some_parts: list[_Part]) -> DataFrame:
+            rows = reduce(DataFrame.union, map(self._read_part, some_parts))
+            rows = rows if where is None else rows.where(where)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        # The oldest part is usually most of the table. It only has to lose the keys changed since.
+        rows = narrowed(parts[-1:])
         if len(parts) > 1:
+            changes = narrowed(parts[:-1])
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_removed")
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(newest.drop("_age"))
         return rows.where("NOT _removed").select(*self.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:

@@ -21,19 +21,18 @@ from emotally.operators.counts import (
     total_records,
 )
 from emotally.operators.dictionary import Dictionary
-from emotally.operators.messages import rejected_lines, split_lines
+from emotally.operators.messages import REJECTED_TABLE, rejected_lines, split_lines
 from emotally.sources.brokers import Broker, Start, to_lines
 from emotally.storage.scratch import cached
 from emotally.storage.sinks import BatchWriter, FileSink
 from emotally.storage.versioned import VersionedTable
 from emotally.streaming.job import Batch, StreamJob
 
-REJECTED_TABLE = "rejected_lines"
 PROGRESS = "partition_no int, start_offset bigint, next_offset bigint, records bigint, hits bigint"
 
 
 @dataclass(frozen=True)
-class Counting:
+class CountingOptions:
     """How to count.
 
     Without a ``window``, all of a batch's rows carry the batch's time. With one, they carry the start
@@ -63,12 +62,12 @@ class CountingJob(StreamJob):
         folder: str,
         dictionary: Dictionary,
         sink: BatchWriter,
-        counting: Counting | None = None,
+        options: CountingOptions | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.dictionary = dictionary
         self.sink = sink
-        self.counting = counting or Counting()
+        self.options = options or CountingOptions()
         self._quarantine = FileSink(folder)
 
     def subscribe(
@@ -84,24 +83,24 @@ class CountingJob(StreamJob):
         return self._quarantine.read(self.spark, REJECTED_TABLE, schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self.counting.window is None:
+        if self.options.window is None:
             # In the streaming plan this is the batch's logged time, which a replay keeps.
             return stream.withColumn("timestamp", F.current_timestamp())
-        window_start = period_start(self.counting.time_column, self.counting.window)
+        window_start = period_start(self.options.time_column, self.options.window)
         return stream.withColumn("timestamp", window_start)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         self._quarantine(rejected_lines(rows), REJECTED_TABLE, batch.label)
-        messages = split_lines(rows, self.counting.strict)
-        if self.counting.gate:
-            messages = self.counting.gate(messages)
+        messages = split_lines(rows, self.options.strict)
+        if self.options.gate:
+            messages = self.options.gate(messages)
         self._count(rows, self.dictionary.hits(messages), batch)
 
     def _count(self, rows: DataFrame, hits: DataFrame, batch: Batch) -> None:
         self._append(channel_counts(hits, ["timestamp"]), batch)
 
     def _append(self, counts: DataFrame, batch: Batch) -> None:
-        tables, series = self.counting.tables, None if self.counting.random_ids else batch.label
+        tables, series = self.options.tables, None if self.options.random_ids else batch.label
         with cached(counts):
             totals = emote_totals(counts, ["timestamp"])
             self.sink(channel_records(counts, series), tables.channel, batch.label)

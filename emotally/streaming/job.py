@@ -71,6 +71,8 @@ class StreamJob(ABC):
         """Follow ``stream``; see ``launch`` for the interval."""
 
         def handle(rows: DataFrame, number: int) -> None:
+            # The query has a session of its own. This keeps a small cached result in few files.
+            rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.process(rows, Batch(query_id, number))
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emotally.operators.joins import shuffled
 from emotally.operators.listings import SNAPSHOT
-from emotally.operators.periods import START, STOP
+from emotally.operators.periods import START, STOP, membership_periods
 from emotally.operators.roster import (
+    POLLS,
     ROSTER_SIZE,
     ChannelList,
+    RosterGate,
     latest_polls,
     polls_by_position,
     ranked_channels,
@@ -21,7 +25,6 @@ from emotally.storage.sinks import FileSink
 from emotally.streaming.job import Batch, StreamJob
 
 ROSTER = "collector_id bigint, channel string, tracked_since timestamp, rank int"
-POLLS = "collector_id bigint, snapshot_ts timestamp, usable boolean, channels array<string>"
 ACTIONS = "collector_id bigint, snapshot_ts timestamp, channel string, action string"
 SKIPPED = "collector_id bigint, snapshot_ts timestamp"
 
@@ -53,6 +56,10 @@ class RosterJob(StreamJob):
         """Every start and stop so far."""
         return self._logs.read(self.spark, "actions", ACTIONS)
 
+    def intervals(self) -> DataFrame:
+        """The periods in which each collector has tracked each channel so far."""
+        return membership_periods(self.actions(), _TRACKED, "snapshot_ts")
+
     def skipped(self) -> DataFrame:
         """The snapshots that were passed over because a page was unreadable."""
         return self._logs.read(self.spark, "skipped_snapshots", SKIPPED).distinct()
@@ -80,6 +87,20 @@ class RosterJob(StreamJob):
         return ranked_channels(latest).join(shuffled(since), _TRACKED)
 
 
+class LiveGate:
+    """A gate for ``CountingOptions`` that keeps up with a roster job running beside it.
+
+    A message is judged by the polls that the roster job has stored by the time it is counted.
+    """
+
+    def __init__(self, job: RosterJob) -> None:
+        self.job = job
+        self._gate_at = lru_cache(maxsize=1)(lambda version: RosterGate(job.intervals()))
+
+    def __call__(self, messages: DataFrame) -> DataFrame:
+        return self._gate_at(self.job.roster.next_version()).by_channel(messages)
+
+
 def _newer(rows: DataFrame, in_force: DataFrame) -> DataFrame:
     times = in_force.selectExpr("collector_id", "snapshot_ts AS in_force_since")
     return (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +19,12 @@ from emotally.operators.roster import (
     polls_by_position,
     roster_intervals,
 )
-from emotally.sources.brokers import Broker, Start
+from emotally.sources.brokers import CHAT_TOPIC, Broker, Start
 from emotally.storage.sinks import BatchWriter
 from emotally.storage.versioned import VersionedTable
-from emotally.streaming.counting import Counting, CountingJob
+from emotally.streaming.counting import CountingJob, CountingOptions
 from emotally.streaming.forwarding import start_forwarding
 
-CHAT_TOPIC = "chat"
-
 
 @dataclass(frozen=True)
 class Service:
@@ -49,10 +47,10 @@ class Service:
         return start_forwarding(lines, self.broker, self.topic, f"{self.folder}/forwarding", interval)
 
     def counter(
-        self, dictionary: Dictionary, sink: BatchWriter, counting: Counting | None = None
+        self, dictionary: Dictionary, sink: BatchWriter, options: CountingOptions | None = None
     ) -> CountingJob:
         """The counting half, not yet started."""
-        return CountingJob(self.spark, f"{self.folder}/counting", dictionary, sink, counting)
+        return CountingJob(self.spark, f"{self.folder}/counting", dictionary, sink, options)
 
     def collect_top_chat(
         self,
@@ -75,9 +73,10 @@ class Service:
     ) -> None:
         """Forward the lines that have arrived, then count the tracked channels' emotes per window."""
         dictionary = load_dictionary(responses)
-        gate = self.store_rosters(pages, roster_size)
-        counter = self.counter(dictionary, sink, Counting(window, gate=gate.by_channel))
-        self.forward(lines).awaitTermination()
+        with _stopping(self.forward(lines)) as forwarding:
+            gate = self.store_rosters(pages, roster_size)
+            forwarding.awaitTermination()
+        counter = self.counter(dictionary, sink, CountingOptions(window, gate=gate.by_channel))
         counter.subscribe(self.broker, self.topic).awaitTermination()
 
     @contextmanager
@@ -88,13 +87,20 @@ class Service:
         sink: BatchWriter,
         interval: int,
         start: Start = "earliest",
-        counting: Counting | None = None,
+        options: CountingOptions | None = None,
     ) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
         """Run forwarding and counting side by side on the wall clock until the block is left."""
-        counter = self.counter(load_dictionary(responses), sink, counting)
-        with ExitStack() as running:
-            forwarding = self.forward(lines, interval)
-            running.callback(forwarding.stop)
-            counting_query = counter.subscribe(self.broker, self.topic, start, interval)
-            running.callback(counting_query.stop)
-            yield forwarding, counting_query
+        counter = self.counter(load_dictionary(responses), sink, options)
+        with (
+            _stopping(self.forward(lines, interval)) as forwarding,
+            _stopping(counter.subscribe(self.broker, self.topic, start, interval)) as subscription,
+        ):
+            yield forwarding, subscription
+
+
+@contextmanager
+def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    try:
+        yield query
+    finally:
+        query.stop()

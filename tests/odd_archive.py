@@ -95,7 +95,7 @@ def stream_pages(dice: random.Random) -> list[tuple]:
             for page_no in (0, 1, 1):
                 pages.append((collector, at(seconds), page_no, page_payload(*(entry() for _ in range(3)))))
     crowd = [f"Crowd {i}" for i in range(230)]
-    damaged = ['{"data": [{"user_name": "a"}], "pagin', '{"data": [{"id": 1}]}', '{"data": [3]}', '{"data": {}}']
+    damaged = [page_payload("a")[:-5], page_payload({"id": 1}), '{"data": [3]}', '{"data": {}}']
     pages += [(1, at(600 * i - 3000), 2, payload) for i, payload in enumerate(BAD_PAYLOADS + damaged)]
     pages += [
         (2, at(100), 0, '{"data": [], "pagination": "none"}'),

@@ -8,8 +8,8 @@ import pytest
 
 from emotally.analytics import chatters, emotes, patterns, tracking
 from emotally.operators.messages import parse_messages
+from emotally.operators.roster import POLLS
 from emotally.plans.emotes import queries
-from emotally.streaming.roster import POLLS
 from tests.compare import expected, rows
 from tests.samples import at, chat, frame, say
 

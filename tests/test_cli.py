@@ -67,7 +67,8 @@ def test_counting_needs_the_stored_dictionary(spark, tmp_path, odd_dir, run, cap
 
 
 def test_a_backfill_replaces_streamed_counts_and_feeds_the_rollups(spark, tmp_path, odd_dir, run):
-    assert run("load-dictionary") == run("count-tracked") == run("backfill", *DAYS) == run("rollup", *DAYS) == 0
+    assert run("load-dictionary") == run("count-tracked") == 0
+    assert run("backfill", *DAYS) == run("rollup", *DAYS) == 0
     rollups = read_rollups(spark, FileSink(str(tmp_path / "rollups")))
     assert_same(rollups, expected("emote_count_rollups", odd_dir))
 

@@ -10,13 +10,14 @@ from emotally.plans.inputs import Inputs
 from emotally.plans.streams import queries
 from emotally.sources.archive import Archive, replay
 from emotally.sources.brokers import FolderBroker
-from emotally.sources.schemas import CHAT_RECORDS
+from emotally.sources.schemas import CHAT_RECORDS, STREAM_PAGES
 from emotally.storage.sinks import FileSink
-from emotally.streaming.counting import Counting, CountingJob, CountingJobWithProgress
+from emotally.streaming.counting import CountingJob, CountingJobWithProgress, CountingOptions
 from emotally.streaming.forwarding import start_forwarding
+from emotally.streaming.roster import LiveGate, RosterJob
 from emotally.streaming.service import Service
 from tests.compare import assert_same, expected, rows
-from tests.samples import Inbox, at, chat, frame, say
+from tests.samples import Inbox, at, chat, frame, page_payload, say
 
 
 @pytest.fixture
@@ -37,13 +38,15 @@ def broker(inbox):
 @pytest.fixture
 def publish(spark, inbox):
     def deliver(*records, topic="chat"):
-        values = [(offset, topic, part, at(t), None, line and line.encode()) for part, offset, t, line in records]
+        values = [(offset, topic, p, at(t), None, line and line.encode()) for p, offset, t, line in records]
         inbox.deliver(frame(spark, CHAT_RECORDS, values))
 
     return deliver
 
 
-def test_a_stop_between_the_two_writes_loses_and_doubles_nothing(spark, tmp_path, dictionary, sink, broker, publish):
+def test_a_stop_between_the_two_writes_loses_and_doubles_nothing(
+    spark, tmp_path, dictionary, sink, broker, publish
+):
     def loses_totals(rows, table, batch):
         if table == COUNT_TABLES.total:
             raise OSError("storage went away")
@@ -72,16 +75,17 @@ def test_a_stop_between_the_two_writes_loses_and_doubles_nothing(spark, tmp_path
     assert rows(job.rejected().drop("ts")) == [(None, "no_value"), ("PRIVMSG", "no_channel")]
 
 
-def test_a_job_with_a_new_checkpoint_does_not_overwrite_older_batches(spark, tmp_path, dictionary, sink, broker, publish):
+def test_a_new_checkpoint_leaves_older_batches_alone(spark, tmp_path, dictionary, sink, broker, publish):
     publish((0, 1, 0, say("a", "Grin")))
     for name in ("first", "second"):
-        CountingJob(spark, str(tmp_path / name), dictionary, sink).subscribe(broker, "chat").awaitTermination()
+        job = CountingJob(spark, str(tmp_path / name), dictionary, sink)
+        job.subscribe(broker, "chat").awaitTermination()
     assert sink.read(spark, COUNT_TABLES.total, TOTAL_RECORDS).select("id").distinct().count() == 2
 
 
 def test_strict_counting_stops_at_a_bad_record(spark, tmp_path, dictionary, sink, broker, publish):
     publish((0, 1, 0, "#cut"))
-    job = CountingJob(spark, str(tmp_path / "job"), dictionary, sink, Counting(strict=True))
+    job = CountingJob(spark, str(tmp_path / "job"), dictionary, sink, CountingOptions(strict=True))
     with pytest.raises(StreamingQueryException, match="no_message"):
         job.subscribe(broker, "chat").awaitTermination()
 
@@ -106,6 +110,20 @@ def test_the_start_applies_only_to_the_first_run(
     assert rows(job.progress.read()) == progress
 
 
+def test_the_live_gate_follows_the_roster_job(spark, tmp_path, dictionary, sink, broker, publish):
+    pages = Inbox(spark, tmp_path / "pages", STREAM_PAGES)
+    roster = RosterJob(spark, str(tmp_path / "roster"))
+    options = CountingOptions(window=60, gate=LiveGate(roster))
+    job = CountingJob(spark, str(tmp_path / "job"), dictionary, sink, options)
+    for seconds, listed in ((0, "A"), (60, "B")):
+        page = (seconds, 1, at(seconds), 0, 200, page_payload(listed))
+        roster.drain(pages.deliver(frame(spark, STREAM_PAGES, [page])))
+        publish((0, seconds, seconds, say("a", "Grin")), (1, seconds, seconds, say("b", "Grin")))
+        job.subscribe(broker, "chat").awaitTermination()
+    stored = sink.read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS)
+    assert rows(stored.select("channel", "timestamp")) == [("a", at(0)), ("b", at(60))]
+
+
 def test_a_replayed_batch_is_not_forwarded_twice(spark, tmp_path):
     lines, broker = Inbox(spark, tmp_path / "lines"), FolderBroker(str(tmp_path / "topic"))
 
@@ -127,7 +145,8 @@ def test_the_service_run_after_every_arrival_counts_what_one_run_counts(spark, t
     service = Service(spark, str(tmp_path), FolderBroker(str(tmp_path / "topic")))
     for arrive in replay(data.read("chat_lines"), "landed_at", 24 * HOUR):
         service.count_top_chat(arrive(), data.read("stream_pages"), data.read("emote_set_responses"), sink)
-    stored = sink.read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS).withColumnRenamed("timestamp", "window_start")
+    stored = sink.read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS)
+    stored = stored.withColumnRenamed("timestamp", "window_start")
     assert_same(
         summing(["window_start", "channel", "emote"], "count")(stored),
         expected("tracked_emote_counts_job", odd_dir).drop_columns("emote_total"),

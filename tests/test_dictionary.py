@@ -66,8 +66,8 @@ def test_only_a_small_dictionary_is_collected(spark, codes, kind):
 
 def test_the_search_goes_back_past_any_number_of_bad_answers(spark):
     failures = [(seconds, '{"error": "0"}') for seconds in range(2, 400)]
-    responses = answers(spark, (0, sets_payload({"0": ["Old"]})), (1, sets_payload({"0": ["New"]})), *failures)
-    assert codes_of(load_dictionary(responses)) == ["New"]
+    carriers = [(0, sets_payload({"0": ["Old"]})), (1, sets_payload({"0": ["New"]}))]
+    assert codes_of(load_dictionary(answers(spark, *carriers, *failures))) == ["New"]
 
 
 def test_the_store_takes_the_newest_carrier_and_reports_the_newer_answers(spark, tmp_path):

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from emotally.errors import InconsistentTotalsError
-from emotally.jobs.backfill import QUARANTINE_TABLE, backfill_counts, check_totals
+from emotally.jobs.backfill import backfill_counts, check_totals
 from emotally.jobs.catalog import CatalogStore
 from emotally.jobs.corrections import CorrectedCounts
 from emotally.jobs.rollups import read_rollups, roll_up
 from emotally.jobs.set_history import SetHistory
 from emotally.operators.counts import CHANNEL_RECORDS, COUNT_TABLES, TOTAL_RECORDS
+from emotally.operators.messages import REJECTED_TABLE
 from emotally.plans.emotes import queries
 from emotally.sources.archive import Archive
 from emotally.storage.sinks import FileSink
@@ -27,17 +28,18 @@ def fail(*arguments):
 
 def test_backfill_replaces_only_the_replayed_days(spark, tmp_path, dictionary):
     sink = FileSink(str(tmp_path))
-    logs = chat(spark, (-1, say("a", "Grin Grin")), (-1, say("b", "Grin")), (0, say("a", ":)")), (9, "PRIVMSG"))
+    on_the_eve = [(-1, say("a", "Grin Grin")), (-1, say("b", "Grin"))]
+    logs = chat(spark, *on_the_eve, (0, say("a", ":)")), (9, "PRIVMSG"))
     backfill_counts(logs, dictionary, sink, EVE, DAY)
     whole = rows(sink.read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS))
-    assert rows(sink.read(spark, QUARANTINE_TABLE, "reason string")) == [("no_channel",)]
+    assert rows(sink.read(spark, REJECTED_TABLE, "reason string")) == [("no_channel",)]
 
     backfill_counts(logs, dictionary, sink, EVE, EVE)
     assert rows(sink.read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS)) == whole
 
     backfill_counts(chat(spark, (-1, say("a", "LOLz")), (0, say("a", "hi"))), dictionary, sink, DAY, DAY)
     assert rows(sink.read(spark, COUNT_TABLES.total, TOTAL_RECORDS).drop("id")) == [("Grin", 3, at(-60))]
-    assert sink.read(spark, QUARANTINE_TABLE, "reason string").isEmpty()
+    assert sink.read(spark, REJECTED_TABLE, "reason string").isEmpty()
 
 
 def test_a_backfill_that_stopped_between_the_tables_is_noticed_and_completed(spark, tmp_path, dictionary):
@@ -82,7 +84,9 @@ def test_rerunning_one_hour_keeps_the_rest_of_its_day(spark, tmp_path):
     roll_up(counts((3660, 40)), sink)
     periods = [("day", 0, 43), ("hour", 0, 3), ("hour", 3600, 40)]
     assert rows(read_rollups(spark, sink)) == [
-        (grain, at(start), channel, "Grin", count) for grain, start, count in periods for channel in (None, "")
+        (grain, at(start), channel, "Grin", count)
+        for grain, start, count in periods
+        for channel in (None, "")
     ]
 
 

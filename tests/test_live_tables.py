@@ -144,5 +144,6 @@ def test_an_older_check_never_replaces_a_newer_one(spark, folder, tmp_path):
     assert rows(job.to_revive.read()) == [(1, "a", 5, at(0))]
 
     tracked.append((1, "b"))
-    job.drain(inbox.deliver(frame(spark, FEED_STATUS, [(7, 1, at(0), "A", False), (4, 1, at(9), "B", False)])))
+    newer, older = (7, 1, at(0), "A", False), (4, 1, at(9), "B", False)
+    job.drain(inbox.deliver(frame(spark, FEED_STATUS, [newer, older])))
     assert rows(job.to_revive.read()) == [(1, "b", 6, at(0))]

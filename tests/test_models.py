@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -57,7 +58,8 @@ def test_neighbours_are_nearly_as_close_as_the_true_nearest(spark, large_data_di
     assert ("SinglePartition" in physical_plan(result)) == (len(mixes) < 2 * block)
     found = table(result).sort_values(["channel", "rank"])
 
-    assert found.groupby("channel")["rank"].agg(tuple).to_dict() == dict.fromkeys(mixes.index, (1, 2, 3, 4, 5))
+    ranks = found.groupby("channel")["rank"].agg(tuple)
+    assert ranks.to_dict() == dict.fromkeys(mixes.index, (1, 2, 3, 4, 5))
     assert not found.duplicated(["channel", "neighbour"]).any()
     assert (found.channel != found.neighbour).all()
     assert found.groupby("channel").cosine.is_monotonic_decreasing.all()
@@ -166,14 +168,16 @@ def test_drops_are_ranked_above_stays(spark, large_data_dir):
         ) USING (collector_id, next_ts)
         WHERE rank <= 100 AND snapshot_ts >= (SELECT max(next_ts) FROM result) - INTERVAL 1 HOUR"""
     result = queries.roster_drop_prediction(spark, large_data_dir).toArrow()
-    assert rows(result.drop_columns("probability")) == rows(expected("ranked_listings", large_data_dir, select))
+    wanted = expected("ranked_listings", large_data_dir, select)
+    assert rows(result.drop_columns("probability")) == rows(wanted)
     found = result.to_pandas()
     assert found.probability.between(0, 1).all()
     assert area_under_roc(found.probability, found.dropped) >= 0.9
 
 
 def test_unlisted_emotes_score_above_ordinary_words(spark, large_data_dir):
-    wanted = expected("token_counts", large_data_dir, "SELECT token, count FROM result WHERE count >= 5 AND NOT is_emote")
+    select = "SELECT token, count FROM result WHERE count >= 5 AND NOT is_emote"
+    wanted = expected("token_counts", large_data_dir, select)
     result = queries.unlisted_emote_discovery(spark, large_data_dir).toArrow()
     assert rows(result.select(["token", "count"])) == rows(wanted)
     found = result.to_pandas()
@@ -191,7 +195,7 @@ def test_emotes_used_among_the_same_words_get_close_vectors(spark):
         for mood, codes in groups.items()
         for _ in range(400)
     ]
-    catalog = Lookup.of(frame(spark, "emote string", [(code,) for codes in groups.values() for code in codes]))
+    catalog = Lookup.of(frame(spark, "emote string", zip(chain(*groups.values()))))
     vectors = embed_emotes(context_counts(frame(spark, "message string", zip([*texts, "", "Sad0"])), catalog))
     assert np.allclose([np.linalg.norm(row[-1]) for row in rows(vectors)], [1] * 12)
     assert [emote for emote, _ in rows(most_similar(vectors, "Sad0", 3))] == groups["Sad"][1:]

@@ -43,7 +43,8 @@ def test_filters_do_not_make_a_payload_be_decoded_again(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["full_catalog_counts", "collect_top_chat_job", "category_emote_counts", "stream_from_start_offsets"]
+    "name",
+    ["full_catalog_counts", "collect_top_chat_job", "category_emote_counts", "stream_from_start_offsets"],
 )
 def test_results_are_the_same_when_no_lookup_is_small_enough_to_broadcast(spark, odd_dir, name):
     session = spark.newSession()

@@ -1,9 +1,10 @@
 """Rosters from list pages, and what follows from them. All channels are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from emotally.operators.feeds import current_checks, dead_feeds, feed_outages
-from emotally.operators.listings import GATHERED_PAGES, merge_pages
+from emotally.operators.listings import SMALL_SNAPSHOT_PAGES, merge_pages
 from emotally.operators.roster import (
     RosterGate,
     polls_by_position,
@@ -13,8 +14,9 @@ from emotally.operators.roster import (
     roster_history,
     roster_intervals,
 )
+from emotally.sources.archive import Archive
 from emotally.sources.schemas import FEED_STATUS, STREAM_PAGES
-from tests.compare import physical_plan, rows
+from tests.compare import assert_same, expected, physical_plan, rows
 from tests.samples import at, frame, page_payload
 
 
@@ -40,12 +42,13 @@ def polls(spark):
     return polls_by_position(pages)
 
 
-@pytest.mark.parametrize("copies", [1, GATHERED_PAGES])
+@pytest.mark.parametrize("copies", [1, SMALL_SNAPSHOT_PAGES])
 def test_spellings_and_repeated_pages_take_one_place(spark, copies):
     second = (0, 1, page_payload("Big Beta", "bigbeta", "Gamma", "Delta"))
-    pages = pages_of(spark, *[second] * copies, (0, 0, page_payload("Zed", "Big Beta")), (0, 2, page_payload()))
+    first = (0, 0, page_payload("Zed", "Big Beta"))
+    pages = pages_of(spark, *[second] * copies, first, (0, 2, page_payload()))
     polls = polls_by_position(pages, 3)
-    assert ("REPARTITION_BY_COL" in physical_plan(polls)) == (copies == 1)
+    assert ("WindowGroupLimit" in physical_plan(polls)) == (copies > 1)
     assert roster_of(polls) == ["zed", "bigbeta", "gamma"]
     assert rows(merge_pages(pages).select("channel", "page_no", "pos", "entries")) == [
         ("bigbeta", 0, 1, 1 + 2 * copies),
@@ -55,6 +58,13 @@ def test_spellings_and_repeated_pages_take_one_place(spark, copies):
     ]
 
 
+def test_one_huge_snapshot_changes_no_roster(spark, odd_dir):
+    pages = Archive(spark, odd_dir).read("stream_pages")
+    saved_again = pages.where("page_id = 0").withColumn("page_id", F.expr("explode(sequence(-200L, -1L))"))
+    polls = polls_by_position(pages.union(saved_again))
+    assert_same(roster_history(polls), expected("roster_history", odd_dir))
+
+
 def test_a_roster_by_viewers_breaks_ties_by_name(spark):
     viewers = {"Unknown": None, "B": 5, "A": 5, "Top": 9, "Zero": 0}
     payload = page_payload(*({"user_name": name, "viewer_count": count} for name, count in viewers.items()))
@@ -87,7 +97,8 @@ def test_any_two_channel_lists_can_be_reconciled(spark):
 
 
 def test_readers_are_judged_by_check_number_and_not_by_the_clock(spark):
-    logged = [(1, 50, "A", True), (2, 60, "a", True), (3, 10, "A", False), (4, 70, "B", True), (5, 0, "C", True)]
+    logged = [(1, 50, "A", True), (2, 60, "a", True), (3, 10, "A", False)]
+    logged += [(4, 70, "B", True), (5, 0, "C", True)]
     checks = frame(spark, FEED_STATUS, [(seq, 1, at(t), feed, done) for seq, t, feed, done in logged * 2])
     tracked = frame(spark, "collector_id bigint, channel string", [(1, "a"), (1, "b"), (1, "d"), (2, "c")])
     assert rows(dead_feeds(current_checks(checks), tracked)) == [(1, "b", 4, at(70))]
