@@ -28,15 +28,17 @@ def baskets(messages: DataFrame, dictionary: Dictionary) -> DataFrame:
 def pair_lifts(emote_baskets: DataFrame) -> DataFrame:
     """The messages that hold each two emotes, and the ``lift`` of that number over chance.
 
-    Pairs arise only inside one message, whose distinct emotes the dictionary bounds, and are counted
-    in the task that finds them. An emote paired with itself counts the baskets that hold it.
+    Equal baskets are merged first. Pairs then arise only inside one basket, which the dictionary bounds,
+    and are counted in the task that finds them. An emote paired with itself counts its own baskets.
     """
     onwards = F.slice("basket", F.col("place") + 1, F.size("basket"))
     together = (
-        emote_baskets.select("basket", F.posexplode("basket").alias("place", "emote_a"))
-        .select("place", "emote_a", F.explode(onwards).alias("emote_b"))
+        emote_baskets.groupBy("basket")
+        .count()
+        .select("*", F.posexplode("basket").alias("place", "emote_a"))
+        .withColumn("emote_b", F.explode(onwards))
         .groupBy("emote_a", "emote_b")
-        .agg(F.count("*").alias("messages"), F.count_if(F.col("place") == 0).alias("leading"))
+        .agg(F.sum("count").alias("messages"), F.expr("sum(if(place = 0, count, 0)) AS leading"))
     )
     counts, overall = checkpoint_with(
         together, baskets=F.expr("sum(if(emote_a = emote_b, leading, 0))")

@@ -13,5 +13,9 @@ class InconsistentTotalsError(EmotallyError):
     """The stored totals differ from the sums of the stored channel counts."""
 
 
+class OutdatedWriteError(EmotallyError):
+    """A table already holds later versions, which were computed from the one about to be written."""
+
+
 class SettingsError(EmotallyError):
     """A setting is missing or cannot be used."""

@@ -131,12 +131,15 @@ def load_dictionary(responses: DataFrame, set_id: str = GLOBAL_SET) -> Dictionar
 
 
 def _newest_first(responses: DataFrame, set_id: str) -> Iterator[DataFrame]:
-    """All answers since the last few requests for a set, then since more of them, then all."""
+    """The answers since the last few requests for a set, then an older stretch, then the rest."""
     requests = responses.where(F.array_contains("requested_sets", set_id)).select("fetched_at")
+    untried = responses
     for count in _RECENT_REQUESTS:
         since = requests.orderBy(F.desc("fetched_at")).limit(count).agg(F.min("fetched_at"))
-        yield responses.where(F.col("fetched_at") >= since.scalar())
-    yield responses
+        is_recent = F.col("fetched_at") >= since.scalar()
+        yield untried.where(is_recent)
+        untried = responses.where(~is_recent.eqNullSafe(True))
+    yield untried
 
 
 def _may_name(set_id: str) -> Column:

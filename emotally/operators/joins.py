@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +91,7 @@ class Lookup:
         digest = F.col("_digest")
         word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(words))
         bits = (f"shiftleft(1L, int(_digest >> {6 * i} & 63))" for i in range(_BITS_PER_KEY))
-        mask = reduce(lambda left, right: left.bitwiseOR(right), map(F.expr, bits))
+        mask = F.expr(" | ".join(bits))
         bloom = (
             self.rows.select(F.xxhash64(key).alias("_digest"))
             .groupBy(word.alias("_word"))

@@ -27,6 +27,7 @@ CHAT_TOPIC = "chat"
 Start = Literal["earliest", "latest"] | datetime
 
 _START_OFFSETS = "partition_no int, start_offset bigint"
+_TIME_HEADER = "read_at_micros"
 
 
 def parse_start(start: str | datetime) -> Start:
@@ -75,7 +76,8 @@ class KafkaBroker:
 
     ``options`` go to the connector unchanged, for example ``kafka.batch.size``,
     ``maxOffsetsPerTrigger`` or ``minPartitions``, which splits a busy partition between tasks.
-    Publishing is at least once: a batch that fails half way is sent again.
+    Publishing is at least once: a batch that fails half way is sent again. The connector cannot
+    set a record's time, so a line's own time travels in a header; without one, Kafka's time is used.
     """
 
     servers: str
@@ -99,19 +101,21 @@ class KafkaBroker:
         return self._as_records(spark.readStream.format(self.connector).options(**options).load())
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
-        wire = records.selectExpr("topic", "record_key AS key", "record_value AS value")
+        headers = f"array(struct('{_TIME_HEADER}' AS key, binary(string(unix_micros(ts))) AS value))"
+        wire = records.selectExpr("topic", "record_key key", "record_value value", f"{headers} headers")
         return wire.writeStream.format(self.connector).options(**self._options())
 
     def _options(self, **more: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options, **more}
+        return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **self.options, **more}
 
     @staticmethod
     def _as_records(wire: DataFrame) -> DataFrame:
+        header = f"get(filter(headers, header -> header.key = '{_TIME_HEADER}'), 0).value"
         return wire.selectExpr(
             "offset AS record_offset",
             "topic",
             "partition AS partition_no",
-            "timestamp AS ts",
+            f"coalesce(timestamp_micros(try_cast(string({header}) AS bigint)), timestamp) AS ts",
             "key AS record_key",
             "value AS record_value",
         )

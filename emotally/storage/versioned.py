@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emotally.errors import OutdatedWriteError
 from emotally.storage.files import Location
 from emotally.storage.scratch import cached, no_rows
 
@@ -93,13 +94,16 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
+        self._refuse_outdated(version)
         self._write(self._marked(rows, removed=False), _Part(version, _SNAPSHOT))
+        self._retire(older_than=_Part(version - self.compact_after, _SNAPSHOT))
 
     def upsert(self, rows: DataFrame, version: int, instead_of: DataFrame | None = None) -> DataFrame:
         """Insert or overwrite ``rows``, one per key, and return them as stored.
 
         The rows ``instead_of`` are removed, unless ``rows`` brings their key back.
         """
+        self._refuse_outdated(version)
         changes = self._marked(rows, removed=False)
         if instead_of is not None:
             changes = changes.union(self._marked(instead_of, removed=True))
@@ -123,15 +127,22 @@ class VersionedTable:
             stored = self.read(before=version, matching=rows.select(*self.keys))
             return self.upsert(combine(stored.union(rows)), version)
 
+    def _refuse_outdated(self, version: int) -> None:
+        if version + 1 < self.next_version():
+            raise OutdatedWriteError(f"{self.path} is past version {version}. Was its job's checkpoint lost?")
+
     def _compact(self, before: int) -> None:
-        """Fold the settled versions into a snapshot; the newest one may yet be written again.
+        """Fold the settled versions into a snapshot; the newest one may yet be written again."""
+        folded = self._parts(before)
+        self._write(self._marked(self.read(before), removed=False), _Part(folded[0].version, _SNAPSHOT))
+        self._retire(older_than=folded[-1])
 
-        The folded parts stay for readers that are under way. Older ones are removed if this object
-        wrote them, so a job that runs for months does not pile up files.
+    def _retire(self, older_than: _Part) -> None:
+        """Remove old parts that this object wrote, so a job that runs for months piles up no files.
+
+        Parts that were superseded only recently stay, for readers that are under way.
         """
-        folded = self._parts(before)
-        self.replace(self.read(before), folded[0].version)
-        superseded = {part for part in self._written_here if part < folded[-1]}
+        superseded = {part for part in self._written_here if part < older_than}
         for part in superseded:
             Location(self.spark, self._folder(part)).delete()
         self._written_here -= superseded

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,15 @@ def launch(writer: DataStreamWriter, folder: str, interval: int | None) -> Strea
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop the query when the block is left, however that happens."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """The least and greatest time as literals, with which a later read can skip whole files."""
     micros = F.unix_micros(column)

@@ -24,6 +24,7 @@ from emotally.storage.sinks import BatchWriter
 from emotally.storage.versioned import VersionedTable
 from emotally.streaming.counting import CountingJob, CountingOptions
 from emotally.streaming.forwarding import start_forwarding
+from emotally.streaming.job import stopping
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class Service:
     ) -> None:
         """Forward the lines that have arrived, then count the tracked channels' emotes per window."""
         dictionary = load_dictionary(responses)
-        with _stopping(self.forward(lines)) as forwarding:
+        with stopping(self.forward(lines)) as forwarding:
             gate = self.store_rosters(pages, roster_size)
             forwarding.awaitTermination()
         counter = self.counter(dictionary, sink, CountingOptions(window, gate=gate.by_channel))
@@ -92,15 +93,7 @@ class Service:
         """Run forwarding and counting side by side on the wall clock until the block is left."""
         counter = self.counter(load_dictionary(responses), sink, options)
         with (
-            _stopping(self.forward(lines, interval)) as forwarding,
-            _stopping(counter.subscribe(self.broker, self.topic, start, interval)) as subscription,
+            stopping(self.forward(lines, interval)) as forwarding,
+            stopping(counter.subscribe(self.broker, self.topic, start, interval)) as subscription,
         ):
             yield forwarding, subscription
-
-
-@contextmanager
-def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    try:
-        yield query
-    finally:
-        query.stop()

@@ -12,7 +12,7 @@ from emotally.operators.dictionary import Dictionary
 from emotally.storage.files import Location
 from emotally.storage.sinks import BatchWriter
 from emotally.streaming.chat_job import ChatJob
-from emotally.streaming.job import Batch
+from emotally.streaming.job import Batch, stopping
 
 WINDOWS_TABLE = "windowed_emote_counts"
 WINDOWS = "window_start timestamp, channel string, emote string, count bigint"
@@ -47,9 +47,11 @@ class WindowedCounts(ChatJob):
         tick.write.mode("append").parquet(self._clock)
 
     def finish(self, stream: DataFrame) -> None:
-        """Work off the end of the input and close all windows for good."""
-        self.advance_clock(_END_OF_TIME)
-        self.drain(stream)
+        """Work off the end of the input, however many batches it takes, then close all windows for good."""
+        with stopping(self.start(stream, interval=0)) as query:
+            query.processAllAvailable()
+            self.advance_clock(_END_OF_TIME)
+            query.processAllAvailable()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         Location(self.spark, self._clock).create()

@@ -70,6 +70,11 @@ def test_the_search_goes_back_past_any_number_of_bad_answers(spark):
     assert codes_of(load_dictionary(answers(spark, *carriers, *failures))) == ["New"]
 
 
+def test_an_answer_counts_even_if_nobody_asked_for_the_set(spark):
+    responses = frame(spark, EMOTE_SET_RESPONSES, [(1, at(0), ["7"], 500, sets_payload({"0": ["Grin"]}))])
+    assert codes_of(load_dictionary(responses)) == ["Grin"]
+
+
 def test_the_store_takes_the_newest_carrier_and_reports_the_newer_answers(spark, tmp_path):
     store = DictionaryStore(spark, str(tmp_path))
     store.load(answers(spark, (0, sets_payload({"0": ["Old"]}))))

@@ -3,7 +3,8 @@
 import pytest
 
 from emotally.operators.roster import polls_by_viewers
-from emotally.sources.schemas import EMOTE_SET_RESPONSES, FEED_STATUS, STREAM_PAGES
+from emotally.sources.archive import stream_parquet
+from emotally.sources.schemas import CHAT_LINES, EMOTE_SET_RESPONSES, FEED_STATUS, STREAM_PAGES
 from emotally.storage.sinks import FileSink
 from emotally.streaming.bursts import BurstAlerts
 from emotally.streaming.dedup import DeduplicatedCounts
@@ -48,6 +49,15 @@ def test_a_window_is_written_once_and_then_forgotten(spark, folder, send, dictio
     assert published() == [(at(0), 3), (at(600), 2), (at(660), 1)]
 
 
+def test_finishing_waits_for_input_that_takes_several_batches(spark, folder, tmp_path, send, dictionary):
+    for seconds in range(4):
+        send((seconds, "Grin"))
+    sink = FileSink(folder)
+    file_by_file = stream_parquet(spark, str(tmp_path / "lines"), CHAT_LINES, batch_bytes=1)
+    WindowedCounts(spark, folder, dictionary, sink).finish(file_by_file)
+    assert rows(sink.read(spark, WINDOWS_TABLE, WINDOWS)) == [(at(0), "a", "Grin", 4)]
+
+
 def test_a_late_line_displaces_an_emote_from_the_board(spark, folder, send, dictionary):
     job = Leaderboard(spark, folder, dictionary, seconds=120, slide=60, size=1)
     job.drain(send((0, "Grin Grin LOLz"), (60, "Grin")))

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from emotally.errors import SettingsError
+from emotally.errors import OutdatedWriteError, SettingsError
 from emotally.operators.counts import channel_records, summing
 from emotally.storage.scratch import checkpoint, scratch_folder, shared_folder
 from emotally.storage.sinks import FileSink
@@ -47,6 +47,14 @@ def test_removed_rows_stay_removed_unless_brought_back(spark, table):
     assert rows(table.read(matching=counts(spark, a=0, b=0).select("key"))) == [("b", 20)]
 
 
+def test_only_the_newest_version_may_be_written_again(spark, table):
+    for version in range(2):
+        table.upsert(counts(spark, a=version), version)
+    with pytest.raises(OutdatedWriteError):
+        table.merge(counts(spark, b=1), 0, ADD)
+    assert rows(table.read()) == [("a", 1)]
+
+
 def test_a_failed_write_is_invisible(spark, table):
     table.replace(counts(spark, a=1), 0)
     with pytest.raises(PySparkException):
@@ -65,6 +73,13 @@ def test_compaction_clears_only_what_this_run_wrote(spark, table, tmp_path):
     assert len(list(tmp_path.iterdir())) <= 5
 
 
+def test_a_table_replaced_in_every_batch_keeps_only_recent_versions(spark, table, tmp_path):
+    for version in range(6):
+        table.replace(counts(spark, a=version), version)
+    assert rows(table.read(before=5)) == [("a", 4)]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_batch_is_stored_once_and_goes_when_its_day_is_replaced(spark, tmp_path, file_format):
     sink = FileSink(str(tmp_path), file_format, {"compression": "gzip"})
