@@ -53,8 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(arguments: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:28}{_summary(query)}")
+    sys.stdout.write("".join(f"{name:28}{_summary(query)}\n" for name, query in all_queries().items()))
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emotally.operators.joins import shuffled
+from emotally.operators.joins import Lookup, shuffled
 from emotally.storage.scratch import checkpoint, checkpoint_with, scratch_table
 
 _STEPS_PER_PASS = 8
@@ -23,29 +23,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020).
     """
-    edges = scratch_table(edges.select("a", "b"))
     levels = []
     for seed in count():
+        edges = scratch_table(edges.select("a", "b"))
         sides = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
         draws = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in "ab"]
-        leaders = sides.groupBy("node").agg(F.min(F.least(*draws))["leader"].alias("component"))
-        levels.append(scratch_table(leaders))
-        edges = _relabel(_relabel(edges, "a", levels[-1]), "b", levels[-1])
-        between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = scratch_table(between.distinct())
-        if edges.isEmpty():
+        leaders = Lookup.of(sides.groupBy("node").agg(F.min(F.least(*draws))["leader"].alias("component")))
+        if levels and not leaders.count:
             break
-
-    components = levels.pop()
-    for level in reversed(levels):
-        components = _relabel(level, "component", components)
+        levels.append(leaders)
+        edges = (
+            _relabel(_relabel(edges, "a", leaders), "b", leaders)
+            .where("a != b")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            .distinct()
+        )
+
+    components = levels[0].rows
+    for leaders in levels[1:]:
+        components = _relabel(components, "component", leaders)
     return components
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renames = labels.selectExpr(f"node AS {column}", "component AS _label")
-    joined = rows.join(shuffled(renames), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    joined = leaders.derived(leaders.rows.toDF(column, "_leader")).join(rows, [column], "left")
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

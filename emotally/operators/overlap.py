@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emotally.operators.joins import shuffled
+from emotally.operators.joins import Lookup, shuffled
 from emotally.operators.ranking import top_per_group
 from emotally.storage.scratch import checkpoint
 
@@ -34,7 +34,7 @@ def overlapping_sets(
     kept_wide = widespread.join(shuffled(aside), ["set_id", "item"], "left_anti")
     kept = common.where(F.col("reach") <= wide).unionByName(kept_wide)
 
-    sets = checkpoint(
+    sets = Lookup.of(
         members.groupBy("set_id")
         .agg(F.count("*").alias("size"))
         .join(shuffled(aside.groupBy("set_id").agg(F.collect_list("item"))), "set_id", "left")
@@ -43,7 +43,8 @@ def overlapping_sets(
     )
     proposed = _count_pairs(kept, tile)
     for side in "ab":
-        proposed = proposed.join(shuffled(sets.toDF(side, f"size_{side}", f"aside_{side}")), side)
+        about_side = sets.derived(sets.rows.toDF(side, f"size_{side}", f"aside_{side}"))
+        proposed = about_side.join(proposed, [side])
     # Of two sets, one has put aside all the common items that the other has.
     at_most = F.col("shared") + F.greatest(F.size("aside_a"), F.size("aside_b"))
     counted = _add_items_aside(checkpoint(proposed.where(at_most >= min_shared)), kept_wide)

@@ -2,18 +2,21 @@
 
 import hashlib
 import random
+import subprocess
+import sys
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from emotally.models.categories import predict_categories
 from emotally.models.embeddings import context_counts, embed_emotes, most_similar
 from emotally.models.forecast import volume_forecast
 from emotally.models.moods import channel_moods
-from emotally.models.profiles import nearest_channels, style_clusters
+from emotally.models.profiles import _block_search, nearest_channels, style_clusters
 from emotally.models.recommendations import suggest_emotes
 from emotally.operators.joins import Lookup
 from emotally.plans.inputs import Inputs
@@ -67,6 +70,12 @@ def test_neighbours_are_nearly_as_close_as_the_true_nearest(spark, large_data_di
     assert found.cosine.sum() >= quality * np.sort(cosines, axis=1)[:, -6:-1].sum()
 
 
+def test_the_search_task_loads_on_a_worker_without_this_package(tmp_path):
+    load = "import pickle, sys; sys.modules['emotally'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(_block_search(block=16, size=5))
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True, timeout=120)
+
+
 def test_few_channels_are_all_neighbours_even_without_a_shared_emote(spark):
     found = nearest_channels(planted(spark, {"a": "x" * 20, "b": "y" * 20, "quiet": "x" * 19}))
     assert rows(found) == [("a", "b", 0.0, 1), ("b", "a", 0.0, 1)]
