@@ -14,8 +14,8 @@ from emotally.functions.text import before
 from emotally.functions.times import MINUTE, period_start
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.joins import shuffled
-from emotally.operators.messages import MESSAGE_ORDER, in_message_order
-from emotally.operators.sequences import Ordered
+from emotally.operators.messages import MESSAGE_ORDER
+from emotally.operators.sequences import Ordered, in_even_blocks
 from emotally.storage.scratch import checkpoint, checkpoint_with
 
 
@@ -75,26 +75,23 @@ def combos(messages: DataFrame, dictionary: Dictionary, min_messages: int = 3) -
     """Unbroken runs of a channel's messages that consist of one and the same emote, numbered."""
     led = dictionary.flag(messages.withColumn("word", before(F.ltrim("message"), " ")), "word")
     is_pure = F.expr("is_emote AND size(array_remove(array_remove(split(message, ' '), word), '')) = 0")
-    distinct = (
-        led.withColumn("emote", F.when(is_pure, F.col("word")))
-        .withColumn("sender", F.when(F.isnotnull("emote"), F.col("sender")))
-        .groupBy("channel", *MESSAGE_ORDER, "emote", "sender")
-        .agg(F.count("*").alias("copies"))
+    marked = led.withColumn("emote", F.when(is_pure, F.col("word"))).select(
+        "channel", *MESSAGE_ORDER, "emote", F.when(F.isnotnull("emote"), F.col("sender")).alias("sender")
     )
+    by_channel, marked = in_even_blocks(marked, ["channel"], MESSAGE_ORDER)
     runs = (
-        in_message_order("channel")
-        .label_runs(distinct, "emote")
+        by_channel.label_runs(marked, "emote")
         .groupBy("channel", "run", "emote")
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.sum("copies").alias("messages"),
+            F.count("*").alias("messages"),
             F.count_distinct("sender").alias("senders"),
         )
         .where(F.col("messages") >= min_messages)
     )
-    in_channel = Ordered(["channel"], ["run"], period_start("first_ts", MINUTE))
-    return in_channel.with_sum_before(checkpoint(runs), "earlier", F.lit(1)).selectExpr(
+    in_channel = Ordered(["channel"], ["run"], F.col("run.block"))
+    return in_channel.with_sum_before(checkpoint(runs), earlier=F.lit(1)).selectExpr(
         "channel", "earlier + 1 AS combo_no", "emote", "first_ts", "last_ts", "messages", "senders"
     )
 

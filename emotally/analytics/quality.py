@@ -73,7 +73,7 @@ def snapshot_health(pages: DataFrame) -> DataFrame:
         F.count("channel").alias("channels"),
     )
     return in_time_order(["collector_id"], "snapshot_ts").with_max_before(
-        checkpoint(snapshots), "previous_usable_ts", F.when(F.col("usable"), F.col("snapshot_ts"))
+        checkpoint(snapshots), previous_usable_ts=F.when(F.col("usable"), F.col("snapshot_ts"))
     )
 
 
@@ -89,7 +89,7 @@ def topic_health(records: DataFrame, late_after: int = MINUTE) -> DataFrame:
     )
     positions = records.select(*partition, "record_offset", "ts")
     order = (
-        by_offset.with_max_before(positions, "newest_before", F.col("ts"))
+        by_offset.with_max_before(positions, newest_before=F.col("ts"))
         .groupBy(*partition)
         .agg(
             F.count("*").alias("records"),

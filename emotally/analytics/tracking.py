@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emotally.functions.text import after, before
 from emotally.functions.times import DAY, HOUR, MINUTE, period_start, period_starts, shifted
 from emotally.operators.counts import summing
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.joins import shuffled
-from emotally.operators.periods import START, STOP, PeriodIndex, in_time_order, unite_periods
+from emotally.operators.listings import SNAPSHOT
+from emotally.operators.periods import START, STOP, PeriodIndex, in_time_order, membership_changes
 from emotally.operators.roster import ranked_channels, roster_history, roster_intervals
 from emotally.storage.scratch import checkpoint
 
@@ -104,19 +106,49 @@ def coverage(
 
     ``polls`` must have been made for the largest size.
     """
-    each_size = F.explode(F.lit(sorted(set(sizes)))).alias("roster_size")
-    rosters = polls.select("*", each_size).withColumn(
-        "channels", F.slice("channels", 1, F.col("roster_size"))
-    )
-    tracked = unite_periods(roster_intervals(rosters, ["roster_size"]), ["channel", "roster_size"])
+    sizes = sorted(set(sizes))
     counted = dictionary.with_hit_count(messages.select("channel", "ts", "message"))
-    captured = (
-        PeriodIndex(tracked, "channel", disjoint=False)
-        .join(counted, "inner")
-        .groupBy("roster_size", "channel")
+    per_channel = (
+        PeriodIndex(_sizes_needed(polls, sizes), "channel")
+        .join(counted, "left")
+        .groupBy("channel", "needed")
         .agg(F.count("*").alias("messages"), F.sum("hits").alias("hits"))
-        .selectExpr("roster_size", "messages", "hits", "1 AS channels")
     )
-    nothing = messages.sparkSession.range(1).select(each_size).selectExpr("*", "0", "0", "0")
-    totals = summing(["roster_size"], "messages", "hits", "channels")(captured.union(nothing))
-    return totals.withColumn("message_share", F.try_divide("messages", F.lit(messages.count())))
+    in_case_of_no_chat = messages.sparkSession.sql("SELECT NULL, NULL, 0, 0")
+    captured = "sum(if(needed <= roster_size, messages, 0))"
+    return (
+        per_channel.union(in_case_of_no_chat)
+        .withColumn("roster_size", F.explode(F.lit(sizes)))
+        .groupBy("roster_size")
+        .agg(
+            F.expr(f"{captured} AS messages"),
+            F.expr("sum(if(needed <= roster_size, hits, 0)) AS hits"),
+            F.expr("count(DISTINCT if(needed <= roster_size, channel, NULL)) AS channels"),
+            F.expr(f"try_divide({captured}, sum(messages)) AS message_share"),
+        )
+    )
+
+
+def _sizes_needed(polls: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Periods with the smallest of the ascending ``sizes`` at which any collector tracks a channel."""
+
+    def seat(channel: Column, pos: Column) -> Column:
+        return F.concat_ws(" ", F.coalesce(*(F.when(pos < size, str(size)) for size in sizes)), channel)
+
+    seated = polls.where("usable").select(
+        *SNAPSHOT, F.transform(F.slice("channels", 1, sizes[-1]), seat).alias("seats")
+    )
+    step, seat_size = F.when(F.col("action") == START, 1).otherwise(-1), before("seat", " ")
+    steps = (
+        membership_changes(seated, ["collector_id"], "snapshot_ts", "seats", "seat")
+        .groupBy(after("seat", " ").alias("channel"), "snapshot_ts")
+        .agg(*(F.sum(F.when(seat_size == str(n), step).otherwise(0)).alias(f"step_{n}") for n in sizes))
+    )
+    timeline = in_time_order(["channel"], "snapshot_ts")
+    held = timeline.with_sum_before(checkpoint(steps), **{f"held_{n}": F.col(f"step_{n}") for n in sizes})
+    needed = F.coalesce(*(F.expr(f"if(held_{n} + step_{n} > 0, {n}, NULL)") for n in sizes))
+    return (
+        timeline.with_next(held.select("channel", "snapshot_ts", needed.alias("needed")), "snapshot_ts")
+        .where("needed IS NOT NULL")
+        .selectExpr("channel", "needed", "snapshot_ts AS valid_from", "next.snapshot_ts AS valid_to")
+    )

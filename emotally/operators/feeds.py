@@ -40,7 +40,7 @@ def feed_outages(checks: DataFrame) -> DataFrame:
     backwards = Ordered(READER, ["countdown"], F.shiftright("countdown", _BLOCK_BITS))
     healthy = F.when(~F.col("is_done"), F.struct("countdown", "ts"))
     return (
-        backwards.with_max_before(distinct, "revival", healthy)
+        backwards.with_max_before(distinct, revival=healthy)
         .where("is_done")
         .groupBy(*READER, "revival")
         .agg(

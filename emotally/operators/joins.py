@@ -28,6 +28,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, with upper bounds on its rows and bytes."""
@@ -68,8 +73,7 @@ class Lookup:
         """
         small = self.rows.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
         if salted and not self.fits:
-            tasks = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            salts = min(math.ceil(tasks / 3), MAX_SALTS)
+            salts = min(math.ceil(shuffle_tasks(big.sparkSession) / 3), MAX_SALTS)
             keys = [*keys, "_salt"]
             big = big.withColumn("_salt", F.spark_partition_id() % salts)
             small = small.withColumn("_lookup__salt", F.expr(f"explode(sequence(0, {salts - 1}))"))

@@ -15,8 +15,6 @@ from emotally.functions.lines import (
     sender,
 )
 from emotally.functions.text import after, before, pieces, tokens
-from emotally.functions.times import MINUTE, period_start
-from emotally.operators.sequences import Ordered
 
 MESSAGE_ORDER = ["ts", "line_id", "landed_at"]
 REJECTED_TABLE = "rejected_lines"
@@ -73,11 +71,6 @@ def with_known_sender(messages: DataFrame) -> DataFrame:
     return messages.where("sender IS NOT NULL")
 
 
-def in_message_order(key: str) -> Ordered:
-    """The messages of each channel or sender as written, for rows whose copies have been merged."""
-    return Ordered([key], MESSAGE_ORDER, period_start("ts", MINUTE))
-
-
 def tokenize(
     rows: DataFrame, text: str = "message", name: str = "token", positions: bool = False
 ) -> DataFrame:

@@ -76,7 +76,7 @@ def unite_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("step != 0")
     )
     timeline = in_time_order(keys, "ts")
-    turns = timeline.with_sum_before(checkpoint(steps), "open", F.col("step"))
+    turns = timeline.with_sum_before(checkpoint(steps), open=F.col("step"))
     return (
         timeline.with_next(turns.where("open = 0 OR open + step = 0"), "ts")
         .where("open = 0")
@@ -88,38 +88,39 @@ class PeriodIndex:
     """Finds the periods of a key that hold a time, without trying all periods of that key.
 
     Each key's span of time is cut into as many equal cells as it has periods, and the join is on
-    key and cell. For ``disjoint`` periods that at most doubles their number and leaves about two to
-    test per row, however long or short they are.
+    key and cell. A key's periods must not overlap. The cells then at most double their number and leave
+    about two to test per row, however long or short they are.
 
     If the periods are too many to broadcast, the cells of keys that have only a few are also salted.
     A busy key is then shared between tasks without all periods being copied.
     """
 
-    def __init__(self, periods: DataFrame, key: str, disjoint: bool = True) -> None:
+    def __init__(self, periods: DataFrame, key: str) -> None:
         self.key = key
         stored = Lookup.of(periods)
-        self._few = stored.derived(periods, growth=2).fits
+        few = stored.derived(periods, growth=2).fits
         start = F.unix_micros("valid_from")
         grids = stored.rows.groupBy(key).agg(
             F.min(start).alias("_origin"),
             (F.floor((F.max(start) - F.min(start)) / F.count("*")) + 1).alias("_width"),
             F.count("*").alias("_cells"),
-            F.ceil((1 if self._few else MAX_SALTS) / F.count("*")).alias("_salts"),
+            F.ceil((1 if few else MAX_SALTS) / F.count("*")).alias("_salts"),
         )
         first, last = self._cell("valid_from"), self._cell("valid_to") + F.col("_salts") - 1
         cells = F.explode(F.sequence(first, last)).alias("_cell")
         placed = stored.rows.join(shuffled(grids), key).select(*periods.columns, cells)
-        self._grids = stored.derived(grids, growth=2) if self._few else Lookup.of(grids)
-        self._placed = stored.derived(placed, growth=2) if self._few and disjoint else Lookup.of(placed)
+        self._grids = stored.derived(grids, growth=2) if few else Lookup.of(grids)
+        self._placed = stored.derived(placed, growth=2 if few else 2 * MAX_SALTS)
 
     def join(self, rows: DataFrame, how: str, time_column: str = "ts") -> DataFrame:
         """Join ``rows``, a batch or a stream, as ``inner``, ``left`` or ``left_semi``."""
         ts = F.col(time_column)
         inside = (F.col("valid_from") <= ts) & (F.isnull("valid_to") | (ts < F.col("valid_to")))
-        cell = self._cell(time_column) + F.pmod(F.hash(ts), "_salts")
+        # A key without periods has no grid and matches nothing, so its rows may go anywhere.
+        cell = F.coalesce(self._cell(time_column) + F.pmod(F.hash(ts), "_salts"), F.hash(ts))
         located = self._grids.join(rows, [self.key], "left" if how == "left" else "inner")
         located = located.select(*rows.columns, cell.alias("_cell"))
-        joined = self._placed.join(located, [self.key, "_cell"], how, inside, salted=self._few)
+        joined = self._placed.join(located, [self.key, "_cell"], how, inside, salted=False)
         return joined.drop("_cell", "valid_from", "valid_to")
 
     @staticmethod

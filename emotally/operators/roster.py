@@ -106,14 +106,10 @@ def roster_history(polls: DataFrame, actions: Sequence[str] = (START, KEEP, STOP
     return membership_changes(usable, ["collector_id"], "snapshot_ts", "channels", "channel", actions)
 
 
-def roster_intervals(polls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The unbroken periods in which each collector tracked each channel.
-
-    Further columns ``by`` tell independent rosters of one collector apart.
-    """
-    keys = ["collector_id", *by]
-    changes = membership_changes(polls.where("usable"), keys, "snapshot_ts", "channels", "channel")
-    return membership_periods(changes, [*keys, "channel"], "snapshot_ts")
+def roster_intervals(polls: DataFrame) -> DataFrame:
+    """The unbroken periods in which each collector tracked each channel."""
+    changes = roster_history(polls, [START, STOP])
+    return membership_periods(changes, ["collector_id", "channel"], "snapshot_ts")
 
 
 class RosterGate:

@@ -7,16 +7,30 @@ block of a key is sorted on its own, and only a row or two per block meet in one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emotally.operators.joins import shuffled
+from emotally.operators.joins import shuffle_tasks, shuffled
+
+_BLOCKS_PER_TASK = 4
+
+
+def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Ordered, DataFrame]:
+    """Cut ``rows`` into blocks of about equal size, numbered in ``block``, whatever their values.
+
+    Unlike blocks of time, these also split a busy instant or a mass of copies. Their bounds come from
+    a sample and hold for one execution only, so checkpoint the rows before reading them twice.
+    """
+    blocks = _BLOCKS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    told_apart = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = told_apart.repartitionByRange(blocks, *keys, *order, "_origin").drop("_origin")
+    return Ordered(keys, order, F.col("block")), ranged.withColumn("block", F.spark_partition_id())
 
 
 class Ordered:
-    """The rows of each key in ascending order, cut into blocks. The order must have no ties."""
+    """The rows of each key in ascending order, cut into blocks. Rows that tie must be copies."""
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], block: Column) -> None:
         self.keys = list(keys)
@@ -31,15 +45,13 @@ class Ordered:
         """Add ``next``: a struct of these columns of the row after, null for the last."""
         return self._with_neighbour(rows, "next", F.lead(F.struct(*columns)))
 
-    def with_max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest ``value`` of all earlier rows, or null. ``rows`` is read twice."""
-        return self._with_running(rows, name, value, F.max, F.greatest)
+    def with_max_before(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add, by name, each value's maximum over all earlier rows, or null. ``rows`` is read twice."""
+        return self._with_running(rows, values, F.max, F.greatest)
 
-    def with_sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of ``value`` over all earlier rows, or 0. ``rows`` is read twice."""
-        return self._with_running(
-            rows, name, value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right)
-        )
+    def with_sum_before(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add, by name, each value's sum over all earlier rows, or 0. ``rows`` is read twice."""
+        return self._with_running(rows, values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
     def changes(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` differs from the row before, which for the first counts as null."""
@@ -56,7 +68,8 @@ class Ordered:
     def label_runs(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``run``, which consecutive rows with equal ``column`` share and which sorts as they do.
 
-        A row whose ``column`` is null ends a run and is left out.
+        It is a struct of the ``block`` in which the run began and its place there. A row whose ``column``
+        is null ends a run and is left out.
         """
         value, inside, edges = F.col(column), self._inside(), self._edges()
         continues = value.eqNullSafe(F.lag(value).over(inside)) & ~F.col("_first")
@@ -68,7 +81,7 @@ class Ordered:
         )
 
         # Only a block's first run can have begun earlier. Its label travels along the edge rows.
-        own = F.struct("_block", "_nth")
+        own = F.expr("struct(_block AS block, _nth AS nth)")
         began_here = F.when(F.col("_first"), ~value.eqNullSafe(F.lag(value).over(edges)))
         linked = (
             local.withColumn("_label", F.when(began_here.otherwise(F.col("_nth") > 1), own))
@@ -85,7 +98,7 @@ class Ordered:
 
     def _edges(self) -> WindowSpec:
         """Brings the first and last rows of a key's blocks together; the others stay apart."""
-        return Window.partitionBy(*self.keys, "_inner_block").orderBy(*self.order)
+        return Window.partitionBy(*self.keys, "_inner_block").orderBy("_block", "_last")
 
     def _with_edges(self, rows: DataFrame, **more: Column) -> DataFrame:
         inside = self._inside()
@@ -104,8 +117,7 @@ class Ordered:
     def _with_running(
         self,
         rows: DataFrame,
-        name: str,
-        value: Column,
+        values: Mapping[str, Column],
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
@@ -113,12 +125,15 @@ class Ordered:
         earlier_blocks = _before(Window.partitionBy(*self.keys).orderBy("_block"))
         carried = (
             blocks.groupBy(*self.keys, "_block")
-            .agg(aggregate(value).alias("_carried"))
-            .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_blocks))
+            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+            .withColumns({name: aggregate(F.col(name)).over(earlier_blocks) for name in values})
         )
-        running = combine(F.col("_carried"), aggregate(value).over(_before(self._inside())))
-        joined = blocks.join(shuffled(carried), [*self.keys, "_block"])
-        return joined.select(*rows.columns, running.alias(name))
+        earlier_rows = _before(self._inside())
+        running = [
+            combine(F.col(name), aggregate(value).over(earlier_rows)).alias(name)
+            for name, value in values.items()
+        ]
+        return blocks.join(shuffled(carried), [*self.keys, "_block"]).select(*rows.columns, *running)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
