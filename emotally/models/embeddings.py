@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.text import tokens
@@ -10,9 +13,10 @@ from emotally.operators.counts import summing, with_totals
 from emotally.operators.joins import Lookup, shuffled
 from emotally.storage.scratch import checkpoint, checkpoint_with
 
-DIMENSIONS = 64
+DIMENSIONS = 32
 
 _CONTEXT_SMOOTHING = 0.75
+_NEGLIGIBLE = 1e-12
 
 
 def context_counts(messages: DataFrame, catalog: Lookup, reach: int = 2) -> DataFrame:
@@ -31,43 +35,72 @@ def context_counts(messages: DataFrame, catalog: Lookup, reach: int = 2) -> Data
     )
 
 
-def embed_emotes(counts: DataFrame, min_contexts: int = 5) -> DataFrame:
-    """A unit ``vector`` for each emote seen with at least ``min_contexts`` words around it.
+def embed_emotes(counts: DataFrame, min_count: int = 5, passes: int = 3) -> DataFrame:
+    """A unit ``vector`` for each emote, given ``context_counts``.
 
-    An emote is described by its positive pointwise mutual information with each context word. That
-    is projected onto random signs taken from the word's hash, which keeps cosines nearly intact.
-    Unlike word2vec, nothing here needs the vocabulary, many millions of words, in one place.
+    The vectors are the leading singular vectors of the emotes' positive pointwise mutual information
+    with their context words. They are found by subspace iteration, as joins on that sparse matrix.
+    Unlike word2vec, this never needs the vocabulary, many millions of words, in one place. Emotes and
+    words seen fewer than ``min_count`` times say too little to take part.
     """
+    matrix = checkpoint(_information(counts, min_count))
+    signs = F.array(*(F.expr(f"getbit(xxhash64(context), {axis}) * 2 - 1") for axis in range(DIMENSIONS)))
+    emotes = Lookup.of(_weighted_sums(matrix.withColumn("vector", signs), "emote"))
+    for _ in range(passes):
+        orthonormal = emotes.derived(_rescaled(emotes.rows, power=0))
+        words = Lookup.of(_weighted_sums(orthonormal.join(matrix, ["emote"]), "context"))
+        emotes = Lookup.of(_weighted_sums(words.join(matrix, ["context"]), "emote"))
+    # A pass scales each axis by its singular value squared, but the vectors should carry its root.
+    return (
+        checkpoint(_rescaled(emotes.rows, power=0.25))
+        .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"))
+        .where("length > 0")
+        .selectExpr("emote", "transform(vector, x -> x / length) AS vector")
+    )
+
+
+def _information(counts: DataFrame, min_count: int) -> DataFrame:
+    """The positive pointwise mutual information, as ``weight``, of each ``emote`` and ``context``."""
     counts = checkpoint(counts)
-    smoothed = F.pow("count", _CONTEXT_SMOOTHING)
-    contexts, overall = checkpoint_with(
-        summing(["context"], "count")(counts).withColumn("count", smoothed), weight=F.sum("count")
+    words, overall = checkpoint_with(
+        summing(["context"], "count")(counts), smoothed=F.sum(F.pow("count", _CONTEXT_SMOOTHING))
     )
-    rated = with_totals(counts, contexts, "weight")
-    rated = with_totals(rated, summing(["emote"], "count")(counts), "contexts")
-    information = F.log(F.expr("count / contexts / weight") * F.lit(overall["weight"]))
-    sums = [
-        F.expr(f"sum(if(getbit(signs, {axis}) = 1, information, -information)) AS axis_{axis}")
-        for axis in range(DIMENSIONS)
-    ]
-    vector = ", ".join(f"axis_{axis}" for axis in range(DIMENSIONS))
+    rated = with_totals(with_totals(counts, words, "word_total"), summing(["emote"], "count")(counts))
+    by_chance = F.col("emote_total") * F.pow("word_total", _CONTEXT_SMOOTHING) / F.lit(overall["smoothed"])
     return (
-        rated.withColumns({"information": information, "signs": F.xxhash64("context")})
-        .where((F.col("information") > 0) & (F.col("contexts") >= min_contexts))
-        .groupBy("emote", "contexts")
-        .agg(*sums)
-        .selectExpr("emote", "contexts", f"array({vector}) AS vector")
-        .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"))
-        .selectExpr("emote", "contexts", "transform(vector, x -> x / length) AS vector")
+        rated.where(F.least("emote_total", "word_total") >= min_count)
+        .select("emote", "context", F.log(F.col("count") / by_chance).alias("weight"))
+        .where("weight > 0")
     )
 
 
+def _weighted_sums(rows: DataFrame, key: str) -> DataFrame:
+    sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(DIMENSIONS))
+    return rows.groupBy(key).agg(F.expr(f"array({sums}) AS vector"))
+
+
+def _rescaled(vectors: DataFrame, power: float) -> DataFrame:
+    """Turn the vectors onto their principal axes, and raise the length of each axis to ``power``."""
+    entries = vectors.select("vector", F.posexplode("vector").alias("axis", "weight"))
+    products = np.zeros((DIMENSIONS, DIMENSIONS))
+    for axis, row in _weighted_sums(entries, "axis").collect():
+        products[axis] = row
+    squares, axes = np.linalg.eigh(products)
+    spanned = squares > _NEGLIGIBLE * squares.max()
+    scales = np.power(squares, (power - 1) / 2, out=np.zeros(DIMENSIONS), where=spanned)
+    scaled_axes = F.from_json(F.lit(json.dumps((axes * scales).T[::-1].tolist())), "array<array<double>>")
+    return vectors.withColumn("vector", F.transform(scaled_axes, _times_vector))
+
+
+def _times_vector(other: Column) -> Column:
+    return F.aggregate(F.zip_with("vector", other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
 def most_similar(embeddings: DataFrame, emote: str, size: int = 10) -> DataFrame:
     """The emotes whose vectors are closest to that of ``emote``, with their ``cosine``."""
     probe = embeddings.where(F.col("emote") == emote).select("vector").first()
     if probe is None:
         raise KeyError(f"There is no vector for {emote!r}.")
-    products = F.zip_with("vector", F.lit(probe.vector), lambda a, b: a * b)
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("cosine")
+    cosine = _times_vector(F.lit(probe.vector)).alias("cosine")
     others = embeddings.where(F.col("emote") != emote).select("emote", cosine)
     return others.orderBy(F.desc("cosine"), "emote").limit(size)

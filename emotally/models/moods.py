@@ -14,7 +14,6 @@ from emotally.storage.scratch import checkpoint, no_rows
 
 MOODS = "channel string, window_start timestamp, mood int, share double, top_emotes string"
 
-_MIN_BATCH_DOCUMENTS = 5000
 _DOCUMENTS_PER_TASK = 100_000
 
 
@@ -22,7 +21,7 @@ def channel_moods(
     hits: DataFrame,
     moods: int = 6,
     seconds: int = HOUR,
-    steps: int = 12,
+    passes: int = 10,
     describe_by: int = 5,
     seed: int = 0,
 ) -> DataFrame:
@@ -38,13 +37,11 @@ def channel_moods(
     if not space.size:
         return no_rows(hits.sparkSession, MOODS)
     documents = space.vectors(counts, document, "senders")
-    total = documents.count()
     # Documents are small but slow to analyse, so they are dealt out by number and not by bytes.
-    tasks = max(hits.sparkSession.sparkContext.defaultParallelism, total // _DOCUMENTS_PER_TASK)
+    tasks = max(hits.sparkSession.sparkContext.defaultParallelism, documents.count() // _DOCUMENTS_PER_TASK)
     documents = checkpoint(documents.repartition(tasks, *document))
-    # Online learning: a step is a mini-batch, and all steps together go over the documents twice.
-    share = min(1.0, max(2 / steps, _MIN_BATCH_DOCUMENTS / total))
-    learner = LDA(k=moods, maxIter=steps, subsamplingRate=share, learningOffset=0.1, seed=seed)
+    # Every pass sees all documents, so it can take far larger steps than a mini-batch could.
+    learner = LDA(k=moods, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1, seed=seed)
     model = learner.fit(documents)
 
     terms = model.describeTopics(describe_by).select(

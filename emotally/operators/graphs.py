@@ -56,7 +56,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     A node without outgoing edges shares its score among all nodes. The scores are then proportional
     to the solution of ``x = 1 + A x``, where ``A`` passes on the damped shares. Each pass sends the
     residual of that equation a few steps along the edges and adds to ``x`` the mix of those steps
-    that leaves the least residual (restarted GMRES). That needs several times fewer shuffles than
+    that leaves the least residual (restarted GMRES). That typically halves the shuffles of
     power iteration. It ends when no residual exceeds ``tolerance`` times its node's score.
     """
     if not 0 < damping < 1:

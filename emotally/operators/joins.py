@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from emotally.storage.scratch import checkpoint_with
 
@@ -116,4 +116,6 @@ def _variable_bytes(column: StructField) -> Column | int:
         return F.coalesce(F.octet_length(column.name), F.lit(0))
     if isinstance(column.dataType, AtomicType):
         return 0
+    if isinstance(column.dataType, ArrayType) and isinstance(column.dataType.elementType, NumericType):
+        return 8 * F.coalesce(F.array_size(column.name), F.lit(0))
     return F.coalesce(F.octet_length(F.to_json(column.name)), F.lit(0))

@@ -44,6 +44,13 @@ def polls_by_viewers(pages: DataFrame, size: int = ROSTER_SIZE) -> DataFrame:
     return _polls(pages, size, lambda entry, pos: -F.coalesce(entry["viewer_count"], F.lit(-1)))
 
 
+def polls_from_ranking(ranking: DataFrame, size: int = ROSTER_SIZE) -> DataFrame:
+    """Polls from any other source of ``collector_id``, ``snapshot_ts``, ``channel`` and ``rank``."""
+    candidate = F.struct(F.col("rank").alias("place"), normalize_channel("channel").alias("channel"))
+    lists = ranking.select(*SNAPSHOT, F.lit(True).alias("usable"), F.array(candidate).alias("candidates"))
+    return _rank(_shortlist(lists, size), size)
+
+
 def _polls(pages: DataFrame, size: int, place: Callable[[Column, Column], Column]) -> DataFrame:
     """Rank each snapshot's channels by the least ``place`` of their entries, then by name."""
     if size < 1:
@@ -55,8 +62,10 @@ def _polls(pages: DataFrame, size: int, place: Callable[[Column, Column], Column
 
     candidates = F.when(is_ok(), F.transform("entries", candidate)).alias("candidates")
     lists = decode_pages(pages).select(*SNAPSHOT, is_ok().alias("usable"), candidates)
-    if not snapshots_are_small(pages):
-        lists = _shortlist(lists, size)
+    return _rank(lists if snapshots_are_small(pages) else _shortlist(lists, size), size)
+
+
+def _rank(lists: DataFrame, size: int) -> DataFrame:
     ranked = F.array_distinct(F.sort_array(F.flatten(F.collect_list("candidates")))["channel"])
     return lists.groupBy(*SNAPSHOT).agg(
         F.min("usable").alias("usable"), F.slice(ranked, 1, size).alias("channels")

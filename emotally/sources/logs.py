@@ -16,18 +16,19 @@ def read_chat_logs(
     """Rows of ``ts`` and ``line`` from a folder of logs, at any depth, as a batch or a stream.
 
     ``json`` logs hold one ``{"ts": ..., "line": ...}`` per line; a time without a zone is UTC.
+    ``parquet`` logs hold the same two columns.
     ``text`` logs hold raw lines, which take the time of their file: the UTC hour of an enclosing
     ``hour=2025-01-31T23`` folder, or else the time at which the file was last modified.
     ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.options(recursiveFileLookup="true", timeZone="UTC").options(**options)
-    if log_format == "json":
-        return reader.schema(LOG_LINES).json(path)
+    if log_format in ("json", "parquet"):
+        return reader.schema(LOG_LINES).format(log_format).load(path)
     if log_format == "text":
         lines = reader.schema("line string").text(path)
         return lines.select(_file_time().alias("ts"), "line")
-    raise ValueError(f"Chat logs are 'text' or 'json', not {log_format!r}.")
+    raise ValueError(f"Chat logs are 'text', 'json' or 'parquet', not {log_format!r}.")
 
 
 def _file_time() -> Column:

@@ -1,4 +1,4 @@
-"""Every estimate stays within its stated error of the exact answer."""
+"""Every estimate stays within its stated error of the exact answer. Generated chat is made up."""
 
 import math
 from bisect import bisect_left, bisect_right

@@ -1,4 +1,4 @@
-"""Models judged on held-out data against simple baselines, and on planted structure."""
+"""Models judged on held-out data against simple baselines, and on chat made up for the tests."""
 
 import hashlib
 import random
@@ -210,6 +210,19 @@ def test_emotes_used_among_the_same_words_get_close_vectors(spark):
     assert [emote for emote, _ in rows(most_similar(vectors, "Sad0", 3))] == groups["Sad"][1:]
 
 
+def test_two_halves_of_the_chat_agree_on_each_emotes_neighbours(spark, large_data_dir):
+    data = Inputs(spark, large_data_dir)
+    halves = [
+        dict(rows(embed_emotes(context_counts(data.messages.where(f"line_id % 2 = {half}"), data.catalog))))
+        for half in range(2)
+    ]
+    emotes = sorted(halves[0].keys() & halves[1].keys() & set(data.dictionary.codes))
+    matrices = (np.array([half[emote] for emote in emotes]) for half in halves)
+    first, second = (np.argsort(-vectors @ vectors.T, axis=1)[:, 1:11] for vectors in matrices)
+    agreement = np.mean([len(set(a) & set(b)) / 10 for a, b in zip(first, second, strict=True)])
+    assert agreement > 8 * (10 / len(emotes))
+
+
 def test_a_channel_is_seen_to_change_its_mood(spark):
     dice = random.Random(3)
     used = [

@@ -9,6 +9,7 @@ from emotally.operators.roster import (
     RosterGate,
     polls_by_position,
     polls_by_viewers,
+    polls_from_ranking,
     ranked_channels,
     roster_changes,
     roster_history,
@@ -71,6 +72,12 @@ def test_a_roster_by_viewers_breaks_ties_by_name(spark):
     assert roster_of(polls_by_viewers(pages_of(spark, (0, 0, payload)), 4)) == ["top", "a", "b", "zero"]
 
 
+def test_any_ranking_can_stand_in_for_the_list(spark):
+    ranked = [(1, at(0), name, rank) for name, rank in (("C", 9), ("B b", 1), ("bb", 2), ("A", 5))]
+    ranking = frame(spark, "collector_id bigint, snapshot_ts timestamp, channel string, rank int", ranked)
+    assert roster_of(polls_from_ranking(ranking, 2)) == ["bb", "a"]
+
+
 def test_a_failed_poll_leaves_the_roster_in_force(polls):
     assert rows(roster_history(polls).drop("collector_id")) == [
         (at(0), "a", "start"),
