@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emotally.operators.emote_sets import latest_versions, set_versions
+from emotally.operators.emote_sets import carried_sets, latest_versions
 from emotally.operators.joins import shuffled
 from emotally.operators.periods import START, membership_changes, membership_periods
 from emotally.operators.ranking import top_per_group
@@ -42,7 +42,8 @@ class SetHistory:
         fresh = self.loaded.unseen(responses)
         if version and fresh.isEmpty():
             return False
-        added = self.versions.merge(set_versions(fresh, self.only), version, latest_versions)
+        carried = latest_versions(carried_sets(fresh, self.only))
+        added = self.versions.merge(carried, version, latest_versions)
         if version:
             self._replay(added.groupBy("set_id").agg(F.min("fetched_at").alias("since")), version)
         else:

@@ -17,7 +17,7 @@ from emotally.operators.dictionary import (
     InlineDictionary,
     TableDictionary,
 )
-from emotally.operators.validation import accepted, evidence, is_ok
+from emotally.operators.validation import accepted, evidence
 
 GLOBAL_SET = "0"
 SET_FIELDS = "emoticon_sets: map<string, array<struct<code: string>>>"
@@ -60,8 +60,8 @@ def set_entries(decoded: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def set_versions(responses: DataFrame, only: str | None = None) -> DataFrame:
-    """One row per set and time at which an answer carried it, with its distinct ``codes``.
+def carried_sets(responses: DataFrame, only: str | None = None) -> DataFrame:
+    """One row per answer and set that it carries, with the set's distinct, non-empty ``codes``.
 
     All sets count, requested or not, unless ``only`` names one.
     """
@@ -71,13 +71,13 @@ def set_versions(responses: DataFrame, only: str | None = None) -> DataFrame:
         responses.withColumn("document", decode_object("payload", SET_FIELDS))
         .select("*", F.explode("document.emoticon_sets").alias("set_id", "entries"))
         .where(all_present("entries.code"))
-        .withColumn("codes", distinct_codes("entries.code"))
+        .select("set_id", "fetched_at", "response_id", distinct_codes("entries.code").alias("codes"))
     )
-    return latest_versions(carried if only is None else carried.where(F.col("set_id") == only))
+    return carried if only is None else carried.where(F.col("set_id") == only)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """Of a set's versions with the same time, the one with the greatest ``response_id``."""
+    """Of the ``carried_sets`` with the same set and time, the one with the greatest ``response_id``."""
     latest = F.max(F.struct("response_id", "codes")).alias("latest")
     keys = ["set_id", "fetched_at"]
     return versions.groupBy(*keys).agg(latest).select(*keys, "latest.*")
@@ -107,11 +107,7 @@ def newest_carrier(responses: DataFrame, set_id: str = GLOBAL_SET) -> Carrier:
         f"AND forall(codes, code -> octet_length(code) <= {INLINE_CODE_BYTES})"
     )
     for answers in _newest_first(responses, set_id):
-        carriers = (
-            decode_sets(answers.where(_may_name(set_id)), [set_id])
-            .where(is_ok())
-            .withColumn("codes", distinct_codes(F.flatten("lists")))
-        )
+        carriers = carried_sets(answers, set_id)
         newest = carriers.orderBy(F.desc("fetched_at"), F.desc("response_id")).selectExpr(
             "response_id", "unix_micros(fetched_at)", f"if({is_short}, codes, NULL)"
         )

@@ -35,7 +35,7 @@ class RosterJob(StreamJob):
     """Follows whole snapshots in time order and keeps ``roster``, with a log of starts and stops.
 
     ``channel_list`` turns the stream's rows into polls. Snapshots that are not newer than the one in
-    force change nothing, so pages may be delivered again.
+    force change nothing, so a snapshot may be delivered again.
     """
 
     def __init__(
