@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emotally.operators.joins import Lookup, shuffled
 from emotally.storage.scratch import checkpoint, checkpoint_with, scratch_table
 
+_ORDERED_PASSES = 3
 _STEPS_PER_PASS = 8
 _ACCELERATED_PASSES = 20
 
@@ -18,22 +19,22 @@ _ACCELERATED_PASSES = 20
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``-``b``, with some node of its ``component``.
 
-    In every pass each node joins whichever of itself and its neighbours has the least hash, and the
-    graph is contracted accordingly. It shrinks geometrically, so even a long chain takes only a
-    logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    In every pass each node joins the first of itself and its neighbours, and the graph is contracted
+    accordingly. The first passes go by the nodes' own order, which folds a star or a clique at once.
+    Later ones go by a new hash each, under which any graph shrinks geometrically, so even a long chain
+    takes only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
     levels = []
-    for seed in count():
-        edges = scratch_table(edges.select("a", "b"))
-        sides = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        draws = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in "ab"]
+    edges = Lookup.of(edges.select("a", "b"))
+    while edges.count or not levels:
+        draw = (lambda end: F.xxhash64(F.lit(len(levels)), end)) if len(levels) >= _ORDERED_PASSES else F.col
+        draws = [F.struct(draw(end).alias("draw"), F.col(end).alias("leader")) for end in "ab"]
+        sides = edges.rows.selectExpr("explode(array(a, b)) AS node", "a", "b")
         leaders = Lookup.of(sides.groupBy("node").agg(F.min(F.least(*draws))["leader"].alias("component")))
-        if levels and not leaders.count:
-            break
         levels.append(leaders)
-        edges = (
-            _relabel(_relabel(edges, "a", leaders), "b", leaders)
+        edges = Lookup.of(
+            _relabel(_relabel(edges.rows, "a", leaders), "b", leaders)
             .where("a != b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()

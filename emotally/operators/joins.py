@@ -1,31 +1,37 @@
-"""Joins of a huge, skewed table with a smaller one whose size is measured, never assumed."""
+"""Joins of a huge, skewed table with another whose size is measured, never assumed."""
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from emotally.storage.scratch import checkpoint_with
 
 BROADCAST_SETTING = "spark.emotally.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024**2
-MAX_SALTS = 32
+MAX_SALTS = 1024
 
 _FILTER_WORDS = 2**21
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
+_SKETCH_SLOTS_PER_SALT = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be sent to every executor; 0 if the session forbids broadcasts."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
-    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    """The most bytes that may be sent to every executor; 0 if the session forbids broadcasts.
+
+    It is ``BROADCAST_SETTING``, or else Spark's own threshold if the session sets that.
+    """
+    default = BROADCAST_BYTES
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        default = spark._jconf.autoBroadcastJoinThreshold()
+    return 0 if default < 0 else int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -33,6 +39,67 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fresh_name(purpose: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    return f"_{purpose}_{uuid.uuid4().int % 10**12}"
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data: it is sorted and merged, which can spill."""
+    return rows.hint("merge")
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than one task's share of a table, and the tasks that each one needs.
+
+    There are fewer such keys than tasks, so they fit in the plan. They are known by their hashes.
+    """
+
+    salts: dict[int, int]
+
+    @classmethod
+    def of(cls, big: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Find them with a frequent-items sketch, in one pass over the keys and without a shuffle."""
+        tasks = min(shuffle_tasks(big.sparkSession), MAX_SALTS)
+        if big.isStreaming or tasks == 1:
+            return cls({})
+        sketch = f"approx_top_k(key, {tasks}, {_SKETCH_SLOTS_PER_SALT * tasks})"
+        total, frequent = big.select(F.xxhash64(*keys).alias("key")).selectExpr("count(*)", sketch).first()
+        needed = {key: min(math.ceil(count * tasks / total), count) for key, count in frequent or []}
+        return cls({key: salts for key, salts in needed.items() if salts > 1})
+
+    def salt(self, keys: Sequence[str], spread: Column) -> Column:
+        """For the skewed side: 0 for an ordinary key, and for a hot one a salt picked by ``spread``."""
+        return F.pmod(spread, self._salts(keys)).cast("int")
+
+    def each_salt(self, keys: Sequence[str]) -> Column:
+        """For the other side: one row for each salt of the key."""
+        return F.explode(F.sequence(F.lit(0), self._salts(keys) - 1))
+
+    def _salts(self, keys: Sequence[str]) -> Column:
+        if not self.salts:
+            return F.lit(1)
+        table = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in self.salts.items())})")
+        return F.coalesce(F.try_element_at(table, F.xxhash64(*keys)), F.lit(1))
+
+
+def skew_join(
+    big: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """Sort-merge join in which the hot keys of ``big``, the left side, are spread over many tasks.
+
+    Only the rows of ``other`` that have a hot key are copied. The keys of ``big`` are read twice.
+    """
+    hot = HotKeys.of(big, keys)
+    if not hot.salts:
+        return _equi_join(big, shuffled(other), keys, how, condition)
+    salt = fresh_name("salt")
+    big = big.withColumn(salt, hot.salt(keys, F.spark_partition_id()))
+    other = other.withColumn(salt, hot.each_salt(keys))
+    return _equi_join(big, shuffled(other), [*keys, salt], how, condition).drop(salt)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, with upper bounds on its rows and bytes."""
@@ -44,8 +111,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         """Checkpoint ``rows`` and measure them on the way."""
-        row_size = sum(map(_variable_bytes, rows.schema), F.lit(8 + 8 * len(rows.columns)))
-        stored, seen = checkpoint_with(rows, count=F.count("*"), size=F.sum(row_size))
+        fields = (_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+        stored, seen = checkpoint_with(rows, count=F.count("*"), size=F.sum(sum(fields, F.lit(8))))
         return cls(stored, seen["count"], seen["size"] or 0)
 
     @property
@@ -67,21 +134,14 @@ class Lookup:
     ) -> DataFrame:
         """Join ``big``, the left side, on equal ``keys`` and an optional further condition.
 
-        A lookup that fits is broadcast, and ``big`` is not shuffled at all. Otherwise both sides are.
-        Unless the keys are known to be evenly spread, that join is ``salted``, enough to bring a key
-        with a third of the rows down to an ordinary task's share; adaptive execution splits the rest.
+        A lookup that fits is broadcast, and ``big`` is not shuffled at all. Otherwise both sides are
+        sorted and merged. Unless the keys are known to be evenly spread, the hot ones are ``salted``.
         """
-        small = self.rows.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
-        if salted and not self.fits:
-            salts = min(math.ceil(shuffle_tasks(big.sparkSession) / 3), MAX_SALTS)
-            keys = [*keys, "_salt"]
-            big = big.withColumn("_salt", F.spark_partition_id() % salts)
-            small = small.withColumn("_lookup__salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-        small = F.broadcast(small) if self.fits else shuffled(small)
-        tests = [F.col(key) == F.col(f"_lookup_{key}") for key in keys]
-        if condition is not None:
-            tests.append(condition)
-        return big.join(small, tests, how).drop("_salt", *(f"_lookup_{key}" for key in keys))
+        if self.fits:
+            return _equi_join(big, F.broadcast(self.rows), keys, how, condition)
+        if salted:
+            return skew_join(big, self.rows, keys, how, condition)
+        return _equi_join(big, shuffled(self.rows), keys, how, condition)
 
     def prefilter(self, big: DataFrame, key: str) -> DataFrame:
         """Drop rows of ``big`` that cannot match on ``key``, without shuffling it.
@@ -91,31 +151,44 @@ class Lookup:
         """
         if self.fits:
             return self.derived(self.rows.select(key)).join(big, [key], "left_semi")
+        digest, place, bits = map(fresh_name, ("digest", "word", "bits"))
         words = min(self.count // _KEYS_PER_WORD + 1, _FILTER_WORDS)
-        digest = F.col("_digest")
         word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(words))
-        bits = (f"shiftleft(1L, int(_digest >> {6 * i} & 63))" for i in range(_BITS_PER_KEY))
-        mask = F.expr(" | ".join(bits))
+        picked = (f"shiftleft(1L, int({digest} >> {6 * i} & 63))" for i in range(_BITS_PER_KEY))
+        mask = F.expr(" | ".join(picked))
         bloom = (
-            self.rows.select(F.xxhash64(key).alias("_digest"))
-            .groupBy(word.alias("_word"))
-            .agg(F.bit_or(mask).alias("_bits"))
+            self.rows.select(F.xxhash64(key).alias(digest))
+            .groupBy(word.alias(place))
+            .agg(F.bit_or(mask).alias(bits))
         )
-        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        hashed = big.withColumn("_digest", F.xxhash64(key))
-        return hashed.join(F.broadcast(bloom), may_match, "left_semi").drop("_digest")
-
-
-def shuffled(rows: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the data, so that no size estimate gets it broadcast."""
-    return rows.hint("shuffle_hash")
-
-
-def _variable_bytes(column: StructField) -> Column | int:
-    if isinstance(column.dataType, StringType | BinaryType):
-        return F.coalesce(F.octet_length(column.name), F.lit(0))
-    if isinstance(column.dataType, AtomicType):
-        return 0
-    if isinstance(column.dataType, ArrayType) and isinstance(column.dataType.elementType, NumericType):
-        return 8 * F.coalesce(F.array_size(column.name), F.lit(0))
-    return F.coalesce(F.octet_length(F.to_json(column.name)), F.lit(0))
+        may_match = (word == F.col(place)) & (F.col(bits).bitwiseAND(mask) == mask)
+        hashed = big.withColumn(digest, F.xxhash64(key))
+        return hashed.join(F.broadcast(bloom), may_match, "left_semi").drop(digest)
+
+    def sparse_join(self, big: DataFrame, key: str, how: str = "inner", salted: bool = True) -> DataFrame:
+        """An inner or semi join in which few rows of ``big`` match: the rest are not shuffled."""
+        return self.join(big if self.fits else self.prefilter(big, key), [key], how, salted=salted)
+
+
+def _equi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    """A join that keeps the order of the left side's columns, and each key once."""
+    renamed = {key: fresh_name(key) for key in keys}
+    tests = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    if condition is not None:
+        tests.append(condition)
+    return left.join(right.withColumnsRenamed(renamed), tests, how).drop(*renamed.values())
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    """About the bytes that a value takes in a row; a plain number if all of its type take the same."""
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, AtomicType):
+        return 8
+    if isinstance(kind, StructType):
+        return 16 + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType) and isinstance(each := _bytes(value[0], kind.elementType), int):
+        return 24 + each * F.coalesce(F.array_size(value), F.lit(0)).cast("long")
+    return 8 + F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.times import HOUR, period_start
-from emotally.operators.joins import MAX_SALTS, Lookup, shuffled
+from emotally.operators.joins import Lookup, shuffled
 from emotally.operators.sequences import Ordered
 from emotally.storage.scratch import checkpoint
 
 START = "start"
 KEEP = "keep"
 STOP = "stop"
+_MAX_SALTS = 32
 
 
 def in_time_order(keys: Sequence[str], time_column: str) -> Ordered:
@@ -104,13 +105,13 @@ class PeriodIndex:
             F.min(start).alias("_origin"),
             (F.floor((F.max(start) - F.min(start)) / F.count("*")) + 1).alias("_width"),
             F.count("*").alias("_cells"),
-            F.ceil((1 if few else MAX_SALTS) / F.count("*")).alias("_salts"),
+            F.ceil((1 if few else _MAX_SALTS) / F.count("*")).alias("_salts"),
         )
         first, last = self._cell("valid_from"), self._cell("valid_to") + F.col("_salts") - 1
         cells = F.explode(F.sequence(first, last)).alias("_cell")
         placed = stored.rows.join(shuffled(grids), key).select(*periods.columns, cells)
         self._grids = stored.derived(grids, growth=2) if few else Lookup.of(grids)
-        self._placed = stored.derived(placed, growth=2 if few else 2 * MAX_SALTS)
+        self._placed = stored.derived(placed, growth=2 if few else 2 * _MAX_SALTS)
 
     def join(self, rows: DataFrame, how: str, time_column: str = "ts") -> DataFrame:
         """Join ``rows``, a batch or a stream, as ``inner``, ``left`` or ``left_semi``."""
