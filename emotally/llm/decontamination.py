@@ -84,7 +84,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule | None = No
     Repeated rows of either table count once.
     """
     leaks = _leaks(docs, benchmark, rule or LeakRule())
-    return leaks.select(_given_id("doc.id").alias("doc_id"), "item_id", "coverage", "tiles")
+    doc_id, item_id = _given_id(F.col("doc.id")), _given_id(F.col("item_id"))
+    return leaks.select(doc_id.alias("doc_id"), item_id.alias("item_id"), "coverage", "tiles")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule | None = None) -> DataFrame:
@@ -101,7 +102,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule | No
     def outcome(note: Column) -> Column:
         return F.struct(
             note.isNotNull().alias("contaminated"),
-            note["item_id"].alias("item_id"),
+            _given_id(note["item_id"]).alias("item_id"),
             F.coalesce(note["coverage"], F.lit(0.0)).alias("coverage"),
             note["tiles"].alias("tiles"),
         )
@@ -133,8 +134,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         .groupBy("doc", F.pmod(F.xxhash64("item"), F.lit(patterns.count // _ITEMS_PER_ROW + 1)))
         .agg(F.collect_list(F.struct("item_id", "terms")).alias("items"))
     )
-    leaks = fetch(wanted.select("doc", "items"), texts, "doc").mapInArrow(rule.tile, _LEAKS)
-    return leaks.withColumn("item_id", _given_id("item_id"))
+    return fetch(wanted.select("doc", "items"), texts, "doc").mapInArrow(rule.tile, _LEAKS)
 
 
 def _indexed_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
@@ -178,5 +178,5 @@ def _terms(texts: Texts) -> tuple[Spans, np.ndarray]:
     return terms, lowered.hashes(terms)
 
 
-def _given_id(name: str) -> Column:
-    return F.nullif(F.col(name), F.lit(NO_ID))
+def _given_id(known_id: Column) -> Column:
+    return F.nullif(known_id, F.lit(NO_ID))
