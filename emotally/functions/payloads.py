@@ -2,47 +2,121 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from emotally.functions import ColumnOrName, evaluated_once
 
 OK = "ok"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "irregular",
-}
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'irregular')"
+)
+# A key that no payload can know, and so none can imitate.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
+# The tokens of JSON, and the numbers as Spark spells them when it reads one as a string.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_RESPELT = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"?-?Infinity"?)\z'
+# Private-use characters that mark a token's kind while a payload is read member by member.
+_WAS_STRING, _WAS_NUMBER = "", ""
 
-def decode_object(payload: ColumnOrName, fields: str) -> Column:
-    """The payload as a struct of the declared ``fields``; null unless it is one valid JSON object.
 
-    A value of the wrong type becomes null and leaves its neighbours intact. Use the result as a
-    column of its own in a ``select``.
+def decode_object(payload: str, fields: str) -> Column:
+    """The named column as a struct of the declared ``fields``; null unless it is one valid JSON object.
 
-    ``from_json`` alone returns what it got of a cut-off text and ignores anything after the first
-    value, so the payload is put in an envelope whose last field proves that all of it was read.
-    It also gives up on a whole list or map over one misshapen member. Those rare payloads are read
-    a second time as a variant, which blanks just the misshapen parts.
+    A value of the wrong type becomes null and leaves its neighbours intact. A number in place of a string
+    is read as it is written, and of a repeated key the last value counts. Use the result as a column of
+    its own in a ``select``.
     """
-    envelope = F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}'))
-    schema = f"body: struct<{fields}>, complete: boolean"
-
-    # Integers stay variants here, because a cast would turn "12" or 1.5 into one.
-    shape = f"struct<{schema.replace('bigint', 'variant')}>"
-    reshaped = F.to_json(F.try_variant_get(F.try_parse_json(envelope), "$", shape))
-    second_reading = F.from_json(reshaped, f"struct<{schema}>")
+    return evaluated_once(F.expr(_decoding(payload, fields)))
 
-    def body(reading: Column) -> Column:
-        return F.when(reading["complete"], reading["body"])
 
-    def settle(reading: Column) -> Column:
-        return F.when(reading["irregular"].isNull(), body(reading)).otherwise(body(second_reading))
+@cache
+def _decoding(payload: str, fields: str) -> str:
+    """One ``from_json`` for a regular payload, and a slower reading for the rare one that it gets wrong.
 
-    first_reading = F.from_json(envelope, f"struct<{schema}, irregular: string>", _STRICT_JSON)
-    return evaluated_once(F.transform(F.array(first_reading), settle)[0])
+    It gives up on a whole list or map over one misshapen member, and it respells numbers.
+    """
+    kind = DataType.fromDDL(f"struct<{fields}>")
+    marked = f"""regexp_replace({payload}, r'"({_STRING_BODY})"', '"{_WAS_STRING}$1"')"""
+    up_to_a_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})'
+    marked = f"""regexp_replace({marked}, r'{up_to_a_number}', '$1"{_WAS_NUMBER}$2"')"""
+    by_member = _let("marked", f"substr({marked}, instr({payload}, '{{'))", _read("marked", kind))
+    careful = f"if({_whole_object(payload)} IS NULL, NULL, {by_member})"
+    plain = f"struct({', '.join(f'fast.{name} AS {name}' for name in kind.names)})"
+    chosen = f"if(fast IS NULL OR {_doubtful('fast', kind)}, {careful}, {plain})"
+    return _let("fast", _whole_object(payload, fields), chosen)
+
+
+def _whole_object(payload: str, *fields: str) -> str:
+    """The payload's fields, or null unless all of it is one object in which they have the right types.
+
+    ``from_json`` alone returns what it got of a cut-off text and ignores anything after the first value.
+    So the payload is put in a list, where a seal must follow as the only other member.
+    """
+    envelope = f"""concat('{{"{_SEAL}":[', {payload}, ',{{"{_SEAL}":true}}]}}')"""
+    member = ", ".join([*fields, f"{_SEAL}: boolean"])
+    parsed = f"from_json({envelope}, '{_SEAL} array<struct<{member}>>, irregular string', {_STRICT})"
+    members = f"parsed.{_SEAL}"
+    sealed = f"parsed.irregular IS NULL AND size({members}) = 2 AND get({members}, 1).{_SEAL}"
+    return _let("parsed", parsed, f"if({sealed}, {members}[0], NULL)")
+
+
+def _doubtful(value: str, kind: DataType) -> str:
+    """Whether a decoded value holds a repeated map key, or a string that may be a respelt number."""
+    each = f"{value.partition('.')[0]}_"
+    match kind:
+        case StructType():
+            return " OR ".join(_doubtful(f"{value}.{field.name}", field.dataType) for field in kind)
+        case ArrayType():
+            return f"exists({value}, {each} -> {_doubtful(each, kind.elementType)})"
+        case MapType():
+            repeats = f"size(array_distinct(map_keys({value}))) < size({value})"
+            return f"{repeats} OR exists(map_values({value}), {each} -> {_doubtful(each, kind.valueType)})"
+        case StringType():
+            return f"{value} RLIKE r'{_RESPELT}'"
+    return "false"
+
+
+def _read(text: str, kind: DataType) -> str:
+    """Read the variable ``text``, JSON with marked tokens, a level at a time with strings as members."""
+    inner = f"{text}_"
+
+    def member(source: str, of_kind: DataType) -> str:
+        return _let(f"{inner}_", source, _read(f"{inner}_", of_kind))
+
+    match kind:
+        case StructType():
+            keys = {field.name: f"`{_WAS_STRING}{field.name}`" for field in kind}
+            schema = ", ".join(f"{key} string" for key in keys.values())
+            fields = (f"{member(f'{inner}.{keys[name]}', kind[name].dataType)} AS {name}" for name in keys)
+            built = _let(inner, f"from_json({text}, '{schema}')", f"struct({', '.join(fields)})")
+            return f"if(startswith({text}, '{{'), {built}, NULL)"
+        case ArrayType():
+            members = f"from_json({text}, 'array<string>')"
+            return f"transform({members}, {inner} -> {_read(inner, kind.elementType)})"
+        case MapType():
+            last_first = f"reverse(map_entries(from_json({text}, 'map<string, string>')))"
+            newest = f"filter({inner}, (entry, place) -> array_position({inner}.key, entry.key) = place + 1)"
+            entry = f"struct(substr(entry.key, 2), {member('entry.value', kind.valueType)})"
+            return _let(inner, last_first, f"map_from_entries(transform({newest}, entry -> {entry}))")
+        case StringType():
+            unmarked = f"""regexp_replace({text}, '"{_WAS_NUMBER}([^"]*)"|("){_WAS_STRING}', '$1$2')"""
+            return f"if(left({text}, 1) IN ('{_WAS_STRING}', '{_WAS_NUMBER}'), substr({text}, 2), {unmarked})"
+    number = f"try_cast(substr({text}, 2) AS {kind.simpleString()})"
+    return f"if(startswith({text}, '{_WAS_NUMBER}'), {number}, NULL)"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once and uses it, under ``name``, in the ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def all_present(values: ColumnOrName) -> Column:

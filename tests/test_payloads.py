@@ -1,11 +1,14 @@
 """Decoding emote answers and list pages. The damaged payloads are made up for the tests."""
 
+import json
+
 import pytest
 from pyspark.errors import PySparkException
 
 from emotally.jobs.decoding import UNREADABLE_PAGES, UNUSABLE_RESPONSES, unpack_emote_sets, unpack_pages
 from emotally.operators.catalog import catalog_entries, decode_slices
-from emotally.operators.emote_sets import decode_sets
+from emotally.operators.emote_sets import decode_sets, load_dictionary
+from emotally.operators.listings import decode_pages
 from emotally.sources.schemas import CATALOG_RESPONSES, EMOTE_SET_RESPONSES, STREAM_PAGES
 from emotally.storage.sinks import FileSink
 from tests.compare import rows
@@ -24,6 +27,16 @@ STATUSES = {
     GOOD[:-1]: "not_json",
     GOOD + "}": "not_json",
     GOOD + " trailing": "not_json",
+    GOOD + ',"x":1': "not_json",
+    f"{GOOD},{GOOD}": "not_json",
+    GOOD + '],"x":[1': "not_json",
+    GOOD + ",{}]}": "not_json",
+    "null": "not_json",
+    '{1: 2, "emoticon_sets": {"0": []}}': "not_json",
+    '{"emoticon_sets": {"0": [{"code": 01}]}}': "not_json",
+    '{"x": 1, "x": 2, "emoticon_sets": {"9": 5, "0": [{"code": null, "code": "A"}]}}': "ok",
+    '{"emoticon_sets": {"0": [{}], "0": []}}': "ok",
+    '{"emoticon_sets": {"0": [], "0": [{}]}}': "code_missing",
     GOOD[:-1] + ",}": "not_json",
     GOOD[:-1] + ', "x": NaN}': "not_json",
     GOOD.replace('"', "'"): "not_json",
@@ -88,3 +101,26 @@ def test_a_page_survives_odd_optional_fields_but_not_a_missing_name(spark, tmp_p
         *(("A", pos, None, "next") for pos in range(1, 5)),
     ]
     assert rows(sink.read(spark, UNREADABLE_PAGES, "page_id bigint, reason string")) == [(2, "name_missing")]
+
+
+def test_text_after_the_object_makes_any_payload_unusable(spark):
+    slices = frame(spark, CATALOG_RESPONSES, [(1, at(0), 200, '{"emoticons":[{"code":"A"}]},"x":1')])
+    pages = frame(spark, STREAM_PAGES, [(1, 1, at(0), 0, 200, '{"data":[]},"pagination":{"cursor":"x"}')])
+    for decoded in (decode_slices(slices), decode_pages(pages)):
+        assert rows(decoded.select("status")) == [("not_json",)]
+    newer = sets_payload({"0": ["Bad"]}) + ',"x":1'
+    assert load_dictionary(answers(spark, (["0"], GOOD), (["0"], newer))).codes == ["Grin"]
+
+
+def test_a_number_in_place_of_a_code_keeps_its_spelling_and_strings_stay_as_they_are(spark):
+    numbers = ["1.50", "1e3", "-0", "7", "1E+400", "0.10000000000000000001", "123456789012345678901234567890"]
+    strings = ['a":1.50,"b', "\\", "", "1.5", "null", "{}", "\ue0011", "é\n" * 20_000]
+    payloads = [
+        json.dumps({"emoticons": [{"code": code, "emoticon_set": -4} for code in ["?", *strings]]})
+        .replace('"?"', number)
+        .join(["\n ", " "])
+        for number in numbers
+    ]
+    slices = frame(spark, CATALOG_RESPONSES, [(i, at(0), 200, text) for i, text in enumerate(payloads)])
+    found = rows(catalog_entries(decode_slices(slices)))
+    assert [row[-2:] for row in found] == [(code, -4) for number in numbers for code in [number, *strings]]
