@@ -17,17 +17,17 @@ def audiences(messages: DataFrame) -> DataFrame:
     return checkpoint(messages.select("channel", "sender").distinct())
 
 
-def shared_audiences(members: DataFrame, min_shared: int = 5) -> DataFrame:
+def shared_audiences(members: DataFrame, min_shared: int = 5, min_jaccard: float = 0.0) -> DataFrame:
     """The pairs of channels with at least ``min_shared`` senders in common, given ``audiences``."""
     sets = with_known_sender(members).selectExpr("channel AS set_id", "sender AS item")
-    return overlapping_sets(sets, min_shared).selectExpr(
+    return overlapping_sets(sets, min_shared, min_jaccard=min_jaccard).selectExpr(
         "a AS channel_a", "b AS channel_b", "shared", "shared / (size_a + size_b - shared) AS jaccard"
     )
 
 
 def communities(members: DataFrame, min_shared: int = 5, min_jaccard: float = 0.05) -> DataFrame:
     """Groups of channels linked by chains of shared audiences, each named after its first channel."""
-    links = shared_audiences(members, min_shared).where(F.col("jaccard") >= min_jaccard)
+    links = shared_audiences(members, min_shared, min_jaccard)
     components = connected_components(links.selectExpr("channel_a AS a", "channel_b AS b"))
     channels = checkpoint(
         members.select("channel")

@@ -10,7 +10,7 @@ from emotally.operators.dictionary import Dictionary
 from emotally.operators.joins import shuffled
 from emotally.operators.messages import MESSAGE_ORDER, with_known_sender
 from emotally.operators.ranking import most_counted
-from emotally.operators.sequences import in_even_blocks
+from emotally.operators.sequences import Numbered
 from emotally.storage.scratch import scratch_table
 
 _SPANS_PER_BLOCK = 10
@@ -96,9 +96,9 @@ def retention(messages: DataFrame) -> DataFrame:
 def moves(messages: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
     """How often, and by how many, one channel's message was soon followed by one in another."""
     visits = with_known_sender(messages).select("sender", *MESSAGE_ORDER, "channel")
-    by_sender, visits = in_even_blocks(visits, ["sender"], MESSAGE_ORDER)
     return (
-        by_sender.with_previous(visits, "channel", "ts")
+        Numbered(visits, ["sender"], MESSAGE_ORDER)
+        .with_previous("channel", "ts")
         .where("channel != previous.channel")
         .where(F.col("ts") <= shifted("previous.ts", within))
         .selectExpr("previous.channel AS from_channel", "channel AS to_channel", "sender")

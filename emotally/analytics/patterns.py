@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions import evaluated_once
-from emotally.functions.text import before
+from emotally.functions.text import before, digest
 from emotally.functions.times import MINUTE, period_start
 from emotally.operators.dictionary import Dictionary
-from emotally.operators.joins import shuffled
+from emotally.operators.joins import Lookup, shuffled
 from emotally.operators.messages import MESSAGE_ORDER
-from emotally.operators.sequences import Ordered, in_even_blocks
+from emotally.operators.sequences import Numbered, Ordered
 from emotally.storage.scratch import checkpoint, checkpoint_with
 
+_RUN_BLOCK_BITS = 20
+
 
 def baskets(messages: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The sorted distinct emotes, as ``basket``, of each message that has any."""
@@ -78,9 +80,9 @@ def combos(messages: DataFrame, dictionary: Dictionary, min_messages: int = 3) -
     marked = led.withColumn("emote", F.when(is_pure, F.col("word"))).select(
         "channel", *MESSAGE_ORDER, "emote", F.when(F.isnotnull("emote"), F.col("sender")).alias("sender")
     )
-    by_channel, marked = in_even_blocks(marked, ["channel"], MESSAGE_ORDER)
     runs = (
-        by_channel.label_runs(marked, "emote")
+        Numbered(marked, ["channel"], MESSAGE_ORDER)
+        .label_runs("emote")
         .groupBy("channel", "run", "emote")
         .agg(
             F.min("ts").alias("first_ts"),
@@ -90,7 +92,7 @@ def combos(messages: DataFrame, dictionary: Dictionary, min_messages: int = 3) -
         )
         .where(F.col("messages") >= min_messages)
     )
-    in_channel = Ordered(["channel"], ["run"], F.col("run.block"))
+    in_channel = Ordered(["channel"], ["run"], F.shiftright("run", _RUN_BLOCK_BITS))
     return in_channel.with_sum_before(checkpoint(runs), earlier=F.lit(1)).selectExpr(
         "channel", "earlier + 1 AS combo_no", "emote", "first_ts", "last_ts", "messages", "senders"
     )
@@ -103,10 +105,14 @@ def paste_waves(
     min_length: int = 20,
     min_senders: int = 3,
 ) -> DataFrame:
-    """Long texts that several senders wrote in one channel and window, and the hits they add."""
-    waves = (
-        messages.where(F.length("message") >= min_length)
-        .groupBy("channel", period_start("ts", seconds).alias("window_start"), "message")
+    """Long texts that several senders wrote in one channel and window, and the hits they add.
+
+    Messages are grouped by a digest. Only the waves' own texts are fetched and shuffled.
+    """
+    long = messages.where(F.length("message") >= min_length)
+    digested = long.withColumn("digest", evaluated_once(digest("message")))
+    waves = Lookup.of(
+        digested.groupBy("channel", period_start("ts", seconds).alias("window_start"), "digest")
         .agg(
             F.count("*").alias("messages"),
             F.count_distinct("sender").alias("senders"),
@@ -114,4 +120,10 @@ def paste_waves(
         )
         .where(F.col("senders") >= min_senders)
     )
-    return dictionary.with_hit_count(waves).withColumn("hits", F.expr("hits * messages"))
+    texts = waves.prefilter(digested.select("digest", "message"), "digest").distinct()
+    return (
+        Lookup.of(dictionary.with_hit_count(texts))
+        .join(waves.rows, ["digest"])
+        .withColumn("hits", F.expr("hits * messages"))
+        .select("channel", "window_start", "message", "messages", "senders", "first_ts", "hits")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emotally.functions import evaluated_once
 from emotally.functions.lines import DEFAULT_DAEMON, line_kind
 from emotally.functions.payloads import distinct_codes
-from emotally.functions.text import join_name, lower_case, normalize_channel
+from emotally.functions.text import digest, join_name, lower_case, normalize_channel
 from emotally.functions.times import HOUR, MINUTE, period_start, shifted
 from emotally.operators.catalog import decode_slices
 from emotally.operators.dictionary import Dictionary
@@ -98,9 +98,10 @@ def topic_health(records: DataFrame, late_after: int = MINUTE) -> DataFrame:
             F.count_if(shifted("ts", late_after) < F.col("newest_before")).alias("late"),
         )
     )
-    content = records.groupBy(*partition).agg(
-        F.count("record_value").alias("filled"),
-        F.count_distinct("ts", "record_value").alias("originals"),
+    content = (
+        records.select(*partition, "ts", digest("record_value").alias("digest"))
+        .groupBy(*partition)
+        .agg(F.count("digest").alias("filled"), F.count_distinct("ts", "digest").alias("originals"))
     )
     return order.join(shuffled(content), partition).selectExpr(
         *partition,

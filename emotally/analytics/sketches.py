@@ -90,9 +90,7 @@ class CountMin:
 
     def summarise(self, messages: DataFrame) -> DataFrame:
         """The non-empty cells for all the tokens of the messages."""
-        words = tokenize(messages).groupBy(F.xxhash64("token").alias("digest")).count()
-        cells = words.select(self._cells(F.col("digest")), "count")
-        return cells.groupBy("cell").agg(F.sum("count").alias("count"))
+        return tokenize(messages).select(self._cells(F.xxhash64("token"))).groupBy("cell").count()
 
     def estimate(self, sketch: DataFrame, codes: DataFrame) -> DataFrame:
         """The ``estimate`` for each distinct ``code``, and the exact number of all ``tokens``."""

@@ -50,3 +50,8 @@ def normalize_channel(display_name: ColumnOrName) -> Column:
 def join_name(channel: ColumnOrName) -> Column:
     """The room that a reader joins for a normalised channel name."""
     return F.concat(F.lit("#"), channel)
+
+
+def digest(value: ColumnOrName) -> Column:
+    """The 32 bytes of a value's SHA-256, which stand in for it in a shuffle. Null stays null."""
+    return F.unhex(F.sha2(value, 256))

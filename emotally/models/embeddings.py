@@ -16,34 +16,38 @@ from emotally.storage.scratch import checkpoint, checkpoint_with
 DIMENSIONS = 32
 
 _CONTEXT_SMOOTHING = 0.75
+_LEAST_INFORMATION = 1e-3
 _NEGLIGIBLE = 1e-12
 
 
 def context_counts(messages: DataFrame, catalog: Lookup, reach: int = 2) -> DataFrame:
-    """How often each other word stands within ``reach`` tokens of each catalogue emote."""
+    """How often each other word stands within ``reach`` tokens of each catalogue emote.
+
+    Places without another word count under a null ``context``, so every emote in use has a row.
+    """
     words = messages.select(tokens("message").alias("words"))
     placed = words.select("*", F.posexplode_outer("words").alias("place", "emote"))
     uses = catalog.prefilter(placed, "emote")
     around = [F.get("words", F.col("place") + step) for step in range(-reach, reach + 1) if step]
-    return (
+    counts = (
         uses.select("emote", F.explode(F.array(*around)).alias("context"))
-        .where("context != emote")
-        .groupBy("emote", "context")
+        .groupBy("emote", F.nullif("context", "emote").alias("context"))
         .count()
-        .join(shuffled(catalog.rows), "emote")
-        .select("emote", "context", "count")
     )
+    return catalog.join_counts(counts, "emote").select("emote", "context", "count")
 
 
-def embed_emotes(counts: DataFrame, min_count: int = 5, passes: int = 3) -> DataFrame:
-    """A unit ``vector`` for each emote, given ``context_counts``.
+def embed_emotes(counts: DataFrame, damping: float = 5.0, passes: int = 3) -> DataFrame:
+    """Each emote of ``context_counts`` with a unit ``vector``, and the context words that ``support`` it.
 
     The vectors are the leading singular vectors of the emotes' positive pointwise mutual information
     with their context words. They are found by subspace iteration, as joins on that sparse matrix.
     Unlike word2vec, this never needs the vocabulary, many millions of words, in one place. Emotes and
-    words seen fewer than ``min_count`` times say too little to take part.
+    words seen no more than about ``damping`` times say little and weigh little, but none is left out.
+    The vector is null only for an emote that never stood near another word.
     """
-    matrix = checkpoint(_information(counts, min_count))
+    counts = checkpoint(counts)
+    matrix = checkpoint(_information(counts.where("context IS NOT NULL"), damping))
     signs = F.array(*(F.expr(f"getbit(xxhash64(context), {axis}) * 2 - 1") for axis in range(DIMENSIONS)))
     emotes = Lookup.of(_weighted_sums(matrix.withColumn("vector", signs), "emote"))
     for _ in range(passes):
@@ -51,27 +55,26 @@ def embed_emotes(counts: DataFrame, min_count: int = 5, passes: int = 3) -> Data
         words = Lookup.of(_weighted_sums(orthonormal.join(matrix, ["emote"]), "context"))
         emotes = Lookup.of(_weighted_sums(words.join(matrix, ["context"]), "emote"))
     # A pass scales each axis by its singular value squared, but the vectors should carry its root.
-    return (
+    vectors = (
         checkpoint(_rescaled(emotes.rows, power=0.25))
         .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"))
         .where("length > 0")
         .selectExpr("emote", "transform(vector, x -> x / length) AS vector")
     )
+    support = counts.groupBy("emote").agg(F.expr("sum(if(context IS NULL, 0, count)) AS support"))
+    return support.join(shuffled(vectors), "emote", "left")
 
 
-def _information(counts: DataFrame, min_count: int) -> DataFrame:
+def _information(counts: DataFrame, damping: float) -> DataFrame:
     """The positive pointwise mutual information, as ``weight``, of each ``emote`` and ``context``."""
-    counts = checkpoint(counts)
     words, overall = checkpoint_with(
         summing(["context"], "count")(counts), smoothed=F.sum(F.pow("count", _CONTEXT_SMOOTHING))
     )
     rated = with_totals(with_totals(counts, words, "word_total"), summing(["emote"], "count")(counts))
     by_chance = F.col("emote_total") * F.pow("word_total", _CONTEXT_SMOOTHING) / F.lit(overall["smoothed"])
-    return (
-        rated.where(F.least("emote_total", "word_total") >= min_count)
-        .select("emote", "context", F.log(F.col("count") / by_chance).alias("weight"))
-        .where("weight > 0")
-    )
+    information = F.greatest(F.log(F.col("count") / by_chance), F.lit(_LEAST_INFORMATION))
+    of_emote, of_word = (1 / (1 + F.pow(damping / F.col(seen), 2)) for seen in ("emote_total", "word_total"))
+    return rated.select("emote", "context", (information * of_emote * of_word).alias("weight"))
 
 
 def _weighted_sums(rows: DataFrame, key: str) -> DataFrame:
@@ -98,6 +101,7 @@ def _times_vector(other: Column) -> Column:
 
 def most_similar(embeddings: DataFrame, emote: str, size: int = 10) -> DataFrame:
     """The emotes whose vectors are closest to that of ``emote``, with their ``cosine``."""
+    embeddings = embeddings.where("vector IS NOT NULL")
     probe = embeddings.where(F.col("emote") == emote).select("vector").first()
     if probe is None:
         raise KeyError(f"There is no vector for {emote!r}.")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emotally.operators.joins import Lookup
+from emotally.operators.sequences import Numbered
 from emotally.storage.scratch import checkpoint, checkpoint_with
 
-MAX_EMOTES = 100_000
-
 
 def sender_counts(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and emote, the ``hits`` and the distinct ``senders``, which spam cannot inflate."""
@@ -30,20 +28,12 @@ def sender_counts(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class EmoteSpace:
-    """Numbers the distinct emotes of some rows from 0, in code point order.
-
-    A model holds parameters for every emote, so this is meant for a dictionary like the global set.
-    More than ``limit`` emotes are refused rather than cut off.
-    """
+    """Numbers the distinct emotes of some rows from 0, in code point order, in a table of any size."""
 
-    def __init__(self, rows: DataFrame, limit: int = MAX_EMOTES) -> None:
-        emotes = sorted(emote for (emote,) in rows.select("emote").distinct().take(limit + 1))
-        if len(emotes) > limit:
-            raise ValueError(f"This model can tell at most {limit} emotes apart.")
-        self.size = len(emotes)
-        listed = json.dumps(emotes)
-        numbered = F.posexplode(F.from_json(F.lit(listed), "array<string>")).alias("index", "emote")
-        self.numbering = Lookup(rows.sparkSession.range(1).select(numbered), self.size, len(listed))
+    def __init__(self, rows: DataFrame) -> None:
+        numbered = Numbered(rows.select("emote").distinct(), [], ["emote"])
+        self.numbering = Lookup.of(numbered.rows.select(F.col("index").cast("int"), "emote"))
+        self.size = numbered.count
 
     def indexed(self, rows: DataFrame) -> DataFrame:
         """Add the ``index`` of each row's emote."""

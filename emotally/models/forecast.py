@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emotally.functions.times import MINUTE, period_start, shifted
+from emotally.functions.times import MINUTE
 from emotally.models.features import fit_linear
-from emotally.operators.series import WindowedSeries
+from emotally.operators.joins import Lookup
 from emotally.storage.scratch import checkpoint_with, no_rows
 
 FORECASTS = "channel string, window_start timestamp, actual bigint, forecast double"
@@ -24,37 +24,48 @@ def volume_forecast(
 
     One linear model for all channels predicts the logarithm of a count from its means over the last
     few windows. It is fitted on the windows before the test, and a forecast sees only earlier counts.
+    Only windows with a hit in reach get a row. The others are all alike and train as one weighted row.
     """
-    counts = hits.groupBy(period_start("ts", seconds).alias("window_start"), "channel").count()
-    series = WindowedSeries(counts, "channel", seconds)
-    is_past = F.col("window_start") <= shifted(series.last, -test_windows * seconds)
-    active = (
-        series.counts.where(is_past)
-        .groupBy("channel")
-        .agg(F.sum("count").alias("hits"))
-        .where(F.col("hits") >= min_hits)
+    window = F.floor(F.unix_seconds("ts") / seconds).alias("window")
+    counts, span = checkpoint_with(
+        hits.groupBy("channel", window).count(), first=F.min("window"), last=F.max("window")
     )
+    first, last = span["first"] or 0, span["last"] or 0
+    is_past = F.col("window") <= last - test_windows
+    totals = counts.where(is_past).groupBy("channel").agg(F.sum("count").alias("hits"))
+    active = Lookup.of(totals.where(F.col("hits") >= min_hits).select("channel"))
+    if not active.count:
+        return no_rows(hits.sparkSession, FORECASTS)
 
-    in_order = Window.partitionBy("channel").orderBy("window_start")
+    tested = F.explode(F.sequence(F.lit(last - test_windows + 1), F.lit(last)))
+    ages = F.sequence(F.lit(0), F.least(F.lit(_MEMORIES[-1]), last - F.col("window")))
+    remembered = (
+        active.join(counts, ["channel"], "left_semi")
+        .withColumn("age", F.explode(ages))
+        .selectExpr("channel", "window + age AS window", "age", "count")
+        .union(active.rows.select("channel", tested, F.lit(0), F.lit(0)))
+    )
     means = {
-        f"mean_of_{length}": F.zeroifnull(F.avg("label").over(in_order.rowsBetween(-length, -1)))
+        f"mean_of_{length}": F.expr(f"sum(if(age BETWEEN 1 AND {length}, log1p(count), 0))")
+        / F.least(F.lit(length), F.greatest(F.col("window") - first, F.lit(1)))
         for length in _MEMORIES
     }
-    weight = F.when(F.col("window_start") > series.first, 1.0).otherwise(_WEIGHT_WITHOUT_HISTORY)
+    weight = F.when(F.col("window") > first, 1.0).otherwise(_WEIGHT_WITHOUT_HISTORY)
     examples, seen = checkpoint_with(
-        series.filled(active.select("channel"))
-        .withColumn("label", F.log1p("count"))
-        .withColumns({**means, "weight": weight}),
-        count=F.count("*"),
+        remembered.groupBy("channel", "window")
+        .agg(F.expr("sum(if(age = 0, count, 0)) AS actual"), *(means[name].alias(name) for name in means))
+        .withColumns({"label": F.log1p("actual"), "weight": weight}),
+        with_history=F.count_if(is_past & (F.col("window") > first)),
     )
-    if not seen["count"]:
-        return no_rows(hits.sparkSession, FORECASTS)
+    silent = active.count * (last - test_windows - first) - seen["with_history"]
+    silence = hits.sparkSession.sql(f"SELECT {silent}D, {', '.join(['0D'] * (1 + len(means)))}")
+    training = examples.where(is_past).select("weight", "label", *means).union(silence)
 
     learner = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3)
-    predicted = fit_linear(learner, examples.where(is_past), list(means))
+    predicted = fit_linear(learner, training, list(means))
     return examples.where(~is_past).select(
         "channel",
-        "window_start",
-        F.col("count").alias("actual"),
+        F.timestamp_seconds(F.col("window") * seconds).alias("window_start"),
+        "actual",
         F.expm1(F.greatest(predicted, F.lit(0.0))).alias("forecast"),
     )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from emotally.models.features import EmoteSpace
 from emotally.operators.counts import channel_counts
 from emotally.operators.joins import Lookup
 from emotally.operators.ranking import top_per_group
+from emotally.operators.sequences import Numbered
 from emotally.storage.scratch import checkpoint, checkpoint_with, no_rows
 
 MIN_HITS = 20
@@ -33,31 +33,28 @@ def active_counts(hits: DataFrame, min_hits: int) -> DataFrame:
 
 
 def nearest_channels(
-    hits: DataFrame, size: int = 5, min_hits: int = MIN_HITS, block: int = 512, orderings: int = 4
+    hits: DataFrame, size: int = 5, min_hits: int = MIN_HITS, block: int = 64, orderings: int = 8
 ) -> DataFrame:
     """For each active channel, ``size`` others with a similar mix, and the exact ``cosine``.
 
-    Channels are sorted by a locality-sensitive key and compared only within blocks of consecutive
-    ones, so the work is linear in their number however many are alike. Several independent orderings
-    make it unlikely that a close neighbour is missed in all. Up to two blocks, the search is exact.
+    Channels are sorted by a locality-sensitive key and compared only within blocks of about ``block``
+    consecutive ones, so the work is linear in their number however many are alike. Several independent
+    orderings make it unlikely that a close neighbour is missed in all.
     """
     if block <= size:
         raise ValueError("A block must hold more channels than the neighbours wanted.")
     mix = F.collect_list(F.struct("emote", "count")).alias("mix")
-    mixes = active_counts(hits, min_hits).groupBy("channel").agg(mix)
-    profiles, seen = checkpoint_with(mixes.withColumn("keys", _sort_keys(orderings)), channels=F.count("*"))
-    tasks = seen["channels"] // (2 * block) + 1
-
-    def search(ordering: int) -> DataFrame:
-        return (
-            profiles.withColumn("key", F.col("keys")[ordering])
-            .repartitionByRange(tasks, "key", "channel")
-            .sortWithinPartitions("key", "channel")
-            .select("channel", "mix.emote", "mix.count")
-            .mapInArrow(_block_search(block, size), "channel string, neighbour string, cosine double")
-        )
-
-    found = reduce(DataFrame.union, map(search, range(orderings if tasks > 1 else 1)))
+    profiles = Lookup.of(active_counts(hits, min_hits).groupBy("channel").agg(mix))
+    keys = profiles.rows.select("channel", F.posexplode(_sort_keys(orderings)).alias("ordering", "key"))
+    # Every ordering lists all channels, so a whole number of blocks for each keeps the orderings apart.
+    cell = F.expr(f"index * {max(profiles.count // block, 1)} div {max(profiles.count, 1)} AS cell")
+    placed = Numbered(checkpoint(keys), ["ordering"], ["key", "channel"]).rows.select("channel", cell)
+    found = (
+        profiles.join(placed, ["channel"], salted=False)
+        .select("cell", "channel", "mix.emote", "mix.count")
+        .groupBy("cell")
+        .applyInArrow(_block_search(size), "channel string, neighbour string, cosine double")
+    )
     candidates = found.groupBy("channel", "neighbour").agg(F.max("cosine").alias("cosine"))
     return top_per_group(candidates, ["channel"], [F.desc("cosine"), "neighbour"], size)
 
@@ -74,11 +71,11 @@ def _sort_keys(orderings: int) -> Column:
     return F.expr(f"transform(sequence(1, {orderings}), ordering -> {key})")
 
 
-def _block_search(block: int, size: int) -> Callable[[Iterator], Iterator]:
+def _block_search(size: int) -> Callable[[pa.Table], pa.Table]:
     """The task that finds neighbours. It is self-contained, so workers need not have this package."""
 
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        channels, emotes, counts = (column.combine_chunks() for column in rows.columns)
+    def compare(rows: pa.Table) -> pa.Table:
+        _, channels, emotes, counts = (column.combine_chunks() for column in rows.columns)
         columns = emotes.flatten().dictionary_encode()
         owners = np.repeat(np.arange(len(rows)), emotes.value_lengths().to_numpy())
         matrix = np.zeros((len(rows), len(columns.dictionary)))
@@ -91,20 +88,9 @@ def _block_search(block: int, size: int) -> Callable[[Iterator], Iterator]:
         own = np.repeat(np.arange(len(rows)), wanted)
         other = np.argpartition(-cosines, wanted, axis=1)[:, :wanted].ravel()
         pairs = [channels.take(own), channels.take(other), pa.array(cosines[own, other])]
-        return pa.record_batch(pairs, names=["channel", "neighbour", "cosine"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            arrived = pa.Table.from_batches([batch])
-            waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
-            while len(waiting) >= 2 * block:
-                yield compare(waiting.slice(0, block))
-                waiting = waiting.slice(block)
-        if waiting:
-            yield compare(waiting)
-
-    return search
+        return pa.table(pairs, names=["channel", "neighbour", "cosine"])
+
+    return compare
 
 
 def style_clusters(

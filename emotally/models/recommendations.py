@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.times import HOUR, MICROS
-from emotally.models.features import EmoteSpace
+from emotally.operators.joins import Lookup
 from emotally.operators.messages import with_known_sender
-from emotally.storage.scratch import checkpoint, checkpoint_with, no_rows
+from emotally.operators.ranking import top_per_group
+from emotally.operators.sequences import Numbered
+from emotally.storage.scratch import checkpoint, checkpoint_with
 
-SUGGESTIONS = "sender string, rank int, emote string, score double"
-MAX_EMOTES = 2048
+_BASKET_EMOTES = 64
 
 
 def uses_before_holdout(hits: DataFrame, holdout: int = HOUR) -> DataFrame:
@@ -29,75 +26,63 @@ def uses_before_holdout(hits: DataFrame, holdout: int = HOUR) -> DataFrame:
     return with_known_sender(uses).where(F.col("first") < seen["cutoff"]).select("sender", "emote")
 
 
-def suggest_emotes(uses: DataFrame, size: int = 5, smoothing: float = 50.0) -> DataFrame:
-    """For each sender, the unused emotes that most often go with the ones they use.
+def suggest_emotes(uses: DataFrame, size: int = 5, neighbours: int = 50, smoothing: float = 50) -> DataFrame:
+    """For each sender, the ``size`` unused emotes that most often go with the ones they use.
 
-    ``uses`` holds distinct pairs of ``sender`` and ``emote``. The model is one matrix of emote by
-    emote, meant for a dictionary like the global set and refused beyond ``MAX_EMOTES``. An emote with
-    few users leans on overall popularity, as if it had ``smoothing`` more ordinary companions.
+    ``uses`` holds distinct pairs of ``sender`` and ``emote``. The model is a sparse table of each emote's
+    closest ``neighbours``, so there may be any number of emotes. One with few users leans on overall
+    popularity, as if it had ``smoothing`` more ordinary companions. Enough of the most popular emotes are
+    candidates too that every sender's list is full, unless they have used nearly all.
     """
-    space = EmoteSpace(uses, MAX_EMOTES)
-    if not space.size:
-        return no_rows(uses.sparkSession, SUGGESTIONS)
-    used = F.collect_list("index").alias("used")
-    tastes = checkpoint(space.indexed(uses).groupBy("sender").agg(used))
-
-    together = _shared_users(tastes, space.size)
-    popularity = np.diag(together) / np.trace(together)
-    np.fill_diagonal(together, 0)
-    affinity = together + smoothing * popularity
-    affinity /= affinity.sum(axis=1, keepdims=True)
-    return space.named(_best_unused(tastes, affinity, size)).select("sender", "rank", "emote", "score")
-
-
-def _indicator(emotes: int) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """Turns a batch of tastes into a matrix of sender by emote, inside a task."""
-
-    def indicator(batch: pa.RecordBatch) -> np.ndarray:
-        used = batch["used"]
-        matrix = np.zeros((len(used), emotes))
-        owners = np.repeat(np.arange(len(used)), used.value_lengths().to_numpy())
-        matrix[owners, used.flatten().to_numpy()] = 1.0
-        return matrix
-
-    return indicator
-
-
-def _shared_users(tastes: DataFrame, emotes: int) -> np.ndarray:
-    """The senders that each two emotes share, as a sum of one matrix product per task."""
-    indicator = _indicator(emotes)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((emotes, emotes))
-        for matrix in map(indicator, batches):
-            total += matrix.T @ matrix
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "senders": total.ravel()[cells]})
-
-    partial = tastes.select("used").mapInArrow(multiply, "cell bigint, senders double")
-    cells, senders = partial.groupBy("cell").sum("senders").toArrow().columns
-    together = np.zeros(emotes * emotes)
-    together[cells.to_numpy()] = senders.to_numpy()
-    return together.reshape(emotes, emotes)
+    uses, seen = checkpoint_with(uses.select("sender", "emote"), count=F.count("*"))
+    users = uses.groupBy("emote").agg((-F.count("*")).alias("order"))
+    popularity = Lookup.of(
+        Numbered(users, [], ["order", "emote"]).rows.select(
+            "emote", "index", (-F.col("order") / seen["count"]).alias("popularity")
+        )
+    )
+    breadths = Lookup.of(uses.groupBy("sender").agg(F.count("*").alias("breadth")))
+    affinities = _affinities(breadths.join(uses, ["sender"]), neighbours, smoothing)
 
+    voted = affinities.join(uses, ["emote"]).selectExpr(
+        "sender", "other AS emote", "affinity", "other = emote AS used"
+    )
+    places = breadths.rows.selectExpr("sender", f"explode(sequence(0, breadth + {size - 1})) AS index")
+    popular = popularity.join(places, ["index"]).selectExpr("sender", "emote", "0D", "false")
+    candidates = checkpoint(
+        voted.union(popular)
+        .groupBy("sender", "emote")
+        .agg(
+            F.max("used").alias("used"),
+            F.expr("sum(if(used, 0, affinity)) AS votes"),
+            F.expr("sum(if(used, affinity, 0)) AS leaning"),
+        )
+    )
+    tastes = candidates.where("used").groupBy("sender").agg(F.sum("leaning"), F.count("*"))
+    rated = popularity.join(candidates.where("NOT used").drop("leaning"), ["emote"])
+    scored = Lookup.of(tastes.toDF("sender", "leaning", "breadth")).join(rated, ["sender"])
+    scored = scored.selectExpr("sender", "emote", "round((votes + leaning * popularity) / breadth, 12) score")
+    best = top_per_group(scored, ["sender"], [F.desc("score"), "emote"], size)
+    return best.select("sender", "rank", "emote", "score")
 
-def _best_unused(tastes: DataFrame, affinity: np.ndarray, size: int) -> DataFrame:
-    indicator = _indicator(len(affinity))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            used = indicator(batch)
-            scores = np.where(used, -1.0, used @ affinity / used.sum(axis=1, keepdims=True))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :size]
-            scores = np.take_along_axis(scores, best, axis=1)
-            rows, places = np.nonzero(scores >= 0)
-            yield pa.record_batch(
-                {
-                    "sender": batch["sender"].take(rows),
-                    "rank": (places + 1).astype(np.int32),
-                    "index": best[rows, places].astype(np.int32),
-                    "score": scores[rows, places],
-                }
-            )
+def _affinities(uses: DataFrame, neighbours: int, smoothing: float) -> Lookup:
+    """The share of each ``emote``'s companions that an ``other`` makes up. With itself: the smoothing's.
 
-    return tastes.mapInArrow(choose, "sender string, rank int, index int, score double")
+    Emotes are companions within a sender's basket. The emotes of a sender who uses very many, such as a
+    bot, are dealt into several baskets, which keeps both their weight and the work linear.
+    """
+    basket = F.pmod(F.xxhash64("sender", "emote"), F.ceil(F.col("breadth") / _BASKET_EMOTES))
+    together = checkpoint(
+        uses.groupBy("sender", basket)
+        .agg(F.collect_list("emote").alias("basket"))
+        .select("basket", F.explode("basket").alias("emote"))
+        .select("emote", F.explode("basket").alias("other"))
+        .groupBy("emote", "other")
+        .count()
+        .withColumn("count", F.when(F.expr("emote = other"), float(smoothing)).otherwise(F.col("count")))
+    )
+    totals = Lookup.of(together.groupBy("emote").agg(F.sum("count").alias("total")))
+    order = [F.expr("emote != other"), F.desc("count"), "other"]
+    closest = totals.join(top_per_group(together, ["emote"], order, neighbours + 1), ["emote"], salted=False)
+    return Lookup.of(closest.selectExpr("emote", "other", "count / total AS affinity"))

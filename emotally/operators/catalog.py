@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.payloads import decode_object, payload_status
-from emotally.operators.joins import Lookup, shuffled
+from emotally.operators.joins import Lookup
 from emotally.operators.messages import tokenize
 from emotally.operators.validation import accepted, evidence
 
@@ -70,5 +70,5 @@ def catalog_counts(messages: DataFrame, catalog: Lookup) -> DataFrame:
     counts = candidates.groupBy("channel", "emote").agg(
         F.count("*").alias("count"), F.min("ts").alias("first_ts")
     )
-    confirmed = counts.join(shuffled(catalog.rows), "emote")
+    confirmed = catalog.join_counts(counts, "emote")
     return confirmed.select("channel", "emote", "set_id", "count", "first_ts")

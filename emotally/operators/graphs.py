@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emotally.operators.joins import Lookup, shuffled
+from emotally.operators.joins import HotKeys, Lookup, shuffled
 from emotally.storage.scratch import checkpoint, checkpoint_with, scratch_table
 
 _ORDERED_PASSES = 3
@@ -69,15 +69,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         .groupBy("node")
         .agg(F.sum("weight").alias("outflow"))
     )
-    shares = edges.withColumnRenamed("source", "node").join(shuffled(outflow), "node")
+    hubs = HotKeys.of(edges, ["source"])
+    salted = edges.withColumns({"node": F.col("source"), "salt": hubs.salt(["source"], F.xxhash64("target"))})
+    share = damping * F.col("weight") / F.col("outflow")
     links = scratch_table(
-        shares.select("node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+        _to_links(salted, outflow, hubs)
+        .select("node", "salt", "target", share.alias("share"))
         # A link without a share takes each node's own values on to the next step.
-        .union(outflow.selectExpr("node", "node", "NULL"))
+        .union(outflow.selectExpr("node", "0", "node", "NULL"))
     )
     state = links.where("share IS NULL").selectExpr("node", "0D AS x", "1D AS r0")
     for done in count():
-        state, products = _walk(state, links)
+        state, products = _walk(state, links, hubs)
         # Plain iteration, where every step has weight 1, always converges, so it is the last resort.
         weights = _best_mix(products) if done < _ACCELERATED_PASSES else np.ones(_STEPS_PER_PASS)
         x, residual = _outcome(weights)
@@ -87,12 +90,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             return state.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
-def _walk(state: DataFrame, links: DataFrame) -> tuple[DataFrame, list[float | None]]:
+def _to_links(links: DataFrame, values: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Put each node's values beside its outgoing links, of which a hub's are spread over many tasks."""
+    return links.join(shuffled(values.withColumn("salt", hubs.each_salt(["node"]))), ["node", "salt"])
+
+
+def _walk(state: DataFrame, links: DataFrame, hubs: HotKeys) -> tuple[DataFrame, list[float | None]]:
     """Add the columns ``r1``, ``r2``, ...: the residual ``r0`` after so many steps along the links."""
     for step in range(_STEPS_PER_PASS):
         kept = [f"sum(if(share IS NULL, {name}, 0)) AS {name}" for name in state.columns[1:]]
         received = f"sum(coalesce(share * r{step}, 0)) AS r{step + 1}"
-        sent = links.join(shuffled(state), "node")
+        sent = _to_links(links, state, hubs)
         state = sent.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, received]))
     vectors = [f"(r{i} - r{i + 1})" for i in range(_STEPS_PER_PASS)] + ["r0"]
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(vectors, 2))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from emotally.storage.scratch import checkpoint_with
+from emotally.storage.scratch import checkpoint_with, scratch_table
 
 BROADCAST_SETTING = "spark.emotally.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024**2
@@ -143,6 +143,10 @@ class Lookup:
             return skew_join(big, self.rows, keys, how, condition)
         return _equi_join(big, shuffled(self.rows), keys, how, condition)
 
+    def join_counts(self, counts: DataFrame, key: str) -> DataFrame:
+        """An inner join of rows that were costly to aggregate, which are stored rather than made twice."""
+        return self.join(counts if self.fits else scratch_table(counts), [key])
+
     def prefilter(self, big: DataFrame, key: str) -> DataFrame:
         """Drop rows of ``big`` that cannot match on ``key``, without shuffling it.
 

@@ -5,53 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emotally.operators.joins import Lookup, shuffled
+from emotally.operators.joins import Lookup, shuffled, skew_join
 from emotally.operators.ranking import top_per_group
 from emotally.storage.scratch import checkpoint
 
 WIDE_ITEM_SETS = 32
 TILE_SETS = 256
 
+_MAX_ASIDE = 64
+
 
 def overlapping_sets(
-    members: DataFrame, min_shared: int, wide: int = WIDE_ITEM_SETS, tile: int = TILE_SETS
+    members: DataFrame,
+    min_shared: int,
+    wide: int = WIDE_ITEM_SETS,
+    tile: int = TILE_SETS,
+    min_jaccard: float = 0.0,
 ) -> DataFrame:
-    """The pairs of sets ``a < b`` that share ``min_shared`` items or more, with their sizes.
+    """The pairs of sets ``a < b`` that reach ``min_shared`` items and ``min_jaccard``, with their sizes.
 
     ``members`` holds distinct rows of ``set_id`` and ``item``. Pairing up all the sets of every item
-    would explode on an item that is in very many sets. So each set puts aside up to
-    ``min_shared - 1`` of its items that are in more than ``wide`` sets, the widest first. Two sets
-    that share enough still share their narrowest common item, which neither has put aside (prefix
-    filtering). Only such pairs are proposed, and the items put aside are then counted in. ``wide``
-    and ``tile`` affect the cost, never the result.
+    would explode on an item that is in very many sets. But a set of its size must share a certain number
+    of items, so it puts aside up to one less of those that are in more than ``wide`` sets, the widest
+    first. Two sets that share enough still share their narrowest common item, which neither has put
+    aside (prefix filtering). Only such pairs of compatible sizes are proposed, and the items put aside
+    are then counted in. ``wide`` and ``tile`` affect the cost, never the result.
     """
+    sizes = Lookup.of(members.groupBy("set_id").agg(F.count("*").alias("size")))
     reach = members.groupBy("item").agg(F.count("*").alias("reach")).where("reach > 1")
-    common = checkpoint(members.join(shuffled(reach), "item"))
+    common = checkpoint(skew_join(sizes.join(members, ["set_id"]), reach, ["item"]))
     widespread = common.where(F.col("reach") > wide)
-    aside = checkpoint(
-        top_per_group(widespread, ["set_id"], [F.desc("reach"), "item"], min_shared - 1)
-    )
+    widest = top_per_group(widespread, ["set_id"], [F.desc("reach"), "item"], max(min_shared - 1, _MAX_ASIDE))
+    aside = checkpoint(widest.where((F.col("rank") < min_shared) | (F.expr("rank / size") < min_jaccard)))
     kept_wide = widespread.join(shuffled(aside), ["set_id", "item"], "left_anti")
     kept = common.where(F.col("reach") <= wide).unionByName(kept_wide)
 
     sets = Lookup.of(
-        members.groupBy("set_id")
-        .agg(F.count("*").alias("size"))
-        .join(shuffled(aside.groupBy("set_id").agg(F.collect_list("item"))), "set_id", "left")
+        sizes.rows.join(shuffled(aside.groupBy("set_id").agg(F.collect_list("item"))), "set_id", "left")
         .toDF("set_id", "size", "aside")
         .withColumn("aside", F.coalesce("aside", F.array()))
     )
-    proposed = _count_pairs(kept, tile)
+    proposed = _count_pairs(kept, tile, min_jaccard)
     for side in "ab":
         about_side = sets.derived(sets.rows.toDF(side, f"size_{side}", f"aside_{side}"))
         proposed = about_side.join(proposed, [side])
     # Of two sets, one has put aside all the common items that the other has.
     at_most = F.col("shared") + F.greatest(F.size("aside_a"), F.size("aside_b"))
     counted = _add_items_aside(checkpoint(proposed.where(at_most >= min_shared)), kept_wide)
-    return counted.where(F.col("shared") >= min_shared)
+    jaccard = F.expr("shared / (size_a + size_b - shared)")
+    return counted.where((F.col("shared") >= min_shared) & (jaccard >= min_jaccard))
 
 
-def _count_pairs(kept: DataFrame, tile: int) -> DataFrame:
+def _count_pairs(kept: DataFrame, tile: int, min_jaccard: float) -> DataFrame:
     """Common kept items per pair. An item's sets are dealt into groups of about ``tile``, and each
     two groups meet under a join key of their own, so that a wide item is shared between tasks.
     """
@@ -59,13 +64,15 @@ def _count_pairs(kept: DataFrame, tile: int) -> DataFrame:
     dealt = kept.select(
         "item",
         "set_id",
+        "size",
         F.pmod(F.xxhash64("set_id"), groups),
         F.explode(F.sequence(F.lit(0).cast("long"), groups - 1)),
     )
-    left = dealt.toDF("item", "a", "group_a", "group_b")
-    right = dealt.toDF("item", "b", "group_b", "group_a")
+    left = dealt.toDF("item", "a", "size_a", "group_a", "group_b")
+    right = dealt.toDF("item", "b", "size_b", "group_b", "group_a")
     pairs = left.join(shuffled(right), ["item", "group_a", "group_b"]).where("a < b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    alike = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= min_jaccard
+    return pairs.where(alike).groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
 def _add_items_aside(pairs: DataFrame, kept_wide: DataFrame) -> DataFrame:

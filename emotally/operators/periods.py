@@ -18,6 +18,7 @@ from emotally.storage.scratch import checkpoint
 START = "start"
 KEEP = "keep"
 STOP = "stop"
+
 _MAX_SALTS = 32
 
 

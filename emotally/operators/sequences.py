@@ -1,36 +1,103 @@
 """Window functions for keys too busy for one task.
 
-A plain window sorts all the rows of a key in a single task. These operators take a ``block`` as
-well: a non-null expression that never falls along the ``order``, such as the minute of a time. Each
-block of a key is sorted on its own, and only a row or two per block meet in one place.
+A plain window sorts all the rows of a key in a single task. These operators cut the rows into blocks
+that are sorted on their own, and only a row or two per block meet in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emotally.operators.joins import shuffle_tasks, shuffled
+from emotally.operators.joins import Lookup, shuffle_tasks, shuffled
+from emotally.storage.scratch import scratch_table
 
-_BLOCKS_PER_TASK = 4
+# Spark's increasing ids hold the task's number above these bits and the row's number within them.
+_ROW_BITS = 33
 
 
-def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Ordered, DataFrame]:
-    """Cut ``rows`` into blocks of about equal size, numbered in ``block``, whatever their values.
+def row_in_task() -> Column:
+    """The number of a row, from 0, among those that its task has seen."""
+    return F.monotonically_increasing_id() % 2**_ROW_BITS
 
-    Unlike blocks of time, these also split a busy instant or a mass of copies. Their bounds come from
-    a sample and hold for one execution only, so checkpoint the rows before reading them twice.
+
+class Numbered:
+    """``rows`` stored in order of their keys and ``order``, with an ``index`` from 0 and a ``block``.
+
+    Blocks are of about equal size whatever the values, so they split even a busy instant or a mass of
+    copies. What one block needs from another is joined back from a table with one row per block.
     """
-    blocks = _BLOCKS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    told_apart = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = told_apart.repartitionByRange(blocks, *keys, *order, "_origin").drop("_origin")
-    return Ordered(keys, order, F.col("block")), ranged.withColumn("block", F.spark_partition_id())
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int = 0) -> None:
+        self.keys = list(keys)
+        self.blocks = blocks or shuffle_tasks(rows.sparkSession)
+        stored = scratch_table(
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(self.blocks, *keys, *order, "_origin")
+            .sortWithinPartitions(*keys, *order)
+            .select(*rows.columns, F.spark_partition_id().alias("block"), row_in_task().alias("index"))
+        )
+        sizes = dict(stored.groupBy("block").count().collect())
+        starts = accumulate((sizes.get(block, 0) for block in range(self.blocks)), initial=0)
+        listed = ", ".join(f"{start}L" for start in starts)
+        self.count = sum(sizes.values())
+        self.rows = stored.withColumn("index", F.expr(f"index + array({listed})[block]"))
+
+    def with_previous(self, *columns: str) -> DataFrame:
+        """The rows with ``previous``: a struct of these columns of the row before, null for a key's first."""
+        row = F.struct(F.struct(*self.keys).alias("key"), F.struct(*columns).alias("columns"))
+        lasts = self.rows.groupBy("block").agg(F.max_by(row, "index").alias("last"))
+        edges = Lookup.of(lasts.select("block", F.lag("last").over(Window.orderBy("block")).alias("_edge")))
+        lagged = self._by_block(self.rows).withColumn("_near", F.lag(row).over(self._inside()))
+        before = F.coalesce("_near", "_edge")
+        previous = F.when(before["key"] == F.struct(*self.keys), before["columns"])
+        joined = edges.join(lagged, ["block"], salted=False)
+        return joined.select(*self.rows.columns, previous.alias("previous"))
+
+    def label_runs(self, column: str) -> DataFrame:
+        """The rows with ``run``: the index at which their unbroken run of one key and ``column`` began.
+
+        A row whose ``column`` is null ends a run. It is left out before any further shuffle.
+        """
+        value = F.struct(*self.keys, column).alias("value")
+        head, tail = (F.struct(value, (F.col("index") + step).alias("index")) for step in (0, 1))
+        begins = ~F.lag(tail).over(self._inside()).eqNullSafe(head)
+        run = F.max(F.when(begins, F.col("index"))).over(_so_far(self._inside()))
+        local = scratch_table(self._by_block(self.rows.where(F.isnotnull(column))).withColumn("run", run))
+
+        # Only a block's first run can have begun earlier, and only its last can go on.
+        in_order = Window.orderBy("block")
+        ends = local.groupBy("block").agg(
+            F.min("run").alias("run"),
+            F.max("run").alias("last_run"),
+            F.min_by(head, "index").alias("head"),
+            F.max_by(tail, "index").alias("tail"),
+        )
+        last_began_here = F.expr("if(goes_on AND run = last_run, NULL, last_run)")
+        origins = (
+            ends.withColumn("goes_on", F.lag("tail").over(in_order).eqNullSafe(F.col("head")))
+            .withColumn("_origin", F.max(last_began_here).over(_before(in_order)))
+            .where("goes_on")
+        )
+        stitched = Lookup.of(origins.select("run", "_origin")).join(local, ["run"], "left", salted=False)
+        return stitched.withColumn("run", F.coalesce("_origin", "run")).drop("_origin")
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.blocks, "block")
+
+    @staticmethod
+    def _inside() -> WindowSpec:
+        return Window.partitionBy("block").orderBy("index")
 
 
 class Ordered:
-    """The rows of each key in ascending order, cut into blocks. Rows that tie must be copies."""
+    """The rows of each key in ascending order. Rows that tie must be copies.
+
+    ``block`` is a non-null expression that never falls along the ``order``, such as the hour of a time.
+    """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], block: Column) -> None:
         self.keys = list(keys)
@@ -65,34 +132,6 @@ class Ordered:
         compared = self.with_previous(thinned, column)
         return compared.where(~F.col("previous")[column].eqNullSafe(F.col(column))).drop("previous")
 
-    def label_runs(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add ``run``, which consecutive rows with equal ``column`` share and which sorts as they do.
-
-        It is a struct of the ``block`` in which the run began and its place there. A row whose ``column``
-        is null ends a run and is left out.
-        """
-        value, inside, edges = F.col(column), self._inside(), self._edges()
-        continues = value.eqNullSafe(F.lag(value).over(inside)) & ~F.col("_first")
-        local = (
-            self._with_edges(rows)
-            .withColumn("_starts", (~continues).cast("long"))
-            .withColumn("_nth", F.sum("_starts").over(_so_far(inside)))
-            .where(value.isNotNull() | F.col("_first") | F.col("_last"))
-        )
-
-        # Only a block's first run can have begun earlier. Its label travels along the edge rows.
-        own = F.expr("struct(_block AS block, _nth AS nth)")
-        began_here = F.when(F.col("_first"), ~value.eqNullSafe(F.lag(value).over(edges)))
-        linked = (
-            local.withColumn("_label", F.when(began_here.otherwise(F.col("_nth") > 1), own))
-            .withColumn("_label", F.last("_label", ignorenulls=True).over(_so_far(edges)))
-            .where(value.isNotNull())
-        )
-        inherited = F.max(F.when(F.col("_first"), F.col("_label")))
-        block = Window.partitionBy(*self.keys, "_block")
-        run = F.when(F.col("_nth") == 1, inherited.over(block)).otherwise(own)
-        return linked.select(*rows.columns, run.alias("run"))
-
     def _inside(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
 

@@ -32,8 +32,11 @@ def solved_page_rank(edges):
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes))), strict=True))
 
 
-@pytest.mark.parametrize(("min_shared", "wide", "tile"), [(5, 10, 7), (5, 1, 256), (3, 1000, 4), (1, 10, 7)])
-def test_overlap_is_exact_however_many_items_are_everywhere(spark, min_shared, wide, tile):
+@pytest.mark.parametrize(
+    ("min_shared", "wide", "tile", "jaccard"),
+    [(5, 10, 7, 0), (5, 1, 256, 0), (3, 1000, 4, 0), (1, 10, 7, 0), (2, 1, 7, 0.2), (1, 10, 7, 0.125)],
+)
+def test_overlap_is_exact_however_many_items_are_everywhere(spark, min_shared, wide, tile, jaccard):
     dice = random.Random(3)
     popularity = [0.9, 0.6, 0.5, 0.5, 0.4, 0.4, 0.3, 0.3] + [0.1] * 120
     sets = {n: {item for item, share in enumerate(popularity) if dice.random() < share} for n in range(50)}
@@ -42,9 +45,9 @@ def test_overlap_is_exact_however_many_items_are_everywhere(spark, min_shared, w
     wanted = [
         (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))
         for a, b in combinations(sets, 2)
-        if len(sets[a] & sets[b]) >= min_shared
+        if (shared := len(sets[a] & sets[b])) >= min_shared and shared / len(sets[a] | sets[b]) >= jaccard
     ]
-    assert rows(overlapping_sets(members, min_shared, wide, tile)) == wanted
+    assert rows(overlapping_sets(members, min_shared, wide, tile, jaccard)) == wanted
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
@@ -55,9 +58,10 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert len(set(found.values())) == 3
 
 
-def test_page_rank_converges_with_cycles_traps_and_dead_ends(spark):
+def test_page_rank_converges_with_cycles_traps_dead_ends_and_a_hub(spark):
     ring = [(i, (i + 1) % 12, 1) for i in range(12)]
     edges = [*ring, (20, 21, 5), (21, 20, 1), (30, 0, 1), (30, 20, 3), (30, 31, 2)]
+    edges += [(0, leaf, 1) for leaf in range(100, 140)]
     scores = dict(rows(page_rank(frame(spark, "source int, target int, weight int", edges))))
     assert scores == pytest.approx(solved_page_rank(edges), rel=1e-7)
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from emotally.operators.joins import BROADCAST_SETTING, Lookup
+from emotally.operators.joins import BROADCAST_SETTING, HotKeys, Lookup, broadcast_limit
 from emotally.operators.periods import PeriodIndex, unite_periods
 from tests.compare import assert_same, physical_plan, rows
 from tests.samples import at, frame
@@ -19,9 +19,25 @@ def test_a_lookup_joins_like_a_plain_join(spark, how, each_join_strategy):
     small = frame(spark, "key bigint, name string", [(1, "hot"), (2, "b"), (2, "c"), (None, "none")])
     joined = Lookup.of(small).join(big, ["key"], how)
     assert ("BroadcastHashJoin" in physical_plan(joined)) == (each_join_strategy == "broadcast")
+    assert ("SortMergeJoin" in physical_plan(joined)) == (each_join_strategy == "shuffle")
     assert_same(joined, big.join(small, "key", how))
 
 
+def test_only_hot_keys_are_salted_and_each_by_its_share(spark):
+    big = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, -1, id % 500) AS key")
+    hot = HotKeys.of(big, ["key"])
+    copies = spark.range(-1, 500).toDF("key").withColumn("salt", hot.each_salt(["key"]))
+    assert rows(copies.where("salt > 0")) == [(-1, 1), (-1, 2)]
+    salted = big.withColumn("salt", hot.salt(["key"], F.spark_partition_id()))
+    assert salted.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 30_000 / 8
+
+
+def test_a_session_that_sets_its_broadcast_threshold_is_obeyed(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    assert broadcast_limit(session) == 2048 < broadcast_limit(spark)
+
+
 def test_a_few_long_rows_are_too_large_to_broadcast(spark):
     spark.conf.set(BROADCAST_SETTING, "10000")
     try:

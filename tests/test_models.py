@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emotally.models.categories import predict_categories
 from emotally.models.embeddings import context_counts, embed_emotes, most_similar
+from emotally.models.features import EmoteSpace
 from emotally.models.forecast import volume_forecast
 from emotally.models.moods import channel_moods
 from emotally.models.profiles import _block_search, nearest_channels, style_clusters
@@ -53,12 +54,12 @@ def area_under_roc(scores, positive):
     return (scores.rank()[positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize(("block", "quality"), [(1024, 0.999999), (16, 0.9)])
+@pytest.mark.parametrize(("block", "quality"), [(1024, 0.999999), (64, 0.98), (16, 0.9)])
 def test_neighbours_are_nearly_as_close_as_the_true_nearest(spark, large_data_dir, mixes, block, quality):
     units = mixes.div(np.linalg.norm(mixes, axis=1), axis=0)
     cosines = units @ units.T
     result = nearest_channels(Inputs(spark, large_data_dir).hits, block=block)
-    assert ("SinglePartition" in physical_plan(result)) == (len(mixes) < 2 * block)
+    assert "SinglePartition" not in physical_plan(result)
     found = table(result).sort_values(["channel", "rank"])
 
     ranks = found.groupby("channel")["rank"].agg(tuple)
@@ -72,7 +73,7 @@ def test_neighbours_are_nearly_as_close_as_the_true_nearest(spark, large_data_di
 
 def test_the_search_task_loads_on_a_worker_without_this_package(tmp_path):
     load = "import pickle, sys; sys.modules['emotally'] = None; pickle.load(sys.stdin.buffer)"
-    task = cloudpickle.dumps(_block_search(block=16, size=5))
+    task = cloudpickle.dumps(_block_search(size=5))
     subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True, timeout=120)
 
 
@@ -121,6 +122,26 @@ def test_only_unused_emotes_are_suggested(spark):
     assert rows(suggest_emotes(uses).drop("score")) == [("one", 1, "y")]
 
 
+def test_suggestions_among_thousands_of_emotes_follow_the_senders_circle(spark):
+    fans = spark.range(9000).selectExpr("string(id) AS sender", "id div 9 AS circle", "id % 3 AS lacks")
+    uses = fans.selectExpr("*", "explode(sequence(0, 2)) AS nth").where("nth != lacks")
+    bot = spark.range(3000).selectExpr("'bot'", "string(id)")
+    found = suggest_emotes(uses.selectExpr("sender", "string(3 * circle + nth) AS emote").union(bot), size=1)
+    lacking = fans.selectExpr("sender", "string(3 * circle + lacks)")
+    assert rows(found.select("sender", "emote")) == rows(lacking)
+
+
+def test_any_number_of_emotes_can_be_numbered(spark):
+    space = EmoteSpace(spark.range(120_000).selectExpr("lpad(string(id), 6, '0') AS emote"))
+    assert space.size == space.numbering.rows.where("int(emote) = index").count() == 120_000
+
+
+def test_a_forecast_over_decades_of_silence_needs_no_row_for_each_window(spark):
+    used = [(f"room{i}", "ann", at(seconds), "x") for i in range(300) for seconds in [-(10**9)] * 20 + [0]]
+    found = table(volume_forecast(frame(spark, HITS, used)))
+    assert len(found) == 300 * 6 and found.actual.sum() == 300 and found.forecast.between(0, 0.01).all()
+
+
 def test_the_forecast_beats_repeating_the_previous_window(spark, large_data_dir, hits):
     counts = pd.crosstab(hits.channel, hits.ts.dt.floor("10min"))
     counts = counts[counts.iloc[:, :-6].sum(axis=1) >= 20]
@@ -210,12 +231,17 @@ def test_emotes_used_among_the_same_words_get_close_vectors(spark):
     assert [emote for emote, _ in rows(most_similar(vectors, "Sad0", 3))] == groups["Sad"][1:]
 
 
+def test_every_used_emote_has_a_row_and_a_vector_if_it_has_any_context(spark, data_dir):
+    found = rows(queries.emote_embeddings(spark, data_dir))
+    used = expected("full_catalog_counts", data_dir, "SELECT DISTINCT emote FROM result")
+    assert [row[:1] for row in found] == rows(used)
+    assert all((support > 0) == (vector is not None) for _, support, vector in found)
+
+
 def test_two_halves_of_the_chat_agree_on_each_emotes_neighbours(spark, large_data_dir):
     data = Inputs(spark, large_data_dir)
-    halves = [
-        dict(rows(embed_emotes(context_counts(data.messages.where(f"line_id % 2 = {half}"), data.catalog))))
-        for half in range(2)
-    ]
+    counts = (context_counts(data.messages.where(f"line_id % 2 = {half}"), data.catalog) for half in range(2))
+    halves = [dict(rows(embed_emotes(half).where("support > 0").drop("support"))) for half in counts]
     emotes = sorted(halves[0].keys() & halves[1].keys() & set(data.dictionary.codes))
     matrices = (np.array([half[emote] for emote in emotes]) for half in halves)
     first, second = (np.argsort(-vectors @ vectors.T, axis=1)[:, 1:11] for vectors in matrices)

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from emotally.functions.times import on_days
 from emotally.operators.listings import decode_pages, page_entries
 from emotally.plans.inputs import Inputs
 from emotally.plans.registry import all_queries
+from emotally.storage.scratch import scratch_table
 from tests.compare import assert_same, expected, physical_plan
 from tests.samples import MIDNIGHT
 
@@ -31,6 +33,48 @@ def test_row_by_row_queries_never_shuffle(spark, data_dir, name):
     assert "Exchange" not in physical_plan(all_queries()[name](spark, data_dir))
 
 
+@pytest.fixture
+def shuffles(spark, data_dir, monkeypatch):
+    """Runs a query and lists the columns that go through each shuffle, those of stored steps included."""
+    plans = []
+
+    def noting(method, rows_of):
+        def noted(self, *arguments, **options):
+            execution = rows_of(self)._jdf.queryExecution()
+            plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+            return method(self, *arguments, **options)
+
+        return noted
+
+    frame_type = type(spark.range(0))
+    monkeypatch.setattr(frame_type, "checkpoint", noting(frame_type.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet, lambda to: to._df))
+
+    def run(name):
+        scratch_table(all_queries()[name](spark, data_dir))
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
+        return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "times"),
+    [
+        ("chatter_moves", {"sender", "ts"}, 2),
+        ("emote_combos", {"channel", "ts"}, 2),
+        ("topic_audit", {"record_value"}, 0),
+        ("copy_paste_waves", {"message", "sender"}, 0),
+        ("copy_paste_waves", {"message"}, 1),
+        ("approx_catalog_frequencies", {"digest"}, 0),
+        ("approx_catalog_frequencies", {"token"}, 0),
+    ],
+)
+def test_how_often_the_rows_of_the_whole_corpus_are_shuffled(shuffles, name, columns, times):
+    found = shuffles(name)
+    assert found and sum(columns <= shuffled for shuffled in found) == times
+
+
 def test_a_range_of_days_reaches_the_scan(spark, data_dir):
     lines = Inputs(spark, data_dir).read("chat_lines").where(on_days("ts", MIDNIGHT.date(), MIDNIGHT.date()))
     assert "GreaterThanOrEqual(ts," in physical_plan(lines)
@@ -49,4 +93,6 @@ def test_filters_do_not_make_a_payload_be_decoded_again(spark, data_dir):
 def test_results_are_the_same_when_no_lookup_is_small_enough_to_broadcast(spark, odd_dir, name):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert_same(all_queries()[name](session, odd_dir), expected(name, odd_dir))
+    result = all_queries()[name](session, odd_dir)
+    assert "ShuffledHashJoin" not in physical_plan(result)
+    assert_same(result, expected(name, odd_dir))

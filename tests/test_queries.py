@@ -29,9 +29,7 @@ def query_results(request, spark, data_dir, odd_dir, empty_dir):
 @pytest.mark.parametrize(("archive", "name"), CASES)
 def test_query_has_a_scalable_plan_and_matches_its_sql(request, query_results, archive, name):
     plan, result = query_results[archive, name].result()
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
-    # These archives' channels fit one block of the neighbour search; the model tests cover more.
-    assert "SinglePartition" not in plan or name == "similar_channels"
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|ShuffledHashJoin|SinglePartition", plan)
     if name in STATED:
         assert_same(result, expected(name, request.getfixturevalue(archive)))
         assert result.num_rows or archive == "empty_dir"
