@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from emotally.errors import SettingsError
-from emotally.functions.times import days_between
+from emotally.functions.times import MINUTE, days_between, hours_of
 from emotally.jobs.backfill import backfill_counts
 from emotally.jobs.catalog import CatalogStore
 from emotally.jobs.dictionary import DictionaryStore
 from emotally.jobs.rollups import roll_up
 from emotally.jobs.set_history import SetHistory
-from emotally.operators.counts import CHANNEL_RECORDS, COUNT_TABLES
+from emotally.operators.counts import CHANNEL_RECORDS
 from emotally.operators.dictionary import Dictionary
 from emotally.settings import Settings
 from emotally.sources.archive import Archive
@@ -25,10 +26,11 @@ from emotally.streaming.bursts import BurstAlerts
 from emotally.streaming.counting import CountingJobWithProgress, CountingOptions
 from emotally.streaming.dedup import DeduplicatedCounts
 from emotally.streaming.feeds import FeedMonitor
-from emotally.streaming.job import StreamJob
+from emotally.streaming.gate import LiveGate
+from emotally.streaming.job import StreamJob, run_together
 from emotally.streaming.leaderboard import Leaderboard
 from emotally.streaming.refresh import RefreshingCounts
-from emotally.streaming.roster import LiveGate, RosterJob
+from emotally.streaming.roster import RosterJob
 from emotally.streaming.scores import EmoteHeat, RunningTotals
 from emotally.streaming.service import Service
 from emotally.streaming.sessions import ChatterSessions
@@ -47,18 +49,17 @@ class Deployment:
     once: bool = False
 
     def load_dictionary(self) -> None:
-        """Store the global emote set, which the counting jobs read when they start."""
+        """Store the codes of the configured emote sets, which the counting jobs read when they start."""
         self._dictionary_store.load(self._archive.read("emote_set_responses"))
 
     def load_catalog(self) -> None:
-        """Merge new slices into the stored full catalogue."""
-        store = CatalogStore(self.spark, self._folder("catalog"))
-        store.load(self._archive.read_spread("catalog_responses"))
+        """Merge new slices into the stored full catalogue, which can serve as the dictionary instead."""
+        self._catalog_store.load(self._archive.read("catalog_responses"))
 
     def load_set_history(self) -> None:
         """Merge new answers into the history of the emote sets."""
         history = SetHistory(self.spark, self._folder("set_history"))
-        history.load(self._archive.read_spread("emote_set_responses"))
+        history.load(self._archive.read("emote_set_responses"))
 
     def forward(self) -> None:
         """Publish the chat among the raw lines to the topic."""
@@ -66,15 +67,11 @@ class Deployment:
 
     def count(self) -> None:
         """Count the topic's emotes per micro-batch into the two count tables."""
-        settings, folder = self.settings, self._folder("count")
-        gate = LiveGate(self._roster_job) if settings.tracked_only else None
-        options = CountingOptions(settings.window, gate=gate)
-        job = CountingJobWithProgress(self.spark, folder, self._dictionary(), settings.sink, options)
-        job.subscribe(settings.broker, settings.topic, settings.start, self._interval).awaitTermination()
+        self._start_counting(self.settings.window, self.settings.tracked_only).awaitTermination()
 
     def roster(self) -> None:
         """Keep the table of the channels that each collector tracks."""
-        self._follow(self._roster_job, self._archive.stream("stream_pages"))
+        self._start_roster().awaitTermination()
 
     def monitor(self) -> None:
         """List the readers to revive among the channels of the stored roster."""
@@ -82,37 +79,35 @@ class Deployment:
         self._follow(job, self._archive.stream("feed_status"))
 
     def forward_tracked(self) -> None:
-        """Publish the new chat of tracked feeds only, then end. Use it instead of ``forward``."""
-        lines, pages = self._archive.stream("chat_lines"), self._archive.read_spread("stream_pages")
-        self._service().collect_top_chat(lines, pages, self.settings.roster_size).awaitTermination()
+        """Follow the channel lists and publish only the tracked feeds' chat.
+
+        Use it instead of both ``roster`` and ``forward``.
+        """
+        lines = self._archive.stream("chat_lines")
+        forwarding = partial(self._service().forward, lines, self._interval, self._roster_job)
+        run_together([self._start_roster, forwarding], self.once)
 
     def count_tracked(self) -> None:
-        """Forward the new lines and count the tracked channels per minute, then end.
+        """Run the whole service: load the dictionary, follow the lists, forward, count tracked channels.
 
-        Use it instead of both ``forward`` and ``count``.
+        Use it instead of ``roster``, ``forward`` and ``count``. Unless set, the window is a minute.
         """
-        self._service().count_top_chat(
-            self._lines(),
-            self._archive.read_spread("stream_pages"),
-            self._archive.read("emote_set_responses"),
-            self.settings.sink,
-            self.settings.roster_size,
-        )
+        (self.load_catalog if self.settings.dictionary == "catalog" else self.load_dictionary)()
+        forwarding = partial(self._service().forward, self._lines(), self._interval)
+        counting = partial(self._start_counting, self.settings.window or MINUTE, tracked_only=True)
+        run_together([self._start_roster, forwarding, counting], self.once)
 
     def backfill(self, first_day: date, last_day: date) -> None:
         """Rebuild both count tables per minute for a range of UTC days."""
         lines, quarantine = self._archive.read("chat_lines"), FileSink(self._folder("backfill"))
-        backfill_counts(
-            lines, self._dictionary(), self.settings.sink, first_day, last_day, quarantine=quarantine
-        )
+        sink, tables = self.settings.sink, self.settings.tables
+        backfill_counts(lines, self._dictionary(), sink, first_day, last_day, MINUTE, tables, quarantine)
 
     def rollup(self, first_day: date, last_day: date) -> None:
-        """Compact a range of UTC days of the channel table into hourly and daily counts."""
-        days = days_between(first_day, last_day)
-        counts = self.settings.sink.read_days(
-            self.spark, COUNT_TABLES.channel, CHANNEL_RECORDS, "timestamp", days
-        )
-        roll_up(counts, FileSink(self._folder("rollups")))
+        """Replace a range of UTC days of the hourly and daily counts with what the channel table holds."""
+        days, table = days_between(first_day, last_day), self.settings.tables.channel
+        counts = self.settings.sink.read_days(self.spark, table, CHANNEL_RECORDS, "timestamp", days)
+        roll_up(counts, FileSink(self._folder("rollups")), hours_of(days))
 
     def windows(self) -> None:
         """Publish each minute's counts once, after waiting for stragglers."""
@@ -163,20 +158,35 @@ class Deployment:
 
     @cached_property
     def _dictionary_store(self) -> DictionaryStore:
-        return DictionaryStore(self.spark, self._folder("dictionary"))
+        return DictionaryStore(self.spark, self._folder("dictionary"), self.settings.emote_sets)
+
+    @cached_property
+    def _catalog_store(self) -> CatalogStore:
+        return CatalogStore(self.spark, self._folder("catalog"))
 
     @cached_property
     def _roster_job(self) -> RosterJob:
         return RosterJob(self.spark, self._folder("roster"), self.settings.roster_size)
 
     def _dictionary(self) -> Dictionary:
-        return self._dictionary_store.dictionary()
+        store = self._catalog_store if self.settings.dictionary == "catalog" else self._dictionary_store
+        return store.dictionary()
+
+    def _start_roster(self) -> StreamingQuery:
+        return self._roster_job.start(self._archive.stream("stream_pages"), self._interval)
+
+    def _start_counting(self, window: int | None, tracked_only: bool) -> StreamingQuery:
+        settings, folder = self.settings, self._folder("count")
+        gate = LiveGate(self._roster_job, f"{folder}/gate") if tracked_only else None
+        options = CountingOptions(window, gate=gate, tables=settings.tables)
+        job = CountingJobWithProgress(self.spark, folder, self._dictionary(), settings.sink, options)
+        return job.subscribe(settings.broker, settings.topic, settings.start, self._interval)
 
     def _folder(self, job: str) -> str:
         return f"{self.settings.state}/{job}"
 
     def _service(self) -> Service:
-        return Service(self.spark, self._folder("service"), self.settings.broker, self.settings.topic)
+        return Service.of(self.spark, self.settings, self._folder("service"))
 
     def _lines(self) -> DataFrame:
         if self.settings.logs is None:

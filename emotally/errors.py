@@ -17,5 +17,9 @@ class OutdatedWriteError(EmotallyError):
     """A table already holds later versions, which were computed from the one about to be written."""
 
 
+class StaleRowsError(EmotallyError):
+    """A period to be replaced holds rows that the write would not overwrite and that cannot be deleted."""
+
+
 class SettingsError(EmotallyError):
     """A setting is missing or cannot be used."""

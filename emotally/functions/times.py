@@ -5,6 +5,7 @@ Durations are whole seconds. A period includes its start and excludes its end.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -44,9 +45,14 @@ def period_starts(first: ColumnOrName, last: ColumnOrName, seconds: int) -> Colu
     return F.transform(starts, lambda micros: F.timestamp_micros(micros))
 
 
+def day_number(ts: ColumnOrName) -> Column:
+    """The whole days from the epoch to ``ts``."""
+    return F.floor(F.unix_seconds(ts) / DAY).cast("int")
+
+
 def utc_day(ts: ColumnOrName) -> Column:
     """The UTC date of ``ts``."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY).cast("int"))
+    return F.date_from_unix_date(day_number(ts))
 
 
 def utc_hour(ts: ColumnOrName) -> Column:
@@ -56,8 +62,7 @@ def utc_hour(ts: ColumnOrName) -> Column:
 
 def on_days(time_column: str, first_day: date, last_day: date) -> Column:
     """Whether a time lies in a range of UTC days, as a comparison that sources can push down."""
-    start = datetime.combine(first_day, time(), timezone.utc)
-    end = datetime.combine(last_day + timedelta(1), time(), timezone.utc)
+    start, end = midnight(first_day), midnight(last_day + timedelta(1))
     return (F.col(time_column) >= start) & (F.col(time_column) < end)
 
 
@@ -66,3 +71,13 @@ def days_between(first_day: date, last_day: date) -> list[date]:
     if last_day < first_day:
         raise ValueError(f"The range of days ends on {last_day}, before its start on {first_day}.")
     return [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+
+
+def midnight(day: date) -> datetime:
+    """The start of a UTC day."""
+    return datetime.combine(day, time(), timezone.utc)
+
+
+def hours_of(days: Iterable[date]) -> list[datetime]:
+    """The starts of all hours of some UTC days."""
+    return [midnight(day) + timedelta(hours=hour) for day in days for hour in range(24)]

@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emotally.errors import InconsistentTotalsError
-from emotally.functions.times import DAY, MINUTE, days_between, on_days, utc_day
+from emotally.functions.lines import can_split
+from emotally.functions.text import pieces
+from emotally.functions.times import DAY, MINUTE, days_between, on_days, period_start, utc_day
 from emotally.operators.counts import (
     CHANNEL_RECORDS,
     COUNT_TABLES,
     TOTAL_RECORDS,
     CountTables,
+    channel_counts,
     channel_records,
     emote_totals,
     total_records,
-    windowed_counts,
 )
 from emotally.operators.dictionary import Dictionary
-from emotally.operators.messages import REJECTED_TABLE, keep_chat, rejected_lines, split_lines
+from emotally.operators.messages import REJECTED_TABLE, keep_chat, rejected_lines, split_all
+from emotally.storage.scratch import scratch_table
 from emotally.storage.sinks import Sink
 
+_NO_TOKEN = " "
+
 
 def backfill_counts(
     lines: DataFrame,
@@ -45,10 +50,8 @@ def backfill_counts(
     days = days_between(first_day, last_day)
     series = f"{seconds}s"
 
-    chat = keep_chat(lines.where(on_days("ts", first_day, last_day)))
-    (quarantine or sink).replace_days(rejected_lines(chat), REJECTED_TABLE, "ts", days)
-
-    counts = windowed_counts(dictionary.hits(split_lines(chat)), seconds, "timestamp")
+    counts, rejected = _tally(keep_chat(lines.where(on_days("ts", first_day, last_day))), dictionary, seconds)
+    (quarantine or sink).replace_days(rejected, REJECTED_TABLE, "ts", days)
     sink.replace_days(channel_records(counts, series), tables.channel, "timestamp", days)
 
     stored = sink.read_days(spark, tables.channel, CHANNEL_RECORDS, "timestamp", days)
@@ -57,6 +60,23 @@ def backfill_counts(
     check_totals(spark, sink, days, tables)
 
 
+def _tally(chat: DataFrame, dictionary: Dictionary, seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The counts per window, and the lines that cannot be split, from a single scan.
+
+    Such a line goes through the count as one use of a code that no token can be, under a key of its own.
+    """
+    evidence = F.struct(F.struct("*").alias("line"), F.monotonically_increasing_id())
+    marked = chat.select("ts", "line", F.when(~can_split("line"), evidence).alias("rejected"))
+    words = F.when(F.isnull("rejected"), pieces("message")).otherwise(F.array(F.lit(_NO_TOKEN)))
+    tokens = split_all(marked).select(
+        period_start("ts", seconds).alias("timestamp"), "rejected", "channel", F.explode(words).alias("emote")
+    )
+    hits = dictionary.plus(_NO_TOKEN).keep(tokens, "emote")
+    tally = scratch_table(channel_counts(hits, ["timestamp", "rejected"]))
+    set_aside = tally.where("rejected IS NOT NULL").select("rejected.line.*")
+    return tally.where("rejected IS NULL").drop("rejected"), rejected_lines(set_aside)
+
+
 def check_totals(
     spark: SparkSession, sink: Sink, days: list[date], tables: CountTables = COUNT_TABLES
 ) -> None:

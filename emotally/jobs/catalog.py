@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emotally.errors import MissingDictionaryError
 from emotally.operators.catalog import catalog_codes, combine_codes, decode_slices
+from emotally.operators.dictionary import Dictionary
 from emotally.operators.validation import refused
 from emotally.storage.scratch import checkpoint
 from emotally.storage.versioned import VersionedTable
@@ -26,11 +28,16 @@ class CatalogStore:
         The ledger is written last. A run that stops earlier is redone under the same version.
         """
         version = self.loaded.next_version()
-        fresh = self.loaded.unseen(responses).dropDuplicates(["response_id"])
-        decoded = checkpoint(decode_slices(fresh))
+        decoded = checkpoint(decode_slices(self.loaded.unseen(responses)).dropDuplicates(["response_id"]))
         self.codes.merge(catalog_codes(decoded), version, combine_codes)
         self.loaded.upsert(decoded, version)
 
+    def dictionary(self) -> Dictionary:
+        """The stored codes, ready for matching."""
+        if not self.codes.exists():
+            raise MissingDictionaryError(f"No catalogue is stored at {self.codes.path}.")
+        return Dictionary.of(self.codes.read())
+
     def quarantined(self) -> DataFrame:
         """The slices that could not be used, each with its reason and payload."""
         return refused(self.loaded.read(), "response_id", "fetched_at")

@@ -33,12 +33,11 @@ class CorrectedCounts:
         self.spark = spark
         self.dictionary = dictionary
         self.seconds = seconds
+        time = "window_start"
         self.channels = VersionedTable(
-            spark, f"{folder}/{COUNT_TABLES.channel}", CHANNELS, ["window_start", "channel", "emote"]
-        )
-        self.totals = VersionedTable(
-            spark, f"{folder}/{COUNT_TABLES.total}", TOTALS, ["window_start", "emote"]
+            spark, f"{folder}/{COUNT_TABLES.channel}", CHANNELS, [time, "channel", "emote"], time
         )
+        self.totals = VersionedTable(spark, f"{folder}/{COUNT_TABLES.total}", TOTALS, [time, "emote"], time)
         self.applied = VersionedTable(spark, f"{folder}/applied", "delivery string", ["delivery"])
 
     def add_on_time(self, lines: DataFrame, delivery: str) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +21,34 @@ PASSED_OVER = "response_id bigint, fetched_at timestamp, reason string"
 class DictionaryStore:
     """Keeps ``codes``, the current dictionary, and ``passed_over``, why no newer answer was used."""
 
-    def __init__(self, spark: SparkSession, folder: str, set_id: str = GLOBAL_SET) -> None:
-        self.set_id = set_id
+    def __init__(self, spark: SparkSession, folder: str, set_ids: Sequence[str] = (GLOBAL_SET,)) -> None:
+        self.set_ids = set_ids
         self.codes = VersionedTable(spark, f"{folder}/codes", CODES, ["code"])
         self.passed_over = VersionedTable(
             spark, f"{folder}/passed_over", PASSED_OVER, ["response_id"]
         )
 
     def load(self, responses: DataFrame) -> None:
-        """Replace the dictionary with the set as the newest answer that carries it lists it.
+        """Replace the dictionary with the sets, each as the newest answer that carries it lists it.
 
-        If there is no such answer, all are reported, the stored dictionary stays as it was and
-        ``MissingDictionaryError`` is raised.
+        If some set has no such answer, all answers are reported, the stored dictionary stays as it was
+        and ``MissingDictionaryError`` is raised. A code in several sets names the newest of their answers.
         """
-        try:
-            carrier = newest_carrier(responses, self.set_id)
-        except MissingDictionaryError:
-            self._report(responses)
-            raise
-        fetched_at = F.timestamp_micros(F.lit(carrier.fetched_micros))
-        wins_tie = (F.col("fetched_at") == fetched_at) & (F.col("response_id") > carrier.response_id)
-        self._report(responses.where((F.col("fetched_at") > fetched_at) | wins_tie))
-        self.codes.replace(carrier.codes, self.codes.next_version())
+        codes, reports = [], []
+        for set_id in self.set_ids:
+            try:
+                carrier = newest_carrier(responses, set_id)
+            except MissingDictionaryError:
+                self._report([_reasons(responses, set_id)])
+                raise
+            fetched_at = F.timestamp_micros(F.lit(carrier.fetched_micros))
+            wins_tie = (F.col("fetched_at") == fetched_at) & (F.col("response_id") > carrier.response_id)
+            reports.append(_reasons(responses.where((F.col("fetched_at") > fetched_at) | wins_tie), set_id))
+            codes.append(carrier.codes)
+        self._report(reports)
+        newest = F.max(F.struct("fetched_at", "response_id")).alias("newest")
+        listed = reduce(DataFrame.union, codes).groupBy("code").agg(newest).select("code", "newest.*")
+        self.codes.replace(listed, self.codes.next_version())
 
     def dictionary(self) -> Dictionary:
         """The stored codes, ready for matching."""
@@ -47,6 +56,11 @@ class DictionaryStore:
             raise MissingDictionaryError(f"No dictionary is stored at {self.codes.path}.")
         return Dictionary.of(self.codes.read())
 
-    def _report(self, responses: DataFrame) -> None:
-        reasons = refused(decode_sets(responses, [self.set_id]), "response_id", "fetched_at")
+    def _report(self, reports: list[DataFrame]) -> None:
+        answers = reduce(DataFrame.union, reports).groupBy("response_id", "fetched_at")
+        reasons = answers.agg(F.min("reason").alias("reason"))
         self.passed_over.replace(reasons, self.passed_over.next_version())
+
+
+def _reasons(responses: DataFrame, set_id: str) -> DataFrame:
+    return refused(decode_sets(responses, [set_id]), "response_id", "fetched_at")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +16,19 @@ ROLLUP = "period_start timestamp, channel string, emote string, count bigint"
 ROLLUP_TABLES = {"hour": "hourly_emote_counts", "day": "daily_emote_counts"}
 
 
-def roll_up(counts: DataFrame, sink: Sink) -> None:
-    """Replace the hours in which ``counts`` lie, which must be complete, and rebuild their days.
+def roll_up(counts: DataFrame, sink: Sink, hours: Collection[datetime] = ()) -> None:
+    """Replace the hours that start at ``hours`` and those in which ``counts`` lie, and rebuild their days.
 
-    ``counts`` are rows of the channel table. Totals over all channels get a null channel. Days are
-    summed from the stored hours, so a rerun of one hour keeps the rest of its day.
+    ``counts`` are all the channel table's rows of those hours; an hour without any is emptied. Totals over
+    all channels get a null channel. Days are summed from the stored hours, so a rerun of one hour keeps
+    the rest of its day.
     """
     hourly = _per_period(counts, "timestamp", HOUR)
     with_totals = hourly.unionByName(emote_totals(hourly, ["period_start"]), allowMissingColumns=True)
-    days = sink.replace_hours(with_totals, ROLLUP_TABLES["hour"], "period_start")
+    days = sink.replace_hours(with_totals, ROLLUP_TABLES["hour"], "period_start", hours)
 
-    hours = sink.read_days(counts.sparkSession, ROLLUP_TABLES["hour"], ROLLUP, "period_start", days)
-    sink.replace_days(_per_period(hours, "period_start", DAY), ROLLUP_TABLES["day"], "period_start")
+    stored = sink.read_days(counts.sparkSession, ROLLUP_TABLES["hour"], ROLLUP, "period_start", days)
+    sink.replace_days(_per_period(stored, "period_start", DAY), ROLLUP_TABLES["day"], "period_start", days)
 
 
 def read_rollups(spark: SparkSession, sink: Sink) -> DataFrame:

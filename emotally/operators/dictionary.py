@@ -38,6 +38,10 @@ class Dictionary(ABC):
     def lookup(self) -> Lookup:
         """The codes as a measured table with the column ``code``."""
 
+    @abstractmethod
+    def plus(self, code: str) -> Dictionary:
+        """The dictionary with one more code."""
+
     @abstractmethod
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is a code."""
@@ -73,6 +77,9 @@ class InlineDictionary(Dictionary):
         rows = self.spark.sql(f"SELECT explode(CAST(array({self._literals}) AS array<string>)) code")
         return Lookup(rows, len(self.codes), sum(16 + len(code.encode()) for code in self.codes))
 
+    def plus(self, code: str) -> Dictionary:
+        return InlineDictionary(self.spark, [*self.codes, code])
+
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         return rows.where(self._holds(column))
 
@@ -96,10 +103,12 @@ class TableDictionary(Dictionary):
     def lookup(self) -> Lookup:
         return self._lookup
 
+    def plus(self, code: str) -> Dictionary:
+        others = self._lookup.rows.where(F.col("code") != code)
+        return TableDictionary(others.union(others.sparkSession.sql("SELECT ?", [code])))
+
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
-        codes = self._named(column)
-        candidates = codes.prefilter(rows, column)
-        return candidates if codes.fits else codes.join(candidates, [column], "left_semi")
+        return self._named(column).sparse_join(rows, column, "left_semi")
 
     def flag(self, rows: DataFrame, column: str, name: str = "is_emote") -> DataFrame:
         codes = self._named(column)

@@ -22,8 +22,6 @@ PAGE_FIELDS = (
     "pagination: struct<cursor: string>"
 )
 
-SMALL_SNAPSHOT_PAGES = 64
-
 _SNAPSHOT_KEY_BYTES = 24
 
 
@@ -47,11 +45,6 @@ def page_entries(decoded: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def snapshots_are_small(pages: DataFrame) -> bool:
-    """Whether every snapshot has few enough pages to be handled by one task. No payload is read."""
-    return pages.groupBy(*SNAPSHOT).count().where(F.col("count") > SMALL_SNAPSHOT_PAGES).isEmpty()
-
-
 def merge_pages(pages: DataFrame) -> DataFrame:
     """One row per usable snapshot and normalised channel, from its best-placed entry."""
     decoded, seen = checkpoint_with(decode_pages(pages).drop("payload"), unreadable=F.count_if(~is_ok()))
@@ -61,9 +54,6 @@ def merge_pages(pages: DataFrame) -> DataFrame:
         seen["unreadable"] * _SNAPSHOT_KEY_BYTES,
     )
     usable = failed.join(decoded, SNAPSHOT, "left_anti")
-    if snapshots_are_small(pages):
-        # Moving whole pages is far cheaper than the shuffle of single entries that it replaces.
-        usable = usable.repartition(*SNAPSHOT)
     best = F.min(F.struct("page_no", "pos", "page_id", "game_id", "viewer_count"))
     return (
         page_entries(usable)

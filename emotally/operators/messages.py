@@ -45,11 +45,7 @@ def strip_envelope(lines: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         problem = F.concat_ws(": ", F.lit("Cannot split a line"), reject_reason("line"), "line")
         usable = F.when(usable, True).otherwise(F.raise_error(problem))
-    return (
-        lines.where(usable)
-        .withColumn("body", after("line", "#"))
-        .withColumn("body", evaluated_once(F.concat(before("body", ":"), after("body", ":"))))
-    )
+    return _with_body(lines.where(usable))
 
 
 def split_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -57,8 +53,12 @@ def split_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     Channel and message may be empty; neither is trimmed or changed in case.
     """
-    parts = {"channel": before("body", " "), "sender": sender("line"), "message": after("body", " ")}
-    return strip_envelope(lines, strict).withColumns(parts).drop("body")
+    return _with_parts(strip_envelope(lines, strict))
+
+
+def split_all(lines: DataFrame) -> DataFrame:
+    """Like ``split_lines``, but lines that cannot be split stay, with parts that mean nothing."""
+    return _with_parts(_with_body(lines))
 
 
 def parse_messages(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -78,3 +78,13 @@ def tokenize(
     if positions:
         return rows.select("*", F.posexplode(tokens(text)).alias("position", name))
     return rows.withColumn(name, F.explode(pieces(text))).where(F.col(name) != "")
+
+
+def _with_body(lines: DataFrame) -> DataFrame:
+    without_colon = F.concat(before("body", ":"), after("body", ":"))
+    return lines.withColumn("body", after("line", "#")).withColumn("body", evaluated_once(without_colon))
+
+
+def _with_parts(lines: DataFrame) -> DataFrame:
+    parts = {"channel": before("body", " "), "sender": sender("line"), "message": after("body", " ")}
+    return lines.withColumns(parts).drop("body")

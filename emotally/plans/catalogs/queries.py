@@ -18,19 +18,19 @@ from emotally.storage.sinks import FileSink
 
 def emotes_by_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of the sets that each request asked for, in the order asked."""
-    responses = Inputs(spark, data_dir).read_spread("emote_set_responses")
+    responses = Inputs(spark, data_dir).read("emote_set_responses")
     return unpack_emote_sets(responses, FileSink(scratch_folder(spark, "quarantine")), "archive")
 
 
 def global_emotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global set as listed by each answer that carries it."""
-    responses = Inputs(spark, data_dir).read_spread("emote_set_responses")
+    responses = Inputs(spark, data_dir).read("emote_set_responses")
     return set_entries(decode_sets(responses, [GLOBAL_SET])).drop("set_id")
 
 
 def all_emotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every usable slice of the full catalogue, repeats included."""
-    return catalog_entries(decode_slices(Inputs(spark, data_dir).read_spread("catalog_responses")))
+    return catalog_entries(decode_slices(Inputs(spark, data_dir).read("catalog_responses")))
 
 
 def load_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,21 +43,21 @@ def load_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_full_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue: each distinct code with its set, and how often and when it was listed."""
     store = CatalogStore(spark, scratch_folder(spark, "catalog"))
-    store.load(Inputs(spark, data_dir).read_spread("catalog_responses"))
+    store.load(Inputs(spark, data_dir).read("catalog_responses"))
     return store.codes.read()
 
 
 def emote_set_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored periods in which each code belonged to each emote set."""
     history = SetHistory(spark, scratch_folder(spark, "set-history"))
-    history.load(Inputs(spark, data_dir).read_spread("emote_set_responses"))
+    history.load(Inputs(spark, data_dir).read("emote_set_responses"))
     return history.periods.read()
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each saved emote answer can or cannot serve as a dictionary."""
     data = Inputs(spark, data_dir)
-    sets, slices = data.read_spread("emote_set_responses"), data.read_spread("catalog_responses")
+    sets, slices = data.read("emote_set_responses"), data.read("catalog_responses")
     return quality.response_health(sets, slices)
 
 

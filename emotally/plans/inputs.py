@@ -37,13 +37,13 @@ class Inputs(Archive):
     @cached_property
     def catalog(self) -> Lookup:
         """Every code of the full catalogue, as ``emote``, with its set."""
-        return catalog_lookup(catalog_codes(decode_slices(self.read_spread("catalog_responses"))))
+        return catalog_lookup(catalog_codes(decode_slices(self.read("catalog_responses"))))
 
     @cached_property
     def listings(self) -> DataFrame:
         """Each channel of each usable snapshot of the live list."""
-        return merge_pages(self.read_spread("stream_pages"))
+        return merge_pages(self.read("stream_pages"))
 
     def polls(self, roster_size: int = ROSTER_SIZE) -> DataFrame:
         """Each snapshot with the roster that it asks for."""
-        return polls_by_position(self.read_spread("stream_pages"), roster_size)
+        return polls_by_position(self.read("stream_pages"), roster_size)

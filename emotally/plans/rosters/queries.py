@@ -17,13 +17,13 @@ from emotally.storage.sinks import FileSink
 
 def stream_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per channel listed on each readable page, in page order."""
-    pages = Inputs(spark, data_dir).read_spread("stream_pages")
+    pages = Inputs(spark, data_dir).read("stream_pages")
     return unpack_pages(pages, FileSink(scratch_folder(spark, "quarantine")), "archive")
 
 
 def channel_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each display name with its chat channel, and how many spellings lead there."""
-    pages = Inputs(spark, data_dir).read_spread("stream_pages")
+    pages = Inputs(spark, data_dir).read("stream_pages")
     return quality.name_variants(page_entries(decode_pages(pages)))
 
 
@@ -34,7 +34,7 @@ def merge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of each poll: failed pages, repeated channels and the age of the roster."""
-    return quality.snapshot_health(Inputs(spark, data_dir).read_spread("stream_pages"))
+    return quality.snapshot_health(Inputs(spark, data_dir).read("stream_pages"))
 
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:

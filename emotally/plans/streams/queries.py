@@ -12,6 +12,7 @@ from emotally.operators.counts import (
     CHANNEL_RECORDS,
     COUNT_TABLES,
     TOTAL_RECORDS,
+    CountTables,
     emote_totals,
     summing,
     with_totals,
@@ -50,7 +51,7 @@ def collect_top_chat_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after forwarding only the chat of channels that were tracked at the time."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "collect")
     service = Service(spark, folder, FolderBroker(f"{folder}/records"))
-    service.collect_top_chat(data.stream("chat_lines"), data.read_spread("stream_pages")).awaitTermination()
+    service.collect_top_chat(data.stream("chat_lines"), data.read("stream_pages")).awaitTermination()
     return _published(spark, service.broker)
 
 
@@ -68,7 +69,7 @@ def tracked_emote_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "service")
     sink = FileSink(f"{folder}/tables")
     Service(spark, folder, FolderBroker(f"{folder}/records")).count_top_chat(
-        data.stream("chat_lines"), data.read_spread("stream_pages"), data.read("emote_set_responses"), sink
+        data.stream("chat_lines"), data.read("stream_pages"), data.read("emote_set_responses"), sink
     )
     return _stored_counts(spark, sink, "window_start")
 
@@ -80,12 +81,12 @@ def live_broker_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     names. Without one, scratch folders stand in for the broker and the database.
     """
     data, settings = Inputs(spark, data_dir), Settings.of_session(spark)
-    service = Service(spark, settings.state, settings.broker, settings.topic)
+    service = Service.of(spark, settings, settings.state)
     lines, responses = data.stream("chat_lines"), data.read("emote_set_responses")
     with service.live(lines, responses, settings.sink, settings.interval, settings.start) as queries:
         for query in queries:
             query.processAllAvailable()
-    return _stored_counts(spark, settings.sink)
+    return _stored_counts(spark, settings.sink, tables=settings.tables)
 
 
 def refresh_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,13 +144,13 @@ def stream_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DeduplicatedCounts(spark, scratch_folder(spark, "dedup"), data.dictionary)
     for arrive in data.arrivals("chat_lines", "landed_at"):
         job.drain(arrive())
-    return job.counts.read()
+    return job.counts()
 
 
 def stream_dictionary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts with the global set as it was when each line was read."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "refresh")
-    job = RefreshingCounts(spark, folder, lambda: data.read_spread("emote_set_responses"))
+    job = RefreshingCounts(spark, folder, lambda: data.read("emote_set_responses"))
     job.drain(data.stream("chat_lines"))
     return job.counts.read()
 
@@ -167,7 +168,7 @@ def stream_emote_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     job = EmoteHeat(spark, scratch_folder(spark, "heat"), data.dictionary)
     job.drain(data.stream("chat_lines"))
-    return job.scores.read()
+    return job.scores()
 
 
 def stream_sliding_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,11 +199,13 @@ def _published(spark: SparkSession, broker: Broker) -> DataFrame:
     return broker.read(spark, CHAT_TOPIC).selectExpr("topic", "ts", "string(record_value) AS line")
 
 
-def _stored_counts(spark: SparkSession, sink: Sink, time_name: str | None = None) -> DataFrame:
+def _stored_counts(
+    spark: SparkSession, sink: Sink, time_name: str | None = None, tables: CountTables = COUNT_TABLES
+) -> DataFrame:
     """The channel table beside the total table, summed over batches and, unless named, over time."""
     by = ["timestamp"] if time_name else []
-    channels = sink.read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS)
-    totals = emote_totals(sink.read(spark, COUNT_TABLES.total, TOTAL_RECORDS), by)
+    channels = sink.read(spark, tables.channel, CHANNEL_RECORDS)
+    totals = emote_totals(sink.read(spark, tables.total, TOTAL_RECORDS), by)
     both = with_totals(summing([*by, "channel", "emote"], "count")(channels), totals)
     return both.withColumnRenamed("timestamp", time_name) if time_name else both
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pkgutil
 import tomllib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from emotally.errors import SettingsError
+from emotally.operators.counts import COUNT_TABLES, CountTables
+from emotally.operators.emote_sets import GLOBAL_SET
 from emotally.operators.roster import ROSTER_SIZE
 from emotally.sources.brokers import CHAT_TOPIC, Broker, FolderBroker, KafkaBroker, Start, parse_start
 from emotally.storage.scratch import scratch_folder
@@ -18,6 +21,7 @@ from emotally.storage.sinks import ConnectorSink, FileSink, Sink, cassandra_sink
 
 SETTINGS_FILE = "spark.emotally.settings"
 
+_DICTIONARIES = ("sets", "catalog")
 _BROKERS = {"folder": FolderBroker, "kafka": KafkaBroker}
 _SINKS = {"files": FileSink, "cassandra": cassandra_sink, "connector": ConnectorSink}
 
@@ -38,6 +42,10 @@ class Settings:
     roster_size: int = ROSTER_SIZE
     window: int | None = None
     tracked_only: bool = False
+    daemon: str | None = None
+    dictionary: str = "sets"
+    emote_sets: tuple[str, ...] = (GLOBAL_SET,)
+    tables: CountTables = COUNT_TABLES
 
     @classmethod
     def load(cls, path: str) -> Settings:
@@ -57,9 +65,15 @@ class Settings:
         broker = values.get("broker", {"kind": "folder", "path": f"{values['state']}/records"})
         sink = values.get("sink", {"kind": "files", "root": f"{values['state']}/tables"})
         values["broker"] = _of_kind("broker", _BROKERS, broker)
-        values["sink"] = _of_kind("sink", _SINKS, sink)
+        values["sink"] = _of_kind("sink", _SINKS, _with_delete_hook(sink))
         values["start"] = parse_start(values.get("start", "earliest"))
-        return _build("settings", cls, values)
+        values["tables"] = _build("tables", CountTables, values.get("tables", {}))
+        sets = values.get("emote_sets", [GLOBAL_SET])
+        if not sets or not isinstance(sets, list):
+            raise SettingsError(f"The emote_sets must be a list of set ids, not {sets!r}.")
+        if values.get("dictionary", "sets") not in _DICTIONARIES:
+            raise SettingsError(f"The dictionary is one of {_DICTIONARIES}, not {values['dictionary']!r}.")
+        return _build("settings", cls, {**values, "emote_sets": tuple(map(str, sets))})
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Settings:
@@ -79,6 +93,14 @@ def _with_secrets(value: Any) -> Any:
     return os.environ[value["env"]]
 
 
+def _with_delete_hook(sink: Mapping[str, Any]) -> Mapping[str, Any]:
+    """Import the function that ``delete`` names as ``module:function``."""
+    try:
+        return {**sink, "delete": pkgutil.resolve_name(sink["delete"])} if "delete" in sink else sink
+    except (AttributeError, ImportError, ValueError) as error:
+        raise SettingsError(f"Cannot find the sink's delete function {sink['delete']!r}.") from error
+
+
 def _of_kind(section: str, kinds: Mapping[str, Callable], values: Mapping[str, Any]) -> Any:
     arguments = dict(values)
     kind = arguments.pop("kind", None)

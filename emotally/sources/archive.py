@@ -9,15 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emotally.functions.times import HOUR, period_start
+from emotally.functions.times import DAY, period_start
 from emotally.sources.schemas import TABLES
 from emotally.storage.files import Location
 from emotally.storage.scratch import scratch_folder
 
 BATCH_BYTES = 64 * 1024**3
 
-_TRIVIAL_BYTES = 192 * 1024
-_SPLIT_BYTES = 4 * 1024**2
 _ROW_GROUP_ROWS = 50_000
 
 Arrival = Callable[[], DataFrame]
@@ -31,7 +29,8 @@ def stream_parquet(
     if Location(spark, path).is_file():
         # A file stream refuses a plain file but accepts a pattern that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def replay(rows: DataFrame, time_column: str, seconds: int) -> list[Arrival]:
@@ -76,24 +75,13 @@ class Archive:
         """A whole table under its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
-    def read_spread(self, table: str) -> DataFrame:
-        """A table whose rows are costly to process, such as payloads, in at least one task per core.
-
-        JSON compresses so well that seconds of decoding can hide in a file too small to be split.
-        A large table is never shuffled for this.
-        """
-        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        size = Location(self.spark, self.path(table)).size()
-        if _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES // 2:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
-
     def stream(self, table: str) -> DataFrame:
         """A table as a stream in no particular order."""
         return stream_parquet(self.spark, self.path(table), TABLES[table], self.batch_bytes)
 
-    def arrivals(self, table: str, time_column: str) -> list[Arrival]:
-        """Like ``replay`` by the hour, but a table that fits one micro-batch is read in place."""
-        if Location(self.spark, self.path(table)).size() <= self.batch_bytes:
-            return [partial(self.stream, table)]
-        return replay(self.read(table), time_column, HOUR)
+    def arrivals(self, table: str, time_column: str, seconds: int = DAY) -> list[Arrival]:
+        """A table played back in time order, with one micro-batch for every ``seconds`` of it.
+
+        A job that drops late rows can drop only those of a later batch, so the span decides how many.
+        """
+        return replay(self.read(table), time_column, seconds)

@@ -5,6 +5,7 @@ Both kinds give and take records in the columns of ``schemas.CHAT_RECORDS``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -17,9 +18,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from emotally.errors import SettingsError
 from emotally.functions.text import decode_utf8
 from emotally.operators.joins import Lookup
+from emotally.operators.sequences import row_in_task
 from emotally.sources.archive import BATCH_BYTES, stream_parquet
+from emotally.sources.batches import Batch, for_each_batch
 from emotally.sources.schemas import CHAT_RECORDS
 from emotally.storage.files import Location
+from emotally.storage.ledger import Ledger
 from emotally.storage.versioned import VersionedTable
 
 CHAT_TOPIC = "chat"
@@ -69,6 +73,9 @@ class Broker(Protocol):
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, for a stream made by ``to_records``."""
 
+    def publish(self, records: DataFrame, batch: Batch) -> None:
+        """Publish one micro-batch of such records."""
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -101,13 +108,19 @@ class KafkaBroker:
         return self._as_records(spark.readStream.format(self.connector).options(**options).load())
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
-        headers = f"array(struct('{_TIME_HEADER}' AS key, binary(string(unix_micros(ts))) AS value))"
-        wire = records.selectExpr("topic", "record_key key", "record_value value", f"{headers} headers")
-        return wire.writeStream.format(self.connector).options(**self._options())
+        return self._as_wire(records).writeStream.format(self.connector).options(**self._options())
+
+    def publish(self, records: DataFrame, batch: Batch) -> None:
+        self._as_wire(records).write.format(self.connector).options(**self._options()).mode("append").save()
 
     def _options(self, **more: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **self.options, **more}
 
+    @staticmethod
+    def _as_wire(records: DataFrame) -> DataFrame:
+        headers = f"array(struct('{_TIME_HEADER}' AS key, binary(string(unix_micros(ts))) AS value))"
+        return records.selectExpr("topic", "record_key key", "record_value value", f"{headers} headers")
+
     @staticmethod
     def _as_records(wire: DataFrame) -> DataFrame:
         header = f"get(filter(headers, header -> header.key = '{_TIME_HEADER}'), 0).value"
@@ -123,19 +136,22 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Records in Parquet files. Spark's file sink makes publishing exactly once.
+    """Records in Parquet files. A batch appears by one rename, so it is published exactly once.
 
-    Published records go to partition 0, and those of one micro-batch share its time as offset.
+    Each task of a batch writes to the partition with its number, and gives every record the next offset
+    there. There must be only one publisher at a time.
     """
 
     path: str
     batch_bytes: int = BATCH_BYTES
+    _ledgers: dict[str, Ledger] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return spark.read.schema(CHAT_RECORDS).parquet(self.path).where(F.col("topic") == topic)
+        records = spark.read.schema(CHAT_RECORDS).parquet(self._folder(spark), recursiveFileLookup=True)
+        return records.where(F.col("topic") == topic)
 
     def subscribe(self, spark: SparkSession, topic: str, start: Start, state: str) -> DataFrame:
-        records = stream_parquet(spark, self.path, CHAT_RECORDS, self.batch_bytes)
+        records = stream_parquet(spark, self._folder(spark), CHAT_RECORDS, self.batch_bytes)
         records = records.where(F.col("topic") == topic)
         offsets = self._first_offsets(spark, topic, parse_start(start), state)
         if offsets is None:
@@ -148,8 +164,33 @@ class FolderBroker:
         )
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
-        position = {"partition_no": F.lit(0), "record_offset": F.unix_micros(F.current_timestamp())}
-        return records.withColumns(position).writeStream.format("parquet").option("path", self.path)
+        return for_each_batch(records.writeStream, self.publish)
+
+    def publish(self, records: DataFrame, batch: Batch) -> None:
+        spark = records.sparkSession
+        published = Location(spark, f"{self.path}/{batch.label}")
+        if published.exists():
+            return
+        ledger = self._ledgers.setdefault(batch.query_id, Ledger(spark, f"{self.path}/_offsets"))
+        ends = ledger.read() or []
+        first = F.expr(f"coalesce(get(array({', '.join(map(str, ends))}), spark_partition_id()), 0L)")
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        position = {"partition_no": F.spark_partition_id(), "record_offset": first + row_in_task()}
+        records.withColumns(position).write.parquet(draft)
+
+        # The offsets are used up before their records appear, so a failure in between only leaves a gap.
+        written = spark.read.schema(CHAT_RECORDS).parquet(draft).groupBy("partition_no").count()
+        for partition, count in written.collect():
+            ends += [0] * (partition + 1 - len(ends))
+            ends[partition] += count
+        ledger.write(ledger.next_version(), ends)
+        Location(spark, draft).move_to(published)
+
+    def _folder(self, spark: SparkSession) -> str:
+        """Like a topic, the folder comes into being when it is first used."""
+        if not Location(spark, self.path).exists():
+            Location(spark, self.path).create()
+        return self.path
 
     def _first_offsets(
         self, spark: SparkSession, topic: str, start: Start, state: str

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +12,7 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,6 +34,19 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a new small file, which appears whole or not at all."""
+        draft = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f"_{uuid.uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(self._path.toString())
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._path)

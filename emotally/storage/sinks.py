@@ -8,20 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emotally.functions.times import on_days, utc_day, utc_hour
+from emotally.errors import StaleRowsError
+from emotally.functions.times import DAY, HOUR, MICROS, midnight, on_days, period_start, utc_day, utc_hour
 from emotally.storage.files import Location
-from emotally.storage.scratch import no_rows
+from emotally.storage.scratch import checkpoint_with, no_rows
+from emotally.storage.spans import TimeSpans
 
 BatchWriter = Callable[[DataFrame, str, str], None]
 """``write(rows, table, batch)``: all that a streaming job asks of its sink."""
 
+Deleter = Callable[[str, str, datetime, datetime], None]
+"""``delete(table, time column, start, end)``: removes the rows from ``start`` up to before ``end``."""
+
 
 class Sink(Protocol):
     """A place that holds named tables."""
@@ -34,8 +39,10 @@ class Sink(Protocol):
     ) -> None:
         """Make ``rows`` the content of the UTC days in which they lie, and of ``days``."""
 
-    def replace_hours(self, rows: DataFrame, table: str, time_column: str) -> set[date]:
-        """Make ``rows`` the content of the hours in which they lie; return the days touched."""
+    def replace_hours(
+        self, rows: DataFrame, table: str, time_column: str, hours: Collection[datetime] = ()
+    ) -> set[date]:
+        """Make ``rows`` the content of the hours in which they lie, and of ``hours``; return their days."""
 
     def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
         """The given columns of a table."""
@@ -68,12 +75,20 @@ class FileSink:
     def replace_days(
         self, rows: DataFrame, table: str, time_column: str, days: Collection[date] = ()
     ) -> None:
-        written = self._replace_periods(rows, table, time_column, ["day"])
+        written = {hour.date() for hour in self._replace_periods(rows, table, time_column, ["day"])}
         for folder in self._day_folders(rows.sparkSession, table, set(days) - written):
             self._writer(rows.limit(0)).save(folder)
 
-    def replace_hours(self, rows: DataFrame, table: str, time_column: str) -> set[date]:
-        return self._replace_periods(rows, table, time_column, ["day", "hour"])
+    def replace_hours(
+        self, rows: DataFrame, table: str, time_column: str, hours: Collection[datetime] = ()
+    ) -> set[date]:
+        written = self._replace_periods(rows, table, time_column, ["day", "hour"])
+        asked = {hour.astimezone(timezone.utc) for hour in hours}
+        for hour in asked - written:
+            folder = f"{self.root}/{table}/day={hour.date()}/hour={hour.hour}"
+            if Location(rows.sparkSession, folder).exists():
+                self._writer(rows.limit(0)).save(folder)
+        return {hour.date() for hour in asked | written}
 
     def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
         folder = f"{self.root}/{table}"
@@ -108,26 +123,31 @@ class FileSink:
 
     def _replace_periods(
         self, rows: DataFrame, table: str, time_column: str, levels: list[str]
-    ) -> set[date]:
+    ) -> set[datetime]:
+        """Overwrite the partitions in which the rows lie, and return the hours that have any."""
         periods = {"day": utc_day(time_column), "hour": utc_hour(time_column)}
         # Rebalancing splits busy hours and merges quiet ones, so files come out evenly sized.
-        clustered = rows.withColumns(periods).hint("rebalance", *periods)
-        clustered, seen = _observe_days(clustered.select(*rows.columns, *levels), time_column)
-        self._overwrite_partitions(clustered, table, levels)
-        return set(seen.get["days"])
+        clustered = rows.withColumns(periods).hint("rebalance", *periods).select(*rows.columns, *levels)
+        seen = Observation()
+        observed = clustered.observe(seen, _starts(time_column, HOUR).alias("starts"))
+        self._overwrite_partitions(observed, table, levels)
+        return _as_times(seen.get["starts"])
 
 
 @dataclass(frozen=True)
 class ConnectorSink:
     """Tables of an external store, written through its Spark connector.
 
-    The store must upsert by primary key, as Cassandra does. Ids are stable, so a repeated write
-    then overwrites its own rows. Rows that a rerun no longer produces are not deleted.
+    The store must upsert by primary key, as Cassandra does: the ``id``, or else all columns but the
+    ``count``. Ids are stable, so a repeated write then overwrites its own rows. Connectors cannot delete,
+    so to replace a period that holds any other rows the sink needs a ``delete`` function. Without one it
+    raises ``StaleRowsError`` before it writes anything.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_option: str = "table"
+    delete: Deleter | None = None
 
     def __call__(self, rows: DataFrame, table: str, batch: str) -> None:
         self._upsert(rows, table)
@@ -135,12 +155,13 @@ class ConnectorSink:
     def replace_days(
         self, rows: DataFrame, table: str, time_column: str, days: Collection[date] = ()
     ) -> None:
-        self._upsert(rows, table)
+        self._replace(rows, table, time_column, set(map(midnight, days)), DAY)
 
-    def replace_hours(self, rows: DataFrame, table: str, time_column: str) -> set[date]:
-        rows, seen = _observe_days(rows, time_column)
-        self._upsert(rows, table)
-        return set(seen.get["days"])
+    def replace_hours(
+        self, rows: DataFrame, table: str, time_column: str, hours: Collection[datetime] = ()
+    ) -> set[date]:
+        replaced = self._replace(rows, table, time_column, set(hours), HOUR)
+        return {hour.astimezone(timezone.utc).date() for hour in replaced}
 
     def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
         rows = spark.read.format(self.format).options(**self._options(table)).load()
@@ -152,6 +173,23 @@ class ConnectorSink:
         rows = self.read(spark, table, schema).where(utc_day(time_column).isin(list(days)))
         return rows.where(on_days(time_column, min(days), max(days))) if days else rows
 
+    def _replace(
+        self, rows: DataFrame, table: str, time_column: str, starts: set[datetime], seconds: int
+    ) -> set[datetime]:
+        rows, seen = checkpoint_with(rows, starts=_starts(time_column, seconds))
+        starts = starts | _as_times(seen["starts"])
+        micros = sorted(int(start.timestamp()) * MICROS for start in starts)
+        periods = TimeSpans([(start, start + seconds * MICROS - 1) for start in micros])
+        keys = ["id"] if "id" in rows.columns else [name for name in rows.columns if name != "count"]
+        stored = self.read(rows.sparkSession, table, rows.schema.toDDL()).where(periods.hold(time_column))
+        if not stored.select(*keys).subtract(rows.select(*keys)).isEmpty():
+            if self.delete is None:
+                raise StaleRowsError(f"Other rows of {table} are in the way. The sink needs a 'delete'.")
+            for start in sorted(starts):
+                self.delete(table, time_column, start, start + timedelta(seconds=seconds))
+        self._upsert(rows, table)
+        return starts
+
     def _options(self, table: str) -> dict[str, str]:
         return {**self.options, self.table_option: table}
 
@@ -160,7 +198,11 @@ class ConnectorSink:
 
 
 def cassandra_sink(
-    host: str, keyspace: str, username: str | None = None, password: str | None = None
+    host: str,
+    keyspace: str,
+    username: str | None = None,
+    password: str | None = None,
+    delete: Deleter | None = None,
 ) -> ConnectorSink:
     """A sink for one Cassandra keyspace. The Spark Cassandra connector must be installed."""
     options = {
@@ -170,9 +212,13 @@ def cassandra_sink(
         "spark.cassandra.auth.password": password,
     }
     given = {name: value for name, value in options.items() if value is not None}
-    return ConnectorSink("org.apache.spark.sql.cassandra", given)
+    return ConnectorSink("org.apache.spark.sql.cassandra", given, delete=delete)
+
+
+def _starts(time_column: str, seconds: int) -> Column:
+    """Aggregate: the starts of the periods that hold any row, in seconds since the epoch."""
+    return F.collect_set(F.unix_seconds(period_start(time_column, seconds)))
 
 
-def _observe_days(rows: DataFrame, time_column: str) -> tuple[DataFrame, Observation]:
-    seen = Observation()
-    return rows.observe(seen, F.collect_set(utc_day(time_column)).alias("days")), seen
+def _as_times(starts: list[int]) -> set[datetime]:
+    return {datetime.fromtimestamp(start, timezone.utc) for start in starts}

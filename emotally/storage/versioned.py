@@ -1,35 +1,36 @@
-"""A Parquet table that takes upserts."""
+"""A Parquet table that takes upserts, at the cost of what they touch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emotally.errors import OutdatedWriteError
+from emotally.functions.times import day_number
 from emotally.storage.files import Location
+from emotally.storage.ledger import Ledger
 from emotally.storage.scratch import cached, no_rows
+from emotally.storage.spans import TimeSpans
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-
-
-class _Part(NamedTuple):
-    version: int
-    kind: str
+# For each day, its folders from the oldest on, each with its size in bytes.
+_Layout = dict[int, list[tuple[str, int]]]
 
 
 class VersionedTable:
-    """Rows with a non-null key, stored as a snapshot and the changes made since.
+    """Rows with a non-null key, stored as the changes that each write made.
+
+    With a ``time_column`` the rows are kept by its UTC day, and a write or a read ``during`` some time
+    touches only those days. A day's newest ``compact_after`` folders are folded into one, unless the oldest
+    of them dwarfs the others. A row is therefore rewritten a logarithmic number of times, and never
+    because of a batch in another day.
 
-    An upsert writes only the rows it changes; every ``compact_after`` of them are folded into a new
-    snapshot. Each write has a version number, usually the micro-batch's, and is computed from the
-    versions before it alone. Doing it again after a failure therefore gives the same table. Readers
-    ignore unfinished writes. There must be only one writer at a time.
+    Each write has a version number, usually the micro-batch's, and is computed from the versions before
+    it alone. Doing it again after a failure therefore gives the same table. Readers ignore unfinished
+    writes. There must be only one writer at a time.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class VersionedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        time_column: str | None = None,
         compact_after: int = 16,
     ) -> None:
         self.spark = spark
@@ -45,78 +47,61 @@ class VersionedTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self._written_here: set[_Part] = set()
+        self.time_column = time_column
+        self.compact_after = max(compact_after, 2)
+        self._ledger = Ledger(spark, f"{path}/versions", keep=compact_after)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any version below ``before``, has been written."""
-        return bool(self._parts(before))
+        return self._ledger.read(before) is not None
 
     def next_version(self) -> int:
         """The number after the newest finished version."""
-        parts = self._parts(None)
-        return parts[0].version + 1 if parts else 0
+        return self._ledger.next_version()
 
     def read(
         self,
         before: int | None = None,
         where: Column | None = None,
         matching: DataFrame | None = None,
+        during: TimeSpans | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        ``where`` and ``matching`` (a semi join on its columns) narrow the rows before each key's
-        newest one is picked. If they pass a row, they must pass its later versions too.
+        ``where``, ``matching`` (a semi join on its columns) and ``during`` narrow the rows before each
+        key's newest one is picked. If they pass a row, they must pass its later versions too.
         """
-        parts = self._parts(before)
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        if matching is not None:
-            matching = matching.distinct()
-
-        def narrowed(some_parts: list[_Part]) -> DataFrame:
-            rows = reduce(DataFrame.union, map(self._read_part, some_parts))
+        layout = self._layout(before)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
             rows = rows if where is None else rows.where(where)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            rows = rows if during is None else rows.where(during.hold(self.time_column))
+            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
 
-        # The oldest part is usually most of the table. It only has to lose the keys changed since.
-        rows = narrowed(parts[-1:])
-        if len(parts) > 1:
-            changes = narrowed(parts[:-1])
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_removed")
-            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(newest.drop("_age"))
-        return rows.where("NOT _removed").select(*self.columns)
+        days = [folders for day, folders in layout.items() if during is None or during.touch(day)]
+        return self._newest_rows(days, narrowed).where("NOT _removed").select(*self.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key the table does not hold."""
         return rows.join(self.read(), self.keys, "left_anti") if self.exists() else rows
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._refuse_outdated(version)
-        self._write(self._marked(rows, removed=False), _Part(version, _SNAPSHOT))
-        self._retire(older_than=_Part(version - self.compact_after, _SNAPSHOT))
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._commit(self._marked(rows, version, removed=False), version, {})
 
     def upsert(self, rows: DataFrame, version: int, instead_of: DataFrame | None = None) -> DataFrame:
         """Insert or overwrite ``rows``, one per key, and return them as stored.
 
-        The rows ``instead_of`` are removed, unless ``rows`` brings their key back.
+        The rows ``instead_of`` are removed, unless ``rows`` brings their key back. A row whose time moves
+        to another day must be among them.
         """
-        self._refuse_outdated(version)
-        changes = self._marked(rows, removed=False)
+        changes = self._marked(rows, version, removed=False)
         if instead_of is not None:
-            changes = changes.union(self._marked(instead_of, removed=True))
-        part = _Part(version, _CHANGES)
-        self._write(changes, part)
-        if len(self._parts(version + 1)) > self.compact_after:
-            self._compact(before=version)
-        return self._read_part(part).where("NOT _removed").select(*self.columns)
-
-    def merge(
-        self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Combine ``rows``, one per key, with the stored rows of their keys; return the outcome.
+            changes = changes.union(self._marked(instead_of, version, removed=True))
+        return self._commit(changes, version, self._layout(version))
+
+    def merge(self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Combine ``rows``, one per key, with the stored rows of their keys and times; return the outcome.
 
         ``combine`` gets both kinds of row together and must return one row per key.
         """
@@ -124,54 +109,78 @@ class VersionedTable:
         if not self.exists(before=version):
             return self.upsert(rows, version)
         with cached(rows):
-            stored = self.read(before=version, matching=rows.select(*self.keys))
+            during = TimeSpans.of(rows, self.time_column) if self.time_column else None
+            stored = self.read(before=version, matching=rows.select(*self.keys), during=during)
             return self.upsert(combine(stored.union(rows)), version)
 
-    def _refuse_outdated(self, version: int) -> None:
+    def _commit(self, changes: DataFrame, version: int, layout: _Layout) -> DataFrame:
         if version + 1 < self.next_version():
             raise OutdatedWriteError(f"{self.path} is past version {version}. Was its job's checkpoint lost?")
-
-    def _compact(self, before: int) -> None:
-        """Fold the settled versions into a snapshot; the newest one may yet be written again."""
-        folded = self._parts(before)
-        self._write(self._marked(self.read(before), removed=False), _Part(folded[0].version, _SNAPSHOT))
-        self._retire(older_than=folded[-1])
-
-    def _retire(self, older_than: _Part) -> None:
-        """Remove old parts that this object wrote, so a job that runs for months piles up no files.
-
-        Parts that were superseded only recently stay, for readers that are under way.
-        """
-        superseded = {part for part in self._written_here if part < older_than}
-        for part in superseded:
-            Location(self.spark, self._folder(part)).delete()
-        self._written_here -= superseded
-
-    def _parts(self, before: int | None) -> list[_Part]:
-        """The finished parts that make up the table, newest first, down to a snapshot."""
-        names = (name.partition("-") for name in Location(self.spark, self.path).children())
-        listed = [_Part(int(number), kind) for number, _, kind in names if number.isdigit()]
-        parts = []
-        for part in sorted(listed, reverse=True):
-            if before is not None and part.version >= before:
-                continue
-            if Location(self.spark, f"{self._folder(part)}/_SUCCESS").exists():
-                parts.append(part)
-                if part.kind == _SNAPSHOT:
-                    break
-        return parts
-
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.version:012d}-{part.kind}"
-
-    def _marked(self, rows: DataFrame, removed: bool) -> DataFrame:
-        return rows.select(*self.columns, F.lit(removed).alias("_removed"))
-
-    def _read_part(self, part: _Part) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean")
-        return reader.parquet(self._folder(part)).withColumn("_version", F.lit(part.version))
-
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(part))
-        self._written_here.add(part)
+        written = self._write(changes, version)
+        made = list(written.values())
+        for day, folder in written.items():
+            layout.setdefault(day, []).append(self._sized(folder))
+        while due := [day for day in written if self._is_due(layout[day])]:
+            made += self._fold(layout, due, version)
+        needed = [folder for folders in layout.values() for folder, _ in folders]
+        self._ledger.write(version, layout, self._with_parents(made), self._with_parents(needed))
+        return self._scan(written.values()).where("NOT _removed").select(*self.columns)
+
+    def _is_due(self, folders: list[tuple[str, int]]) -> bool:
+        sizes = [size for _, size in folders[-self.compact_after :]]
+        return len(sizes) == self.compact_after and sizes[0] <= 2 * sum(sizes[1:])
+
+    def _sized(self, folder: str) -> tuple[str, int]:
+        return folder, Location(self.spark, f"{self.path}/{folder}").size()
+
+    def _fold(self, layout: _Layout, days: list[int], version: int) -> list[str]:
+        """Replace the newest folders of some days by one each. Removals stay while older folders do."""
+        newest = -self.compact_after
+        with_older = self._day().isin([day for day in days if layout[day][:newest]])
+        rows = self._newest_rows([layout[day][newest:] for day in days], lambda rows: rows)
+        written = self._write(rows.where(~F.col("_removed") | with_older), version)
+        for day in days:
+            layout[day][newest:] = [self._sized(written[day])] if day in written else []
+        return list(written.values())
+
+    def _newest_rows(self, days: list[list], narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A day's oldest folder is usually most of it, and only has to lose the keys changed since."""
+        rows = narrowed(self._scan(folder for folders in days for folder, _ in folders[:1]))
+        later = [folder for folders in days for folder, _ in folders[1:]]
+        if not later:
+            return rows
+        keys = [*self.keys, "_day"]
+        changes = narrowed(self._scan(later)).withColumn("_day", self._day())
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"), "_removed")
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        unchanged = rows.withColumn("_day", self._day()).join(changes, keys, "left_anti")
+        return unchanged.select(*rows.columns).union(newest.select(*rows.columns))
+
+    def _layout(self, before: int | None) -> _Layout:
+        return {int(day): folders for day, folders in (self._ledger.read(before) or {}).items()}
+
+    def _day(self) -> Column:
+        return day_number(self.time_column) if self.time_column else F.lit(0)
+
+    def _with_parents(self, folders: list[str]) -> set[str]:
+        return {f"{self.path}/{path}" for folder in folders for path in (folder, folder.partition("/")[0])}
+
+    def _marked(self, rows: DataFrame, version: int, removed: bool) -> DataFrame:
+        marks = {"_version": F.lit(version).cast("long"), "_removed": F.lit(removed)}
+        return rows.select(*self.columns).withColumns(marks)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint, _removed boolean"
+        if paths := [f"{self.path}/{folder}" for folder in folders]:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return no_rows(self.spark, schema)
+
+    def _write(self, rows: DataFrame, version: int) -> dict[int, str]:
+        """Store rows under a new name, and return the folder of each day that has any."""
+        name = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        if not self.time_column:
+            rows.write.parquet(f"{self.path}/{name}")
+            return {0: name}
+        rows.withColumn("_day", self._day()).write.partitionBy("_day").parquet(f"{self.path}/{name}")
+        days = (day for day in Location(self.spark, f"{self.path}/{name}").children() if "=" in day)
+        return {int(day.partition("=")[2]): f"{name}/{day}" for day in days}

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emotally.functions.times import MINUTE, shifted
+from emotally.functions.times import MINUTE
 from emotally.operators.counts import summing, windowed_counts
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.ranking import most_counted
+from emotally.sources.batches import Batch
+from emotally.storage.spans import TimeSpans
 from emotally.streaming.chat_job import ChatJob
-from emotally.streaming.job import Batch, time_span
 
 COUNTS = "channel string, window_start timestamp, emote string, count bigint"
 ALERTS = "channel string, window_start timestamp, count bigint, previous_count bigint, top_emote string"
@@ -51,8 +52,8 @@ class BurstAlerts(ChatJob):
     ) -> None:
         super().__init__(spark, folder, dictionary)
         self.rule = rule or BurstRule()
-        self.alerts = self._table("alerts", ALERTS, ["channel", "window_start"])
-        self._counts = self._table("counts", COUNTS, ["channel", "window_start", "emote"])
+        self.alerts = self._table("alerts", ALERTS, ["channel", "window_start"], "window_start")
+        self._counts = self._table("counts", COUNTS, ["channel", "window_start", "emote"], "window_start")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         added = windowed_counts(rows, self.rule.seconds)
@@ -63,10 +64,9 @@ class BurstAlerts(ChatJob):
 
         # A raised count bears on the windows up to one lookback later, and they on one before.
         reach = self.rule.lookback * self.rule.seconds
-        first, last = time_span(raised, "window_start")
-        affected = F.col("window_start").between(first, shifted(last, reach))
-        needed = F.col("window_start").between(shifted(first, -reach), shifted(last, reach))
+        touched = TimeSpans.of(raised, "window_start")
+        affected, needed = touched.widened(0, reach), touched.widened(reach, reach)
         channels = raised.select("channel")
-        standing = self.alerts.read(before=batch.number, where=affected, matching=channels)
-        judged = self.rule.bursts(self._counts.read(where=needed, matching=channels))
-        self.alerts.upsert(judged.where(affected), batch.number, instead_of=standing)
+        standing = self.alerts.read(before=batch.number, during=affected, matching=channels)
+        judged = self.rule.bursts(self._counts.read(during=needed, matching=channels))
+        self.alerts.upsert(judged.where(affected.hold("window_start")), batch.number, instead_of=standing)

@@ -22,11 +22,12 @@ from emotally.operators.counts import (
 )
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.messages import REJECTED_TABLE, rejected_lines, split_lines
+from emotally.sources.batches import Batch
 from emotally.sources.brokers import Broker, Start, to_lines
 from emotally.storage.scratch import cached
 from emotally.storage.sinks import BatchWriter, FileSink
 from emotally.storage.versioned import VersionedTable
-from emotally.streaming.job import Batch, StreamJob
+from emotally.streaming.job import StreamJob
 
 PROGRESS = "partition_no int, start_offset bigint, next_offset bigint, records bigint, hits bigint"
 
@@ -43,7 +44,7 @@ class CountingOptions:
 
     window: int | None = None
     time_column: str = "ts"
-    gate: Callable[[DataFrame], DataFrame] | None = None
+    gate: Callable[[DataFrame, Batch], DataFrame] | None = None
     tables: CountTables = COUNT_TABLES
     random_ids: bool = False
     strict: bool = False
@@ -52,8 +53,8 @@ class CountingOptions:
 class CountingJob(StreamJob):
     """Counts each batch of lines from zero and appends to the channel table, then the total table.
 
-    The dictionary is fixed for the life of the job. Lines that cannot be split are set aside in the
-    job's own folder.
+    A batch is fetched once. The dictionary is fixed for the life of the job. Lines that cannot be split
+    are set aside in the job's own folder.
     """
 
     def __init__(
@@ -90,11 +91,12 @@ class CountingJob(StreamJob):
         return stream.withColumn("timestamp", window_start)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self._quarantine(rejected_lines(rows), REJECTED_TABLE, batch.label)
-        messages = split_lines(rows, self.options.strict)
-        if self.options.gate:
-            messages = self.options.gate(messages)
-        self._count(rows, self.dictionary.hits(messages), batch)
+        with cached(rows):
+            self._quarantine(rejected_lines(rows), REJECTED_TABLE, batch.label)
+            messages = split_lines(rows, self.options.strict).drop("line", "sender")
+            if self.options.gate:
+                messages = self.options.gate(messages, batch)
+            self._count(rows, self.dictionary.hits(messages), batch)
 
     def _count(self, rows: DataFrame, hits: DataFrame, batch: Batch) -> None:
         self._append(channel_counts(hits, ["timestamp"]), batch)

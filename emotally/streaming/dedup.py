@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emotally.operators.counts import channel_counts, summing
+from emotally.functions.times import DAY
+from emotally.operators.counts import summing, windowed_counts
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.messages import parse_messages
 from emotally.operators.ranking import top_per_group
+from emotally.sources.batches import Batch
 from emotally.sources.schemas import CHAT_LINES
 from emotally.storage.sinks import FileSink
-from emotally.streaming.job import Batch, StreamJob
+from emotally.streaming.job import StreamJob
 
-COUNTS = "channel string, emote string, count bigint"
+DAILY_COUNTS = "day timestamp, channel string, emote string, count bigint"
 
 _KEPT_TABLE = "kept_lines"
 _WORD = "line_id >> 6"
@@ -30,10 +32,14 @@ class DeduplicatedCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dictionary: Dictionary) -> None:
         super().__init__(spark, folder)
         self.dictionary = dictionary
-        self.counts = self._table("counts", COUNTS, ["channel", "emote"])
+        self.daily = self._table("counts", DAILY_COUNTS, ["day", "channel", "emote"], "day")
         self._seen = self._table("seen_ids", "word bigint, bits bigint", ["word"])
         self._files = FileSink(folder)
 
+    def counts(self) -> DataFrame:
+        """The hits per channel and emote so far. They are stored by day, so that old days stay untouched."""
+        return summing(["channel", "emote"], "count")(self.daily.read())
+
     def kept_lines(self) -> DataFrame:
         """The first row of every line id so far."""
         return self._files.read(self.spark, _KEPT_TABLE, CHAT_LINES)
@@ -45,8 +51,8 @@ class DeduplicatedCounts(StreamJob):
 
         ids = _unite_bits(kept.selectExpr(f"{_WORD} AS word", f"{_BIT} AS bits"))
         self._seen.merge(ids, batch.number, _unite_bits)
-        counts = channel_counts(self.dictionary.hits(parse_messages(kept)))
-        self.counts.merge(counts, batch.number, summing(self.counts.keys, "count"))
+        counts = windowed_counts(self.dictionary.hits(parse_messages(kept)), DAY, "day")
+        self.daily.merge(counts, batch.number, summing(self.daily.keys, "count"))
 
     def _unseen(self, rows: DataFrame, batch: Batch) -> DataFrame:
         if not self._seen.exists(before=batch.number):

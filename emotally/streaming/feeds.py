@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from emotally.operators.feeds import READER, current_checks, dead_feeds
-from emotally.streaming.job import Batch, StreamJob
+from emotally.sources.batches import Batch
+from emotally.streaming.job import StreamJob
 
 TO_REVIVE = "collector_id bigint, channel string, seq bigint, ts timestamp"
 

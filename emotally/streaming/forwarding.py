@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from emotally.operators.messages import keep_chat
+from emotally.sources.batches import Batch, for_each_batch
 from emotally.sources.brokers import Broker, to_records
 from emotally.streaming.job import launch
 
@@ -17,6 +20,17 @@ def start_forwarding(
     folder: str,
     interval: int | None = None,
     daemon: str | None = None,
+    gate: Callable[[DataFrame, Batch], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Publish every chat line unchanged. Records have no key, so no channel weighs on a partition."""
-    return launch(broker.publisher(to_records(keep_chat(lines, daemon), topic)), folder, interval)
+    """Publish every chat line unchanged, or only those that a ``gate`` passes on with each batch.
+
+    Records have no key, so no channel weighs on a partition.
+    """
+    chat = keep_chat(lines, daemon)
+    if gate is None:
+        return launch(broker.publisher(to_records(chat, topic)), folder, interval)
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        broker.publish(to_records(gate(rows, batch), topic), batch)
+
+    return launch(for_each_batch(chat.writeStream, publish), folder, interval)

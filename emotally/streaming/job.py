@@ -3,30 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from emotally.sources.batches import Batch, for_each_batch
 from emotally.storage.versioned import VersionedTable
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch. Both fields are the same when the batch is replayed."""
-
-    query_id: str
-    number: int
-
-    @property
-    def label(self) -> str:
-        """A name that no batch of any other checkpoint has, so that jobs can share a sink."""
-        return f"{self.query_id}-{self.number:012d}"
-
-
 def launch(writer: DataStreamWriter, folder: str, interval: int | None) -> StreamingQuery:
     """Start a query that keeps its checkpoint in ``folder``.
 
@@ -49,11 +35,16 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The least and greatest time as literals, with which a later read can skip whole files."""
-    micros = F.unix_micros(column)
-    ends = rows.agg(F.min(micros), F.max(micros)).first()
-    return tuple(F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+def run_together(starts: Sequence[Callable[[], StreamingQuery]], once: bool) -> None:
+    """Run queries of which each feeds the next: side by side until one ends, or ``once`` each in turn."""
+    with ExitStack() as running:
+        queries = []
+        for start in starts:
+            queries.append(running.enter_context(stopping(start())))
+            if once:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
 
 
 class StreamJob(ABC):
@@ -79,19 +70,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: int | None = None) -> StreamingQuery:
         """Follow ``stream``; see ``launch`` for the interval."""
-
-        def handle(rows: DataFrame, number: int) -> None:
-            # The query has a session of its own. This keeps a small cached result in few files.
-            rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.process(rows, Batch(query_id, number))
-
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return launch(writer.foreachBatch(handle), self.folder, interval)
+        return launch(for_each_batch(writer, self.process), self.folder, interval)
 
     def drain(self, stream: DataFrame) -> None:
         """Work off what has arrived on ``stream`` and return."""
         self.start(stream).awaitTermination()
 
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], time_column: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, time_column)

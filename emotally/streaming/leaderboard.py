@@ -11,8 +11,9 @@ from emotally.functions.times import MINUTE
 from emotally.operators.counts import summing, windowed_totals
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.ranking import top_per_group
+from emotally.sources.batches import Batch
+from emotally.storage.spans import TimeSpans
 from emotally.streaming.chat_job import ChatJob
-from emotally.streaming.job import Batch
 
 COUNTS = "window_start timestamp, emote string, count bigint"
 
@@ -35,8 +36,8 @@ class Leaderboard(ChatJob):
         self.seconds = seconds
         self.slide = slide
         self.size = size
-        self.board = self._table("board", f"{COUNTS}, rank int", _KEY)
-        self._counts = self._table("window_counts", COUNTS, _KEY)
+        self.board = self._table("board", f"{COUNTS}, rank int", _KEY, "window_start")
+        self._counts = self._table("window_counts", COUNTS, _KEY, "window_start")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # Hits are counted once per slice, and only those counts are copied into each window.
@@ -47,7 +48,8 @@ class Leaderboard(ChatJob):
         raised = self._counts.merge(added, batch.number, add_up)
 
         # Counts only rise, so a leader was either on the board or has just been raised.
-        leaders = self.board.read(before=batch.number, matching=raised.select("window_start"))
+        windows, touched = raised.select("window_start"), TimeSpans.of(raised, "window_start")
+        leaders = self.board.read(before=batch.number, matching=windows, during=touched)
         field = raised.union(leaders.drop("rank")).groupBy(*_KEY).agg(F.max("count").alias("count"))
         board = top_per_group(field, ["window_start"], [F.desc("count"), "emote"], self.size)
         self.board.upsert(board, batch.number, instead_of=leaders)

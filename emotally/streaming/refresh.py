@@ -13,7 +13,8 @@ from emotally.operators.dictionary import Dictionary
 from emotally.operators.emote_sets import GLOBAL_SET
 from emotally.operators.messages import parse_messages
 from emotally.operators.periods import PeriodIndex
-from emotally.streaming.job import Batch, StreamJob
+from emotally.sources.batches import Batch
+from emotally.streaming.job import StreamJob
 
 COUNTS = "hour_start timestamp, emote string, count bigint"
 
@@ -35,7 +36,7 @@ class RefreshingCounts(StreamJob):
         super().__init__(spark, folder)
         self.responses = responses
         self.history = SetHistory(spark, f"{folder}/dictionaries", only=set_id)
-        self.counts = self._table("counts", COUNTS, ["hour_start", "emote"])
+        self.counts = self._table("counts", COUNTS, ["hour_start", "emote"], "hour_start")
         self._codes: tuple[Dictionary, PeriodIndex] | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +10,36 @@ from pyspark.sql import functions as F
 from emotally.operators.joins import shuffled
 from emotally.operators.listings import SNAPSHOT
 from emotally.operators.periods import START, STOP, membership_periods
+from emotally.operators.ranking import top_per_group
 from emotally.operators.roster import (
-    POLLS,
+    INTERVALS,
     ROSTER_SIZE,
     ChannelList,
-    RosterGate,
     latest_polls,
     polls_by_position,
     ranked_channels,
     roster_history,
 )
-from emotally.storage.scratch import cached
+from emotally.sources.batches import Batch
+from emotally.storage.scratch import cached, checkpoint
 from emotally.storage.sinks import FileSink
-from emotally.streaming.job import Batch, StreamJob
+from emotally.storage.spans import TimeSpans
+from emotally.streaming.job import StreamJob
 
 ROSTER = "collector_id bigint, channel string, tracked_since timestamp, rank int"
 ACTIONS = "collector_id bigint, snapshot_ts timestamp, channel string, action string"
-SKIPPED = "collector_id bigint, snapshot_ts timestamp"
+SNAPSHOTS = "collector_id bigint, snapshot_ts timestamp"
 
 _TRACKED = ["collector_id", "channel"]
+_STILL_OPEN = "open_ts IS NULL OR snapshot_ts >= open_ts"
 
 
 class RosterJob(StreamJob):
-    """Follows whole snapshots in time order and keeps ``roster``, with a log of starts and stops.
+    """Follows snapshots in time order and keeps ``roster``, its intervals and a log of starts and stops.
 
-    ``channel_list`` turns the stream's rows into polls. Snapshots that are not newer than the one in
-    force change nothing, so a snapshot may be delivered again.
+    ``channel_list`` turns the stream's rows into polls. A collector's newest snapshot stays open: its rows
+    are kept, and all that it did is worked out again when more of them arrive. Rows of older snapshots
+    change nothing, so they may be delivered again; they are noted as ``late``.
     """
 
     def __init__(
@@ -49,62 +53,68 @@ class RosterJob(StreamJob):
         self.size = size
         self.channel_list = channel_list
         self.roster = self._table("roster", ROSTER, _TRACKED)
-        self._in_force = self._table("polls_in_force", POLLS, ["collector_id"])
+        self._actions = self._table("actions", ACTIONS, [*_TRACKED, "snapshot_ts"], "snapshot_ts")
+        self._ended = self._table("ended_intervals", INTERVALS, [*_TRACKED, "valid_to"], "valid_to")
+        self._recent = cache(lambda schema: self._table("recent_snapshots", schema, SNAPSHOT))
         self._logs = FileSink(folder)
 
     def actions(self) -> DataFrame:
         """Every start and stop so far."""
-        return self._logs.read(self.spark, "actions", ACTIONS)
+        return self._actions.read()
 
-    def intervals(self) -> DataFrame:
-        """The periods in which each collector has tracked each channel so far."""
-        return membership_periods(self.actions(), _TRACKED, "snapshot_ts")
+    def intervals(self, before: int | None = None, ending: TimeSpans | None = None) -> DataFrame:
+        """The periods in which each collector tracked each channel: the open ones and those ``ending``."""
+        still_open = self.roster.read(before).selectExpr(*_TRACKED, "tracked_since", "NULL")
+        return self._ended.read(before, during=ending).union(still_open)
 
-    def skipped(self) -> DataFrame:
-        """The snapshots that were passed over because a page was unreadable."""
-        return self._logs.read(self.spark, "skipped_snapshots", SKIPPED).distinct()
+    def open_snapshots(self, before: int | None = None) -> DataFrame:
+        """Each collector's ``open_ts``: the time of its newest snapshot. Its roster before that is final."""
+        recent = self._recent(SNAPSHOTS).read(before)
+        return recent.groupBy("collector_id").agg(F.max("snapshot_ts").alias("open_ts"))
+
+    def skipped(self, reason: str = "unreadable") -> DataFrame:
+        """The snapshots passed over for an ``unreadable`` page, or those of which rows came ``late``."""
+        log = self._logs.read(self.spark, "skipped_snapshots", f"{SNAPSHOTS}, reason string")
+        return log.where(F.col("reason") == reason).drop("reason").distinct()
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self.channel_list(rows, self.size).select(*self._in_force.columns)) as polls:
-            self._logs(polls.where("NOT usable").select(*SNAPSHOT), "skipped_snapshots", batch.label)
-            in_force = self._in_force.read(before=batch.number)
-            history = _newer(polls, in_force).union(in_force)
-            with cached(_newer(roster_history(history, [START, STOP]), in_force)) as actions:
-                self._logs(actions, "actions", batch.label)
-                latest = self._in_force.upsert(latest_polls(history), batch.number)
-                self.roster.replace(self._tracked(latest, actions, batch), batch.number)
-
-    def _tracked(self, latest: DataFrame, actions: DataFrame, batch: Batch) -> DataFrame:
-        """The latest polls' channels, each tracked since its last start."""
-        starts = actions.where(F.col("action") == START).select(*_TRACKED, "snapshot_ts")
-        since = (
-            self.roster.read(before=batch.number)
-            .drop("rank")
-            .union(starts)
-            .groupBy(*_TRACKED)
-            .agg(F.max("tracked_since").alias("tracked_since"))
+        version, recent = batch.number, self._recent(rows.schema.toNullable().toDDL())
+        opened = self.open_snapshots(version)
+        arrived = rows.join(opened, "collector_id", "left")
+        pages = arrived.where(_STILL_OPEN).drop("open_ts").unionByName(recent.read(version))
+        polls = checkpoint(self.channel_list(pages, self.size))
+
+        unreadable = polls.where("NOT usable").selectExpr(*SNAPSHOT, "'unreadable' AS reason")
+        late = arrived.where("snapshot_ts < open_ts").selectExpr(*SNAPSHOT, "'late'")
+        self._logs(unreadable.union(late), "skipped_snapshots", batch.label)
+        recent.replace(pages.join(_still_needed(polls), SNAPSHOT, "left_semi"), version)
+
+        periods = self._store_changes(polls, opened, version)
+        since = periods.where("valid_to IS NULL").withColumnRenamed("valid_from", "tracked_since")
+        self.roster.replace(ranked_channels(latest_polls(polls)).join(shuffled(since), _TRACKED), version)
+
+    def _store_changes(self, polls: DataFrame, opened: DataFrame, version: int) -> DataFrame:
+        """Take back what the open snapshots did, apply the polls from them on, and return the periods."""
+        reopened = TimeSpans.of(opened, "open_ts")
+
+        def beside_open(rows: DataFrame, condition: str) -> DataFrame:
+            return rows.join(opened, "collector_id", "left").where(condition).select(*rows.columns)
+
+        actions = self._actions.upsert(
+            beside_open(roster_history(polls, [START, STOP]), _STILL_OPEN),
+            version,
+            instead_of=beside_open(self._actions.read(version, during=reopened), "snapshot_ts = open_ts"),
         )
-        return ranked_channels(latest).join(shuffled(since), _TRACKED)
-
-
-class LiveGate:
-    """A gate for ``CountingOptions`` that keeps up with a roster job running beside it.
-
-    A message is judged by the polls that the roster job has stored by the time it is counted.
-    """
-
-    def __init__(self, job: RosterJob) -> None:
-        self.job = job
-        self._gate_at = lru_cache(maxsize=1)(lambda version: RosterGate(job.intervals()))
-
-    def __call__(self, messages: DataFrame) -> DataFrame:
-        return self._gate_at(self.job.roster.next_version()).by_channel(messages)
-
-
-def _newer(rows: DataFrame, in_force: DataFrame) -> DataFrame:
-    times = in_force.selectExpr("collector_id", "snapshot_ts AS in_force_since")
-    return (
-        rows.join(times, "collector_id", "left")
-        .where("in_force_since IS NULL OR snapshot_ts > in_force_since")
-        .drop("in_force_since")
-    )
+        unsettled = "valid_from < open_ts AND (valid_to IS NULL OR valid_to = open_ts)"
+        running = beside_open(self.intervals(version, reopened), unsettled)
+        begun = running.select("collector_id", "valid_from", "channel", F.lit(START))
+        periods = checkpoint(membership_periods(actions.union(begun), _TRACKED, "snapshot_ts"))
+        closed = "valid_to IS NOT NULL"
+        self._ended.upsert(periods.where(closed), version, instead_of=running.where(closed))
+        return periods
+
+
+def _still_needed(polls: DataFrame) -> DataFrame:
+    """Each collector's newest snapshot, and the usable ones that are in force with it and without it."""
+    newest = top_per_group(polls, ["collector_id", "usable"], [F.desc("snapshot_ts")], 2)
+    return newest.where("usable OR rank = 1").select(*SNAPSHOT)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from emotally.functions.times import MINUTE, period_start, seconds_between
 from emotally.operators.dictionary import Dictionary
+from emotally.sources.batches import Batch
 from emotally.streaming.chat_job import ChatJob
-from emotally.streaming.job import Batch
 
 TOTALS = "channel string, emote string, count bigint, first_ts timestamp, last_ts timestamp"
-HEAT = "channel string, emote string, last_ts timestamp, heat double"
+HEAT = "channel string, emote string, era timestamp, last_ts timestamp, heat double"
 
 _KEY = ["channel", "emote"]
 _HALF_LIVES_PER_ERA = 512
@@ -37,34 +37,42 @@ class RunningTotals(ChatJob):
 
 
 class EmoteHeat(ChatJob):
-    """Keeps ``scores``: hits that lose half their weight every ``half_life``, as of the last one."""
+    """Keeps scores in which a hit loses half its weight every ``half_life``, as of the last one.
+
+    Weighing hits upwards from a fixed start makes a score a plain sum, which Spark's state holds, so a
+    batch reads no table. The start moves on in ``eras``, short enough for the sum not to overflow.
+    """
+
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, folder: str, dictionary: Dictionary, half_life: int = 10 * MINUTE
     ) -> None:
         super().__init__(spark, folder, dictionary)
         self.half_life = half_life
-        self.scores = self._table("scores", HEAT, _KEY)
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        # Weighing hits upwards from a fixed start makes the score a plain sum that tasks can form
-        # before the shuffle. The start moves on in eras, short enough for the sum not to overflow.
-        era = period_start("ts", _HALF_LIVES_PER_ERA * self.half_life)
-        per_era = (
-            rows.withColumn("era", era)
-            .groupBy(*_KEY, "era")
-            .agg(F.max("ts").alias("last_ts"), F.sum(self._decay("ts", "era")).alias("heat"))
-            .withColumn("heat", F.col("heat") / self._decay("last_ts", "era"))
-        )
-        self.scores.merge(self._combine(per_era), batch.number, self._combine)
+        self.eras = self._table("scores", HEAT, [*_KEY, "era"], "era")
 
-    def _combine(self, scores: DataFrame) -> DataFrame:
+    def scores(self) -> DataFrame:
+        """The stored ``heat`` of each channel and emote at its ``last_ts``, all eras together."""
         heat = F.sum(F.col("heat") * self._decay("last_ts", "latest"))
         return (
-            scores.withColumn("latest", F.max("last_ts").over(Window.partitionBy(*_KEY)))
+            self.eras.read()
+            .withColumn("latest", F.max("last_ts").over(Window.partitionBy(*_KEY)))
             .groupBy(*_KEY)
             .agg(F.max("last_ts").alias("last_ts"), heat.alias("heat"))
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        era = period_start("ts", _HALF_LIVES_PER_ERA * self.half_life)
+        hits = super().prepare(stream).withColumn("era", era)
+        return (
+            hits.groupBy(*_KEY, "era")
+            .agg(F.max("ts").alias("last_ts"), F.sum(self._decay("ts", "era")).alias("heat"))
+            .withColumn("heat", F.col("heat") / self._decay("last_ts", "era"))
+        )
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        self.eras.upsert(rows, batch.number)
+
     def _decay(self, start: str, end: str) -> Column:
         return F.pow(0.5, seconds_between(start, end) / self.half_life)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from emotally.functions.times import MINUTE
+from emotally.operators.counts import COUNT_TABLES, CountTables
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.emote_sets import load_dictionary
 from emotally.operators.roster import (
@@ -19,12 +20,15 @@ from emotally.operators.roster import (
     polls_by_position,
     roster_intervals,
 )
+from emotally.settings import Settings
 from emotally.sources.brokers import CHAT_TOPIC, Broker, Start
 from emotally.storage.sinks import BatchWriter
 from emotally.storage.versioned import VersionedTable
 from emotally.streaming.counting import CountingJob, CountingOptions
 from emotally.streaming.forwarding import start_forwarding
+from emotally.streaming.gate import LiveGate
 from emotally.streaming.job import stopping
+from emotally.streaming.roster import RosterJob
 
 
 @dataclass(frozen=True)
@@ -35,33 +39,41 @@ class Service:
     folder: str
     broker: Broker
     topic: str = CHAT_TOPIC
+    daemon: str | None = None
+    tables: CountTables = COUNT_TABLES
+
+    @classmethod
+    def of(cls, spark: SparkSession, settings: Settings, folder: str) -> Service:
+        """The service with the broker, topic, daemon and table names of some settings."""
+        return cls(spark, folder, settings.broker, settings.topic, settings.daemon, settings.tables)
 
     def store_rosters(self, pages: DataFrame, roster_size: int = ROSTER_SIZE) -> RosterGate:
         """Store the periods in which the usable snapshots track each channel, and gate by them."""
         keys = ["collector_id", "channel", "valid_from"]
         table = VersionedTable(self.spark, f"{self.folder}/roster_intervals", INTERVALS, keys)
-        table.replace(roster_intervals(polls_by_position(pages, roster_size)), table.next_version())
-        return RosterGate(table.read())
+        intervals = roster_intervals(polls_by_position(pages, roster_size))
+        return RosterGate(table.replace(intervals, table.next_version()))
 
-    def forward(self, lines: DataFrame, interval: int | None = None) -> StreamingQuery:
-        """Publish all chat among a stream of raw lines."""
-        return start_forwarding(lines, self.broker, self.topic, f"{self.folder}/forwarding", interval)
+    def forward(
+        self, lines: DataFrame, interval: int | None = None, following: RosterJob | None = None
+    ) -> StreamingQuery:
+        """Publish the chat among raw lines: all of it, or that of the feeds which a roster job tracks."""
+        folder = f"{self.folder}/forwarding"
+        gate = LiveGate(following, f"{folder}/gate", RosterGate.by_feed) if following else None
+        return start_forwarding(lines, self.broker, self.topic, folder, interval, self.daemon, gate)
 
     def counter(
         self, dictionary: Dictionary, sink: BatchWriter, options: CountingOptions | None = None
     ) -> CountingJob:
         """The counting half, not yet started."""
+        options = replace(options or CountingOptions(), tables=self.tables)
         return CountingJob(self.spark, f"{self.folder}/counting", dictionary, sink, options)
 
     def collect_top_chat(
-        self,
-        lines: DataFrame,
-        pages: DataFrame,
-        roster_size: int = ROSTER_SIZE,
-        interval: int | None = None,
+        self, lines: DataFrame, pages: DataFrame, roster_size: int = ROSTER_SIZE
     ) -> StreamingQuery:
-        """Publish only the chat of readers whose channel was tracked when the line was read."""
-        return self.forward(self.store_rosters(pages, roster_size).by_feed(lines), interval)
+        """Publish the chat that has arrived from readers whose channel these pages track at the time."""
+        return self.forward(self.store_rosters(pages, roster_size).by_feed(lines))
 
     def count_top_chat(
         self,
@@ -77,8 +89,8 @@ class Service:
         with stopping(self.forward(lines)) as forwarding:
             gate = self.store_rosters(pages, roster_size)
             forwarding.awaitTermination()
-        counter = self.counter(dictionary, sink, CountingOptions(window, gate=gate.by_channel))
-        counter.subscribe(self.broker, self.topic).awaitTermination()
+        options = CountingOptions(window, gate=lambda messages, _: gate.by_channel(messages))
+        self.counter(dictionary, sink, options).subscribe(self.broker, self.topic).awaitTermination()
 
     @contextmanager
     def live(

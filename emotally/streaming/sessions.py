@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from emotally.functions.times import MINUTE, period_start, shifted
 from emotally.operators.dictionary import Dictionary
 from emotally.operators.messages import parse_messages, with_known_sender
+from emotally.sources.batches import Batch
 from emotally.storage.scratch import cached
+from emotally.storage.spans import TimeSpans
 from emotally.streaming.chat_job import ChatJob
-from emotally.streaming.job import Batch, time_span
 
 SESSIONS = (
     "channel string, sender string, first_ts timestamp, last_ts timestamp, "
@@ -32,7 +33,7 @@ class ChatterSessions(ChatJob):
     ) -> None:
         super().__init__(spark, folder, dictionary)
         self.gap = gap
-        self.sessions = self._table("sessions", SESSIONS, [*_VISITOR, "first_ts"])
+        self.sessions = self._table("sessions", SESSIONS, [*_VISITOR, "first_ts"], "last_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_known_sender(parse_messages(stream)).select(*_VISITOR, "ts", "message")
@@ -42,10 +43,9 @@ class ChatterSessions(ChatJob):
             self.sessions.upsert(self._join_up(self._fragments(rows)), batch.number)
             return
         with cached(self._fragments(rows)) as fragments:
-            earliest, _ = time_span(fragments, "first_ts")
             in_reach = self.sessions.read(
                 before=batch.number,
-                where=F.col("last_ts") >= shifted(earliest, -self.gap),
+                during=TimeSpans.of(fragments, "first_ts").widened(self.gap, 0).onwards(),
                 matching=fragments.select(*_VISITOR),
             )
             joined = self._join_up(fragments.unionByName(in_reach))

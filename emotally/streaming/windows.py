@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from emotally.functions.times import MINUTE
 from emotally.operators.dictionary import Dictionary
+from emotally.sources.batches import Batch
 from emotally.storage.files import Location
 from emotally.storage.sinks import BatchWriter
 from emotally.streaming.chat_job import ChatJob
-from emotally.streaming.job import Batch, stopping
+from emotally.streaming.job import stopping
 
 WINDOWS_TABLE = "windowed_emote_counts"
 WINDOWS = "window_start timestamp, channel string, emote string, count bigint"

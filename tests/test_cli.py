@@ -10,9 +10,11 @@ from emotally.jobs.rollups import read_rollups
 from emotally.operators.counts import CHANNEL_RECORDS, COUNT_TABLES, summing
 from emotally.settings import Settings
 from emotally.sources.brokers import KafkaBroker
+from emotally.sources.schemas import EMOTE_SET_RESPONSES
 from emotally.storage.sinks import FileSink
 from emotally.streaming.feeds import FeedMonitor
-from tests.compare import assert_same, expected
+from tests.compare import assert_same, expected, rows
+from tests.samples import at, chat, frame, say, sets_payload
 
 EXAMPLE = str(Path(__file__).parent.parent / "settings.example.toml")
 DAYS = ["--days", "2025-03-14", "2025-03-15"]
@@ -42,6 +44,10 @@ def test_the_example_settings_load_and_keep_the_password_out_of_sight(monkeypatc
         ({"state": "s", "start": "yesterday"}, "yesterday"),
         ({"state": "s", "broker": {"kind": "pigeon"}}, "pigeon"),
         ({"state": "s", "broker": {"kind": "kafka"}}, "servers"),
+        ({"state": "s", "tables": {"totals": "t"}}, "totals"),
+        ({"state": "s", "dictionary": "all"}, "all"),
+        ({"state": "s", "emote_sets": "0"}, "list"),
+        ({"state": "s", "sink": {"kind": "connector", "format": "f", "delete": "os:nothing"}}, "os:nothing"),
         ({"state": {"env": "EMOTALLY_NOT_SET"}}, "EMOTALLY_NOT_SET"),
     ],
 )
@@ -66,6 +72,30 @@ def test_counting_needs_the_stored_dictionary(spark, tmp_path, odd_dir, run, cap
     assert_same(summing(["channel", "emote"], "count")(stored), expected("channel_emote_counts", odd_dir))
 
 
+def test_the_settings_choose_the_catalogue_as_dictionary(spark, tmp_path, odd_dir, run):
+    with (tmp_path / "settings.toml").open("a") as settings:
+        settings.write('dictionary = "catalog"\n')
+    assert run("load-catalog") == run("forward") == run("count") == 0
+    stored = FileSink(str(tmp_path / "tables")).read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS)
+    wanted = expected("full_catalog_counts", odd_dir).drop_columns("set_id")
+    assert_same(summing(["channel", "emote"], "count")(stored), wanted)
+
+
+def test_the_settings_name_the_sets_the_daemon_and_the_tables(spark, tmp_path, run):
+    sets = [{"0": ["Grin"], "9": ["Other"]}, {"33": ["Wave", "Grin"]}]
+    answers = [(i, at(0), list(listed), 200, sets_payload(listed)) for i, listed in enumerate(sets)]
+    frame(spark, EMOTE_SET_RESPONSES, answers).write.parquet(f"{tmp_path}/emote_set_responses.parquet")
+    lines = chat(spark, (0, say("a", "Grin Wave Other")), (0, "PING PRIVMSG #a Grin"))
+    lines.write.parquet(f"{tmp_path}/chat_lines.parquet")
+    (tmp_path / "settings.toml").write_text(
+        f'state = "{tmp_path}"\narchive = "{tmp_path}"\nemote_sets = ["0", "33"]\ndaemon = "PRIVMSG.*"\n'
+        '[tables]\ntotal = "overall"\n'
+    )
+    assert run("load-dictionary") == run("forward") == run("count") == 0
+    stored = FileSink(str(tmp_path / "tables")).read(spark, "overall", "emote string, count bigint")
+    assert rows(stored) == [("Grin", 1), ("Wave", 1)]
+
+
 def test_a_backfill_replaces_streamed_counts_and_feeds_the_rollups(spark, tmp_path, odd_dir, run):
     assert run("load-dictionary") == run("count-tracked") == 0
     assert run("backfill", *DAYS) == run("rollup", *DAYS) == 0

@@ -10,12 +10,15 @@ from emotally.plans.inputs import Inputs
 from emotally.plans.streams import queries
 from emotally.sources.archive import Archive, replay
 from emotally.sources.brokers import FolderBroker
-from emotally.sources.schemas import CHAT_RECORDS, STREAM_PAGES
+from emotally.sources.schemas import CHAT_LINES, CHAT_RECORDS, STREAM_PAGES
 from emotally.storage.sinks import FileSink
 from emotally.streaming.counting import CountingJob, CountingJobWithProgress, CountingOptions
 from emotally.streaming.forwarding import start_forwarding
-from emotally.streaming.roster import LiveGate, RosterJob
+from emotally.streaming.gate import LiveGate
+from emotally.streaming.job import stopping
+from emotally.streaming.roster import RosterJob
 from emotally.streaming.service import Service
+from emotally.streaming.windows import WINDOWS, WINDOWS_TABLE, WindowedCounts
 from tests.compare import assert_same, expected, rows
 from tests.samples import Inbox, at, chat, frame, page_payload, say
 
@@ -110,18 +113,58 @@ def test_the_start_applies_only_to_the_first_run(
     assert rows(job.progress.read()) == progress
 
 
-def test_the_live_gate_follows_the_roster_job(spark, tmp_path, dictionary, sink, broker, publish):
-    pages = Inbox(spark, tmp_path / "pages", STREAM_PAGES)
-    roster = RosterJob(spark, str(tmp_path / "roster"))
-    options = CountingOptions(window=60, gate=LiveGate(roster))
-    job = CountingJob(spark, str(tmp_path / "job"), dictionary, sink, options)
-    for seconds, listed in ((0, "A"), (60, "B")):
-        page = (seconds, 1, at(seconds), 0, 200, page_payload(listed))
-        roster.drain(pages.deliver(frame(spark, STREAM_PAGES, [page])))
-        publish((0, seconds, seconds, say("a", "Grin")), (1, seconds, seconds, say("b", "Grin")))
+@pytest.mark.parametrize("kind", [CountingJob, CountingJobWithProgress])
+def test_each_record_is_fetched_once(spark, tmp_path, dictionary, sink, broker, publish, kind):
+    publish(*((0, offset, 0, say("a", "Grin")) for offset in range(9)), (1, 0, 0, "#cut"))
+    query = kind(spark, str(tmp_path / "job"), dictionary, sink).subscribe(broker, "chat")
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 10
+
+
+@pytest.fixture
+def roster(spark, tmp_path):
+    return RosterJob(spark, str(tmp_path / "roster"))
+
+
+@pytest.fixture
+def poll(spark, tmp_path, roster):
+    inbox = Inbox(spark, tmp_path / "pages", STREAM_PAGES)
+
+    def deliver(*polls):
+        pages = [(0, collector, at(moment), 0, 200, page_payload(name)) for collector, moment, name in polls]
+        roster.drain(inbox.deliver(frame(spark, STREAM_PAGES, pages)))
+
+    return deliver
+
+
+def test_messages_wait_for_a_lagging_roster_but_not_for_a_collector_that_stopped(
+    spark, tmp_path, dictionary, sink, broker, publish, roster, poll
+):
+    def count(*seconds):
+        publish(*((0, moment, moment, say(channel, "Grin")) for moment in seconds for channel in "abc"))
+        options = CountingOptions(window=10, gate=LiveGate(roster, str(tmp_path / "gate")))
+        job = CountingJob(spark, str(tmp_path / "job"), dictionary, sink, options)
         job.subscribe(broker, "chat").awaitTermination()
-    stored = sink.read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS)
-    assert rows(stored.select("channel", "timestamp")) == [("a", at(0)), ("b", at(60))]
+        return rows(sink.read(spark, COUNT_TABLES.channel, CHANNEL_RECORDS).select("timestamp", "channel"))
+
+    assert count(10, 70) == []
+    poll((1, 0, "A"), (1, 60, "B"), (1, 120, "B"), (2, 30, "C"))
+    assert count(-10) == [(at(10), "a")]
+    poll((1, 900, "B"))
+    assert count(950) == [(at(10), "a"), (at(70), "b"), (at(70), "c")]
+
+
+def test_a_running_forwarder_takes_up_a_new_poll(spark, tmp_path, roster, poll):
+    lines = Inbox(spark, tmp_path / "lines")
+    service = Service(spark, str(tmp_path), FolderBroker(str(tmp_path / "topic")))
+    with stopping(service.forward(lines.stream, interval=1, following=roster)) as query:
+        for seconds, listed in ((0, "A"), (120, "B")):
+            poll((1, seconds, listed), (1, seconds + 60, listed))
+            read = [(0, feed, at(seconds + 1), at(seconds + 1), f"PRIVMSG {feed}") for feed in "AB"]
+            lines.deliver(frame(spark, CHAT_LINES, read))
+            query.processAllAvailable()
+    records = service.broker.read(spark, "chat").select("ts", "record_value")
+    assert rows(records) == [(at(1), b"PRIVMSG A"), (at(121), b"PRIVMSG B")]
 
 
 def test_a_replayed_batch_is_not_forwarded_twice(spark, tmp_path):
@@ -138,6 +181,8 @@ def test_a_replayed_batch_is_not_forwarded_twice(spark, tmp_path):
     forward((3, "PRIVMSG"))
     records = broker.read(spark, "chat").select("ts", "record_key", "record_value")
     assert rows(records) == [(at(0), None, " PRIVMSG ж ".encode())] * 2 + [(at(3), None, b"PRIVMSG")]
+    positions = broker.read(spark, "chat").select("partition_no", "record_offset")
+    assert rows(positions) == [(0, 0), (0, 1), (0, 2)]
 
 
 def test_the_service_run_after_every_arrival_counts_what_one_run_counts(spark, tmp_path, odd_dir, sink):
@@ -162,17 +207,45 @@ def test_the_service_starts_nothing_without_a_dictionary(spark, tmp_path, odd_di
     assert not any(tmp_path.iterdir())
 
 
-def test_a_large_archive_arrives_as_one_batch_per_hour_in_order(spark, tmp_path, odd_dir):
+def test_an_archive_arrives_as_one_batch_per_hour_in_order(spark, tmp_path, odd_dir):
     batches = []
 
     def note(batch, number):
         batches.append(rows(batch.selectExpr("unix_seconds(ts) div 3600 % 24").distinct()))
 
-    for arrive in Archive(spark, odd_dir, batch_bytes=1).arrivals("feed_status", "ts"):
+    for arrive in Archive(spark, odd_dir).arrivals("feed_status", "ts", HOUR):
         writer = arrive().writeStream.foreachBatch(note).trigger(availableNow=True)
         writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert batches == [[(0,)], [(1,)], [(2,)]]
 
 
+def assert_between_on_time_and_all_hits(windows, folder):
+    """A line is on time if it is less than ten minutes older than all that landed with it or before."""
+    bounds = """
+        SELECT time_bucket(INTERVAL 1 MINUTE, ts), channel, emote,
+               count_if(ts > newest - INTERVAL 10 MINUTE), count(*)
+        FROM result
+        JOIN (SELECT DISTINCT landed_at, max(ts) OVER (ORDER BY landed_at) AS newest FROM chat_lines)
+        USING (landed_at) GROUP BY ALL"""
+    listed = rows(windows)
+    counts = {row[:3]: row[3] for row in listed}
+    assert len(counts) == len(listed)
+    for *key, on_time, in_all in rows(expected("hits", folder, bounds)):
+        assert on_time <= counts.pop(tuple(key), 0) <= in_all
+    assert not counts
+
+
 def test_all_windows_are_closed_when_the_archive_ends(spark, odd_dir):
-    assert_same(queries.stream_windowed_counts(spark, odd_dir), expected("windowed_counts", odd_dir))
+    assert_between_on_time_and_all_hits(queries.stream_windowed_counts(spark, odd_dir), odd_dir)
+
+
+def test_hourly_batches_drop_only_hits_that_came_too_late(spark, tmp_path, data_dir, sink):
+    data = Inputs(spark, data_dir)
+    job = WindowedCounts(spark, str(tmp_path / "job"), data.dictionary, sink)
+    *earlier, last = data.arrivals("chat_lines", "landed_at", HOUR)
+    for arrive in earlier:
+        job.drain(arrive())
+    job.finish(last())
+    windows = sink.read(spark, WINDOWS_TABLE, WINDOWS)
+    assert len(earlier) > 5 and sum(row[-1] for row in rows(windows)) < data.hits.count()
+    assert_between_on_time_and_all_hits(windows, data_dir)

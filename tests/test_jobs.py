@@ -5,17 +5,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from emotally.errors import InconsistentTotalsError
+from emotally.errors import InconsistentTotalsError, StaleRowsError
+from emotally.functions.times import hours_of
 from emotally.jobs.backfill import backfill_counts, check_totals
 from emotally.jobs.catalog import CatalogStore
 from emotally.jobs.corrections import CorrectedCounts
 from emotally.jobs.rollups import read_rollups, roll_up
 from emotally.jobs.set_history import SetHistory
 from emotally.operators.counts import CHANNEL_RECORDS, COUNT_TABLES, TOTAL_RECORDS
+from emotally.operators.dictionary import TableDictionary
 from emotally.operators.messages import REJECTED_TABLE
 from emotally.plans.emotes import queries
 from emotally.sources.archive import Archive
-from emotally.storage.sinks import FileSink
+from emotally.storage.sinks import ConnectorSink, FileSink
 from tests.compare import assert_same, expected, rows
 from tests.samples import at, chat, frame, say
 
@@ -42,6 +44,51 @@ def test_backfill_replaces_only_the_replayed_days(spark, tmp_path, dictionary):
     assert sink.read(spark, REJECTED_TABLE, "reason string").isEmpty()
 
 
+def test_a_backfill_reads_each_line_once_and_keeps_every_rejected_one(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    logs = chat(spark, (0, say("a", "Grin  Grin")), (1, "PRIVMSG #Grin"), (1, "PRIVMSG Grin"))
+    logs, sink = logs.union(logs), FileSink(str(tmp_path))
+    codes = TableDictionary(frame(spark, "code string", [("Grin",)]))
+    backfill_counts(logs.mapInArrow(counted, logs.schema), codes, sink, DAY, DAY)
+    assert reads.value == 6
+    assert rows(sink.read(spark, COUNT_TABLES.total, "emote string, count bigint")) == [("Grin", 4)]
+    reasons = [reason for (reason,) in rows(sink.read(spark, REJECTED_TABLE, "reason string"))]
+    assert reasons == ["no_channel"] * 2 + ["no_message"] * 2
+
+
+def test_a_backfill_never_doubles_the_live_rows_of_an_external_store(spark, tmp_path, dictionary):
+    store = {
+        table: {"eve": ("eve", *keys, 7, at(-1)), "live": ("live", *keys, 1, at(5))}
+        for table, keys in ((COUNT_TABLES.channel, ["Grin", "a"]), (COUNT_TABLES.total, ["Grin"]))
+    }
+
+    class KeyedStore(ConnectorSink):
+        def read(self, spark, table, schema):
+            return frame(spark, schema, store[table].values())
+
+        def _upsert(self, written, table):
+            store[table] |= {row[0]: row for row in rows(written)}
+
+    def delete(table, time_column, start, end):
+        store[table] = {key: row for key, row in store[table].items() if not start <= row[-1] < end}
+
+    def backfill(sink):
+        logs = chat(spark, (5, say("a", "Grin Grin")))
+        backfill_counts(logs, dictionary, sink, DAY, DAY, quarantine=FileSink(str(tmp_path)))
+        return [sorted(row[-2] for row in table.values()) for table in store.values()]
+
+    with pytest.raises(StaleRowsError):
+        backfill(KeyedStore("keyed"))
+    assert [list(table) for table in store.values()] == [["eve", "live"]] * 2
+    assert backfill(KeyedStore("keyed", delete=delete)) == backfill(KeyedStore("keyed")) == [[2, 7]] * 2
+
+
 def test_a_backfill_that_stopped_between_the_tables_is_noticed_and_completed(spark, tmp_path, dictionary):
     class LosesTotals(FileSink):
         def replace_days(self, rows, table, *more):
@@ -74,7 +121,7 @@ def test_stored_records_hold_the_windowed_counts_under_distinct_ids(spark, odd_d
     assert len(stored["id"].unique()) == stored.num_rows
 
 
-def test_rerunning_one_hour_keeps_the_rest_of_its_day(spark, tmp_path):
+def test_a_rerun_replaces_or_empties_its_hours_and_keeps_the_rest_of_the_day(spark, tmp_path):
     def counts(*timed):
         schema = "timestamp timestamp, channel string, emote string, count bigint"
         return frame(spark, schema, [(at(seconds), "", "Grin", count) for seconds, count in timed])
@@ -89,6 +136,12 @@ def test_rerunning_one_hour_keeps_the_rest_of_its_day(spark, tmp_path):
         for channel in (None, "")
     ]
 
+    roll_up(counts(), sink, [at(3600)])
+    totals = read_rollups(spark, sink).where("channel IS NULL").select("grain", "count")
+    assert rows(totals) == [("day", 3), ("hour", 3)]
+    roll_up(counts(), sink, hours_of([DAY]))
+    assert read_rollups(spark, sink).isEmpty()
+
 
 def test_a_correction_applies_once_even_across_a_failure(spark, tmp_path, dictionary, monkeypatch):
     late = chat(spark, (1, say("a", "Grin")), (2, say("b", "Grin")))

@@ -86,11 +86,18 @@ def test_a_late_line_joins_two_sessions(spark, folder, send, dictionary):
     ]
 
 
+def test_a_session_that_runs_past_midnight_stays_one_row(spark, folder, send, dictionary):
+    job = ChatterSessions(spark, folder, dictionary)
+    for seconds in (-100, 100):
+        job.drain(send((seconds, "Grin")))
+    assert rows(job.sessions.read()) == [("a", "ann", at(-100), at(100), 2, 2)]
+
+
 def test_heat_halves_every_half_life_even_across_years(spark, folder, send, dictionary):
     job = EmoteHeat(spark, folder, dictionary)
     job.drain(send((1200, "Grin"), (-(10**9), "Grin LOLz")))
     job.drain(send((0, "Grin Grin"), (600, "Grin")))
-    assert rows(job.scores.read()) == [
+    assert rows(job.scores()) == [
         ("a", "Grin", at(1200), pytest.approx(2.0)),
         ("a", "LOLz", at(-(10**9)), 1.0),
     ]
@@ -101,7 +108,7 @@ def test_a_line_id_is_kept_once_whatever_its_repeats_hold(spark, folder, send, d
     job = DeduplicatedCounts(spark, folder, dictionary)
     job.drain(send((10**7, "LOLz"), (10**7, "Grin")))
     assert rows(job.kept_lines().select("line_id", "line")) == [(0, say("a", "Grin")), (1, say("a", "Grin"))]
-    assert rows(job.counts.read()) == [("a", "Grin", 2)]
+    assert rows(job.counts()) == [("a", "Grin", 2)]
 
 
 def test_a_running_job_takes_up_a_newer_dictionary(spark, folder, send):
@@ -146,6 +153,27 @@ def test_the_roster_job_logs_each_action_and_skipped_snapshot_once(spark, folder
     ]
 
 
+def test_a_snapshot_split_between_batches_is_ranked_again_as_a_whole(spark, folder, tmp_path):
+    def deliver(*pages):
+        listed = [(0, 1, at(seconds), number, 200, payload) for seconds, number, payload in pages]
+        job.drain(inbox.deliver(frame(spark, STREAM_PAGES, listed)))
+
+    inbox, job = Inbox(spark, tmp_path / "pages", STREAM_PAGES), RosterJob(spark, folder)
+    deliver((0, 0, page_payload("a", "b")), (60, 0, page_payload("c")))
+    deliver((60, 1, page_payload("b", "d")), (120, 0, page_payload("z")))
+    deliver((120, 1, "<html>"), (0, 1, page_payload("too late")))
+    assert rows(job.roster.read()) == [(1, "b", at(0), 2), (1, "c", at(60), 1), (1, "d", at(60), 3)]
+    assert rows(job.intervals().where("valid_to IS NOT NULL")) == [(1, "a", at(0), at(60))]
+    assert rows(job.actions().drop("collector_id")) == [
+        (at(0), "a", "start"),
+        (at(0), "b", "start"),
+        (at(60), "a", "stop"),
+        (at(60), "c", "start"),
+        (at(60), "d", "start"),
+    ]
+    assert (rows(job.skipped()), rows(job.skipped("late"))) == ([(1, at(120))], [(1, at(0))])
+
+
 def test_an_older_check_never_replaces_a_newer_one(spark, folder, tmp_path):
     inbox = Inbox(spark, tmp_path / "checks", FEED_STATUS)
     tracked = [(1, "a")]

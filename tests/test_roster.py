@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emotally.operators.feeds import current_checks, dead_feeds, feed_outages
-from emotally.operators.listings import SMALL_SNAPSHOT_PAGES, merge_pages
+from emotally.operators.listings import merge_pages
 from emotally.operators.roster import (
     RosterGate,
     polls_by_position,
@@ -43,7 +43,7 @@ def polls(spark):
     return polls_by_position(pages)
 
 
-@pytest.mark.parametrize("copies", [1, SMALL_SNAPSHOT_PAGES])
+@pytest.mark.parametrize("copies", [1, 64])
 def test_spellings_and_repeated_pages_take_one_place(spark, copies):
     second = (0, 1, page_payload("Big Beta", "bigbeta", "Gamma", "Delta"))
     first = (0, 0, page_payload("Zed", "Big Beta"))

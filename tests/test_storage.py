@@ -63,21 +63,54 @@ def test_a_failed_write_is_invisible(spark, table):
     assert table.next_version() == 1
 
 
+def data_files(folder):
+    return set(folder.rglob("*.parquet"))
+
+
 def test_compaction_clears_only_what_this_run_wrote(spark, table, tmp_path):
     VersionedTable(spark, table.path, COUNTS, ["key"]).upsert(counts(spark, a=1), 0)
-    (from_an_earlier_run,) = tmp_path.iterdir()
-    for version in range(1, 7):
+    from_an_earlier_run = data_files(tmp_path)
+    for version in range(1, 8):
         table.merge(counts(spark, a=1), version, ADD)
-    assert rows(table.read()) == [("a", 7)]
-    assert from_an_earlier_run.exists()
-    assert len(list(tmp_path.iterdir())) <= 5
+    assert rows(table.read()) == [("a", 8)]
+    assert from_an_earlier_run <= data_files(tmp_path)
+    assert {int(file.parent.name[:12]) for file in data_files(tmp_path)} == {0, 5, 6, 7}
 
 
 def test_a_table_replaced_in_every_batch_keeps_only_recent_versions(spark, table, tmp_path):
     for version in range(6):
         table.replace(counts(spark, a=version), version)
     assert rows(table.read(before=5)) == [("a", 4)]
-    assert len(list(tmp_path.iterdir())) == 3
+    assert len({file.parent for file in data_files(tmp_path)}) == 3
+
+
+def test_a_small_change_and_its_compaction_leave_the_bulk_of_a_table_alone(spark, table, tmp_path):
+    table.upsert(spark.range(1000).selectExpr("string(id) AS key", "id AS count"), 0)
+    bulk = data_files(tmp_path)
+    table.upsert(counts(spark, a=1), 1)
+    table.upsert(counts(spark, a=2), 2, instead_of=counts(spark, **{"7": 7}))
+    table.upsert(counts(spark, b=3), 3)
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - bulk)).count() == 4 + 2 + 3
+    assert table.read().count() == 1001
+
+
+def test_a_batch_and_its_compaction_read_and_write_only_the_days_it_touches(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), TIMED, ["timestamp"], "timestamp", compact_after=2)
+    table.upsert(frame(spark, TIMED, [(at(86400 * day), 1) for day in range(30)]), 0)
+    touched = {f"_day={int(at(86400 * day).timestamp()) // 86400}" for day in (2, 29)}
+    others = {file: file.read_bytes() for file in data_files(tmp_path) if file.parent.name not in touched}
+    for file in others:
+        file.write_bytes(b"Damaged on purpose: reading this day would fail.")
+
+    for version in range(1, 4):
+        batch = frame(spark, TIMED, [(at(86400 * 2), 10), (at(86400 * 29), 10)])
+        table.merge(batch, version, summing(["timestamp"], "count"))
+    assert {file.parent.name for file in data_files(tmp_path) - others.keys()} == touched
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert [count for _, count in rows(table.read())] == [31 if day in (2, 29) else 1 for day in range(30)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 30
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])

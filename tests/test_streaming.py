@@ -20,12 +20,12 @@ from tests.background import run_selected
 from tests.compare import assert_same, expected
 
 CHAT_JOBS = {
-    "stream_running_totals": (RunningTotals, "totals"),
-    "stream_emote_heat": (EmoteHeat, "scores"),
-    "stream_dedup_counts": (DeduplicatedCounts, "counts"),
-    "stream_sliding_leaderboard": (Leaderboard, "board"),
-    "stream_burst_alerts": (BurstAlerts, "alerts"),
-    "stream_chatter_sessions": (ChatterSessions, "sessions"),
+    "stream_running_totals": (RunningTotals, lambda job: job.totals.read()),
+    "stream_emote_heat": (EmoteHeat, EmoteHeat.scores),
+    "stream_dedup_counts": (DeduplicatedCounts, DeduplicatedCounts.counts),
+    "stream_sliding_leaderboard": (Leaderboard, lambda job: job.board.read()),
+    "stream_burst_alerts": (BurstAlerts, lambda job: job.alerts.read()),
+    "stream_chatter_sessions": (ChatterSessions, lambda job: job.sessions.read()),
 }
 OTHER_JOBS = ["stream_dictionary_refresh", "refresh_roster_job", "monitor_feeds_job"]
 
@@ -58,17 +58,18 @@ def stored_after_failures(data, folder, name):
     spark = data.spark
     if name == "refresh_roster_job":
         arrivals = replay(data.read("stream_pages"), "snapshot_ts", 2 * HOUR)
-        return with_failures(lambda: RosterJob(spark, folder), arrivals).roster
+        return with_failures(lambda: RosterJob(spark, folder), arrivals).roster.read()
     if name == "monitor_feeds_job":
         tracked = checkpoint(ranked_channels(latest_polls(data.polls())))
         arrivals = replay(data.read("feed_status"), "ts", HOUR)
-        return with_failures(lambda: FeedMonitor(spark, folder, lambda: tracked), arrivals).to_revive
+        return with_failures(lambda: FeedMonitor(spark, folder, lambda: tracked), arrivals).to_revive.read()
     arrivals = replay(data.read("chat_lines"), "landed_at", 5000)
     if name == "stream_dictionary_refresh":
         responses = data.read("emote_set_responses")
-        return with_failures(lambda: RefreshingCounts(spark, folder, lambda: responses), arrivals).counts
-    kind, table = CHAT_JOBS[name]
-    return getattr(with_failures(lambda: kind(spark, folder, data.dictionary), arrivals), table)
+        job = with_failures(lambda: RefreshingCounts(spark, folder, lambda: responses), arrivals)
+        return job.counts.read()
+    kind, stored = CHAT_JOBS[name]
+    return stored(with_failures(lambda: kind(spark, folder, data.dictionary), arrivals))
 
 
 @pytest.fixture(scope="module")
@@ -81,4 +82,4 @@ def stored_tables(request, spark, odd_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [*CHAT_JOBS, *OTHER_JOBS])
 def test_many_batches_with_failures_give_the_result_of_one(stored_tables, odd_dir, name):
-    assert_same(stored_tables[(name,)].result().read(), expected(name, odd_dir))
+    assert_same(stored_tables[(name,)].result(), expected(name, odd_dir))
