@@ -7,18 +7,15 @@ import duckdb
 import pyarrow as pa
 
 from emotally.plans.registry import expected_sql
-from emotally.sources.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of an archive."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
