@@ -39,11 +39,14 @@ def trending(
     hits: DataFrame, seconds: int = 10 * MINUTE, size: int = 10, damping: int = 10
 ) -> DataFrame:
     """The emotes that grew most in each window. ``damping`` keeps rare ones from dominating."""
-    series = Window.partitionBy("emote").orderBy("window_start")
-    follows = F.lag("window_start").over(series) == shifted("window_start", -seconds)
+    # Each count is also booked under the next window, so an emote's history is never sorted as a whole.
+    now = F.struct("window_start", "count", F.lit(0).alias("previous_count"))
+    next_start = shifted("window_start", seconds).alias("window_start")
+    carried = F.struct(next_start, F.lit(0).alias("count"), F.col("count").alias("previous_count"))
     rising = (
         windowed_totals(hits, seconds)
-        .withColumn("previous_count", F.when(follows, F.lag("count").over(series)).otherwise(0))
+        .select("emote", F.inline(F.array(now, carried)))
+        .transform(summing(["window_start", "emote"], "count", "previous_count"))
         .where("count > previous_count")
         .withColumn("growth", (F.col("count") + damping) / (F.col("previous_count") + damping))
     )
@@ -55,14 +58,7 @@ def dense_series(
 ) -> DataFrame:
     """Every code's count in every window from the first hit to the last, with running figures."""
     emotes = dictionary.lookup().rows.withColumnRenamed("code", "emote")
-    filled = WindowedSeries(windowed_totals(hits, seconds), "emote", seconds).filled(emotes)
-    series = Window.partitionBy("emote").orderBy("window_start")
-    return filled.withColumns(
-        {
-            "moving_avg": F.avg("count").over(series.rowsBetween(1 - average_over, 0)),
-            "running_total": F.sum("count").over(series.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-    )
+    return WindowedSeries(windowed_totals(hits, seconds), "emote", seconds).filled(emotes, average_over)
 
 
 def set_usage(catalog: DataFrame, counts: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emotally.functions.times import period_starts, shifted
+from emotally.functions.times import period_start, period_starts, seconds_between, shifted
 from emotally.operators.counts import summing
 from emotally.operators.joins import shuffled
-from emotally.storage.scratch import checkpoint_with
+from emotally.operators.sequences import Ordered
+from emotally.storage.scratch import checkpoint, checkpoint_with
 
 _WINDOWS_PER_STRETCH = 1440
 
@@ -26,9 +27,12 @@ class WindowedSeries:
         self.first = F.timestamp_seconds(F.lit(span["first"]).cast("long"))
         self.last = F.timestamp_seconds(F.lit(span["last"]).cast("long"))
 
-    def filled(self, keys: DataFrame) -> DataFrame:
-        """The series of the given distinct keys, with a count of 0 in every window that had none."""
-        # Windows are listed a stretch at a time, so that a long series never forms one huge array.
+    def filled(self, keys: DataFrame, average_over: int) -> DataFrame:
+        """The series of the given distinct keys, with a count of 0 in every window that had none.
+
+        Each window also gets the ``moving_avg`` of the last ``average_over`` and the ``running_total``.
+        A series is listed and summed a stretch at a time, so no task holds all of a long one.
+        """
         length = _WINDOWS_PER_STRETCH * self.seconds
         stretches = F.explode(period_starts(self.first, self.last, length)).alias("stretch")
         begin = F.greatest("stretch", self.first)
@@ -36,8 +40,18 @@ class WindowedSeries:
         zeros = (
             keys.select(self.key, stretches)
             .repartition(self.key, "stretch")
-            .select(F.explode(period_starts(begin, end, self.seconds)), self.key, F.lit(0))
+            .select(F.explode(period_starts(begin, end, self.seconds)), self.key, F.lit(0), F.lit(0))
         )
-        counted = self.counts.join(shuffled(keys), self.key, "left_semi").select(*self.counts.columns)
-        rows = counted.union(zeros).repartition(self.key)
-        return summing(["window_start", self.key], "count")(rows)
+        # A count enters the moving sum in its own window, and leaves it so many windows later.
+        counted = self.counts.join(shuffled(keys), self.key, "left_semi")
+        entering = counted.selectExpr("window_start", self.key, "count", "count AS change")
+        later = shifted("window_start", average_over * self.seconds)
+        leaving = counted.where(later <= self.last).select(later, self.key, F.lit(0), -F.col("count"))
+        rows = summing(["window_start", self.key], "count", "change")(entering.union(leaving).union(zeros))
+
+        in_order = Ordered([self.key], ["window_start"], period_start("window_start", length))
+        summed = in_order.with_sum_before(checkpoint(rows), total=F.col("count"), recent=F.col("change"))
+        windows = F.least(seconds_between(self.first, "window_start") / self.seconds + 1, F.lit(average_over))
+        average = (F.expr("recent + change") / windows).alias("moving_avg")
+        running = F.expr("total + count AS running_total")
+        return summed.select("window_start", self.key, "count", average, running)

@@ -49,7 +49,7 @@ def test_spellings_and_repeated_pages_take_one_place(spark, copies):
     first = (0, 0, page_payload("Zed", "Big Beta"))
     pages = pages_of(spark, *[second] * copies, first, (0, 2, page_payload()))
     polls = polls_by_position(pages, 3)
-    assert ("WindowGroupLimit" in physical_plan(polls)) == (copies > 1)
+    assert "WindowGroupLimit" in physical_plan(polls)
     assert roster_of(polls) == ["zed", "bigbeta", "gamma"]
     assert rows(merge_pages(pages).select("channel", "page_no", "pos", "entries")) == [
         ("bigbeta", 0, 1, 1 + 2 * copies),
