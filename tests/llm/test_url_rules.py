@@ -3,6 +3,7 @@
 import random
 
 from emotally.llm import queries, statements
+from emotally.llm.__main__ import main
 from emotally.llm.url_rules import judge_urls
 from tests.compare import assert_same, physical_plan, rows
 from tests.llm.corpus import assert_clashes_kept, corpus_sql, table, with_clashes
@@ -17,6 +18,11 @@ def test_the_query_agrees_with_its_sql_and_runs_no_python(spark, data_dir):
     assert_same(result, corpus_sql(statements.URL_VERDICTS_SQL, data_dir))
 
 
+def test_the_command_line_writes_the_result(spark, data_dir, tmp_path):
+    main(["url_verdicts", data_dir, f"{tmp_path}/out"])
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), corpus_sql(statements.URL_VERDICTS_SQL, data_dir))
+
+
 def test_odd_urls_repeated_rows_and_clashing_columns(spark):
     long_path = "/en/" + "x" * 100_000
     cases = [
