@@ -5,6 +5,8 @@ A stage takes a session, the documents that the previous stage kept and the fold
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from emotally.llm.mixing import cyclic_weights, plan_mix
 from emotally.llm.near_duplicates import drop_near_duplicates
 from emotally.llm.quality_rules import apply_quality_rules, train_ngram_model
 from emotally.llm.queries import SOURCE_WEIGHTS, read_table
+from emotally.session import create_session
 from emotally.storage.scratch import scratch_table
 
 
@@ -70,3 +73,11 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", metavar="DATA", help="the folder of the tables")
+    parser.add_argument("output", metavar="OUTPUT", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(create_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
