@@ -15,6 +15,7 @@ from emotally.llm.mixing import cyclic_weights, plan_mix
 from emotally.llm.near_duplicates import find_near_duplicates
 from emotally.llm.quality_rules import apply_quality_rules, train_ngram_model
 from emotally.llm.sentence_dedup import remove_repeated_spans
+from emotally.llm.texts import limit_arrow_batches
 from emotally.llm.url_rules import judge_urls
 
 # The host, path and verdict of each rule.
@@ -28,7 +29,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``pages`` and ``benchmark``."""
+    """One of the tables ``documents``, ``labels``, ``pages`` and ``benchmark``, for small Arrow batches."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

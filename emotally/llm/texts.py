@@ -9,17 +9,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from emotally.llm.arrays import hash_bytes, hash_windows, mix, number_values, owners_of, portions, ranges
 
+BATCH_BYTES = 12 * 2**20
 CHUNK_BYTES = 2**19
 CHUNK_ROWS = 2**12
 
 WHITESPACE = b" \t\n\v\f\r"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _NEWLINE = ord("\n")
 
 
@@ -156,6 +158,16 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return portions(np.maximum(sizes, limit // CHUNK_ROWS), limit)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of ``BATCH_BYTES``, unless the session has a limit of its own.
+
+    Each task holds several copies of a batch outside the heap, which Spark's default makes too large for
+    a small executor. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def over_texts(
     compute: Callable[[Texts], pa.Array], result_type: DataType | str, text: Column | str = "text"
 ) -> Column:
