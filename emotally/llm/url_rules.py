@@ -42,14 +42,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     located = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
 
     by_host = enclosing_prefixes(
-        located.select(_host_key().alias("key"), F.struct("*").alias("point")),
+        _points(located, _host_key(), F.xxhash64("path")),
         rules.select(_host_key().alias("key"), F.col("host").alias("value")).distinct(),
     )
     tried = by_host.select("number", "point.*", F.explode_outer("stack").alias("rule_host"))
     text = F.concat("host", "path")
     ranked = F.struct(F.length(text), F.length("host"), text.alias("rule"), "verdict")
     by_path = enclosing_prefixes(
-        tried.select(_path_key("rule_host").alias("key"), F.struct("*").alias("point")),
+        _points(tried, _path_key("rule_host"), F.col("number")),
         rules.select(_path_key("host").alias("key"), ranked.alias("value")),
     )
     judged = by_path.groupBy("point.number").agg(
@@ -69,13 +69,14 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each ``point`` with a unique ``number`` and the ``stack`` of the prefixes of its ``key``.
 
     ``prefixes`` has distinct keys, each with a ``value``; a stack lists the values, outermost first.
-    The points and both ends of every prefix's interval are sorted into ranges of equal size, which
-    splits even one very common key. A sweep along each range pushes a prefix where its interval opens
-    and pops it where it closes. An interval that spans several ranges opens again in each.
+    The points and both ends of every prefix's interval are sorted into ranges of equal size. A very common
+    key is split by the points' ``spread``, and then by the task that read them. A sweep along each range
+    pushes a prefix where its interval opens and pops it where it closes. An interval that spans several
+    ranges opens again in each.
     """
     key = F.col("key").cast("binary")
     ends = [(key, _OPEN), (F.concat(key, F.lit(_AFTER_ALL)), _CLOSE)]
-    events = points.select(key.alias("at"), F.lit(_POINT).alias("step"), "point").unionByName(
+    events = points.select(key.alias("at"), F.lit(_POINT).alias("step"), "spread", "point").unionByName(
         prefixes.select(
             F.inline(F.array(*(F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ends))),
             key.alias("prefix"),
@@ -87,7 +88,7 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     tasks = shuffle_tasks(points.sparkSession)
     ranged = scratch_table(
         events.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(tasks, *order, "origin")
+        .repartitionByRange(tasks, *order, "spread", "origin")
         .withColumns({"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
     )
     reopened = (
@@ -116,6 +117,10 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _points(rows: DataFrame, key: Column, spread: Column) -> DataFrame:
+    return rows.select(key.alias("key"), spread.alias("spread"), F.struct("*").alias("point"))
+
+
 def _host_key() -> Column:
     """The labels in reverse, each ended by a dot: ``com.example.`` starts all its subdomains' keys."""
     return F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit("."))
