@@ -25,7 +25,8 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?\d[\d.eE+-]*+"
 _RESPELT = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"?-?Infinity"?)\z'
 # Private-use characters that mark a token's kind while a payload is read member by member.
-_WAS_STRING, _WAS_NUMBER = "", ""
+_WAS_STRING, _WAS_NUMBER = "\ue000", "\ue001"
+_MARKS = rf'(?s)\A[{_WAS_STRING}{_WAS_NUMBER}](.*)|"{_WAS_NUMBER}([^"]*)"|("){_WAS_STRING}'
 
 
 def decode_object(payload: str, fields: str) -> Column:
@@ -86,32 +87,25 @@ def _doubtful(value: str, kind: DataType) -> str:
 
 
 def _read(text: str, kind: DataType) -> str:
-    """Read the variable ``text``, JSON with marked tokens, a level at a time with strings as members."""
-    inner = f"{text}_"
-
-    def member(source: str, of_kind: DataType) -> str:
-        return _let(f"{inner}_", source, _read(f"{inner}_", of_kind))
-
+    """Read JSON with marked tokens, a level at a time and with strings as members, which never fails."""
+    each = f"{text.partition('.')[0]}_"
     match kind:
         case StructType():
             keys = {field.name: f"`{_WAS_STRING}{field.name}`" for field in kind}
             schema = ", ".join(f"{key} string" for key in keys.values())
-            fields = (f"{member(f'{inner}.{keys[name]}', kind[name].dataType)} AS {name}" for name in keys)
-            built = _let(inner, f"from_json({text}, '{schema}')", f"struct({', '.join(fields)})")
+            fields = (f"{_read(f'{each}.{keys[name]}', kind[name].dataType)} AS {name}" for name in keys)
+            built = _let(each, f"from_json({text}, '{schema}')", f"struct({', '.join(fields)})")
             return f"if(startswith({text}, '{{'), {built}, NULL)"
         case ArrayType():
-            members = f"from_json({text}, 'array<string>')"
-            return f"transform({members}, {inner} -> {_read(inner, kind.elementType)})"
+            return f"transform(from_json({text}, 'array<string>'), {each} -> {_read(each, kind.elementType)})"
         case MapType():
             last_first = f"reverse(map_entries(from_json({text}, 'map<string, string>')))"
-            newest = f"filter({inner}, (entry, place) -> array_position({inner}.key, entry.key) = place + 1)"
-            entry = f"struct(substr(entry.key, 2), {member('entry.value', kind.valueType)})"
-            return _let(inner, last_first, f"map_from_entries(transform({newest}, entry -> {entry}))")
+            newest = f"filter({each}, (entry, place) -> array_position({each}.key, entry.key) = place + 1)"
+            entry = f"struct(substr({each}_.key, 2), {_read(f'{each}_.value', kind.valueType)})"
+            return _let(each, last_first, f"map_from_entries(transform({newest}, {each}_ -> {entry}))")
         case StringType():
-            unmarked = f"""regexp_replace({text}, '"{_WAS_NUMBER}([^"]*)"|("){_WAS_STRING}', '$1$2')"""
-            return f"if(left({text}, 1) IN ('{_WAS_STRING}', '{_WAS_NUMBER}'), substr({text}, 2), {unmarked})"
-    number = f"try_cast(substr({text}, 2) AS {kind.simpleString()})"
-    return f"if(startswith({text}, '{_WAS_NUMBER}'), {number}, NULL)"
+            return f"regexp_replace({text}, r'{_MARKS}', '$1$2$3')"
+    return f"try_cast(regexp_extract({text}, r'\\A{_WAS_NUMBER}(.*)') AS {kind.simpleString()})"
 
 
 def _let(name: str, value: str, body: str) -> str:

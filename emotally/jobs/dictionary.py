@@ -14,8 +14,8 @@ from emotally.operators.emote_sets import GLOBAL_SET, decode_sets, newest_carrie
 from emotally.operators.validation import refused
 from emotally.storage.versioned import VersionedTable
 
-CODES = "code string, response_id bigint, fetched_at timestamp"
-PASSED_OVER = "response_id bigint, fetched_at timestamp, reason string"
+CODES = "code string, response_id bigint, fetched_at timestamp, set_id string"
+PASSED_OVER = "response_id bigint, fetched_at timestamp, reason string, set_id string"
 
 
 class DictionaryStore:
@@ -23,16 +23,16 @@ class DictionaryStore:
 
     def __init__(self, spark: SparkSession, folder: str, set_ids: Sequence[str] = (GLOBAL_SET,)) -> None:
         self.set_ids = set_ids
-        self.codes = VersionedTable(spark, f"{folder}/codes", CODES, ["code"])
+        self.codes = VersionedTable(spark, f"{folder}/codes", CODES, ["set_id", "code"])
         self.passed_over = VersionedTable(
-            spark, f"{folder}/passed_over", PASSED_OVER, ["response_id"]
+            spark, f"{folder}/passed_over", PASSED_OVER, ["set_id", "response_id"]
         )
 
     def load(self, responses: DataFrame) -> None:
         """Replace the dictionary with the sets, each as the newest answer that carries it lists it.
 
         If some set has no such answer, all answers are reported, the stored dictionary stays as it was
-        and ``MissingDictionaryError`` is raised. A code in several sets names the newest of their answers.
+        and ``MissingDictionaryError`` is raised.
         """
         codes, reports = [], []
         for set_id in self.set_ids:
@@ -44,11 +44,9 @@ class DictionaryStore:
             fetched_at = F.timestamp_micros(F.lit(carrier.fetched_micros))
             wins_tie = (F.col("fetched_at") == fetched_at) & (F.col("response_id") > carrier.response_id)
             reports.append(_reasons(responses.where((F.col("fetched_at") > fetched_at) | wins_tie), set_id))
-            codes.append(carrier.codes)
+            codes.append(carrier.codes.withColumn("set_id", F.lit(set_id)))
         self._report(reports)
-        newest = F.max(F.struct("fetched_at", "response_id")).alias("newest")
-        listed = reduce(DataFrame.union, codes).groupBy("code").agg(newest).select("code", "newest.*")
-        self.codes.replace(listed, self.codes.next_version())
+        self.codes.replace(reduce(DataFrame.union, codes), self.codes.next_version())
 
     def dictionary(self) -> Dictionary:
         """The stored codes, ready for matching."""
@@ -57,10 +55,9 @@ class DictionaryStore:
         return Dictionary.of(self.codes.read())
 
     def _report(self, reports: list[DataFrame]) -> None:
-        answers = reduce(DataFrame.union, reports).groupBy("response_id", "fetched_at")
-        reasons = answers.agg(F.min("reason").alias("reason"))
-        self.passed_over.replace(reasons, self.passed_over.next_version())
+        self.passed_over.replace(reduce(DataFrame.union, reports), self.passed_over.next_version())
 
 
 def _reasons(responses: DataFrame, set_id: str) -> DataFrame:
-    return refused(decode_sets(responses, [set_id]), "response_id", "fetched_at")
+    reasons = refused(decode_sets(responses, [set_id]), "response_id", "fetched_at")
+    return reasons.withColumn("set_id", F.lit(set_id))

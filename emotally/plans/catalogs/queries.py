@@ -37,7 +37,7 @@ def load_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dictionary: the global set's codes in the newest answer that carries it."""
     store = DictionaryStore(spark, scratch_folder(spark, "dictionary"))
     store.load(Inputs(spark, data_dir).read("emote_set_responses"))
-    return store.codes.read()
+    return store.codes.read().drop("set_id")
 
 
 def load_full_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:

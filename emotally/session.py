@@ -12,6 +12,10 @@ CONTEXT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch of several writes generates more classes than the default cache holds, and would
+    # compile them all again every time. Queries share them only if their sessions share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SQL_DEFAULTS = {

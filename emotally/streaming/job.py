@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -77,6 +79,15 @@ class StreamJob(ABC):
         """Work off what has arrived on ``stream`` and return."""
         self.start(stream).awaitTermination()
 
+    @contextmanager
+    def _meanwhile(self, *writes: Callable[[], object]) -> Iterator[None]:
+        """Do writes that the block does not depend on beside it, and wait for them at its end."""
+        with ThreadPoolExecutor(len(writes)) as pool:
+            started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
+            yield
+            for write in started:
+                write.result()
+
     def _table(
         self, name: str, schema: str, keys: Sequence[str], time_column: str | None = None
     ) -> VersionedTable:

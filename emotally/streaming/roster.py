@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emotally.operators.joins import shuffled
+from emotally.operators.joins import Lookup, shuffled
 from emotally.operators.listings import SNAPSHOT
 from emotally.operators.periods import START, STOP, membership_periods
 from emotally.operators.ranking import top_per_group
@@ -79,26 +79,29 @@ class RosterJob(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         version, recent = batch.number, self._recent(rows.schema.toNullable().toDDL())
-        opened = self.open_snapshots(version)
-        arrived = rows.join(opened, "collector_id", "left")
+        opened = Lookup.of(self.open_snapshots(version))
+        arrived = opened.join(rows, ["collector_id"], "left")
         pages = arrived.where(_STILL_OPEN).drop("open_ts").unionByName(recent.read(version))
         polls = checkpoint(self.channel_list(pages, self.size))
 
         unreadable = polls.where("NOT usable").selectExpr(*SNAPSHOT, "'unreadable' AS reason")
         late = arrived.where("snapshot_ts < open_ts").selectExpr(*SNAPSHOT, "'late'")
-        self._logs(unreadable.union(late), "skipped_snapshots", batch.label)
-        recent.replace(pages.join(_still_needed(polls), SNAPSHOT, "left_semi"), version)
+        with self._meanwhile(
+            lambda: self._logs(unreadable.union(late), "skipped_snapshots", batch.label),
+            lambda: recent.replace(pages.join(_still_needed(polls), SNAPSHOT, "left_semi"), version),
+        ):
+            periods = self._store_changes(polls, opened, version)
 
-        periods = self._store_changes(polls, opened, version)
+        # The roster is written last, so readers that go by its version find all the other tables there.
         since = periods.where("valid_to IS NULL").withColumnRenamed("valid_from", "tracked_since")
         self.roster.replace(ranked_channels(latest_polls(polls)).join(shuffled(since), _TRACKED), version)
 
-    def _store_changes(self, polls: DataFrame, opened: DataFrame, version: int) -> DataFrame:
+    def _store_changes(self, polls: DataFrame, opened: Lookup, version: int) -> DataFrame:
         """Take back what the open snapshots did, apply the polls from them on, and return the periods."""
-        reopened = TimeSpans.of(opened, "open_ts")
+        reopened = TimeSpans.of(opened.rows, "open_ts")
 
         def beside_open(rows: DataFrame, condition: str) -> DataFrame:
-            return rows.join(opened, "collector_id", "left").where(condition).select(*rows.columns)
+            return opened.join(rows, ["collector_id"], "left").where(condition).select(*rows.columns)
 
         actions = self._actions.upsert(
             beside_open(roster_history(polls, [START, STOP]), _STILL_OPEN),

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Hadoop starts a process for every local file that it creates. This is the cheapest way to.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
             # Otherwise every tiny state store reserves megabytes of disk ahead.
             "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             # A zone that is 5:45 from UTC shows up any result that depends on the session's zone.

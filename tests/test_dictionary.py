@@ -88,8 +88,8 @@ def test_the_store_takes_the_newest_carrier_and_reports_the_newer_answers(spark,
             (1, None),
         )
     )
-    assert rows(store.codes.read()) == [("Grin", 1, at(5))]
-    assert rows(store.passed_over.read()) == [(2, at(5), "no_payload"), (3, at(9), "list_missing")]
+    assert rows(store.codes.read()) == [("Grin", 1, at(5), "0")]
+    assert rows(store.passed_over.read()) == [(2, at(5), "no_payload", "0"), (3, at(9), "list_missing", "0")]
 
 
 def test_a_failed_load_leaves_the_stored_dictionary(spark, tmp_path):
@@ -100,4 +100,4 @@ def test_a_failed_load_leaves_the_stored_dictionary(spark, tmp_path):
     with pytest.raises(MissingDictionaryError):
         store.load(answers(spark, (1, "<html>")))
     assert codes_of(store.dictionary()) == ["Grin"]
-    assert rows(store.passed_over.read()) == [(0, at(1), "not_json")]
+    assert rows(store.passed_over.read()) == [(0, at(1), "not_json", "0")]
