@@ -4,7 +4,7 @@ The operators take a table of documents with an integer ``doc_id`` and a ``text`
 
 - Every input row gives one output row, repeated rows included, unless the operator is a filter.
 - Other columns pass through, unless an operator says otherwise. One named like a result is replaced.
-- A null text is read as an empty one, and an empty table gives an empty table.
+- Texts of any length are read whole. A null text is an empty one. An empty table gives an empty table.
 - Rows equal in ``doc_id`` and ``text`` are one document and get the same result. Rows that share only
   the id are different documents. Where order matters it is that of ``doc_id``, with null last.
 """

@@ -92,8 +92,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule | No
     """Add whether each document is ``contaminated``, by the leaks that ``find_leaks`` defines.
 
     Its worst leak is added as ``item_id``, ``coverage`` and ``tiles``, with the smaller item id on a tie.
-    A clean document, as one with a null or empty text always is, has coverage 0 and nulls. Columns with a
-    result's name are replaced.
+    A clean document, as one with a null or empty text always is, has coverage 0 and nulls. Long texts are
+    searched whole, and repeated rows stay repeated. No documents give no rows, and an empty benchmark
+    leaves all clean. Columns with a result's name are replaced.
     """
     leak = F.struct("item_id", "coverage", "tiles")
     worst = F.min(F.struct(-F.col("coverage"), leak.alias("leak")))["leak"]

@@ -107,8 +107,9 @@ def train_kernel_model(
 def score_quality(docs: DataFrame, model: KernelModel, threshold: float = 0.5) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 where the score reaches ``threshold``, else 0.
 
-    The score depends on the whole text and on nothing else, so equal texts tie. A null text scores as
-    the empty one. Columns with a result's name are replaced.
+    The score depends on the whole text, however long, and on nothing else, so equal texts and repeated
+    rows tie. A null text scores as the empty one. An empty table gives no rows. Columns with a result's
+    name are replaced.
     """
 
     def score(texts: Texts) -> pa.Array:

@@ -94,7 +94,8 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
 
     Missing evidence is neutral: a page without text has a null ``text_lang`` and goes by the rest, and
     so on down to the prior of all pages. Ties go to the first language by name. Repeated rows each count
-    and each get a row. Other columns pass through unless they have a result's name.
+    and each get a row. Long pages are read whole, and an empty table gives no rows. Other columns pass
+    through unless they have a result's name.
     """
     languages = model.languages
     host = F.regexp_replace(url_host(F.col("url")), r"^.*@|:\d*$|\.$", "")

@@ -76,7 +76,8 @@ def train_language_model(
     """Count all words of all texts, and run ``iterations`` of Baum-Welch over all their tokens.
 
     For Baum-Welch a text is cut into consecutive pieces of ``piece_tokens``, which bounds the memory of
-    the backward pass. A null text is an empty one, and repeated rows count each time.
+    the backward pass. A null text is an empty one, and repeated rows count each time. An empty table
+    gives a model that knows no token.
     """
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_words, "word long, form long, count long")
@@ -104,7 +105,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, frequent_words: int = 2**
     add-one unigram model. A token is known if it occurred in training. The counts of at most
     ``frequent_words`` words are sent to every task and the others are joined, which changes no result.
 
-    A null or empty text is the end token alone. Repeated rows stay repeated; other columns are dropped.
+    A null or empty text is the end token alone, and the scaling keeps any long one from underflowing.
+    Repeated rows stay repeated, with equal scores. An empty table gives no rows. Other columns are dropped.
     """
     log_form_sizes = np.log10(model.form_tokens + model.form_words + 1)
     reader = _Reader(model.hmm, *_frequent(model, frequent_words), log_form_sizes)

@@ -98,7 +98,7 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule | None = None) -> Data
 
     A text without a repeat is unchanged, null included; one that is all repeats becomes empty. Rows equal
     in id and text are one document, so they do not empty each other. A column named ``removed_lines`` is
-    replaced.
+    replaced. Lines of any length are compared whole, a null id comes last, and an empty table gives no rows.
     """
     rule = rule or LineRule()
     described = docs.select(document_key().alias("doc"), over_texts(rule.describe, _LINES).alias("lines"))

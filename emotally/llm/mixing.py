@@ -71,7 +71,8 @@ def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_epochs: in
 
     A null source is a source like any other, and a null text has size 0. A source without words or
     without a positive weight gives nothing. Rows equal in ``doc_id`` and ``text`` each count, and tie:
-    they are taken equally often.
+    they are taken equally often. A long text is taken whole or not at all. An empty table gives an empty
+    mix. Other columns stay in ``Mix.documents``, where one named ``epoch`` is replaced.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("A mix needs a share of 0 or more and at least one epoch.")

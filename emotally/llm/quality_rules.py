@@ -99,7 +99,8 @@ def apply_quality_rules(
     The counts are ``n_words`` and those of ``TextCounts``. A document is ``base_failed`` if it has fewer
     than ``min_words``, or more than ``max_repeat_percent`` of them in repeated windows. Any other is kept
     if its ``quality_probability`` reaches ``min_probability``. Null and empty texts count 0 throughout
-    and fail. Each row is judged alone, and columns with a result's name are replaced.
+    and fail; long ones are read whole. Each row is judged alone, so repeated rows get the same verdict.
+    An empty table gives no rows, and columns with a result's name are replaced.
     """
 
     def judge(texts: Texts) -> pa.Array:

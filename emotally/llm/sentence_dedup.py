@@ -73,7 +73,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule | None = None) -> Data
 
     A text without a repeat is unchanged, null included; one that is all repeats becomes empty. Rows equal
     in id and text are one document, so they do not empty each other. A column named ``removed_chars`` is
-    replaced.
+    replaced. Long texts are searched whole, a null id comes last, and an empty table gives no rows.
     """
     rule = rule or SpanRule()
     hashed = docs.select(document_key().alias("doc"), over_texts(rule.spans, _SPANS).alias("spans"))

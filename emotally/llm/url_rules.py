@@ -30,6 +30,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     A null URL, or one without ``://``, has an empty host and path and fits no rule. A rule's null path
     fits every path; rules without a host or a known verdict are ignored. Repeated pages stay repeated.
     Other columns pass through unless they have a result's name; they are shuffled, so select few.
+    A URL may be of any length. No pages give no rows, and without rules every page gets the default.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}, not {default!r}.")
