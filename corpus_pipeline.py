@@ -1,6 +1,7 @@
 """From raw documents to a training mix, in five stages.
 
 A stage takes a session, the documents that the previous stage kept and the folder of the tables.
+Every stage reads texts whole, passes further columns on whatever their names, and gives no rows for none.
 """
 
 from __future__ import annotations
