@@ -19,7 +19,7 @@ from emotally.llm.linking import spanning_links
 from emotally.llm.minhash import SignatureIndex, Similarity
 from emotally.llm.texts import Texts, over_texts
 from emotally.operators.graphs import connected_components
-from emotally.operators.joins import Lookup, fresh_name, shuffled
+from emotally.operators.joins import Lookup, fresh_name, shuffle_tasks, shuffled
 from emotally.storage.scratch import scratch_table
 
 MAX_MISS_PROBABILITY = 1e-3
@@ -101,12 +101,15 @@ def _groups(docs: DataFrame, similarity: Similarity, index: SignatureIndex) -> D
 def _signature_links(nodes: DataFrame, index: SignatureIndex) -> DataFrame:
     """Links that connect all nodes whose signatures are within ``index.max_distance``."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in index.masks()))
+    # A node has so many keys that splits of the stored table would be far too large for one task each.
     keys = (
-        nodes.select("node", F.posexplode("signature").alias("place", "chunk"))
+        nodes.repartition(shuffle_tasks(nodes.sparkSession), "node")
+        .select("node", F.posexplode("signature").alias("place", "chunk"))
         .withColumn("mask", F.explode(masks))
         .selectExpr("node", "xxhash64(place, mask, chunk & mask) AS key")
     )
-    sharing = repeated_keys(keys).sparse_join(keys, "key", "left_semi")
+    shared = repeated_keys(keys)
+    sharing = shared.join(scratch_table(shared.prefilter(keys, "key")), ["key"], "left_semi")
     members = sharing.join(shuffled(nodes), "node").selectExpr(
         "key AS group", "node", "copies", f"1 / {SIGNATURES_PER_BLOCK} AS load", "signature AS payload"
     )
