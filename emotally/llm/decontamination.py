@@ -12,20 +12,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from emotally.llm.arrays import first_occurrences, lists, offsets_of, records
 from emotally.llm.frames import NO_ID, fetch, keyed_texts, with_fields, with_notes
 from emotally.llm.texts import IN_TERM, Spans, Texts, chunks, number_per_row, over_texts
-from emotally.llm.tiling import greedy_tiles
+from emotally.llm.tiling import Tile, greedy_tiles
 from emotally.operators.joins import Lookup
 from emotally.storage.scratch import scratch_table
 
 _STOCK_PHRASE_ITEMS = 16
 _ITEMS_PER_ROW = 1024
 _MAX_FILTER_WORDS = 2**21
-_LEAKS = (
-    "doc struct<id: long, text_hash: long>, item_id long, coverage double, "
-    "tiles array<struct<item_start: long, doc_start: long, length: long>>"
+_LEAKS = pa.schema(
+    {
+        "doc": pa.struct({"id": pa.int64(), "text_hash": pa.int64()}),
+        "item_id": pa.int64(),
+        "coverage": pa.float64(),
+        "tiles": pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int64()))),
+    }
 )
 
 
@@ -67,13 +72,13 @@ class LeakRule:
                 for doc, items, text in zip(batch["doc"][part], batch["items"][part], texts, strict=True):
                     for item in items:
                         pattern = item["terms"].values.to_numpy().view(np.uint64)
-                        tiles = [tile._asdict() for tile in greedy_tiles(pattern, text, self.min_match)]
-                        coverage = sum(tile["length"] for tile in tiles) / len(pattern)
+                        tiles = greedy_tiles(pattern, text, self.min_match)
+                        coverage = sum(tile.length for tile in tiles) / len(pattern)
                         if coverage >= self.min_coverage:
                             pair = {"doc": doc.as_py(), "item_id": item["item_id"].as_py()}
                             leaks.append({**pair, "coverage": coverage, "tiles": tiles})
                 if leaks:
-                    yield pa.RecordBatch.from_pylist(leaks)
+                    yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule | None = None) -> DataFrame:
@@ -135,7 +140,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         .groupBy("doc", F.pmod(F.xxhash64("item"), F.lit(patterns.count // _ITEMS_PER_ROW + 1)))
         .agg(F.collect_list(F.struct("item_id", "terms")).alias("items"))
     )
-    return fetch(wanted.select("doc", "items"), texts, "doc").mapInArrow(rule.tile, _LEAKS)
+    suspects = fetch(wanted.select("doc", "items"), texts, "doc")
+    return suspects.mapInArrow(rule.tile, from_arrow_schema(_LEAKS))
 
 
 def _indexed_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:

@@ -40,7 +40,8 @@ def find_near_duplicates(
 
     A null or wordless text has no shingles and stays alone. Repeated rows stay repeated, and rows that
     share only an id are judged by their own texts. A null id is linked like any other, but is kept only
-    in a group without any id, whose ``component_id`` is null. Other columns are dropped.
+    in a group without any id, whose ``component_id`` is null. Long texts are shingled whole, and an empty
+    table gives no rows. Other columns are dropped.
     """
     doc_id, component_id = (F.nullif(F.col(name), F.lit(NO_ID)) for name in ("doc.id", "first.id"))
     return _groups(docs, similarity or Similarity(), index or SignatureIndex()).select(
