@@ -15,7 +15,7 @@ from emotally.storage.sinks import FileSink
 from emotally.streaming.counting import CountingJob, CountingJobWithProgress, CountingOptions
 from emotally.streaming.forwarding import start_forwarding
 from emotally.streaming.gate import LiveGate
-from emotally.streaming.job import stopping
+from emotally.streaming.job import run_together, stopping
 from emotally.streaming.roster import RosterJob
 from emotally.streaming.service import Service
 from emotally.streaming.windows import WINDOWS, WINDOWS_TABLE, WindowedCounts
@@ -167,6 +167,17 @@ def test_a_running_forwarder_takes_up_a_new_poll(spark, tmp_path, roster, poll):
     assert rows(records) == [(at(1), b"PRIVMSG A"), (at(121), b"PRIVMSG B")]
 
 
+def test_jobs_that_run_together_all_stop_when_one_fails(spark, tmp_path, dictionary, sink):
+    lines = Inbox(spark, tmp_path / "lines").deliver(chat(spark, (0, "PRIVMSG #cut")))
+    service = Service(spark, str(tmp_path), FolderBroker(str(tmp_path / "topic")))
+    forwarding = service.forward(lines, interval=1)
+    counter = service.counter(dictionary, sink, CountingOptions(strict=True))
+    starts = [lambda: forwarding, lambda: counter.subscribe(service.broker, "chat", interval=1)]
+    with pytest.raises(StreamingQueryException, match="no_message"):
+        run_together(starts, once=False)
+    assert not forwarding.isActive
+
+
 def test_a_replayed_batch_is_not_forwarded_twice(spark, tmp_path):
     lines, broker = Inbox(spark, tmp_path / "lines"), FolderBroker(str(tmp_path / "topic"))
 

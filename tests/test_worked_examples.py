@@ -216,6 +216,17 @@ def test_roster_churn(run):
     ]
 
 
+def test_roster_size_coverage(run):
+    pages = [(1, 0, page_payload(*(f"c{rank}" for rank in range(1, 202)))), (2, 60, page_payload("c201"))]
+    lines = [(0, say(f"c{rank}", "A " * hits)) for rank, hits in ((5, 1), (6, 2), (200, 0), (201, 4))]
+    lines += [(-1, say("c1", "A")), (60, say("c201", "A")), (60, say("c5", "hi")), (0, say("unlisted", "A"))]
+    assert run("roster_size_coverage", lines, pages) == [
+        (5, 3, 2, 2, 3 / 8),
+        *((size, 4, 4, 3, 0.5) for size in (10, 25, 50, 100)),
+        (200, 5, 4, 4, 5 / 8),
+    ]
+
+
 def test_emote_set_usage(run):
     slices = [slice_payload(("X", 1), ("Y", 1), ("Z", 1), ("Idle", 2), ("Loose", None))]
     slices.append(slice_payload(("X", 2)))
