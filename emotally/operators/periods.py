@@ -67,16 +67,16 @@ def membership_periods(changes: DataFrame, keys: Sequence[str], time_column: str
     )
 
 
+def period_steps(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ``step`` of 1 at the ``ts`` where each period starts, and of -1 where it ends, if it does."""
+    ends = "inline(array(struct(valid_from AS ts, 1 AS step), struct(valid_to AS ts, -1 AS step)))"
+    return periods.selectExpr(*keys, ends).where("ts IS NOT NULL")
+
+
 def unite_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge each key's overlapping and touching periods, by counting how many are open."""
-    ends = "inline(array(struct(valid_from AS ts, 1 AS step), struct(valid_to AS ts, -1 AS step)))"
-    steps = (
-        periods.selectExpr(*keys, ends)
-        .where("ts IS NOT NULL")
-        .groupBy(*keys, "ts")
-        .agg(F.sum("step").alias("step"))
-        .where("step != 0")
-    )
+    summed = period_steps(periods, keys).groupBy(*keys, "ts").agg(F.sum("step").alias("step"))
+    steps = summed.where("step != 0")
     timeline = in_time_order(keys, "ts")
     turns = timeline.with_sum_before(checkpoint(steps), open=F.col("step"))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emotally.analytics import quality, tracking
+from emotally.analytics import capture, quality, tracking
 from emotally.jobs.decoding import unpack_pages
 from emotally.operators import feeds, roster
 from emotally.operators.listings import decode_pages, page_entries
@@ -95,3 +95,9 @@ def dead_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which a reader was down, and when it was seen running again."""
     return feeds.feed_outages(Inputs(spark, data_dir).read("feed_status"))
+
+
+def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each channel's chat was tracked, really read and read twice in each hour."""
+    data = Inputs(spark, data_dir)
+    return capture.hourly_capture(data.polls(), data.read("feed_status"))
