@@ -69,6 +69,11 @@ class Deployment:
         """Count the topic's emotes per micro-batch into the two count tables."""
         self._start_counting(self.settings.window, self.settings.tracked_only).awaitTermination()
 
+    def count_chosen(self) -> None:
+        """Load the dictionary that the settings choose, then count the topic with it as ``count`` does."""
+        self._load_chosen()
+        self.count()
+
     def roster(self) -> None:
         """Keep the table of the channels that each collector tracks."""
         self._start_roster().awaitTermination()
@@ -92,7 +97,7 @@ class Deployment:
 
         Use it instead of ``roster``, ``forward`` and ``count``. Unless set, the window is a minute.
         """
-        (self.load_catalog if self.settings.dictionary == "catalog" else self.load_dictionary)()
+        self._load_chosen()
         forwarding = partial(self._service().forward, self._lines(), self._interval)
         counting = partial(self._start_counting, self.settings.window or MINUTE, tracked_only=True)
         run_together([self._start_roster, forwarding, counting], self.once)
@@ -168,6 +173,9 @@ class Deployment:
     def _roster_job(self) -> RosterJob:
         return RosterJob(self.spark, self._folder("roster"), self.settings.roster_size)
 
+    def _load_chosen(self) -> None:
+        (self.load_catalog if self.settings.dictionary == "catalog" else self.load_dictionary)()
+
     def _dictionary(self) -> Dictionary:
         store = self._catalog_store if self.settings.dictionary == "catalog" else self._dictionary_store
         return store.dictionary()

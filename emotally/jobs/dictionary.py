@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emotally.errors import MissingDictionaryError
 from emotally.operators.dictionary import Dictionary
-from emotally.operators.emote_sets import GLOBAL_SET, decode_sets, newest_carrier
+from emotally.operators.emote_sets import GLOBAL_SET, carried_sets, current_sets, decode_sets, newest_carrier
+from emotally.operators.joins import Lookup
 from emotally.operators.validation import refused
+from emotally.storage.scratch import checkpoint
 from emotally.storage.versioned import VersionedTable
 
 CODES = "code string, response_id bigint, fetched_at timestamp, set_id string"
@@ -19,9 +20,14 @@ PASSED_OVER = "response_id bigint, fetched_at timestamp, reason string, set_id s
 
 
 class DictionaryStore:
-    """Keeps ``codes``, the current dictionary, and ``passed_over``, why no newer answer was used."""
+    """Keeps ``codes``, the current dictionary, and ``passed_over``, why no newer answer was used.
 
-    def __init__(self, spark: SparkSession, folder: str, set_ids: Sequence[str] = (GLOBAL_SET,)) -> None:
+    ``set_ids`` are the chosen sets. None chooses every set that some answer carries.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, set_ids: Sequence[str] | None = (GLOBAL_SET,)
+    ) -> None:
         self.set_ids = set_ids
         self.codes = VersionedTable(spark, f"{folder}/codes", CODES, ["set_id", "code"])
         self.passed_over = VersionedTable(
@@ -31,22 +37,16 @@ class DictionaryStore:
     def load(self, responses: DataFrame) -> None:
         """Replace the dictionary with the sets, each as the newest answer that carries it lists it.
 
-        If some set has no such answer, all answers are reported, the stored dictionary stays as it was
-        and ``MissingDictionaryError`` is raised.
+        For a single set, all newer answers are reported as passed over; for each of several, the newer
+        answers that were asked for it. If no answer carries a chosen set, the report is still written, the
+        stored dictionary stays as it was and ``MissingDictionaryError`` is raised.
         """
-        codes, reports = [], []
-        for set_id in self.set_ids:
-            try:
-                carrier = newest_carrier(responses, set_id)
-            except MissingDictionaryError:
-                self._report([_reasons(responses, set_id)])
-                raise
-            fetched_at = F.timestamp_micros(F.lit(carrier.fetched_micros))
-            wins_tie = (F.col("fetched_at") == fetched_at) & (F.col("response_id") > carrier.response_id)
-            reports.append(_reasons(responses.where((F.col("fetched_at") > fetched_at) | wins_tie), set_id))
-            codes.append(carrier.codes.withColumn("set_id", F.lit(set_id)))
-        self._report(reports)
-        self.codes.replace(reduce(DataFrame.union, codes), self.codes.next_version())
+        match self.set_ids:
+            case [set_id]:
+                codes = self._one_set(responses, set_id)
+            case _:
+                codes = self._many_sets(responses)
+        self.codes.replace(codes, self.codes.next_version())
 
     def dictionary(self) -> Dictionary:
         """The stored codes, ready for matching."""
@@ -54,10 +54,39 @@ class DictionaryStore:
             raise MissingDictionaryError(f"No dictionary is stored at {self.codes.path}.")
         return Dictionary.of(self.codes.read())
 
-    def _report(self, reports: list[DataFrame]) -> None:
-        self.passed_over.replace(reduce(DataFrame.union, reports), self.passed_over.next_version())
+    def _one_set(self, responses: DataFrame, set_id: str) -> DataFrame:
+        """Search from the newest answer backwards, which leaves most of the archive undecoded."""
+        try:
+            carrier = newest_carrier(responses, set_id)
+        except MissingDictionaryError:
+            self._report(decode_sets(responses, [set_id]))
+            raise
+        fetched_at = F.timestamp_micros(F.lit(carrier.fetched_micros))
+        wins_tie = (F.col("fetched_at") == fetched_at) & (F.col("response_id") > carrier.response_id)
+        self._report(decode_sets(responses.where((F.col("fetched_at") > fetched_at) | wins_tie), [set_id]))
+        return carrier.codes.withColumn("set_id", F.lit(set_id))
+
+    def _many_sets(self, responses: DataFrame) -> DataFrame:
+        """Decode the archive in one pass, however many sets are chosen."""
+        chosen = F.isnotnull("set_id") if self.set_ids is None else F.col("set_id").isin(*self.set_ids)
+        current = checkpoint(current_sets(carried_sets(responses).where(chosen)))
+
+        age = F.struct("fetched_at", "response_id")
+        used = Lookup.of(current.select("set_id", age.alias("used")))
+        asked_for = F.explode(F.array_distinct("requested_sets")).alias("set_id")
+        requests = responses.select("response_id", "fetched_at", asked_for).where(chosen)
+        in_vain = used.join(requests, ["set_id"], "left").where(F.isnull("used") | (age > F.col("used")))
+        failed = Lookup.of(in_vain.select("response_id", F.array("set_id").alias("requested_sets")))
+        answers = failed.sparse_join(responses.drop("requested_sets"), "response_id", salted=False)
+        self._report(decode_sets(answers))
 
+        if self.set_ids is not None and used.count < len(set(self.set_ids)):
+            missing = set(self.set_ids) - {set_id for (set_id,) in current.select("set_id").collect()}
+            raise MissingDictionaryError(f"No saved answer carries the emote sets {sorted(missing)}.")
+        return current.withColumn("code", F.explode("codes"))
 
-def _reasons(responses: DataFrame, set_id: str) -> DataFrame:
-    reasons = refused(decode_sets(responses, [set_id]), "response_id", "fetched_at")
-    return reasons.withColumn("set_id", F.lit(set_id))
+    def _report(self, decoded: DataFrame) -> None:
+        """Store why these answers, each decoded for one set, cannot be used."""
+        named = decoded.withColumn("set_id", F.col("set_ids")[0])
+        reasons = refused(named, "response_id", "fetched_at", "set_id")
+        self.passed_over.replace(reasons, self.passed_over.next_version())

@@ -83,6 +83,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
+def current_sets(versions: DataFrame) -> DataFrame:
+    """Of the ``carried_sets``, each set's newest: by ``fetched_at``, then by ``response_id``."""
+    newest = F.max(F.struct("fetched_at", "response_id", "codes")).alias("newest")
+    return versions.groupBy("set_id").agg(newest).select("set_id", "newest.*")
+
+
 @dataclass(frozen=True)
 class Carrier:
     """The newest answer that carries a set.

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emotally.deployment import Deployment
 from emotally.functions.times import HOUR
 from emotally.operators.counts import (
     CHANNEL_RECORDS,
@@ -20,7 +22,7 @@ from emotally.operators.counts import (
 from emotally.operators.messages import keep_chat
 from emotally.operators.roster import latest_polls, ranked_channels
 from emotally.plans.inputs import Inputs
-from emotally.settings import Settings
+from emotally.settings import DICTIONARIES, Settings
 from emotally.sources.archive import replay
 from emotally.sources.brokers import CHAT_TOPIC, Broker, FolderBroker, Start
 from emotally.storage.scratch import checkpoint, scratch_folder
@@ -64,6 +66,22 @@ def count_emotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_counts(spark, sink)
 
 
+def count_chosen_emotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count tables of the chat topic under each ``dictionary``: all emote sets, and the catalogue."""
+    folder = scratch_folder(spark, "chosen")
+    broker, sink = FolderBroker(Inputs(spark, data_dir).path("chat_records")), FileSink(f"{folder}/tables")
+
+    def counted_with(choice: str) -> DataFrame:
+        tables = CountTables(f"{choice}_{COUNT_TABLES.channel}", f"{choice}_{COUNT_TABLES.total}")
+        settings = Settings(
+            f"{folder}/{choice}", broker, sink, data_dir, dictionary=choice, emote_sets=None, tables=tables
+        )
+        Deployment(spark, settings, once=True).count_chosen()
+        return _stored_counts(spark, sink, tables=tables).select(F.lit(choice).alias("dictionary"), "*")
+
+    return reduce(DataFrame.union, map(counted_with, DICTIONARIES))
+
+
 def tracked_emote_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts of the most-watched channels, after running the whole service."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "service")

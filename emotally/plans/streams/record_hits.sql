@@ -1,12 +1,5 @@
--- The hits in the chat topic's records, which need not hold the chat command.
--- Uses: decode_topic_records, load_dictionary_job
-SELECT partition_no, record_offset, channel, emote
-FROM (
-    SELECT *, parts[1] AS channel, unnest(parts[2:]) AS emote
-    FROM (
-        SELECT *, string_split(regexp_replace(line[strpos(line, '#') + 1:], ':', ''), ' ') AS parts
-        FROM decode_topic_records
-        WHERE contains(line, '#')
-    )
-)
-WHERE emote IN (SELECT code FROM load_dictionary_job)
+-- The hits in the chat topic's records.
+-- Uses: record_words, load_dictionary_job
+SELECT partition_no, record_offset, channel, word AS emote
+FROM record_words
+WHERE word IN (SELECT code FROM load_dictionary_job)

@@ -20,8 +20,8 @@ from emotally.storage.scratch import scratch_folder
 from emotally.storage.sinks import ConnectorSink, FileSink, Sink, cassandra_sink
 
 SETTINGS_FILE = "spark.emotally.settings"
+DICTIONARIES = ("sets", "catalog")
 
-_DICTIONARIES = ("sets", "catalog")
 _BROKERS = {"folder": FolderBroker, "kafka": KafkaBroker}
 _SINKS = {"files": FileSink, "cassandra": cassandra_sink, "connector": ConnectorSink}
 
@@ -44,7 +44,7 @@ class Settings:
     tracked_only: bool = False
     daemon: str | None = None
     dictionary: str = "sets"
-    emote_sets: tuple[str, ...] = (GLOBAL_SET,)
+    emote_sets: tuple[str, ...] | None = (GLOBAL_SET,)
     tables: CountTables = COUNT_TABLES
 
     @classmethod
@@ -68,12 +68,10 @@ class Settings:
         values["sink"] = _of_kind("sink", _SINKS, _with_delete_hook(sink))
         values["start"] = parse_start(values.get("start", "earliest"))
         values["tables"] = _build("tables", CountTables, values.get("tables", {}))
-        sets = values.get("emote_sets", [GLOBAL_SET])
-        if not sets or not isinstance(sets, list):
-            raise SettingsError(f"The emote_sets must be a list of set ids, not {sets!r}.")
-        if values.get("dictionary", "sets") not in _DICTIONARIES:
-            raise SettingsError(f"The dictionary is one of {_DICTIONARIES}, not {values['dictionary']!r}.")
-        return _build("settings", cls, {**values, "emote_sets": tuple(map(str, sets))})
+        values["emote_sets"] = _chosen_sets(values.get("emote_sets", [GLOBAL_SET]))
+        if values.get("dictionary", "sets") not in DICTIONARIES:
+            raise SettingsError(f"The dictionary is one of {DICTIONARIES}, not {values['dictionary']!r}.")
+        return _build("settings", cls, values)
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Settings:
@@ -93,6 +91,15 @@ def _with_secrets(value: Any) -> Any:
     return os.environ[value["env"]]
 
 
+def _chosen_sets(sets: Any) -> tuple[str, ...] | None:
+    """The listed set ids as text, or None for ``all``."""
+    if sets == "all":
+        return None
+    if not sets or not isinstance(sets, list):
+        raise SettingsError(f"The emote_sets must be 'all' or a list of set ids, not {sets!r}.")
+    return tuple(map(str, sets))
+
+
 def _with_delete_hook(sink: Mapping[str, Any]) -> Mapping[str, Any]:
     """Import the function that ``delete`` names as ``module:function``."""
     try:

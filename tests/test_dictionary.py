@@ -101,3 +101,32 @@ def test_a_failed_load_leaves_the_stored_dictionary(spark, tmp_path):
         store.load(answers(spark, (1, "<html>")))
     assert codes_of(store.dictionary()) == ["Grin"]
     assert rows(store.passed_over.read()) == [(0, at(1), "not_json", "0")]
+
+
+@pytest.fixture
+def mixed_answers(spark):
+    saved = [
+        (0, ["1", "2"], sets_payload({"1": ["Old"], "2": ["Gone"], "3": ["Unasked", "Grin"]})),
+        (5, ["1"], sets_payload({"1": ["Tied"]})),
+        (5, ["1", "2"], sets_payload({"1": ["Grin", "Grin", ""], "2": []})),
+        (9, ["1", "1", "4"], sets_payload({"1": ["Broken", None]})),
+        (1, ["1"], None),
+    ]
+    numbered = [(i, at(seconds), asked, 200, payload) for i, (seconds, asked, payload) in enumerate(saved)]
+    return frame(spark, EMOTE_SET_RESPONSES, numbered)
+
+
+def test_every_carried_set_comes_from_its_own_newest_answer(spark, tmp_path, mixed_answers, each_join_strategy):
+    store = DictionaryStore(spark, str(tmp_path), set_ids=None)
+    store.load(mixed_answers)
+    assert rows(store.codes.read().drop("fetched_at")) == [("Grin", 0, "3"), ("Grin", 2, "1"), ("Unasked", 0, "3")]
+    assert codes_of(store.dictionary()) == ["Grin", "Unasked"]
+    assert rows(store.passed_over.read()) == [(3, at(9), "code_missing", "1"), (3, at(9), "list_missing", "4")]
+
+
+def test_a_chosen_set_may_be_empty_but_not_missing(spark, tmp_path, mixed_answers):
+    store = DictionaryStore(spark, str(tmp_path), ["1", "2", "1"])
+    store.load(mixed_answers)
+    with pytest.raises(MissingDictionaryError, match="'4'"):
+        DictionaryStore(spark, str(tmp_path), ["3", "4"]).load(mixed_answers)
+    assert codes_of(store.dictionary()) == ["Grin"]
