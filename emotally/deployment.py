@@ -181,11 +181,13 @@ class Deployment:
         return store.dictionary()
 
     def _start_roster(self) -> StreamingQuery:
-        return self._roster_job.start(self._archive.stream("stream_pages"), self._interval)
+        refresh = None if self.once else self.settings.refresh
+        return self._roster_job.start(self._archive.stream("stream_pages"), refresh)
 
     def _start_counting(self, window: int | None, tracked_only: bool) -> StreamingQuery:
-        settings, folder = self.settings, self._folder("count")
-        gate = LiveGate(self._roster_job, f"{folder}/gate") if tracked_only else None
+        settings, folder, gate = self.settings, self._folder("count"), None
+        if tracked_only:
+            gate = LiveGate(self._roster_job, f"{folder}/gate", patience=settings.patience)
         options = CountingOptions(window, gate=gate, tables=settings.tables)
         job = CountingJobWithProgress(self.spark, folder, self._dictionary(), settings.sink, options)
         return job.subscribe(settings.broker, settings.topic, settings.start, self._interval)

@@ -57,6 +57,22 @@ def collect_top_chat_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, service.broker)
 
 
+def live_roster_forward_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat ``forwarded`` while following polls and lines together, and that ``waiting`` for a poll."""
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "follow")
+    # The pages are played back in time order, so no collector lags behind another.
+    service = Service(spark, folder, FolderBroker(f"{folder}/records"), patience=0)
+    first, *later = data.arrivals("stream_pages", "snapshot_ts")
+    with service.follow_top_chat(data.stream("chat_lines"), first(), refresh=1) as (polling, forwarding):
+        polling.processAllAvailable()
+        for arrive in later:
+            arrive()
+            polling.processAllAvailable()
+        forwarding.processAllAvailable()
+    forwarded = _published(spark, service.broker).selectExpr("'forwarded' AS state", "ts", "line")
+    return forwarded.union(service.waiting_lines().selectExpr("'waiting'", "ts", "line"))
+
+
 def count_emotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both count tables, summed over all batches, after counting the chat topic from its start."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "count")

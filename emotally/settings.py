@@ -18,6 +18,8 @@ from emotally.operators.roster import ROSTER_SIZE
 from emotally.sources.brokers import CHAT_TOPIC, Broker, FolderBroker, KafkaBroker, Start, parse_start
 from emotally.storage.scratch import scratch_folder
 from emotally.storage.sinks import ConnectorSink, FileSink, Sink, cassandra_sink
+from emotally.streaming.gate import PATIENCE
+from emotally.streaming.roster import REFRESH
 
 SETTINGS_FILE = "spark.emotally.settings"
 DICTIONARIES = ("sets", "catalog")
@@ -40,6 +42,8 @@ class Settings:
     start: Start = "earliest"
     interval: int = 1
     roster_size: int = ROSTER_SIZE
+    refresh: int = REFRESH
+    patience: int = PATIENCE
     window: int | None = None
     tracked_only: bool = False
     daemon: str | None = None

@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from emotally.storage.files import Location
 
@@ -47,6 +47,11 @@ class Ledger:
             Location(self.spark, old).delete()
             del self._last_needed[old]
 
+    def ticks(self) -> DataFrame:
+        """A stream without rows or columns that starts a micro-batch whenever there is a new note."""
+        Location(self.spark, self.folder).create()
+        return self.spark.readStream.text(self.folder).where("false").select()
+
     def _newest(self, before: int | None) -> str | None:
         names = (name for name in Location(self.spark, self.folder).children() if name[0].isdigit())
         return max((name for name in names if before is None or _version(name) < before), default=None)

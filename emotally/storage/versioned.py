@@ -59,6 +59,10 @@ class VersionedTable:
         """The number after the newest finished version."""
         return self._ledger.next_version()
 
+    def ticks(self) -> DataFrame:
+        """A stream without rows or columns that starts a micro-batch whenever a version is finished."""
+        return self._ledger.ticks()
+
     def read(
         self,
         before: int | None = None,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,6 +26,7 @@ from emotally.sources.brokers import Broker, Start, to_lines
 from emotally.storage.scratch import cached
 from emotally.storage.sinks import BatchWriter, FileSink
 from emotally.storage.versioned import VersionedTable
+from emotally.streaming.gate import Gate, with_wake_ups
 from emotally.streaming.job import StreamJob
 
 PROGRESS = "partition_no int, start_offset bigint, next_offset bigint, records bigint, hits bigint"
@@ -44,7 +44,7 @@ class CountingOptions:
 
     window: int | None = None
     time_column: str = "ts"
-    gate: Callable[[DataFrame, Batch], DataFrame] | None = None
+    gate: Gate | None = None
     tables: CountTables = COUNT_TABLES
     random_ids: bool = False
     strict: bool = False
@@ -84,6 +84,7 @@ class CountingJob(StreamJob):
         return self._quarantine.read(self.spark, REJECTED_TABLE, schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        stream = with_wake_ups(stream, self.options.gate)
         if self.options.window is None:
             # In the streaming plan this is the batch's logged time, which a replay keeps.
             return stream.withColumn("timestamp", F.current_timestamp())

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from emotally.operators.messages import keep_chat
 from emotally.sources.batches import Batch, for_each_batch
 from emotally.sources.brokers import Broker, to_records
+from emotally.streaming.gate import Gate, with_wake_ups
 from emotally.streaming.job import launch
 
 
@@ -20,7 +19,7 @@ def start_forwarding(
     folder: str,
     interval: int | None = None,
     daemon: str | None = None,
-    gate: Callable[[DataFrame, Batch], DataFrame] | None = None,
+    gate: Gate | None = None,
 ) -> StreamingQuery:
     """Publish every chat line unchanged, or only those that a ``gate`` passes on with each batch.
 
@@ -33,4 +32,4 @@ def start_forwarding(
     def publish(rows: DataFrame, batch: Batch) -> None:
         broker.publish(to_records(gate(rows, batch), topic), batch)
 
-    return launch(for_each_batch(chat.writeStream, publish), folder, interval)
+    return launch(for_each_batch(with_wake_ups(chat, gate).writeStream, publish), folder, interval)

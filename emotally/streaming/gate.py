@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.times import MICROS, MINUTE
 from emotally.operators.roster import RosterGate
 from emotally.sources.batches import Batch
-from emotally.storage.scratch import cached
+from emotally.storage.held import NO_HORIZON, HeldRows
 from emotally.storage.spans import TimeSpans
-from emotally.storage.versioned import VersionedTable
 from emotally.streaming.roster import RosterJob
 
+PATIENCE = 10 * MINUTE
+
+Gate = Callable[[DataFrame, Batch], DataFrame]
+"""Takes the rows of a micro-batch and gives the rows to pass on with it."""
+
 
 class LiveGate:
     """Judges each row by the roster at its ``ts``, however far the roster job lags behind.
 
     A row waits in ``folder`` until every collector has polled after its time, and is then let through or
-    dropped with the next batch. A collector more than ``patience`` seconds behind the newest poll of all
-    is taken to have stopped, and is not waited for. The folder belongs with the checkpoint of the one job
-    that uses the gate.
+    dropped. A collector more than ``patience`` seconds behind the newest poll of all is taken to have
+    stopped, and is not waited for. With a patience of 0 any one later poll is enough, which suits pages that
+    arrive in time order across collectors. The folder belongs with the checkpoint of the job that uses it.
     """
 
     def __init__(
@@ -31,32 +34,33 @@ class LiveGate:
         job: RosterJob,
         folder: str,
         test: Callable[[RosterGate, DataFrame], DataFrame] = RosterGate.by_channel,
-        patience: int = 10 * MINUTE,
+        patience: int = PATIENCE,
     ) -> None:
         self.job = job
         self.test = test
         self.patience = patience
-        self._judged = cache(lambda schema: VersionedTable(job.spark, folder, f"{schema}, waits boolean", []))
+        self.held = HeldRows(job.spark, folder)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """The rows to pass on with this batch. The outcome is stored, so a replay gets the same ones."""
-        judged = self._judged(rows.schema.toNullable().toDDL())
-        if judged.next_version() != batch.number + 1:
-            with cached(rows.union(judged.read(batch.number).where("waits").drop("waits"))) as pending:
-                judged.replace(self._judge(pending), batch.number)
-        return judged.read().where("NOT waits").drop("waits")
-
-    def _judge(self, rows: DataFrame) -> DataFrame:
         version = self.job.roster.next_version()
-        settled = self._is_settled(version)
-        due = rows.where(settled)
-        gate = RosterGate(self.job.intervals(version, TimeSpans.of(due, "ts").onwards()))
-        passed = self.test(gate, due).withColumn("waits", F.lit(False))
-        return passed.union(rows.where(~settled).withColumn("waits", F.lit(True)))
 
-    def _is_settled(self, version: int) -> Column:
+        def tracked(due: DataFrame) -> DataFrame:
+            times = TimeSpans.of(due, "ts")
+            if not times.ranges:
+                return due.limit(0)
+            return self.test(RosterGate(self.job.intervals(version, times.onwards())), due)
+
+        return self.held.advance(rows, self._settled_until(version), batch.number, tracked)
+
+    def _settled_until(self, version: int) -> int:
         micros = F.unix_micros("open_ts")
         slowest, fastest = self.job.open_snapshots(version).agg(F.min(micros), F.max(micros)).first()
-        if slowest is None:
-            return F.lit(False)
-        return F.unix_micros("ts") < max(slowest, fastest - self.patience * MICROS)
+        return NO_HORIZON if slowest is None else max(slowest, fastest - self.patience * MICROS)
+
+
+def with_wake_ups(stream: DataFrame, gate: Gate | None) -> DataFrame:
+    """The same rows. For a ``LiveGate``, new polls start a batch too, so held chat never waits for more."""
+    if not isinstance(gate, LiveGate):
+        return stream
+    return stream.unionByName(gate.job.roster.ticks(), allowMissingColumns=True)

@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emotally.functions.times import MINUTE
 from emotally.operators.joins import Lookup, shuffled
 from emotally.operators.listings import SNAPSHOT
 from emotally.operators.periods import START, STOP, membership_periods
@@ -26,6 +27,7 @@ from emotally.storage.sinks import FileSink
 from emotally.storage.spans import TimeSpans
 from emotally.streaming.job import StreamJob
 
+REFRESH = MINUTE
 ROSTER = "collector_id bigint, channel string, tracked_since timestamp, rank int"
 ACTIONS = "collector_id bigint, snapshot_ts timestamp, channel string, action string"
 SNAPSHOTS = "collector_id bigint, snapshot_ts timestamp"

@@ -26,9 +26,9 @@ from emotally.storage.sinks import BatchWriter
 from emotally.storage.versioned import VersionedTable
 from emotally.streaming.counting import CountingJob, CountingOptions
 from emotally.streaming.forwarding import start_forwarding
-from emotally.streaming.gate import LiveGate
+from emotally.streaming.gate import PATIENCE, LiveGate
 from emotally.streaming.job import stopping
-from emotally.streaming.roster import RosterJob
+from emotally.streaming.roster import REFRESH, RosterJob
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,18 @@ class Service:
     topic: str = CHAT_TOPIC
     daemon: str | None = None
     tables: CountTables = COUNT_TABLES
+    patience: int = PATIENCE
 
     @classmethod
     def of(cls, spark: SparkSession, settings: Settings, folder: str) -> Service:
-        """The service with the broker, topic, daemon and table names of some settings."""
-        return cls(spark, folder, settings.broker, settings.topic, settings.daemon, settings.tables)
+        """The service with the broker, topic, daemon, table names and patience of some settings."""
+        return cls(
+            spark, folder, settings.broker, settings.topic, settings.daemon, settings.tables, settings.patience
+        )
+
+    def roster_job(self, roster_size: int = ROSTER_SIZE) -> RosterJob:
+        """The job that ``follow_top_chat`` runs, with its roster and its log of skipped snapshots."""
+        return RosterJob(self.spark, f"{self.folder}/roster", roster_size)
 
     def store_rosters(self, pages: DataFrame, roster_size: int = ROSTER_SIZE) -> RosterGate:
         """Store the periods in which the usable snapshots track each channel, and gate by them."""
@@ -58,10 +65,35 @@ class Service:
         self, lines: DataFrame, interval: int | None = None, following: RosterJob | None = None
     ) -> StreamingQuery:
         """Publish the chat among raw lines: all of it, or that of the feeds which a roster job tracks."""
-        folder = f"{self.folder}/forwarding"
-        gate = LiveGate(following, f"{folder}/gate", RosterGate.by_feed) if following else None
+        folder, gate = f"{self.folder}/forwarding", None
+        if following:
+            lines, gate = lines.select("feed", "ts", "line"), self._feed_gate(following)
         return start_forwarding(lines, self.broker, self.topic, folder, interval, self.daemon, gate)
 
+    @contextmanager
+    def follow_top_chat(
+        self,
+        lines: DataFrame,
+        pages: DataFrame,
+        roster_size: int = ROSTER_SIZE,
+        refresh: int = REFRESH,
+        interval: int = 1,
+    ) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
+        """Follow both streams side by side until the block is left, publishing the tracked feeds' chat.
+
+        New polls are taken up every ``refresh`` seconds, and release the lines that they have passed.
+        """
+        roster = self.roster_job(roster_size)
+        with (
+            stopping(roster.start(pages, refresh)) as polling,
+            stopping(self.forward(lines, interval, roster)) as forwarding,
+        ):
+            yield polling, forwarding
+
+    def waiting_lines(self) -> DataFrame:
+        """The chat that forwarding holds back because the polls have not passed it yet."""
+        return self._feed_gate(self.roster_job()).held.waiting("feed string, ts timestamp, line string")
+
     def counter(
         self, dictionary: Dictionary, sink: BatchWriter, options: CountingOptions | None = None
     ) -> CountingJob:
@@ -109,3 +141,6 @@ class Service:
             stopping(counter.subscribe(self.broker, self.topic, start, interval)) as subscription,
         ):
             yield forwarding, subscription
+
+    def _feed_gate(self, roster: RosterJob) -> LiveGate:
+        return LiveGate(roster, f"{self.folder}/forwarding/gate", RosterGate.by_feed, self.patience)

@@ -154,6 +154,17 @@ def test_messages_wait_for_a_lagging_roster_but_not_for_a_collector_that_stopped
     assert count(950) == [(at(10), "a"), (at(70), "b"), (at(70), "c")]
 
 
+def test_a_poll_alone_gets_held_messages_counted(spark, tmp_path, dictionary, sink, broker, publish, roster, poll):
+    options = CountingOptions(gate=LiveGate(roster, str(tmp_path / "gate")))
+    job = CountingJobWithProgress(spark, str(tmp_path / "job"), dictionary, sink, options)
+    publish((0, 7, 10, say("a", "Grin")))
+    job.subscribe(broker, "chat").awaitTermination()
+    poll((1, 0, "A"), (1, 60, "B"))
+    job.subscribe(broker, "chat").awaitTermination()
+    assert rows(sink.read(spark, COUNT_TABLES.channel, "channel string, count bigint")) == [("a", 1)]
+    assert rows(job.progress.read()) == [(0, 7, 8, 1, 1)]
+
+
 def test_a_running_forwarder_takes_up_a_new_poll(spark, tmp_path, roster, poll):
     lines = Inbox(spark, tmp_path / "lines")
     service = Service(spark, str(tmp_path), FolderBroker(str(tmp_path / "topic")))
