@@ -46,9 +46,8 @@ class Service:
     @classmethod
     def of(cls, spark: SparkSession, settings: Settings, folder: str) -> Service:
         """The service with the broker, topic, daemon, table names and patience of some settings."""
-        return cls(
-            spark, folder, settings.broker, settings.topic, settings.daemon, settings.tables, settings.patience
-        )
+        broker, topic = settings.broker, settings.topic
+        return cls(spark, folder, broker, topic, settings.daemon, settings.tables, settings.patience)
 
     def roster_job(self, roster_size: int = ROSTER_SIZE) -> RosterJob:
         """The job that ``follow_top_chat`` runs, with its roster and its log of skipped snapshots."""

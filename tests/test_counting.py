@@ -154,7 +154,9 @@ def test_messages_wait_for_a_lagging_roster_but_not_for_a_collector_that_stopped
     assert count(950) == [(at(10), "a"), (at(70), "b"), (at(70), "c")]
 
 
-def test_a_poll_alone_gets_held_messages_counted(spark, tmp_path, dictionary, sink, broker, publish, roster, poll):
+def test_a_poll_alone_gets_held_messages_counted(
+    spark, tmp_path, dictionary, sink, broker, publish, roster, poll
+):
     options = CountingOptions(gate=LiveGate(roster, str(tmp_path / "gate")))
     job = CountingJobWithProgress(spark, str(tmp_path / "job"), dictionary, sink, options)
     publish((0, 7, 10, say("a", "Grin")))

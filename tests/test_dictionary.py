@@ -116,12 +116,13 @@ def mixed_answers(spark):
     return frame(spark, EMOTE_SET_RESPONSES, numbered)
 
 
-def test_every_carried_set_comes_from_its_own_newest_answer(spark, tmp_path, mixed_answers, each_join_strategy):
+def test_each_set_comes_from_its_own_newest_answer(spark, tmp_path, mixed_answers, each_join_strategy):
     store = DictionaryStore(spark, str(tmp_path), set_ids=None)
     store.load(mixed_answers)
-    assert rows(store.codes.read().drop("fetched_at")) == [("Grin", 0, "3"), ("Grin", 2, "1"), ("Unasked", 0, "3")]
+    codes, passed_over = rows(store.codes.read().drop("fetched_at")), rows(store.passed_over.read())
+    assert codes == [("Grin", 0, "3"), ("Grin", 2, "1"), ("Unasked", 0, "3")]
     assert codes_of(store.dictionary()) == ["Grin", "Unasked"]
-    assert rows(store.passed_over.read()) == [(3, at(9), "code_missing", "1"), (3, at(9), "list_missing", "4")]
+    assert passed_over == [(3, at(9), "code_missing", "1"), (3, at(9), "list_missing", "4")]
 
 
 def test_a_chosen_set_may_be_empty_but_not_missing(spark, tmp_path, mixed_answers):

@@ -46,7 +46,7 @@ def test_polls_release_waiting_lines_across_split_snapshots_and_stops(spark, tmp
 
     def follow(*arrived, broker=FolderBroker):
         if arrived:
-            saved = [(0, collector, at(time), page, 200, payload) for collector, time, page, payload in arrived]
+            saved = [(0, collector, at(time), page, 200, text) for collector, time, page, text in arrived]
             pages.deliver(frame(spark, STREAM_PAGES, saved))
         service = Service(spark, str(tmp_path), broker(topic), patience=0)
         with service.follow_top_chat(lines.stream, pages.stream, refresh=1) as queries:
