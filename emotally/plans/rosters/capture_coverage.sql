@@ -7,7 +7,8 @@ WITH
     ),
     cuts AS (
         SELECT channel, unnest([valid_from, valid_to]) AS ts FROM tracked
-        UNION SELECT channel, unnest(range(date_trunc('hour', valid_from), valid_to, INTERVAL 1 HOUR)) FROM tracked
+        UNION SELECT channel, unnest(range(date_trunc('hour', valid_from), valid_to, INTERVAL 1 HOUR))
+        FROM tracked
         UNION SELECT channel, unnest([down_at, revived_at]) FROM feed_outages
     ),
     pieces AS (
