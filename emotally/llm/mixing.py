@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from emotally.llm.texts import Texts, over_texts
 from emotally.operators.joins import Lookup, fresh_name
+from emotally.operators.sequences import Numbered
 from emotally.storage.scratch import checkpoint_with, scratch_table
 
 _TICKET_BITS = 60
@@ -58,16 +59,16 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 def cyclic_weights(cycle: Sequence[float]) -> Column:
     """Weights for ``plan_mix`` that repeat over the sources in code point order, with null last."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in cycle])[rank % len(cycle)]
+    return F.lit([float(weight) for weight in cycle])[F.col("index") % len(cycle)]
 
 
 def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> Mix:
     """Plan a mix of ``share`` times the corpus's words, divided among the sources by ``weight``.
 
-    ``weight`` is evaluated on one row per ``source``, with its ``source_size`` in words. No target
-    exceeds ``max_epochs`` times that size; the excess is shared again among the other sources. The words
-    taken miss a target by at most half the document at its threshold, and reruns agree exactly.
+    ``weight`` is evaluated on one row per ``source``, with its ``source_size`` in words and its ``index``
+    from 0 in code point order, null last. No target exceeds ``max_epochs`` times that size; the excess is
+    shared again among the other sources, of which there may be any number. The words taken miss a target
+    by at most half the document at its threshold, and reruns agree exactly.
 
     A null source is a source like any other, and a null text has size 0. A source without words or
     without a positive weight gives nothing. Rows equal in ``doc_id`` and ``text`` each count, and tie:
@@ -85,7 +86,8 @@ def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_epochs: in
         )
     )
     sources = sizes.groupBy("group").agg(F.sum("size").alias("source_size")).select("*", "group.source")
-    weighed = scratch_table(sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+    numbered = Numbered(sources.withColumn("unnamed", F.isnull("source")), [], ["unnamed", "source"]).rows
+    weighed = scratch_table(numbered.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
     return Mix(docs, sizes, _quotas(sizes, _with_targets(weighed, share, max_epochs)), seed)
 
 

@@ -54,6 +54,13 @@ def test_thresholds_take_the_best_prefix_by_ticket_and_nest(spark):
     assert chosen < {doc_id for (doc_id,) in rows(larger.select("doc_id"))}
 
 
+def test_weights_cycle_over_more_sources_than_one_task_numbers(spark):
+    names = [*sorted(f"site{number}" for number in range(2999)), None]
+    docs = table(spark, SOURCED, [(i, "w " * 8, name) for i, name in enumerate(names)]).repartition(5)
+    report = plan_mix(docs, cyclic_weights([5, 2, 1])).report()
+    assert rows(report.select("doc_id", "target")) == [(i, (15, 6, 3)[i % 3]) for i in range(len(names))]
+
+
 def test_repeated_rows_a_very_long_text_and_an_empty_table(spark):
     docs = table(spark, SOURCED, [(1, "a b", "x"), (1, "a b", "x"), (2, "w " * 400_000, "y")])
     report = plan_mix(docs, cyclic_weights([1])).report()
