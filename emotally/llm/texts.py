@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 
 from emotally.llm.arrays import hash_bytes, hash_windows, mix, number_values, owners_of, portions, ranges
 
-BATCH_BYTES = 12 * 2**20
+BATCH_BYTES = 3 * 2**20
 CHUNK_BYTES = 2**19
 CHUNK_ROWS = 2**12
 
