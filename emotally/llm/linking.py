@@ -83,7 +83,7 @@ def _link_cells(members: DataFrame, cell: Column, matcher: Callable[[pa.Array],
     cells = members.select(cell.alias("cell"), "group", "node", "core", "payload")
     return (
         cells.repartition(shuffle_tasks(members.sparkSession), "cell")
-        .sortWithinPartitions("cell", "node")
+        .sortWithinPartitions("cell", "core", "node")
         .mapInArrow(link_cells, "group long, node long, root long")
     )
 
@@ -109,7 +109,7 @@ def _roots(core: np.ndarray, linked: Matcher) -> np.ndarray:
     roots = np.arange(len(core))
     frontier, unreached = roots[core].tolist(), roots[~core]
     roots[core] = frontier[:1]
-    while len(unreached):
+    while len(unreached) > (0 if frontier else 1):
         if frontier:
             member = frontier.pop()
         else:

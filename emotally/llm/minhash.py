@@ -18,7 +18,7 @@ import pyarrow as pa
 from emotally.llm.arrays import first_occurrences, hash_runs, lists, mix, number_values, offsets_of
 from emotally.llm.texts import Texts, number_per_row
 
-# Tells which of the members at the given positions are linked to the member at the first position.
+# Given one member's position and those of some others, ascending, tells which of them are linked to it.
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
 
@@ -55,17 +55,22 @@ class Similarity:
         return lists(offsets, shingles)
 
     def matcher(self, sets: pa.ListArray) -> Matcher:
-        """Compares non-empty shingle sets in full, in exact integer arithmetic."""
+        """Compares non-empty shingle sets in full, in exact integer arithmetic.
+
+        A call reads only the sets from the first to the last of those that it is asked about.
+        """
         least = Fraction(self.threshold).limit_denominator(10**6)
         sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
         offsets = offsets_of(sizes)
         distinct, numbers = number_values(sets.flatten().to_numpy())
-        numbers = numbers.astype(np.intp)
+        numbers, held = numbers.astype(np.intp), np.zeros(len(distinct), np.int32)
 
         def linked(one: int, others: np.ndarray) -> np.ndarray:
-            held = np.zeros(len(distinct), np.int64)
-            held[numbers[offsets[one] : offsets[one + 1]]] = 1
-            shared = np.add.reduceat(held.take(numbers), offsets[:-1])[others]
+            own, borders = numbers[offsets[one] : offsets[one + 1]], offsets[others[0] : others[-1] + 2]
+            held[own] = 1
+            hits = held.take(numbers[borders[0] : borders[-1]])
+            held[own] = 0
+            shared = np.add.reduceat(hits, borders[:-1] - borders[0], dtype=np.int64)[others - others[0]]
             return least.denominator * shared >= least.numerator * (sizes[one] + sizes[others] - shared)
 
         return linked

@@ -96,6 +96,15 @@ def test_an_empty_table_and_a_threshold_that_the_index_cannot_serve(spark):
         find_near_duplicates(numbered(spark, []), Similarity(threshold=0.6))
 
 
+@given(st.data(), st.lists(st.sets(st.integers(0, 5), min_size=1), min_size=2, max_size=8))
+def test_a_matcher_answers_for_any_choice_of_sets_one_call_after_another(data, sets):
+    linked = Similarity().matcher(pa.array([sorted(shingles) for shingles in sets]))
+    for one, own in enumerate(sets):
+        others = sorted(data.draw(st.sets(st.integers(0, len(sets) - 1), min_size=1)))
+        wanted = [4 * len(own & sets[other]) >= 3 * len(own | sets[other]) for other in others]
+        assert linked(one, np.array(others)).tolist() == wanted
+
+
 @given(st.data(), st.integers(0, 2), st.sampled_from([1, 4, 12]))
 def test_signatures_within_the_distance_always_share_a_key(data, errors, bits):
     index = SignatureIndex(chunks=3, chunk_size=5, bits=bits, errors=errors)
