@@ -3,42 +3,69 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emotally.llm.arrays import hash_runs, lists, records
+from emotally.llm.arrays import hash_runs, hash_windows, lists, ranges, records
 from emotally.llm.frames import document_key, edited_text, later_occurrences, repeated_keys, with_notes
-from emotally.llm.texts import Texts, over_texts
+from emotally.llm.texts import Spans, Texts, over_texts
 from emotally.storage.scratch import scratch_table
 
 _SPANS = "array<struct<key: long, start: int, size: int>>"
 
 
+class _Runs(NamedTuple):
+    """Ranges of a batch's words, ordered by their first word and then by their end, with their hashes."""
+
+    firsts: np.ndarray
+    ends: np.ndarray
+    keys: np.ndarray
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """Which runs of consecutive sentences are too long to repeat by chance.
 
     A run needs ``sentences`` sentences and ``min_words`` words, so that a few exclamations or a stock
     phrase do not count. With ``long_words`` words it counts however few sentences it has.
+
+    A passage that begins or ends inside long sentences may hold no such run. If it has ``passage_words``
+    words, ``long_words`` of them stand in for one, so a verbatim repeat of that length is always caught.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.long_words) < 1:
             raise ValueError("A span needs at least one sentence and one word.")
+        if self.passage_words < self.long_words:
+            raise ValueError("A passage must have at least long_words words.")
 
     def spans(self, texts: Texts) -> pa.Array:
-        """The hash and byte range of the shortest such run from, and up to, each sentence.
+        """The hash and byte range of each text's sentence runs and their stand-ins."""
+        words = texts.words()
+        runs = self._sentence_runs(texts, words)
+        firsts, ends, keys = map(np.concatenate, zip(runs, self._stand_ins(texts, words, runs), strict=True))
+        found = records(
+            key=keys,
+            start=words.starts[firsts] - texts.offsets[words.rows[firsts]],
+            size=words.ends[ends - 1] - words.starts[firsts],
+        )
+        order = np.argsort(firsts, kind="stable")
+        return lists(np.searchsorted(firsts[order], words.offsets), found.take(order))
+
+    def _sentence_runs(self, texts: Texts, words: Spans) -> _Runs:
+        """The shortest run that counts from, and up to, each sentence.
 
         Together these cover any longer run, so no repeated one is missed.
         """
-        words = texts.words()
         sentences = texts.sentences(words)
         before, rows = words.within(sentences).offsets, sentences.rows
         each = np.arange(len(rows))
@@ -56,20 +83,30 @@ class SpanRule:
         forward, backward = ends <= sentences.offsets[rows + 1], starts >= sentences.offsets[rows]
         runs = np.union1d((each * len(before) + ends)[forward], (starts * len(before) + each + 1)[backward])
         starts, ends = np.divmod(runs, len(before))
-        found = records(
-            key=hash_runs(texts.hashes(sentences), starts, ends),
-            start=sentences.starts[starts] - texts.offsets[rows[starts]],
-            size=sentences.ends[ends - 1] - sentences.starts[starts],
-        )
-        return lists(np.searchsorted(starts, sentences.offsets), found)
+        return _Runs(before[starts], before[ends], hash_runs(texts.hashes(sentences), starts, ends))
+
+    def _stand_ins(self, texts: Texts, words: Spans, runs: _Runs) -> _Runs:
+        """For each passage without a run strictly inside it, its ``long_words`` words with the least hash.
+
+        That choice depends on the passage alone, so all its occurrences make the same one.
+        """
+        passages = ranges(words.offsets[:-1], np.maximum(words.counts - self.passage_words + 1, 0))
+        next_end = np.append(runs.ends, len(words.starts))[np.searchsorted(runs.firsts, passages, "right")]
+        chosen = bare = passages[next_end >= passages + self.passage_words]
+        hashes = hash_windows(texts.hashes(words), self.long_words)
+        for step in range(1, self.passage_words - self.long_words + 1):
+            chosen = np.where(hashes[bare + step] < hashes[chosen], bare + step, chosen)
+        chosen = np.unique(chosen)
+        return _Runs(chosen, chosen + self.long_words, hashes[chosen])
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule | None = None) -> DataFrame:
     """Cut from each ``text`` the sentences of every span that occurred earlier, anywhere in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Sentences must
-    be equal, but the whitespace between them may differ; spans are compared by 64-bit hashes. The added
-    ``removed_chars`` tells how much shorter the text became.
+    be equal, but the whitespace between them may differ; spans are compared by 64-bit hashes. Where a
+    repeat covers only part of a long sentence, the rest of that sentence stays. The added ``removed_chars``
+    tells how much shorter the text became.
 
     A text without a repeat is unchanged, null included; one that is all repeats becomes empty. Rows equal
     in id and text are one document, so they do not empty each other. A column named ``removed_chars`` is
@@ -82,17 +119,17 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule | None = None) -> Data
     repeats = later_occurrences(shared.select("key", F.struct("doc", "start").alias("place"), "size"))
     cuts = repeats.groupBy("place.doc").agg(F.collect_set(F.array("place.start", "size")).alias("note"))
 
-    def outcome(ranges: Column) -> Column:
-        return F.struct(edited_text(ranges, _cut).alias("text"), F.length("text").alias("removed_chars"))
+    def outcome(extents: Column) -> Column:
+        return F.struct(edited_text(extents, _cut).alias("text"), F.length("text").alias("removed_chars"))
 
     lost = F.coalesce(F.col("removed_chars") - F.length("text"), F.lit(0))
     return with_notes(docs, cuts, outcome).withColumn("removed_chars", lost.cast("long"))
 
 
-def _cut(text: bytes, ranges: list[list[int]]) -> bytes:
+def _cut(text: bytes, extents: list[list[int]]) -> bytes:
     """Drop byte ranges. Of the whitespace around a cut, the piece with the most newlines stays."""
     pieces, position = [], 0
-    for start, size in sorted(ranges):
+    for start, size in sorted(extents):
         if start >= position:
             pieces.append(text[position:start])
         position = max(position, start + size)

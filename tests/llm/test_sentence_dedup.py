@@ -2,16 +2,22 @@
 
 import random
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
 from emotally.llm import queries
 from emotally.llm.sentence_dedup import SpanRule, remove_repeated_spans
 from tests.compare import rows
 from tests.llm.corpus import (
     DOCS,
     assert_clashes_kept,
+    batch,
     corpus_sql,
     numbered,
     prose,
     sentence,
+    some_words,
     table,
     with_clashes,
     words_of,
@@ -36,6 +42,36 @@ def test_sliding_spans_cut_what_trying_every_run_would(spark, each_join_strategy
     assert rows(found.select("doc_id", "text")) == list(enumerate(wanted))
 
 
+@given(st.integers(0, 2**32), st.sampled_from([0, 0.03, 0.1, 0.5]), st.integers(0, 60), st.integers(0, 60))
+def test_a_long_passage_has_a_span_of_its_own_wherever_it_stands(seed, stops, left, right):
+    dice = random.Random(seed)
+
+    def written(count):
+        gaps = dice.choices([". ", "\n", " "], [stops, stops / 4, 1], k=count)
+        return "".join(word + gap for word, gap in zip(some_words(dice, count), gaps, strict=True))
+
+    passage = written(51).strip()
+    texts = [passage, f"{written(left)}{passage} {written(right)}", written(200)]
+    spans = SpanRule().spans(batch(texts)).tolist()
+    alone, inside, unrelated = ({span["key"] for span in own} for own in spans)
+    assert alone & inside and not inside & unrelated
+
+
+def test_a_passage_is_cut_out_of_a_sentence_whose_own_words_stay(spark):
+    dice = random.Random(3)
+    passage = some_words(dice, 90)
+    around = [(some_words(dice, 30 + i), some_words(dice, 70 - i)) for i in range(12)]
+    texts = [" ".join(left + passage + right) for left, right in around]
+    first, *later = rows(remove_repeated_spans(numbered(spark, texts)).select("doc_id", "text"))
+    assert first == (0, texts[0])
+    for (_, text), (left, right) in zip(later, around[1:], strict=True):
+        words = words_of(text)
+        assert words[: len(left)] == left and words[-len(right) :] == right
+        assert len(words) - len(left + right) <= 2 * (51 - 40)
+    with pytest.raises(ValueError, match="passage"):
+        SpanRule(passage_words=39)
+
+
 def test_layout_survives_and_odd_rows_are_defined(spark):
     dice = random.Random(2)
     passage, own, book = prose(dice, 6), prose(dice, 6), prose(dice, 12_000)
@@ -61,14 +97,20 @@ def test_layout_survives_and_odd_rows_are_defined(spark):
     assert remove_repeated_spans(docs.limit(0)).count() == 0
 
 
-def test_the_query_leaves_no_long_line_twice_and_most_documents_alone(spark, data_dir):
+def test_the_query_leaves_no_long_passage_twice_and_most_documents_alone(spark, data_dir):
     before = dict(rows(corpus_sql("SELECT doc_id, text FROM documents", data_dir)))
     after = dict(rows(queries.texts_without_repeated_spans(spark, data_dir).select("doc_id", "text")))
 
     def long_lines(texts):
         return [line for text in texts.values() for line in text.split("\n") if len(words_of(line)) > 50]
 
+    def repeated_passages(texts):
+        split = map(words_of, texts.values())
+        passages = [{tuple(words[i : i + 51]) for i in range(len(words) - 50)} for words in split]
+        return sum(map(len, passages)) - len(set().union(*passages))
+
     assert after.keys() == before.keys()
+    assert repeated_passages(before) > repeated_passages(after) == 0
     assert len(set(long_lines(before))) < len(long_lines(before))
     assert len(set(long_lines(after))) == len(long_lines(after))
     assert sum(after[doc_id] == text for doc_id, text in before.items()) > 0.75 * len(before)
