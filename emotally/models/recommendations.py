@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.times import HOUR, MICROS
-from emotally.operators.joins import Lookup
+from emotally.operators.joins import Lookup, shuffle_tasks, skew_join
 from emotally.operators.messages import with_known_sender
 from emotally.operators.ranking import top_per_group
 from emotally.operators.sequences import Numbered
 from emotally.storage.scratch import checkpoint, checkpoint_with
 
 _BASKET_EMOTES = 64
+_BLOCK_SENDERS = 512
+_OFFERS_PER_ROW = 1024
 
 
 def uses_before_holdout(hits: DataFrame, holdout: int = HOUR) -> DataFrame:
@@ -26,63 +28,77 @@ def uses_before_holdout(hits: DataFrame, holdout: int = HOUR) -> DataFrame:
     return with_known_sender(uses).where(F.col("first") < seen["cutoff"]).select("sender", "emote")
 
 
-def suggest_emotes(uses: DataFrame, size: int = 5, neighbours: int = 50, smoothing: float = 50) -> DataFrame:
+def suggest_emotes(uses: DataFrame, size: int = 5, smoothing: float = 50) -> DataFrame:
     """For each sender, the ``size`` unused emotes that most often go with the ones they use.
 
-    ``uses`` holds distinct pairs of ``sender`` and ``emote``. The model is a sparse table of each emote's
-    closest ``neighbours``, so there may be any number of emotes. One with few users leans on overall
+    ``uses`` holds distinct pairs of ``sender`` and ``emote``. The model is a sparse table of all pairs of
+    emotes used together, so there may be any number of emotes. One with few users leans on overall
     popularity, as if it had ``smoothing`` more ordinary companions. Enough of the most popular emotes are
-    candidates too that every sender's list is full, unless they have used nearly all.
+    candidates too that the result is that of scoring every emote for every sender.
     """
     uses, seen = checkpoint_with(uses.select("sender", "emote"), count=F.count("*"))
     users = uses.groupBy("emote").agg((-F.count("*")).alias("order"))
     popularity = Lookup.of(
         Numbered(users, [], ["order", "emote"]).rows.select(
-            "emote", "index", (-F.col("order") / seen["count"]).alias("popularity")
+            F.col("emote").alias("other"), "index", (-F.col("order") / seen["count"]).alias("popularity")
         )
     )
     breadths = Lookup.of(uses.groupBy("sender").agg(F.count("*").alias("breadth")))
-    affinities = _affinities(breadths.join(uses, ["sender"]), neighbours, smoothing)
+    weight = F.when(F.expr("emote = other"), float(smoothing)).otherwise(F.col("count"))
+    together = checkpoint(_co_uses(breadths.join(uses, ["sender"])).withColumn("count", weight))
+    totals = Lookup.of(together.groupBy("emote").agg(F.expr("sum(count) total"), F.expr("count(*) partners")))
 
-    voted = affinities.join(uses, ["emote"]).selectExpr(
-        "sender", "other AS emote", "affinity", "other = emote AS used"
+    tastes = Lookup.of(
+        totals.join(uses, ["emote"])
+        .groupBy("sender")
+        .agg(F.sum(smoothing / F.col("total")).alias("leaning"), F.count("*").alias("breadth"))
+        .withColumn("block", F.pmod(F.xxhash64("sender"), F.lit(breadths.count // _BLOCK_SENDERS + 1)))
     )
-    places = breadths.rows.selectExpr("sender", f"explode(sequence(0, breadth + {size - 1})) AS index")
-    popular = popularity.join(places, ["index"]).selectExpr("sender", "emote", "0D", "false")
-    candidates = checkpoint(
-        voted.union(popular)
-        .groupBy("sender", "emote")
-        .agg(
-            F.max("used").alias("used"),
-            F.expr("sum(if(used, 0, affinity)) AS votes"),
-            F.expr("sum(if(used, affinity, 0)) AS leaning"),
-        )
+    senders = F.collect_list(F.struct("sender", "leaning", "breadth")).alias("senders")
+    voters = checkpoint(tastes.join(uses, ["sender"]).groupBy("block", "emote").agg(senders))
+    offers = (
+        totals.join(popularity.join(together, ["other"]), ["emote"])
+        .groupBy("emote", F.pmod(F.xxhash64("other"), F.ceil(F.col("partners") / _OFFERS_PER_ROW)))
+        .agg(F.expr("collect_list(struct(other, popularity, count / total AS affinity)) AS offers"))
+    )
+    voted = skew_join(voters, offers, ["emote"]).select("block", "emote", "senders", "offers")
+
+    places = tastes.rows.selectExpr("*", f"explode(sequence(0, breadth + {size - 1})) AS index")
+    popular = popularity.join_counts(places.groupBy("block", "index").agg(senders), "index").selectExpr(
+        "block", "NULL AS emote", "senders", "array(struct(other, popularity, 0D AS affinity)) AS offers"
+    )
+    return _best_offers(voted.union(popular), size)
+
+
+def _best_offers(offered: DataFrame, size: int) -> DataFrame:
+    """Add up the ``offers`` that each ``emote`` makes to its ``senders`` in a ``block``, and keep the best.
+
+    The two lists are multiplied out only in the block's own task, so single votes are never shuffled.
+    """
+    score = "round((sum(affinity) + first(leaning * popularity)) / first(breadth), 12) AS score"
+    scored = (
+        offered.repartition(shuffle_tasks(offered.sparkSession), "block")
+        .selectExpr("block", "emote", "offers", "inline(senders)")
+        .selectExpr("block", "emote", "sender", "leaning", "breadth", "inline(offers)")
+        .groupBy("block", "sender", "other")
+        .agg(F.expr("max(emote <=> other) AS used"), F.expr(score))
     )
-    tastes = candidates.where("used").groupBy("sender").agg(F.sum("leaning"), F.count("*"))
-    rated = popularity.join(candidates.where("NOT used").drop("leaning"), ["emote"])
-    scored = Lookup.of(tastes.toDF("sender", "leaning", "breadth")).join(rated, ["sender"])
-    scored = scored.selectExpr("sender", "emote", "round((votes + leaning * popularity) / breadth, 12) score")
-    best = top_per_group(scored, ["sender"], [F.desc("score"), "emote"], size)
-    return best.select("sender", "rank", "emote", "score")
+    best = top_per_group(scored.where("NOT used"), ["block", "sender"], [F.desc("score"), "other"], size)
+    return best.selectExpr("sender", "rank", "other AS emote", "score")
 
 
-def _affinities(uses: DataFrame, neighbours: int, smoothing: float) -> Lookup:
-    """The share of each ``emote``'s companions that an ``other`` makes up. With itself: the smoothing's.
+def _co_uses(uses: DataFrame) -> DataFrame:
+    """The ``count`` of senders who use both an ``emote`` and an ``other``, which may be the same.
 
     Emotes are companions within a sender's basket. The emotes of a sender who uses very many, such as a
     bot, are dealt into several baskets, which keeps both their weight and the work linear.
     """
     basket = F.pmod(F.xxhash64("sender", "emote"), F.ceil(F.col("breadth") / _BASKET_EMOTES))
-    together = checkpoint(
+    return (
         uses.groupBy("sender", basket)
         .agg(F.collect_list("emote").alias("basket"))
         .select("basket", F.explode("basket").alias("emote"))
         .select("emote", F.explode("basket").alias("other"))
         .groupBy("emote", "other")
         .count()
-        .withColumn("count", F.when(F.expr("emote = other"), float(smoothing)).otherwise(F.col("count")))
     )
-    totals = Lookup.of(together.groupBy("emote").agg(F.sum("count").alias("total")))
-    order = [F.expr("emote != other"), F.desc("count"), "other"]
-    closest = totals.join(top_per_group(together, ["emote"], order, neighbours + 1), ["emote"], salted=False)
-    return Lookup.of(closest.selectExpr("emote", "other", "count / total AS affinity"))

@@ -122,6 +122,26 @@ def test_only_unused_emotes_are_suggested(spark):
     assert rows(suggest_emotes(uses).drop("score")) == [("one", 1, "y")]
 
 
+def assert_suggestions_are_those_of_brute_force(spark, used):
+    has = pd.crosstab(*map(np.array, zip(*used, strict=True)))
+    together = (has.T @ has).mask(np.eye(has.shape[1], dtype=bool), 50)
+    affinity = together.div(together.sum(axis=1), axis=0)
+    votes = has @ affinity + np.outer(has @ np.diag(affinity), has.sum() / len(used))
+    scores = votes.div(has.sum(axis=1), axis=0).round(12).mask(has > 0)
+    wanted = [
+        (sender, rank, emote, pytest.approx(score, abs=1e-11))
+        for sender, own in scores.iterrows()
+        for rank, (emote, score) in enumerate(own.dropna().nlargest(5).items(), 1)
+    ]
+    assert rows(suggest_emotes(frame(spark, "sender string, emote string", used))) == wanted
+
+
+def test_even_the_rarest_companion_of_an_emote_is_scored(spark):
+    regulars = [(name, f"e{i:02}") for name in ("ann", "bob") for i in range(60)]
+    others = [("cat", "e00"), ("cat", "rare"), *((f"fan{i}", f"alone{i}") for i in range(8))]
+    assert_suggestions_are_those_of_brute_force(spark, regulars + others)
+
+
 def test_suggestions_among_thousands_of_emotes_follow_the_senders_circle(spark):
     fans = spark.range(9000).selectExpr("string(id) AS sender", "id div 9 AS circle", "id % 3 AS lacks")
     uses = fans.selectExpr("*", "explode(sequence(0, 2)) AS nth").where("nth != lacks")
