@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.times import HOUR, MICROS
-from emotally.operators.joins import Lookup, shuffle_tasks, skew_join
+from emotally.operators.joins import Lookup, shuffle_tasks, shuffled, skew_join
 from emotally.operators.messages import with_known_sender
 from emotally.operators.ranking import top_per_group
 from emotally.operators.sequences import Numbered
@@ -90,15 +90,22 @@ def _best_offers(offered: DataFrame, size: int) -> DataFrame:
 def _co_uses(uses: DataFrame) -> DataFrame:
     """The ``count`` of senders who use both an ``emote`` and an ``other``, which may be the same.
 
-    Emotes are companions within a sender's basket. The emotes of a sender who uses very many, such as a
-    bot, are dealt into several baskets, which keeps both their weight and the work linear.
+    The emotes of a sender who uses very many, such as a bot, are dealt into several baskets, and each two
+    baskets meet under a join key of their own. That shares the work between tasks and loses no pair.
     """
-    basket = F.pmod(F.xxhash64("sender", "emote"), F.ceil(F.col("breadth") / _BASKET_EMOTES))
+    baskets = F.ceil(F.col("breadth") / _BASKET_EMOTES)
+    dealt = (
+        uses.groupBy("sender", "breadth", F.pmod(F.xxhash64("sender", "emote"), baskets).alias("basket"))
+        .agg(F.collect_list("emote").alias("emotes"))
+        .select("sender", "emotes", "basket", F.explode(F.sequence(F.lit(0).cast("long"), baskets - 1)))
+    )
+    keys, tasks = ["sender", "a", "b"], shuffle_tasks(uses.sparkSession)
+    left = dealt.toDF("sender", "emotes", "a", "b").repartition(tasks, *keys)
+    right = dealt.toDF("sender", "others", "b", "a").repartition(tasks, *keys)
     return (
-        uses.groupBy("sender", basket)
-        .agg(F.collect_list("emote").alias("basket"))
-        .select("basket", F.explode("basket").alias("emote"))
-        .select("emote", F.explode("basket").alias("other"))
+        left.join(shuffled(right), keys)
+        .select("others", F.explode("emotes").alias("emote"))
+        .select("emote", F.explode("others").alias("other"))
         .groupBy("emote", "other")
         .count()
     )

@@ -142,6 +142,12 @@ def test_even_the_rarest_companion_of_an_emote_is_scored(spark):
     assert_suggestions_are_those_of_brute_force(spark, regulars + others)
 
 
+def test_every_pair_of_a_sender_with_very_many_emotes_is_counted(spark):
+    bot = [("bot", f"e{i:03}") for i in range(150)]
+    fans = [(f"fan{i:03}", f"e{i % 140:03}") for i in range(600)]
+    assert_suggestions_are_those_of_brute_force(spark, bot + fans)
+
+
 def test_suggestions_among_thousands_of_emotes_follow_the_senders_circle(spark):
     fans = spark.range(9000).selectExpr("string(id) AS sender", "id div 9 AS circle", "id % 3 AS lacks")
     uses = fans.selectExpr("*", "explode(sequence(0, 2)) AS nth").where("nth != lacks")
