@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emotally.llm.decontamination import flag_contaminated
+from emotally.llm.decontamination import LeakRule, flag_contaminated
 from emotally.llm.line_dedup import remove_repeated_lines
 from emotally.llm.mixing import cyclic_weights, plan_mix
 from emotally.llm.near_duplicates import drop_near_duplicates
@@ -20,6 +20,8 @@ from emotally.llm.queries import SOURCE_WEIGHTS, read_table
 from emotally.session import create_session
 from emotally.storage.scratch import scratch_table
 
+LEAK_RULE = LeakRule(min_run=8)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Rows are judged alone."""
@@ -40,8 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that leaks a benchmark item. Null and empty texts leak nothing."""
-    flagged = flag_contaminated(_packed(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop every row that leaks a benchmark item. Null and empty texts leak nothing.
+
+    A long verbatim run is enough, since cutting repeated lines may have left less than half of the item.
+    """
+    flagged = flag_contaminated(_packed(docs), read_table(spark, sf_dir, "benchmark"), LEAK_RULE)
     return _unpacked(flagged.where("NOT contaminated"))
 
 

@@ -36,14 +36,20 @@ _LEAKS = pa.schema(
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A document leaks an item if tiles of ``min_match`` terms or more cover ``min_coverage`` of it."""
+    """A document leaks an item if tiles of ``min_match`` terms or more cover ``min_coverage`` of it.
+
+    With a ``min_run``, one tile of that many terms is a leak too, however little of the item it covers.
+    """
 
     min_match: int = 4
     min_coverage: float = 0.5
+    min_run: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("A leak needs tiles of at least one term, and a coverage above 0 and up to 1.")
+        if self.min_run is not None and self.min_run < self.min_match:
+            raise ValueError("A run that leaks on its own cannot be shorter than the shortest tile.")
 
     def describe_items(self, texts: Texts) -> pa.Array:
         """Each item's ``terms``, and its ``seeds``: the hashes of all runs of ``min_match`` terms."""
@@ -74,7 +80,8 @@ class LeakRule:
                         pattern = item["terms"].values.to_numpy().view(np.uint64)
                         tiles = greedy_tiles(pattern, text, self.min_match)
                         coverage = sum(tile.length for tile in tiles) / len(pattern)
-                        if coverage >= self.min_coverage:
+                        has_run = self.min_run and any(tile.length >= self.min_run for tile in tiles)
+                        if coverage >= self.min_coverage or has_run:
                             pair = {"doc": doc.as_py(), "item_id": item["item_id"].as_py()}
                             leaks.append({**pair, "coverage": coverage, "tiles": tiles})
                 if leaks:
@@ -128,12 +135,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     likely = over_texts(lambda batch: rule.likely_seeds(batch, bloom), "array<long>")
     seen = scratch_table(texts.select("doc", F.explode(likely).alias("seed")))
     # Every tiled term lies in a shared seed, so their number bounds the coverage from above.
-    candidates = (
-        seeds.join(seen, ["seed"])
-        .groupBy("doc", "item", "size", "stock")
-        .count()
-        .where((F.col("stock") + rule.min_match * F.col("count")) / F.col("size") >= rule.min_coverage)
-    )
+    may_leak = (F.col("stock") + rule.min_match * F.col("count")) / F.col("size") >= rule.min_coverage
+    if rule.min_run:
+        # A seed starts at all but the last terms of a run, and those in stock phrases go uncounted.
+        may_leak |= F.col("count") + F.greatest("stock", F.lit(rule.min_match - 1)) >= rule.min_run
+    candidates = seeds.join(seen, ["seed"]).groupBy("doc", "item", "size", "stock").count().where(may_leak)
     patterns = Lookup.of(items.select("item", "item_id", "terms"))
     wanted = (
         patterns.join(scratch_table(candidates), ["item"])
@@ -164,6 +170,8 @@ def _indexed_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
         )
     )
     spared = F.col("stock") / F.col("size") < rule.min_coverage
+    if rule.min_run:
+        spared &= F.col("stock") < rule.min_run
     joined_on = F.when(spared, F.col("own_seeds")).otherwise(F.col("all_seeds"))
     presumed = F.when(spared, F.col("stock")).otherwise(0)
     return by_item.select(F.explode(joined_on).alias("seed"), "item", "size", presumed.alias("stock"))

@@ -68,6 +68,22 @@ def test_the_join_finds_what_tiling_every_pair_would(spark, each_join_strategy):
     assert 20 < len(wanted) and rows(leaks.select("doc_id", "item_id", "coverage")) == wanted
 
 
+def test_a_long_run_leaks_on_its_own_even_within_a_stock_phrase(spark):
+    # The items and the documents are made up for the test.
+    dice = random.Random(7)
+    stocks = [some_words(dice, count) for count in (0, 7, 9)]
+    items = [stock + some_words(dice, 50) for stock in stocks for _ in range(20)]
+    docs = [item[start : start + length] for item in items[::20] for start in range(10) for length in (7, 8)]
+    wanted = [
+        (doc_id, item_id)
+        for (doc_id, doc), (item_id, item) in product(enumerate(docs), enumerate(items))
+        if brute_force_tiles(item, doc, 8)
+    ]
+    benchmark = table(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    leaks = find_leaks(numbered(spark, map(" ".join, docs)), benchmark, LeakRule(min_run=8))
+    assert 30 < len(wanted) and rows(leaks.select("doc_id", "item_id")) == wanted
+
+
 def test_odd_rows_ties_and_the_exact_threshold(spark):
     dice = random.Random(6)
     words = some_words(dice, 20)

@@ -52,6 +52,19 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
     assert {row.epoch for row in mixed} == {1, 2, 3}
 
 
+def test_an_item_is_still_found_after_its_inner_lines_were_cut(spark, tmp_path):
+    # The item and the documents are made up for the test.
+    dice, folder = random.Random(2), str(tmp_path)
+    lines = [" ".join(some_words(dice, count)) for count in (3, 30, 8)]
+    item = "\n".join(lines)
+    table(spark, "item_id long, text string", [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    texts = [f"{prose(dice)} {held} {prose(dice)}" for held in (item, item, lines[2].partition(" ")[2])]
+    docs = table(spark, "doc_id long, text string", list(enumerate(texts)))
+    cut = scratch_table(corpus_pipeline.drop_repeated_lines(spark, docs, folder))
+    assert {row.doc_id: lines[1] in row.text for row in cut.collect()} == {0: True, 1: False, 2: False}
+    assert [row.doc_id for row in corpus_pipeline.drop_contaminated(spark, cut, folder).collect()] == [2]
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     nothing = read_table(spark, corpus_dir, "documents").limit(0)
     assert [stage(spark, nothing, corpus_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
