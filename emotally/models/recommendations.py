@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +18,9 @@ from emotally.operators.sequences import Numbered
 from emotally.storage.scratch import checkpoint, checkpoint_with
 
 _BASKET_EMOTES = 64
-_BLOCK_SENDERS = 512
-_OFFERS_PER_ROW = 1024
+_BLOCK_USES = 2**15
+_BLOCKS_PER_TASK = 8
+_SHELF_EMOTES = 256
 
 
 def uses_before_holdout(hits: DataFrame, holdout: int = HOUR) -> DataFrame:
@@ -35,56 +41,99 @@ def suggest_emotes(uses: DataFrame, size: int = 5, smoothing: float = 50) -> Dat
     emotes used together, so there may be any number of emotes. One with few users leans on overall
     popularity, as if it had ``smoothing`` more ordinary companions. Enough of the most popular emotes are
     candidates too that the result is that of scoring every emote for every sender.
+
+    Senders are dealt into blocks, and emotes by popularity onto shelves. One block is scored against one
+    shelf at a time, so the scores that a task holds grow with neither the senders nor the emotes.
     """
     uses, seen = checkpoint_with(uses.select("sender", "emote"), count=F.count("*"))
     users = uses.groupBy("emote").agg((-F.count("*")).alias("order"))
     popularity = Lookup.of(
         Numbered(users, [], ["order", "emote"]).rows.select(
-            F.col("emote").alias("other"), "index", (-F.col("order") / seen["count"]).alias("popularity")
+            F.col("emote").alias("other"),
+            F.expr(f"index div {_SHELF_EMOTES} AS shelf"),
+            (-F.col("order") / seen["count"]).alias("popularity"),
         )
     )
     breadths = Lookup.of(uses.groupBy("sender").agg(F.count("*").alias("breadth")))
     weight = F.when(F.expr("emote = other"), float(smoothing)).otherwise(F.col("count"))
     together = checkpoint(_co_uses(breadths.join(uses, ["sender"])).withColumn("count", weight))
-    totals = Lookup.of(together.groupBy("emote").agg(F.expr("sum(count) total"), F.expr("count(*) partners")))
+    totals = Lookup.of(together.groupBy("emote").agg(F.expr("sum(count) total")))
 
+    blocks = seen["count"] // _BLOCK_USES + 1
     tastes = Lookup.of(
         totals.join(uses, ["emote"])
         .groupBy("sender")
         .agg(F.sum(smoothing / F.col("total")).alias("leaning"), F.count("*").alias("breadth"))
-        .withColumn("block", F.pmod(F.xxhash64("sender"), F.lit(breadths.count // _BLOCK_SENDERS + 1)))
+        .withColumn("block", F.pmod(F.xxhash64("sender"), F.lit(blocks)))
     )
     senders = F.collect_list(F.struct("sender", "leaning", "breadth")).alias("senders")
+    offers = F.collect_list(F.struct("other", "popularity", "affinity")).alias("offers")
     voters = checkpoint(tastes.join(uses, ["sender"]).groupBy("block", "emote").agg(senders))
-    offers = (
+    companions = (
         totals.join(popularity.join(together, ["other"]), ["emote"])
-        .groupBy("emote", F.pmod(F.xxhash64("other"), F.ceil(F.col("partners") / _OFFERS_PER_ROW)))
-        .agg(F.expr("collect_list(struct(other, popularity, count / total AS affinity)) AS offers"))
+        .withColumn("affinity", F.expr("count / total"))
+        .groupBy("emote", "shelf")
+        .agg(offers)
     )
-    voted = skew_join(voters, offers, ["emote"]).select("block", "emote", "senders", "offers")
+    voted = skew_join(voters, companions, ["emote"])
 
-    places = tastes.rows.selectExpr("*", f"explode(sequence(0, breadth + {size - 1})) AS index")
-    popular = popularity.join_counts(places.groupBy("block", "index").agg(senders), "index").selectExpr(
-        "block", "NULL AS emote", "senders", "array(struct(other, popularity, 0D AS affinity)) AS offers"
-    )
-    return _best_offers(voted.union(popular), size)
+    shelves = popularity.rows.dropna().withColumn("affinity", F.lit(0.0)).groupBy("shelf").agg(offers)
+    reached = F.expr(f"explode(sequence(0, (breadth + {size - 1}) div {_SHELF_EMOTES}))")
+    places = tastes.rows.withColumn("shelf", reached).groupBy("block", "shelf").agg(senders)
+    popular = popularity.derived(shelves, growth=2).join_counts(places, "shelf")
+    return _best_offers(voted.unionByName(popular, allowMissingColumns=True), blocks, size)
 
 
-def _best_offers(offered: DataFrame, size: int) -> DataFrame:
+def _best_offers(offered: DataFrame, blocks: int, size: int) -> DataFrame:
     """Add up the ``offers`` that each ``emote`` makes to its ``senders`` in a ``block``, and keep the best.
 
-    The two lists are multiplied out only in the block's own task, so single votes are never shuffled.
+    The two lists are multiplied out a ``shelf`` at a time, and only a sender's best of each become rows.
     """
-    score = "round((sum(affinity) + first(leaning * popularity)) / first(breadth), 12) AS score"
+    tasks = max(shuffle_tasks(offered.sparkSession), blocks // _BLOCKS_PER_TASK)
+    schema = offered.selectExpr("senders[0].sender sender", "offers[0].other emote", "0D score").schema
     scored = (
-        offered.repartition(shuffle_tasks(offered.sparkSession), "block")
-        .selectExpr("block", "emote", "offers", "inline(senders)")
-        .selectExpr("block", "emote", "sender", "leaning", "breadth", "inline(offers)")
-        .groupBy("block", "sender", "other")
-        .agg(F.expr("max(emote <=> other) AS used"), F.expr(score))
+        offered.repartition(tasks, "block", "shelf")
+        .groupBy("block", "shelf")
+        .applyInArrow(_shelf_search(size), schema)
     )
-    best = top_per_group(scored.where("NOT used"), ["block", "sender"], [F.desc("score"), "other"], size)
-    return best.selectExpr("sender", "rank", "other AS emote", "score")
+    best = top_per_group(scored, ["sender"], [F.desc("score"), "emote"], size)
+    return best.select("sender", "rank", "emote", "score")
+
+
+def _shelf_search(size: int) -> Callable[[pa.Table], pa.Table]:
+    """The task that scores one shelf. It is self-contained, so workers need not have this package."""
+
+    def unpack(lists: pa.ChunkedArray, key: str) -> tuple[list[pa.Array], list[np.ndarray]]:
+        """The fields of the distinct entries in order of ``key``, and each list as places among them."""
+        entries = lists.combine_chunks().flatten()
+        places = pc.rank(entries.field(key), tiebreaker="dense").to_numpy().astype(np.int64) - 1
+        firsts = np.unique(places, return_index=True)[1]
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+        return entries.take(firsts).flatten(), np.split(places, ends[:-1])
+
+    def search(rows: pa.Table) -> pa.Table:
+        (senders, leaning, breadth), voters = unpack(rows["senders"], "sender")
+        (others, popularity, _), offered = unpack(rows["offers"], "other")
+        own_places = pc.index_in(rows["emote"], others).to_pylist()
+        votes = np.zeros((len(senders), len(others)))
+        for seats, places, offers, own in zip(voters, offered, rows["offers"], own_places, strict=True):
+            affinity = np.bincount(places, offers.values.field("affinity").to_numpy(), len(others))
+            if own is not None:
+                affinity[own] = -np.inf
+            seats, times = np.unique(seats, return_counts=True)
+            votes[seats] += np.outer(times, affinity)
+        votes += np.outer(leaning, popularity)
+        scores = np.floor(votes / breadth.to_numpy()[:, None] * 1e12 + 0.5) / 1e12
+
+        # Of equal scores argmax takes the first, which is that of the smallest code.
+        rest = scores.copy()
+        for _ in range(min(size, len(others))):
+            rest[np.arange(len(senders)), rest.argmax(axis=1)] = -np.inf
+        seats, places = np.nonzero(rest != scores)
+        best = [senders.take(seats), others.take(places), pa.array(scores[seats, places])]
+        return pa.table(best, names=["sender", "emote", "score"])
+
+    return search
 
 
 def _co_uses(uses: DataFrame) -> DataFrame:

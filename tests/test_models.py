@@ -148,6 +148,39 @@ def test_every_pair_of_a_sender_with_very_many_emotes_is_counted(spark):
     assert_suggestions_are_those_of_brute_force(spark, bot + fans)
 
 
+def test_suggestions_are_exact_across_blocks_of_senders_and_shelves_of_emotes(spark, each_join_strategy):
+    dice = random.Random(1)
+    fans = [(f"fan{i:04}", f"e{(i + e) % 600:03}") for i in range(4000) for e in dice.sample(range(40), 9)]
+    loners = [(f"loner{i}", f"alone{i}") for i in range(3)]
+    assert_suggestions_are_those_of_brute_force(spark, fans + loners)
+
+
+def test_a_sender_who_uses_all_popular_emotes_is_offered_the_next_by_code_point(spark):
+    bots = [(name, f"e{i:03}") for name in ("bot1", "bot2") for i in range(254)]
+    loners = [(f"loner{i}", code) for i, code in enumerate("\U0001f600\uff5e\xe9zaB")]
+    assert_suggestions_are_those_of_brute_force(spark, bots + loners)
+
+
+def rows_made(step):
+    """The number of rows that each step of an executed plan has made."""
+    if step.metrics().contains("numOutputRows"):
+        yield step.metrics().apply("numOutputRows").value()
+    if step.nodeName() == "AdaptiveSparkPlan":
+        yield from rows_made(step.executedPlan())
+    elif step.nodeName().endswith("QueryStage"):
+        yield from rows_made(step.plan())
+    for place in range(step.children().size()):
+        yield from rows_made(step.children().apply(place))
+
+
+def test_scoring_needs_no_row_for_each_sender_and_emote(spark):
+    senders, emotes = 2000, 200
+    fans = spark.range(senders).selectExpr("string(id) AS sender", f"string(id % {emotes}) AS emote")
+    found = suggest_emotes(fans.union(spark.range(emotes).selectExpr("'bot'", "string(id)")))
+    assert len(found.collect()) == 5 * senders
+    assert 5 * senders <= max(rows_made(found._jdf.queryExecution().executedPlan())) < senders * emotes / 4
+
+
 def test_suggestions_among_thousands_of_emotes_follow_the_senders_circle(spark):
     fans = spark.range(9000).selectExpr("string(id) AS sender", "id div 9 AS circle", "id % 3 AS lacks")
     uses = fans.selectExpr("*", "explode(sequence(0, 2)) AS nth").where("nth != lacks")
