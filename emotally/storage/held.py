@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emotally.errors import OutdatedWriteError
 from emotally.functions.times import DAY, MICROS, day_number
 from emotally.storage.ledger import Ledger
 from emotally.storage.scratch import cached, no_rows
-from emotally.storage.spans import TimeSpans
+from emotally.storage.spans import FOREVER, TimeSpans
 
 NO_HORIZON = -(2**62)
 
 
 class _Part(NamedTuple):
-    """A folder of the rows that one batch held back for one day, with their least and greatest time."""
+    """A folder of the rows that one batch held back for one day, with bounds on their times."""
 
     folder: str
     first: int
@@ -29,8 +30,9 @@ class _Part(NamedTuple):
 class HeldRows:
     """Keeps rows until a horizon, in microseconds since the epoch, lies after their ``ts``.
 
-    A row is written once however long it waits, and its folder is read only while the horizon moves through
-    it. A row without a time is dropped. There must be only one writer at a time.
+    A row is written once however long it waits. Files are in time order, so a release reads little more than
+    the stretch that the horizon has passed. A row without a time is dropped. There must be only one writer
+    at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -41,14 +43,26 @@ class HeldRows:
     def waiting(self, schema: str) -> DataFrame:
         """These columns, ``ts`` among them, of the rows that are still held."""
         horizon, parts = self._state()
-        return self._scan(schema, (part.folder for part in parts)).where(F.unix_micros("ts") >= horizon)
+        return self._between(schema, parts, horizon, FOREVER)
+
+    def due_times(self, arriving: TimeSpans, horizon: int) -> TimeSpans:
+        """Spans that cover all that ``advance`` would release with rows ``arriving``. No row is read."""
+        reached, parts = self._state()
+        held = TimeSpans([(part.first, part.last) for part in parts]).since(reached)
+        return TimeSpans(sorted(held.ranges + arriving.ranges)).before(max(horizon, reached))
 
     def advance(
-        self, rows: DataFrame, horizon: int, version: int, choose: Callable[[DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        horizon: int,
+        version: int,
+        choose: Callable[[DataFrame], DataFrame],
+        times: TimeSpans | None = None,
     ) -> DataFrame:
         """Add ``rows``, release all before the ``horizon``, and return those of them that ``choose`` keeps.
 
         The horizon never moves back. The outcome is stored, so doing a version again gives the same rows.
+        A caller that has cached the rows and taken their ``times`` passes those, so neither is done again.
         """
         schema, done = rows.schema.toNullable().toDDL(), self._ledger.next_version() - 1
         if version < done:
@@ -57,11 +71,12 @@ class HeldRows:
             reached, parts = self._state()
             horizon, name = max(horizon, reached), f"{version:012d}-{uuid.uuid4().hex[:12]}"
             micros, released = F.unix_micros("ts"), f"released-{name}"
-            touched = (part.folder for part in parts if max(part.first, reached) < horizon)
-            with cached(rows):
-                pending = self._scan(schema, touched).where(micros >= reached).union(rows)
-                choose(pending.where(micros < horizon)).write.parquet(f"{self.path}/{released}")
-                added = self._hold(rows.where(micros >= horizon), f"held-{name}")
+            touched = [part for part in parts if max(part.first, reached) < horizon]
+            with cached(rows) if times is None else nullcontext():
+                times = times or TimeSpans.of(rows, "ts")
+                due = self._between(schema, touched, reached, horizon).union(rows.where(micros < horizon))
+                choose(due).write.parquet(f"{self.path}/{released}")
+                added = self._hold(rows.where(micros >= horizon), times.since(horizon), f"held-{name}")
             parts = [part for part in parts if part.last >= horizon] + added
             note = {"horizon": horizon, "parts": parts, "released": released}
             made = [f"{self.path}/{released}", *self._paths(added)]
@@ -72,11 +87,24 @@ class HeldRows:
         note = self._ledger.read() or {"horizon": NO_HORIZON, "parts": []}
         return note["horizon"], [_Part(*part) for part in note["parts"]]
 
-    def _hold(self, rows: DataFrame, name: str) -> list[_Part]:
-        if days := TimeSpans.of(rows, "ts").ranges:
-            rows.withColumn("_day", day_number("ts")).write.partitionBy("_day").parquet(f"{self.path}/{name}")
+    def _hold(self, rows: DataFrame, times: TimeSpans, name: str) -> list[_Part]:
+        if days := times.ranges:
+            # Parquet keeps no statistics for Spark's default timestamps, so scans skip by a plain number.
+            dated = rows.withColumns({"_day": day_number("ts"), "_micros": F.unix_micros("ts")})
+            in_order = dated.sortWithinPartitions("_day", "_micros")
+            in_order.write.partitionBy("_day").parquet(f"{self.path}/{name}")
         return [_Part(f"{name}/_day={first // (DAY * MICROS)}", first, last) for first, last in days]
 
+    def _between(self, schema: str, parts: list[_Part], start: int, end: int) -> DataFrame:
+        """The parts' rows from ``start`` up to before ``end``. Files without ``_micros`` are read whole."""
+
+        def inside(micros: Column) -> Column:
+            return (micros >= start) & (micros < end)
+
+        held = self._scan(f"{schema}, _micros bigint", (part.folder for part in parts))
+        near = held.where(F.isnull("_micros") | inside(F.col("_micros")))
+        return near.where(inside(F.unix_micros("ts"))).drop("_micros")
+
     def _paths(self, parts: list[_Part]) -> set[str]:
         """The parts' folders and those of their batches."""
         return {f"{self.path}/{name}" for part in parts for name in (part.folder, part.folder.split("/")[0])}

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from emotally.functions.times import DAY, MICROS, day_number
 
+FOREVER = 2**62
+
 _DAY_MICROS = DAY * MICROS
-_FOREVER = 2**62
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,15 @@ class TimeSpans:
 
     def onwards(self) -> TimeSpans:
         """All time from the start of the first range."""
-        return TimeSpans([(first, _FOREVER) for first, _ in self.ranges[:1]])
+        return TimeSpans([(first, FOREVER) for first, _ in self.ranges[:1]])
+
+    def since(self, start: int) -> TimeSpans:
+        """What the ranges hold from ``start`` on."""
+        return TimeSpans([(max(first, start), last) for first, last in self.ranges if last >= start])
+
+    def before(self, end: int) -> TimeSpans:
+        """What the ranges hold before ``end``."""
+        return TimeSpans([(first, min(last, end - 1)) for first, last in self.ranges if first < end])
 
     def touch(self, day: int) -> bool:
         """Whether a range reaches into the day with this ``day_number``."""

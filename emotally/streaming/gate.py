@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from emotally.functions.times import MICROS, MINUTE
 from emotally.operators.roster import RosterGate
 from emotally.sources.batches import Batch
 from emotally.storage.held import NO_HORIZON, HeldRows
+from emotally.storage.scratch import cached
 from emotally.storage.spans import TimeSpans
 from emotally.streaming.roster import RosterJob
 
@@ -44,14 +46,16 @@ class LiveGate:
     def __call__(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """The rows to pass on with this batch. The outcome is stored, so a replay gets the same ones."""
         version = self.job.roster.next_version()
-
-        def tracked(due: DataFrame) -> DataFrame:
-            times = TimeSpans.of(due, "ts")
-            if not times.ranges:
-                return due.limit(0)
-            return self.test(RosterGate(self.job.intervals(version, times.onwards())), due)
-
-        return self.held.advance(rows, self._settled_until(version), batch.number, tracked)
+        horizon = self._settled_until(version)
+        with cached(rows):
+            arriving = TimeSpans.of(rows, "ts")
+            tracked = partial(self._tracked, version, self.held.due_times(arriving, horizon))
+            return self.held.advance(rows, horizon, batch.number, tracked, arriving)
+
+    def _tracked(self, version: int, times: TimeSpans, due: DataFrame) -> DataFrame:
+        if not times.ranges:
+            return due.limit(0)
+        return self.test(RosterGate(self.job.intervals(version, times.onwards())), due)
 
     def _settled_until(self, version: int) -> int:
         micros = F.unix_micros("open_ts")

@@ -90,7 +90,7 @@ class RosterJob(StreamJob):
         late = arrived.where("snapshot_ts < open_ts").selectExpr(*SNAPSHOT, "'late'")
         with self._meanwhile(
             lambda: self._logs(unreadable.union(late), "skipped_snapshots", batch.label),
-            lambda: recent.replace(pages.join(_still_needed(polls), SNAPSHOT, "left_semi"), version),
+            lambda: recent.replace(_still_needed(pages, polls), version),
         ):
             periods = self._store_changes(polls, opened, version)
 
@@ -119,7 +119,8 @@ class RosterJob(StreamJob):
         return periods
 
 
-def _still_needed(polls: DataFrame) -> DataFrame:
-    """Each collector's newest snapshot, and the usable ones that are in force with it and without it."""
+def _still_needed(pages: DataFrame, polls: DataFrame) -> DataFrame:
+    """The pages of each collector's newest snapshot, and of the usable ones in force with and without it."""
     newest = top_per_group(polls, ["collector_id", "usable"], [F.desc("snapshot_ts")], 2)
-    return newest.where("usable OR rank = 1").select(*SNAPSHOT)
+    needed = Lookup.of(newest.where("usable OR rank = 1").select(*SNAPSHOT))
+    return needed.join(pages, SNAPSHOT, "left_semi", salted=False)

@@ -5,11 +5,15 @@ from pyspark.errors import StreamingQueryException
 
 from emotally.errors import OutdatedWriteError
 from emotally.functions.times import DAY, MICROS
+from emotally.sources.batches import Batch
 from emotally.sources.brokers import FolderBroker
 from emotally.sources.schemas import CHAT_LINES, STREAM_PAGES
 from emotally.storage.held import NO_HORIZON, HeldRows
+from emotally.streaming.gate import LiveGate
+from emotally.streaming.roster import RosterJob
 from emotally.streaming.service import Service
 from tests.compare import rows
+from tests.metrics import measured
 from tests.samples import Inbox, at, frame, page_payload
 
 
@@ -40,6 +44,43 @@ def test_held_rows_are_written_once_and_released_once(spark, tmp_path):
         advance(0, None)
 
 
+@pytest.fixture
+def release(spark, tmp_path):
+    """Polls a roster of the channel ``a``, and gives what a gate then lets through with some messages."""
+    job = RosterJob(spark, str(tmp_path / "roster"))
+    gate = LiveGate(job, str(tmp_path / "gate"))
+
+    def run(number, seconds, messages):
+        page = (number, 1, at(seconds), 0, 200, page_payload("A"))
+        job.process(frame(spark, STREAM_PAGES, [page]), Batch("polls", number))
+        return gate(messages, Batch("chat", number))
+
+    return run
+
+
+def test_a_poll_reads_little_more_of_a_backlog_than_it_releases(spark, release):
+    out_of_order = f"timestamp_seconds({int(at(0).timestamp())} + id * 7919 % 80000)"
+    backlog = spark.range(0, 400_000, 1, 1).selectExpr("'a' AS channel", f"{out_of_order} AS ts")
+    assert release(0, 0, backlog).isEmpty()
+    with measured(spark) as work:
+        released = release(1, 60, backlog.limit(0))
+    assert released.count() == 300
+    assert work.rows_read < 40_000
+
+
+def test_odd_rows_and_files_that_hold_only_timestamps_are_released_alike(spark, tmp_path, release):
+    def messages(*written):
+        return frame(spark, "channel string, ts timestamp", written)
+
+    odd = [("a", None), (None, at(1)), ("", at(1)), ("a", at(-1)), ("a", at(0)), ("a", at(0)), ("a", at(60))]
+    assert release(0, 0, messages(*odd)).isEmpty()
+    (folder,) = map(str, tmp_path.glob("gate/held-*/_day=*"))
+    held = rows(spark.read.parquet(folder).select("channel", "ts"))
+    messages(*held).write.mode("overwrite").parquet(folder)
+    assert rows(release(1, 60, messages(("a", at(59)), ("a", at(DAY))))) == [("a", at(s)) for s in (0, 0, 59)]
+    assert rows(release(2, 120, messages())) == [("a", at(60))]
+
+
 def test_polls_release_waiting_lines_across_split_snapshots_and_stops(spark, tmp_path):
     lines, pages = Inbox(spark, tmp_path / "lines"), Inbox(spark, tmp_path / "pages", STREAM_PAGES)
     topic = str(tmp_path / "topic")
