@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emotally.functions.ids import stable_uuid
 from emotally.functions.times import period_start
 from emotally.operators.joins import Lookup
+from emotally.storage.scratch import checkpoint
 
 CHANNEL_RECORDS = "id string, emote string, channel string, count bigint, timestamp timestamp"
 TOTAL_RECORDS = "id string, emote string, count bigint, timestamp timestamp"
@@ -55,10 +56,16 @@ def summing(keys: Sequence[str], *columns: str) -> Callable[[DataFrame], DataFra
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in columns))
 
 
-def with_totals(counts: DataFrame, totals: DataFrame, name: str = "emote_total") -> DataFrame:
-    """Put the ``count`` of ``totals`` beside the counts that share its other columns."""
+def with_totals(
+    counts: DataFrame, totals: DataFrame, name: str = "emote_total", costly: bool = False
+) -> DataFrame:
+    """Put the ``count`` of ``totals`` beside the counts that share its other columns.
+
+    With too many totals to broadcast the counts are read twice, so ``costly`` ones are then stored first.
+    """
     keys = [column for column in totals.columns if column != "count"]
-    return Lookup.of(totals.withColumnRenamed("count", name)).join(counts, keys, "left")
+    lookup = Lookup.of(totals.withColumnRenamed("count", name))
+    return lookup.join(checkpoint(counts) if costly and not lookup.fits else counts, keys, "left")
 
 
 def channel_records(counts: DataFrame, series: str | None) -> DataFrame:

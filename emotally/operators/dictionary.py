@@ -7,7 +7,7 @@ a hash set inside the generated code; a long one stays a table and is joined.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from emotally.storage.scratch import checkpoint
 INLINE_CODES = 2048
 INLINE_CODE_BYTES = 256
 
+Tally = Callable[[DataFrame], DataFrame]
+"""Aggregates a batch by keys that include the word, so words can be dropped before or after it alike."""
+
 
 class Dictionary(ABC):
     """A set of distinct, non-empty codes."""
@@ -27,12 +30,12 @@ class Dictionary(ABC):
     @staticmethod
     def of(codes: DataFrame) -> Dictionary:
         """The dictionary of a ``code`` column of any size. Nulls, blanks and repeats are ignored."""
-        codes = codes.select("code").where("code != ''").distinct()
+        table = TableDictionary(codes.select("code").where("code != ''").distinct())
+        if table.lookup().count > INLINE_CODES:
+            return table
         short = F.when(F.octet_length("code") <= INLINE_CODE_BYTES, F.col("code"))
-        head = [code for (code,) in codes.select(short).take(INLINE_CODES + 1)]
-        if len(head) <= INLINE_CODES and None not in head:
-            return InlineDictionary(codes.sparkSession, head)
-        return TableDictionary(codes)
+        listed = [code for (code,) in table.lookup().rows.select(short).collect()]
+        return table if None in listed else InlineDictionary(codes.sparkSession, listed)
 
     @abstractmethod
     def lookup(self) -> Lookup:
@@ -43,8 +46,8 @@ class Dictionary(ABC):
         """The dictionary with one more code."""
 
     @abstractmethod
-    def keep(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` is a code."""
+    def keep(self, rows: DataFrame, column: str, tally: Tally | None = None) -> DataFrame:
+        """The rows whose ``column`` is a code, or their ``tally``."""
 
     @abstractmethod
     def flag(self, rows: DataFrame, column: str, name: str = "is_emote") -> DataFrame:
@@ -54,9 +57,11 @@ class Dictionary(ABC):
     def with_emotes(self, messages: DataFrame) -> DataFrame:
         """Add ``emotes``: each message's matching tokens in order, repeats included."""
 
-    def hits(self, rows: DataFrame, text: str = "message", positions: bool = False) -> DataFrame:
-        """One row per occurrence of a code, the ``emote``, in any text column."""
-        return self.keep(tokenize(rows, text, "emote", positions), "emote")
+    def hits(
+        self, rows: DataFrame, text: str = "message", positions: bool = False, tally: Tally | None = None
+    ) -> DataFrame:
+        """One row per occurrence of a code, the ``emote``, in any text column, or the ``tally`` of those."""
+        return self.keep(tokenize(rows, text, "emote", positions), "emote", tally)
 
     def with_hit_count(self, messages: DataFrame) -> DataFrame:
         """Add ``hits``: the number of each message's matching tokens."""
@@ -80,8 +85,9 @@ class InlineDictionary(Dictionary):
     def plus(self, code: str) -> Dictionary:
         return InlineDictionary(self.spark, [*self.codes, code])
 
-    def keep(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.where(self._holds(column))
+    def keep(self, rows: DataFrame, column: str, tally: Tally | None = None) -> DataFrame:
+        kept = rows.where(self._holds(column))
+        return tally(kept) if tally else kept
 
     def flag(self, rows: DataFrame, column: str, name: str = "is_emote") -> DataFrame:
         return rows.withColumn(name, F.expr(self._holds(column)))
@@ -107,8 +113,13 @@ class TableDictionary(Dictionary):
         others = self._lookup.rows.where(F.col("code") != code)
         return TableDictionary(others.union(others.sparkSession.sql("SELECT ?", [code])))
 
-    def keep(self, rows: DataFrame, column: str) -> DataFrame:
-        return self._named(column).sparse_join(rows, column, "left_semi")
+    def keep(self, rows: DataFrame, column: str, tally: Tally | None = None) -> DataFrame:
+        codes = self._named(column)
+        if tally and not codes.fits:
+            # A shuffled join reads its left side twice, so it gets the stored tally instead of every word.
+            return codes.join(checkpoint(tally(codes.prefilter(rows, column))), [column], "left_semi")
+        kept = codes.sparse_join(rows, column, "left_semi")
+        return tally(kept) if tally else kept
 
     def flag(self, rows: DataFrame, column: str, name: str = "is_emote") -> DataFrame:
         codes = self._named(column)

@@ -240,7 +240,7 @@ def _stored_counts(
     by = ["timestamp"] if time_name else []
     channels = sink.read(spark, tables.channel, CHANNEL_RECORDS)
     totals = emote_totals(sink.read(spark, tables.total, TOTAL_RECORDS), by)
-    both = with_totals(summing([*by, "channel", "emote"], "count")(channels), totals)
+    both = with_totals(summing([*by, "channel", "emote"], "count")(channels), totals, costly=True)
     return both.withColumnRenamed("timestamp", time_name) if time_name else both
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,10 +97,13 @@ class CountingJob(StreamJob):
             messages = split_lines(rows, self.options.strict).drop("line", "sender")
             if self.options.gate:
                 messages = self.options.gate(messages, batch)
-            self._count(rows, self.dictionary.hits(messages), batch)
+            self._count(rows, messages, batch)
 
-    def _count(self, rows: DataFrame, hits: DataFrame, batch: Batch) -> None:
-        self._append(channel_counts(hits, ["timestamp"]), batch)
+    def _count(self, rows: DataFrame, messages: DataFrame, batch: Batch) -> None:
+        self._append(self._counts(messages, ["timestamp"]), batch)
+
+    def _counts(self, messages: DataFrame, by: list[str]) -> DataFrame:
+        return self.dictionary.hits(messages, tally=partial(channel_counts, by=by))
 
     def _append(self, counts: DataFrame, batch: Batch) -> None:
         tables, series = self.options.tables, None if self.options.random_ids else batch.label
@@ -118,8 +121,8 @@ class CountingJobWithProgress(CountingJob):
         """Per partition, the range of offsets read and the records and hits in it."""
         return self._table("progress", PROGRESS, ["partition_no"])
 
-    def _count(self, rows: DataFrame, hits: DataFrame, batch: Batch) -> None:
-        with cached(channel_counts(hits, ["partition_no", "timestamp"])) as counts:
+    def _count(self, rows: DataFrame, messages: DataFrame, batch: Batch) -> None:
+        with cached(self._counts(messages, ["partition_no", "timestamp"])) as counts:
             self._append(summing(["timestamp", "channel", "emote"], "count")(counts), batch)
             read = rows.selectExpr(
                 "partition_no",

@@ -5,7 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from emotally.errors import MissingDictionaryError
 from emotally.functions.times import HOUR
-from emotally.operators.counts import CHANNEL_RECORDS, COUNT_TABLES, TOTAL_RECORDS, summing
+from emotally.operators.counts import CHANNEL_RECORDS, COUNT_TABLES, TOTAL_RECORDS, summing, with_totals
+from emotally.operators.dictionary import TableDictionary
 from emotally.plans.inputs import Inputs
 from emotally.plans.streams import queries
 from emotally.sources.archive import Archive, replay
@@ -20,6 +21,7 @@ from emotally.streaming.roster import RosterJob
 from emotally.streaming.service import Service
 from emotally.streaming.windows import WINDOWS, WINDOWS_TABLE, WindowedCounts
 from tests.compare import assert_same, expected, rows
+from tests.metrics import measured
 from tests.samples import Inbox, at, chat, frame, page_payload, say
 
 
@@ -121,6 +123,31 @@ def test_each_record_is_fetched_once(spark, tmp_path, dictionary, sink, broker,
     assert sum(progress.numInputRows for progress in query.recentProgress) == 10
 
 
+def test_words_are_counted_before_they_are_shuffled(
+    spark, tmp_path, sink, broker, publish, each_join_strategy
+):
+    codes = TableDictionary(spark.range(500).selectExpr("concat('Code', id) AS code"))
+    # So many other words that some get through a Bloom filter.
+    chatter = " ".join(f"word{number}" for number in range(20_000))
+    said = [say("a", "Code1 " * 10_000)] * 2 + [say("a", chatter), say("", " Code2  code1"), say("a", "")]
+    publish(*((offset % 2, offset, 0, line) for offset, line in enumerate([*said, "", None])))
+    job = CountingJobWithProgress(spark, str(tmp_path / "job"), codes, sink)
+    with measured(spark) as work:
+        job.subscribe(broker, "chat").awaitTermination()
+    counts = sink.read(spark, COUNT_TABLES.channel, "channel string, emote string, count bigint")
+    assert rows(counts) == [("", "Code2", 1), ("a", "Code1", 20_000)]
+    assert rows(job.progress.read()) == [(0, 0, 7, 4, 10_000), (1, 1, 6, 3, 10_001)]
+    assert work.rows_shuffled < 2_000
+
+
+def test_costly_counts_are_made_once_to_meet_their_totals(spark, each_join_strategy):
+    counts = spark.range(1000).selectExpr("nullif(string(id % 2), '1') AS emote").groupBy("emote").count()
+    totals = frame(spark, "emote string, count bigint", [("0", 7), (None, 8)])
+    with measured(spark) as work:
+        assert rows(with_totals(counts, totals, costly=True)) == [(None, 500, None), ("0", 500, 7)]
+    assert work.rows_read == 1000
+
+
 @pytest.fixture
 def roster(spark, tmp_path):
     return RosterJob(spark, str(tmp_path / "roster"))

@@ -9,6 +9,7 @@ from emotally.operators.emote_sets import load_dictionary
 from emotally.operators.messages import tokenize
 from emotally.sources.schemas import EMOTE_SET_RESPONSES
 from tests.compare import rows
+from tests.metrics import measured
 from tests.samples import at, frame, sets_payload
 
 LITERALS = ["a.c", "it's", "\\", "${x}", "`", "Жук"]
@@ -131,3 +132,9 @@ def test_a_chosen_set_may_be_empty_but_not_missing(spark, tmp_path, mixed_answer
     with pytest.raises(MissingDictionaryError, match="'4'"):
         DictionaryStore(spark, str(tmp_path), ["3", "4"]).load(mixed_answers)
     assert codes_of(store.dictionary()) == ["Grin"]
+
+
+def test_a_long_list_of_codes_is_read_once(spark):
+    with measured(spark) as work:
+        built = Dictionary.of(spark.range(10_000).selectExpr("string(id % 5000) AS code"))
+    assert (built.lookup().count, work.rows_read) == (5000, 10_000)
