roster_intervals: shuffle pages, not list entries

Symptom: Shuffle and CPU rose with every entry of every poll: ten times the pages took 11 times the shuffle, 83 MB for 9 MB of input.
Evidence: Every snapshot went through the shortlist that only very long ones need. Its two shuffles each moved 1,430,119 entries, 28 and 30 MB, to rank 10,692 snapshots.
Fix: Count each snapshot's pages from the key columns. Snapshots of up to 16 pages are ranked after one shuffle of whole lists. Longer ones are still shortlisted across tasks. Both ways give the same roster.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 253 s, shuffle 0.94 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 67 MB; at 6 GB of input CPU 998 -> 662 s, shuffle 5.93 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.56 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 671 -> 405 MB; with hot keys, at 1 GB of input CPU 348 -> 287 s, shuffle 0.94 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 67 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emotally.functions.text import normalize_channel
+from emotally.operators.joins import Lookup
 from emotally.operators.listings import SNAPSHOT, decode_pages
 from emotally.operators.periods import (
     KEEP,
@@ -30,6 +31,9 @@ ROSTER_SIZE = 100
 POLLS = "collector_id bigint, snapshot_ts timestamp, usable boolean, channels array<string>"
 INTERVALS = "collector_id bigint, channel string, valid_from timestamp, valid_to timestamp"
 
+# A task holds all the pages of a snapshot that it ranks, so longer snapshots are shortlisted first.
+_PAGES_IN_MEMORY = 16
+
 ChannelList = Callable[[DataFrame, int], DataFrame]
 """``polls(source rows, roster size)``: decides which channels are wanted."""
 
@@ -60,9 +64,23 @@ def _polls(pages: DataFrame, size: int, place: Callable[[Column, Column], Column
         channel = normalize_channel(entry["user_name"])
         return F.struct(place(entry, pos).alias("place"), channel.alias("channel"))
 
-    candidates = F.when(is_ok(), F.transform("entries", candidate)).alias("candidates")
-    lists = decode_pages(pages).select(*SNAPSHOT, is_ok().alias("usable"), candidates)
-    return _rank(_shortlist(lists, size), size)
+    def lists(some_pages: DataFrame) -> DataFrame:
+        candidates = F.when(is_ok(), F.transform("entries", candidate)).alias("candidates")
+        return decode_pages(some_pages).select(*SNAPSHOT, is_ok().alias("usable"), candidates)
+
+    short, long = _by_snapshot_length(pages)
+    return _rank(lists(short).union(_shortlist(lists(long), size)), size)
+
+
+def _by_snapshot_length(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages of the snapshots that can be ranked as they are, and the rest. Measuring reads no payload.
+
+    A snapshot with an unnumbered page is among the rest, as the shortlist prefers a channel's known places.
+    """
+    keyed = pages.withColumn("_snapshot", F.xxhash64(*SNAPSHOT))
+    is_long = (F.count("*") > _PAGES_IN_MEMORY) | F.bool_or(F.isnull("page_no"))
+    long = Lookup.of(keyed.groupBy("_snapshot").agg(is_long.alias("long")).where("long").drop("long"))
+    return long.join(keyed, ["_snapshot"], "left_anti"), long.join(keyed, ["_snapshot"], "left_semi")
 
 
 def _rank(lists: DataFrame, size: int) -> DataFrame:

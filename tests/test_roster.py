@@ -18,6 +18,7 @@ from emotally.operators.roster import (
 from emotally.sources.archive import Archive
 from emotally.sources.schemas import FEED_STATUS, STREAM_PAGES
 from tests.compare import assert_same, expected, physical_plan, rows
+from tests.metrics import measured
 from tests.samples import at, frame, page_payload
 
 
@@ -66,6 +67,39 @@ def test_one_huge_snapshot_changes_no_roster(spark, odd_dir):
     assert_same(roster_history(polls), expected("roster_history", odd_dir))
 
 
+def test_short_snapshots_are_not_shuffled_entry_by_entry(spark):
+    names = [f"Name{number}" for number in range(500)]
+    pages = pages_of(spark, *((60 * minute, 0, page_payload(*names[minute:])) for minute in range(3)))
+    with measured(spark) as work:
+        periods = rows(roster_intervals(polls_by_position(pages, 1)).drop("collector_id"))
+    assert periods == [("name0", at(0), at(60)), ("name1", at(60), at(120)), ("name2", at(120), None)]
+    assert work.rows_shuffled < 100
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_odd_pages_rank_alike_in_short_and_long_snapshots(spark, each_join_strategy, copies):
+    saved = [
+        (1, at(0), 0, page_payload("C", "", "A")),
+        (1, at(0), 0, page_payload("B", "c")),
+        (1, at(60), 0, page_payload("B", "A")),
+        (1, at(60), None, page_payload("A", "Z")),
+        (1, at(120), 0, page_payload()),
+        (1, at(180), 0, page_payload("A")),
+        (1, at(180), 1, None),
+        (None, None, 0, page_payload("N")),
+    ]
+    once = (2, at(0), 0, page_payload("Other"))
+    pages = frame(spark, STREAM_PAGES, [(0, *page, 200, text) for *page, text in [*saved * copies, once]])
+    assert rows(polls_by_position(pages, 3)) == [
+        (None, None, True, ["n"]),
+        (1, at(0), True, ["b", "c", ""]),
+        (1, at(60), True, ["z", "b", "a"]),
+        (1, at(120), True, []),
+        (1, at(180), False, ["a"]),
+        (2, at(0), True, ["other"]),
+    ]
+
+
 def test_a_roster_by_viewers_breaks_ties_by_name(spark):
     viewers = {"Unknown": None, "B": 5, "A": 5, "Top": 9, "Zero": 0}
     payload = page_payload(*({"user_name": name, "viewer_count": count} for name, count in viewers.items()))
